@@ -1,0 +1,176 @@
+"""Gradient-boosted trees and random forests, trained with MLlib over all corridors together.
+
+Corridors differ in size by orders of magnitude, so demand and services are divided by each
+corridor's training mean on the way in, and predictions are multiplied back on the way out.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railtide.features.days import complete_days
+from railtide.features.layout import WEEKDAYS, FeatureLayout, Indicators
+from railtide.features.regressors import DEMAND_LAGS, with_recent_demand
+from railtide.operators.aggregates import aggregate
+from railtide.operators.series import DAY_KEY, IS_TRAIN, split_by_share
+from railtide.sources.schemas import CORRIDOR
+from railtide.sources.versions import Versions
+from railtide.sources.workspace import materialize, shared_folder
+
+MIN_ROWS = 500
+SEED = 42
+
+# Training makes a pass over the rows for every level of every tree, so a small input gets few
+# tasks, and a large one as many as there are cores or as its size needs.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 1_000_000
+
+_SCALED_BY = {
+    "number_of_services": "services_scale",
+    "rolling6": "demand_scale",
+    **{f"lag{rows}": "demand_scale" for rows in DEMAND_LAGS},
+}
+_ENSEMBLES = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel)}
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings for gradient boosting on squared error. The defaults are those of production."""
+
+    trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 2
+    min_leaf_rows: int = 10
+
+    def estimator(self) -> GBTRegressor:
+        return GBTRegressor(
+            maxIter=self.trees,
+            # MLlib fits each tree to twice the residual, the gradient of the unhalved square.
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=SEED,
+        )
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Settings for a random forest."""
+
+    trees: int = 200
+    max_depth: int = 10
+    min_leaf_rows: int = 5
+
+    def estimator(self) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            cacheNodeIds=True,
+            seed=SEED,
+        )
+
+
+def production_layout(categories: Indicators) -> FeatureLayout:
+    """The production features. Indicators hold the number of services instead of 1."""
+    numeric = ["train_year", "price_ratio", "price_mix_ratio", "rolling6"]
+    return FeatureLayout(numeric, [WEEKDAYS, categories], weight="number_of_services")
+
+
+def tree_days(daily_demand: DataFrame, min_rows: int = MIN_ROWS, needed: str = "rolling6") -> DataFrame:
+    """The split complete days that have the ``needed`` lag, written down for repeated reading."""
+    days = with_recent_demand(complete_days(daily_demand, min_rows)).where(f"{needed} IS NOT NULL")
+    return materialize(split_by_share(days), "tree-days")
+
+
+def _with_features(days: DataFrame, scales: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Add the scales and the rescaled ``features`` array; the days' own columns move to ``day``."""
+    rescaled = {column: F.col(column) / F.col(scale) for column, scale in _SCALED_BY.items()}
+    rows = days.withColumn("day", F.struct("*")).join(scales, CORRIDOR)
+    return rows.withColumns(rescaled).withColumn("features", layout.encode())
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A tree ensemble with its feature preparation. Without training rows there is no ensemble."""
+
+    layout: FeatureLayout
+    scales: DataFrame
+    ensemble: GBTRegressionModel | RandomForestRegressionModel | None
+
+    @classmethod
+    def fit(
+        cls,
+        days: DataFrame,
+        layout: FeatureLayout,
+        learner: Boosting | Forest = Boosting(),
+        target: str = "passengers",
+    ) -> Self:
+        """Learn the target from the training days."""
+        spark, train = days.sparkSession, days.where(IS_TRAIN)
+        scales = aggregate(
+            train,
+            [CORRIDOR],
+            {
+                "demand_scale": "avg(passengers)",
+                "services_scale": "avg(number_of_services)",
+                "target_scale": f"avg(abs({target}))",
+            },
+        )
+        rows = train.count()
+        if not rows:
+            return cls(layout, scales, None)
+        tasks = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
+        tasks = max(tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
+        # MLlib samples by partition and position, so fixing both makes the model repeatable.
+        examples = (
+            _with_features(train, scales, layout)
+            .repartition(tasks, *DAY_KEY)
+            .sortWithinPartitions(*DAY_KEY)
+            .select(
+                F.expr(f"coalesce(try_divide(day.{target}, target_scale), 0) AS label"),
+                array_to_vector("features").alias("features"),
+            )
+        )
+        # Boosting cuts its growing lineage with checkpoints in the shared folder.
+        shared_folder(spark)
+        return cls(layout, scales, learner.estimator().fit(examples))
+
+    def inputs(self, days: DataFrame) -> DataFrame:
+        """The days with the ``features`` that the ensemble sees and their ``target_scale``."""
+        return _with_features(days, self.scales, self.layout).select("day.*", "features", "target_scale")
+
+    def predict(self, days: DataFrame) -> DataFrame:
+        """Add the ``prediction``, for the corridors that the model was trained on."""
+        if self.ensemble is None:
+            return days.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+        scored = self.ensemble.transform(self.inputs(days).withColumn("features", array_to_vector("features")))
+        return scored.selectExpr(*days.columns, "prediction * target_scale AS prediction")
+
+    def save(self, path: str) -> None:
+        """Write the ensemble, the scales and the feature list as a new version under ``path``."""
+        with Versions(self.scales.sparkSession, path).create(layout=self.layout.to_json()) as version:
+            self.scales.write.parquet(f"{version.folder}/scales")
+            if self.ensemble is not None:
+                self.ensemble.save(f"{version.folder}/ensemble")
+                version.note["ensemble"] = type(self.ensemble).__name__
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the model that was last saved under ``path``."""
+        _, folder, note = Versions(spark, path).current()
+        kind = _ENSEMBLES.get(note.get("ensemble"))
+        return cls(
+            FeatureLayout.from_json(note["layout"]),
+            spark.read.parquet(f"{folder}/scales"),
+            kind.load(f"{folder}/ensemble") if kind else None,
+        )
