@@ -13,9 +13,9 @@ from railtide.features.days import complete_days
 from railtide.features.layout import day_categories
 from railtide.features.regressors import with_recent_demand, with_yearly_lags
 from railtide.models.arima import ArimaModels
+from railtide.models.boosting import BoostedModels, production_layout
 from railtide.models.holt_winters import MIN_TRAIN_ROWS, HoltWintersModels
 from railtide.models.linear import LinearModels
-from railtide.models.trees import Boosting, TreeModel, production_layout
 from railtide.operators.aggregates import stack
 from railtide.operators.dates import between_dates
 from railtide.operators.scoring import SCORES, in_long_form, score_columns
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 ACTUALS = "Original Data"
 LINEAR, HOLT_WINTERS, ARIMA, BOOSTING = "Linear Regression", "Holt Winters", "Arima", "Gradient Boosting"
-MODELS = {LINEAR: LinearModels, HOLT_WINTERS: HoltWintersModels, ARIMA: ArimaModels, BOOSTING: TreeModel}
+MODELS = {LINEAR: LinearModels, HOLT_WINTERS: HoltWintersModels, ARIMA: ArimaModels, BOOSTING: BoostedModels}
 MAX_HORIZON_DAYS = 200
 
 _USABLE_DAYS = {ARIMA: "lag_364 IS NOT NULL", BOOSTING: "rolling6 IS NOT NULL"}
@@ -68,16 +68,12 @@ class ForecastPages:
         """The models that have not been saved for this last actual day."""
         return [name for name in MODELS if Versions(self.spark, self._path(name)).latest() is None]
 
-    def train(self, models: Sequence[str] = tuple(MODELS), boosting: Boosting = Boosting()) -> None:
+    def train(self, models: Sequence[str] = tuple(MODELS)) -> None:
         """Fit models on all days up to the last actual one, and save them."""
 
         def fit_and_save(name: str) -> None:
-            if name == BOOSTING:
-                layout = production_layout(day_categories(self.daily_demand))
-                model = TreeModel.fit(self._days_for(name), layout, boosting)
-            else:
-                model = MODELS[name].fit(spread_corridors(self._days_for(name)))
-            model.save(self._path(name))
+            options = {"layout": production_layout(day_categories(self.daily_demand))} if name == BOOSTING else {}
+            MODELS[name].fit(spread_corridors(self._days_for(name)), **options).save(self._path(name))
 
         side_by_side(self.spark, fit_and_save, models)
 

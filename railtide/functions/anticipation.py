@@ -28,8 +28,9 @@ UNKNOWN_BAND = Band("unknown", "tickets_without_operation_date_time", None)
 
 
 def hours_ahead(departure: str, purchase: str) -> Column:
-    """Hours from purchase to departure; negative for a sale after departure."""
-    return F.expr(f"timestampdiff(MICROSECOND, {purchase}, {departure}) / 3.6e9")
+    """Hours on the local clock from purchase to departure; negative for a sale after departure."""
+    seconds = (F.col(departure) - F.col(purchase)).cast("decimal(18,6)")
+    return seconds.cast("double") / 3600
 
 
 def band_index(hours: Column) -> Column:

@@ -1,7 +1,7 @@
 """Reading report exports from a folder of CSV files.
 
-Each sheet is one UTF-8 file under ``drop_date=D/file_name=F/sheet_no=N/``, where the workbook's
-name F is URL-encoded. A record holds the row's number and then its cells.
+Each sheet is one UTF-8 file under ``drop_date=D/file_name=F/sheet_no=N/``, where the partition
+value F is the workbook's URL-encoded name. A record holds the row's number and then its cells.
 """
 
 import logging
@@ -19,11 +19,10 @@ log = logging.getLogger(__name__)
 FILES_NAMED_IN_LOG = 20
 
 _FOLDER_COLUMNS = "drop_date date, file_name string, sheet_no int"
+_FILE = "_metadata.file_path AS file"
 _CSV_OPTIONS = {
     "multiLine": True,
     "escape": '"',
-    # With a fixed separator, line breaks inside cells are left as they are.
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,44 +31,62 @@ _CSV_OPTIONS = {
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read all ``.csv`` files under a folder as report rows, ready for the loader.
 
-    A file that cannot be opened, is empty or has a record without a row number is logged and left
-    out as a whole. Files are parsed once, into a table that later steps can split freely.
+    A file that cannot be opened or has a record without a row number is logged and left out as a
+    whole. Files are parsed once, into a table that later steps can split freely.
     """
-    cells = [f"cell_{position}" for position in range(_header_width(spark, folder))]
-    schema = ", ".join([*(f"{name} string" for name in ["row_no", *cells]), _FOLDER_COLUMNS])
-    records = _csv_files(spark).schema(schema).options(**_CSV_OPTIONS).csv(folder)
-    rows = materialize(
-        records.selectExpr(
-            "drop_date",
-            "coalesce(try_url_decode(file_name), file_name, '') AS file_name",
-            "sheet_no",
-            "try_cast(row_no AS int) AS row_no",
-            f"array({', '.join(cells)}) AS cells",
-            "_metadata.file_path AS file",
-        ),
-        "report-files",
-    )
+    headers = _header_lines(spark, folder)
+    # Cells beyond a sheet's header mean nothing, so the widest header bounds what must be read.
+    width, any_crlf = headers.agg(F.max("width"), F.bool_or("crlf")).first()
+    rows = materialize(_records(spark, folder, width or 1), "report-files")
     unreadable = _unreadable_files(spark, folder, rows)
     examples = unreadable.take(FILES_NAMED_IN_LOG)
     if examples:
         names = ", ".join(row.file for row in examples)
         log.warning("Skipping %d files that cannot be read, among them %s", unreadable.count(), names)
         rows = join_summary(rows, unreadable, ["file"], "left_anti")
+    if any_crlf:
+        rows = _without_carriage_returns(rows, headers)
     return rows.drop("file")
 
 
 def _csv_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter="*.csv", ignoreCorruptFiles=True)
+    # Left to detect the line separator, Spark would also rewrite line breaks inside cells.
+    return spark.read.options(pathGlobFilter="*.csv", ignoreCorruptFiles=True, lineSep="\n")
 
 
-def _header_width(spark: SparkSession, folder: str) -> int:
-    """The most cells that any header has; cells beyond its header mean nothing in a sheet."""
-    lines = _csv_files(spark).schema(f"value string, {_FOLDER_COLUMNS}").text(folder)
-    may_be_header = " OR ".join(f"contains(value, '{r.fields[-1].heading}')" for r in REPORTS)
-    return lines.where(may_be_header).selectExpr("max(regexp_count(value, ','))").first()[0] or 1
+def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    may_be_header = " OR ".join(f"contains(value, '{report.fields[-1].heading}')" for report in REPORTS)
+    lines = _csv_files(spark).text(folder).where(may_be_header)
+    return lines.selectExpr(_FILE, "regexp_count(value, ',') AS width", r"endswith(value, '\r') AS crlf")
+
+
+def _records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    cells = [f"cell_{position}" for position in range(width)]
+    schema = ", ".join([*(f"{name} string" for name in ["row_no", *cells]), _FOLDER_COLUMNS])
+    records = _csv_files(spark).schema(schema).options(**_CSV_OPTIONS).csv(folder)
+    return records.selectExpr(
+        "drop_date",
+        "coalesce(try_url_decode(file_name), file_name, '') AS file_name",
+        "sheet_no",
+        "try_cast(row_no AS int) AS row_no",
+        f"array({', '.join(cells)}) AS cells",
+        _FILE,
+    )
 
 
 def _unreadable_files(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    found = _csv_files(spark).format("binaryFile").load(folder).selectExpr("_metadata.file_path AS file")
+    found = _csv_files(spark).format("binaryFile").load(folder).selectExpr(_FILE)
     placed = "bool_and(drop_date IS NOT NULL AND sheet_no IS NOT NULL AND row_no IS NOT NULL)"
     return found.join(aggregate(rows, ["file"], {"placed": placed}).where("placed"), "file", "left_anti")
+
+
+def _without_carriage_returns(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """In files whose lines end in CR LF, take the CR off the last cell of each record."""
+    files = aggregate(headers, ["file"], {"crlf": "bool_or(crlf)"})
+    trimmed = r"IF(crlf AND i = last_cell AND endswith(cell, '\r'), left(cell, length(cell) - 1), cell)"
+    return (
+        join_summary(rows, files, ["file"], "left")
+        .withColumn("last_cell", F.expr("array_max(transform(cells, (cell, i) -> nvl2(cell, i, NULL)))"))
+        .withColumn("cells", F.expr(f"transform(cells, (cell, i) -> {trimmed})"))
+        .drop("crlf", "last_cell")
+    )

@@ -1,5 +1,5 @@
 """Demand models.
 
-Linear, smoothing and ARIMA models are fitted per corridor in one pass and kept as a table of
-parameters. Tree and quantile models are trained with MLlib over all corridors together.
+Linear, smoothing, ARIMA and boosted models are fitted per corridor in one pass and kept as a table
+of parameters. The forest and the quantile model are trained with MLlib over all corridors together.
 """

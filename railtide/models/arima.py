@@ -17,8 +17,8 @@ from railtide.features.days import complete_days, observed_days
 from railtide.features.regressors import with_yearly_lags
 from railtide.models.least_squares import centred, lagged_values, least_squares
 from railtide.models.saved import CorridorModels
-from railtide.operators.series import IS_TRAIN, map_series, split_by_share
-from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
+from railtide.operators.series import IS_TRAIN, apply_models, map_series, split_by_share
+from railtide.sources.schemas import TRAIN_DATE
 
 MAX_ITERATIONS = 100
 CONVERGED = 1e-6
@@ -97,7 +97,7 @@ class ArimaOrder:
     def predict(self, coefficients: np.ndarray, known: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """One step ahead along the ``known`` values, then a forecast to the end of ``inputs``.
 
-        Until all lags exist the regressors alone predict; without regressors, nothing does.
+        Rows that lack some of their lags get no prediction.
         """
         regression, ar, ma = self._filters(coefficients, inputs)
         first, ahead = len(ar) - 1, len(inputs) - len(known)
@@ -106,7 +106,7 @@ class ArimaOrder:
         deviations = np.pad(known - regression[: len(known)], (0, ahead))
         for row in range(len(known), len(inputs)):
             deviations[row] = shocks[row] - ar[:0:-1] @ deviations[row - first : row]
-        deviations[:first] = 0 if inputs.size else np.nan
+        deviations[:first] = np.nan
         return regression + deviations - errors
 
     def _parts(self, coefficients: np.ndarray) -> list[np.ndarray]:
@@ -173,8 +173,17 @@ def yearly_days(daily_demand: DataFrame) -> DataFrame:
     return split_by_share(with_regressors(complete_days(daily_demand, YEARLY_MIN_ROWS)))
 
 
-def _with_constant(regressors: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(regressors)), regressors]) if regressors.size else regressors
+def _as_regression(order: ArimaOrder, values: np.ndarray, regressors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Give a model with regressors a constant, and a lead-in in which it does not err.
+
+    Every real row then has all its lags, and the first ones tie the constant to the level of the
+    series even when the errors are close to a random walk.
+    """
+    if not regressors.size:
+        return values, regressors
+    lead_in = max(order.ar_lags, default=0) + max(order.seasonal_ar_lags, default=0)
+    inputs = np.column_stack([np.ones(len(regressors)), regressors])
+    return np.pad(values, (lead_in, 0)), np.pad(inputs, ((lead_in, 0), (0, 0)))
 
 
 class ArimaModels(CorridorModels):
@@ -191,8 +200,8 @@ class ArimaModels(CorridorModels):
         """Estimate the model of the given order for every corridor."""
 
         def estimate(series: pd.DataFrame) -> pd.DataFrame:
-            inputs = series[list(regressors)].to_numpy(float)
-            coefficients = order.estimate(series[target].to_numpy(float), _with_constant(centred(inputs)))
+            values, inputs = series[target].to_numpy(float), series[list(regressors)].to_numpy(float)
+            coefficients = order.estimate(*_as_regression(order, values, centred(inputs)))
             if regressors:
                 coefficients[0] -= inputs.mean(axis=0) @ coefficients[1 : len(regressors) + 1]
             return pd.DataFrame({"coefficients": [coefficients]})
@@ -208,17 +217,14 @@ class ArimaModels(CorridorModels):
         regressors, target = self.settings["regressors"], self.settings["target"]
         kept = days.select(TRAIN_DATE, "split_name", "horizon", target).schema
 
-        def forecast(series: pd.DataFrame) -> pd.DataFrame:
+        def forecast(series: pd.DataFrame, model: dict) -> pd.DataFrame:
             known = series.loc[series["split_name"] == "train", target].to_numpy(float)
-            inputs = _with_constant(series[regressors].to_numpy(float))
-            return series[kept.names].assign(prediction=order.predict(series["coefficients"][0], known, inputs))
-
-        return map_series(
-            days.join(self.parameters, CORRIDOR),
-            ["split_name", "horizon", target, *regressors, "coefficients"],
-            forecast,
-            f"{kept.toDDL()}, prediction double",
-        )
+            known, inputs = _as_regression(order, known, series[regressors].to_numpy(float))
+            predictions = order.predict(model["coefficients"], known, inputs)
+            return series[kept.names].assign(prediction=predictions[-len(series) :])
+
+        columns, schema = [*kept.names[1:], *regressors], f"{kept.toDDL()}, prediction double"
+        return apply_models(days, columns, self.parameters, forecast, schema)
 
 
 def sparse_lag_predictions(daily_demand: DataFrame, lags: Sequence[int] = SPARSE_LAGS) -> DataFrame:

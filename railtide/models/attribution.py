@@ -1,4 +1,4 @@
-"""Exact Shapley contributions of the features to each prediction of a saved boosted model.
+"""Exact Shapley contributions of the features to each prediction of the boosted models.
 
 An unknown feature follows both branches of a split in the shares of the training rows, as in
 path-dependent Tree SHAP (Lundberg et al., 2020). A leaf's weight is then a product with one factor
@@ -6,28 +6,15 @@ per feature on its path, and the Shapley value of a product is an integral over
 that a few Gauss-Legendre points give exactly.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.features.layout import WEEKDAYS, WEEKS, FeatureLayout, Indicators
-from railtide.models.trees import TreeModel, production_layout
-from railtide.operators.series import DAY_KEY
-from railtide.sources.versions import Versions
-
-
-class Leaf(NamedTuple):
-    """A leaf's value and, per feature on its path, the range and share of rows that lead to it."""
-
-    value: float
-    features: list[int]
-    above: np.ndarray
-    up_to: np.ndarray
-    shares: np.ndarray
+from railtide.models.boosting import BoostedModels, production_layout, tree_sum
+from railtide.operators.series import DAY_KEY, apply_models
+from railtide.sources.schemas import TRAIN_DATE
 
 
 def explained_layouts(categories: Indicators) -> dict[str, FeatureLayout]:
@@ -39,67 +26,57 @@ def explained_layouts(categories: Indicators) -> dict[str, FeatureLayout]:
     }
 
 
-def _leaves(nodes: dict[int, Row], weight: float, node_id: int, path: dict) -> Iterator[Leaf]:
-    node = nodes[node_id]
-    if node.leftChild < 0:
-        yield Leaf(weight * node.prediction, list(path), *np.reshape(list(path.values()), (-1, 3)).T)
-        return
-    feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-    above, up_to, share = path.get(feature, (-np.inf, np.inf, 1.0))
-    for child, limits in ((node.leftChild, (above, threshold)), (node.rightChild, (threshold, up_to))):
-        narrowed = (*limits, share * nodes[child].rawCount / node.rawCount)
-        yield from _leaves(nodes, weight, child, path | {feature: narrowed})
-
-
-def _saved_leaves(model: TreeModel, folder: str) -> list[Leaf]:
-    """Read the node table that MLlib saves; the model's settings bound its size."""
-    if model.ensemble is None:
-        return []
-    weights = model.ensemble.treeWeights
-    trees = [{} for _ in weights]
-    for tree, node in model.scales.sparkSession.read.parquet(f"{folder}/ensemble/data").collect():
-        trees[tree][node.id] = node
-    return [leaf for nodes, weight in zip(trees, weights) for leaf in _leaves(nodes, weight, 0, {})]
-
-
-def _shapley_values(leaves: list[Leaf], rows: np.ndarray) -> np.ndarray:
-    points, weights = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
-    values = np.zeros_like(rows)
-    for leaf in leaves:
-        seen = rows[:, leaf.features]
-        surprise = ((seen > leaf.above) & (seen <= leaf.up_to)) - leaf.shares
+def _path(model: dict, max_depth: int, leaf: int, inputs: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    """The features on the way to a leaf, which rows they let through, and which share in training."""
+    tree, place = divmod(leaf, 2**max_depth)
+    tree_rows = model["leaf_rows"].reshape(-1, 2**max_depth)[tree]
+    follows, shares = {}, {}
+    for depth in range(max_depth):
+        node, turn = divmod(place >> (max_depth - depth - 1), 2)
+        fork = tree * (2**max_depth - 1) + 2**depth - 1 + node
+        feature, branch_rows = model["split_features"][fork], tree_rows.reshape(2**depth, 2, -1)[node]
+        follows[feature] = follows.get(feature, True) & ((inputs[:, feature] > model["thresholds"][fork]) == turn)
+        shares[feature] = shares.get(feature, 1) * branch_rows[turn].sum() / branch_rows.sum()
+    return list(follows), np.column_stack(list(follows.values())), np.array(list(shares.values()))
+
+
+def _shapley_values(model: dict, max_depth: int, inputs: np.ndarray) -> np.ndarray:
+    points, weights = np.polynomial.legendre.leggauss((max_depth + 1) // 2)
+    values = np.zeros_like(inputs)
+    for leaf in np.flatnonzero(model["leaf_rows"]):
+        features, follows, shares = _path(model, max_depth, leaf, inputs)
         for known, weight in zip((points + 1) / 2, weights / 2):
-            factors = leaf.shares + known * surprise
+            factors = shares + known * (follows - shares)
             others = factors.prod(axis=1, keepdims=True) / factors
-            values[:, leaf.features] += weight * leaf.value * surprise * others
+            values[:, features] += weight * model["leaf_values"][leaf] * (follows - shares) * others
     return values
 
 
-def explain_predictions(model_path: str, days: DataFrame) -> DataFrame:
-    """One row per day and feature that the model splits on; other features contribute nothing.
+def explain_predictions(models: BoostedModels, days: DataFrame) -> DataFrame:
+    """One row per day and feature, with the feature's value and its contribution in passengers.
 
-    Values are in passengers. A day's contributions and ``base_value`` add up to its ``prediction``.
+    A day's contributions and its ``base_value``, the training mean, add up to its ``prediction``.
     """
-    spark = days.sparkSession
-    model = TreeModel.load(spark, model_path)
-    leaves = _saved_leaves(model, Versions(spark, model_path).current().folder)
-    used = sorted({feature for leaf in leaves for feature in leaf.features})
-    names = F.lit([model.layout.features[feature] for feature in used]).cast("array<string>")
-    base_value = float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
-
-    @F.pandas_udf("array<double>")
-    def contributions(features: pd.Series) -> pd.Series:
-        return pd.Series(list(_shapley_values(leaves, np.stack(features))[:, used]))
-
-    return (
-        model.inputs(model.predict(days))
-        .select("*", F.posexplode(contributions("features")).alias("slot", "contribution"))
-        .select(
-            *DAY_KEY,
-            F.get(names, "slot").alias("feature"),
-            (F.col("contribution") * F.col("target_scale")).alias("contribution"),
-            (base_value * F.col("target_scale")).alias("base_value"),
-            "prediction",
-            "passengers",
+    max_depth, target = models.settings["max_depth"], models.settings["target"]
+
+    def explain(series: pd.DataFrame, model: dict) -> pd.DataFrame:
+        rows = np.stack(series["features"])
+        return series.assign(
+            contributions=list(_shapley_values(model, max_depth, rows)),
+            base_value=model["base_value"],
+            prediction=tree_sum(model, max_depth, rows),
         )
+
+    inputs = models.inputs(days)
+    kept = inputs.select(TRAIN_DATE, target, "features").schema.toDDL()
+    schema = f"{kept}, contributions array<double>, base_value double, prediction double"
+    explained = apply_models(inputs, [target, "features"], models.parameters, explain, schema)
+    return explained.select("*", F.posexplode(F.lit(models.layout.features)).alias("slot", "feature")).selectExpr(
+        *DAY_KEY,
+        "feature",
+        "features[slot] AS feature_value",
+        "contributions[slot] AS contribution",
+        "base_value",
+        "prediction",
+        target,
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
-from railtide.models.trees import Boosting, TreeModel
+from railtide.models.boosting import BoostedModels
 from railtide.operators.aggregates import stack
 from railtide.operators.scoring import score_columns
 from railtide.operators.series import DAY_KEY, IS_TEST, NEAR_TEST_DAYS
-from railtide.session import side_by_side
 from railtide.sources.schemas import CORRIDOR, NATIONALITIES
+from railtide.sources.workspace import materialize
 
 TOTAL_SEGMENT = "total"
 
@@ -26,18 +26,16 @@ BY_NATIONALITY = _segments(list(NATIONALITIES), rest="tickets_other_nationalitie
 BY_RESIDENCY = _segments(["non_residents"], rest="residents")
 
 
-def bottom_up_forecast(
-    days: DataFrame, layout: FeatureLayout, segments: Mapping[str, str], learner: Boosting = Boosting()
-) -> DataFrame:
+def bottom_up_forecast(days: DataFrame, layout: FeatureLayout, segments: Mapping[str, str]) -> DataFrame:
     """The ``actual`` and ``prediction`` of each segment and of their total on every test day."""
+    days = materialize(days, "tree-days")
 
     def forecast(actual: str) -> DataFrame:
         segment = days.withColumn("actual", F.expr(actual))
-        return TreeModel.fit(segment, layout, learner, target="actual").predict(segment.where(IS_TEST))
+        return BoostedModels.fit(segment, layout, target="actual").predict(segment.where(IS_TEST))
 
-    children = side_by_side(days.sparkSession, forecast, segments.values())
     return (
-        stack(dict(zip(segments, children)), "child")
+        stack({name: forecast(actual) for name, actual in segments.items()}, "child")
         .withColumn("segment", F.explode(F.array("child", F.lit(TOTAL_SEGMENT))))
         .groupBy(*DAY_KEY, "segment", "horizon")
         .agg(F.sum("actual").alias("actual"), F.sum("prediction").alias("prediction"))

@@ -72,10 +72,6 @@ class LinearModels(CorridorModels):
         )
         return cls(parameters, {"layout": layout.to_json(), "target": target})
 
-    @property
-    def layout(self) -> FeatureLayout:
-        return FeatureLayout.from_json(self.settings["layout"])
-
     def explain(self, days: DataFrame) -> DataFrame:
         """Add ``contributions``: how far each feature moves the day from the training mean."""
         rows = _with_features(days.join(self.parameters, CORRIDOR), self.layout)

@@ -66,10 +66,7 @@ def quantile_forecast(daily_demand: DataFrame, cut_off: date = CUT_OFF) -> DataF
 
 def _relative_days(daily_demand: DataFrame, last_train_day: date) -> DataFrame:
     days = series.split_at(complete_days(daily_demand), last_train_day)
-    means = {
-        f"mean_{column}": F.avg(F.when(F.expr(IS_TRAIN), F.log(column))).over(series.whole_series())
-        for column in _RELATIVE
-    }
+    means = {f"mean_{column}": series.training_mean(F.log(column)) for column in _RELATIVE}
     return (
         series.long_series(days, MIN_TRAIN_ROWS, IS_TRAIN)
         .withColumns(means)

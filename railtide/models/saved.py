@@ -6,13 +6,14 @@ from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtide.features.layout import FeatureLayout
 from railtide.operators.scoring import accuracy
 from railtide.operators.series import IS_TEST
 from railtide.sources.schemas import CORRIDOR
 from railtide.sources.snapshots import read_snapshot, write_snapshot
 from railtide.sources.workspace import new_folder
 
-Model = TypeVar("Model")
+Model = TypeVar("Model", bound="CorridorModels")
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,11 @@ class CorridorModels:
     parameters: DataFrame
     settings: dict
 
+    @property
+    def layout(self) -> FeatureLayout:
+        """The features, for the kinds of model that have a layout."""
+        return FeatureLayout.from_json(self.settings["layout"])
+
     def save(self, path: str) -> None:
         """Write the models as a new version under ``path``."""
         write_snapshot(self.parameters, path, **self.settings)

@@ -1,7 +1,4 @@
-"""Studies behind the boosted model: which features and settings work, and which matter.
-
-One fit keeps a cluster only partly busy between its passes, so the candidates train side by side.
-"""
+"""Studies behind the boosted model: which features and settings work, and which features matter."""
 
 from collections.abc import Mapping
 
@@ -9,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.features.layout import WEEKDAYS, WEEKS, FeatureLayout, Indicators
-from railtide.models.trees import Boosting, TreeModel, production_layout
+from railtide.models.boosting import BoostedModels, Boosting, production_layout
 from railtide.operators.aggregates import stack
 from railtide.operators.scoring import score_columns
 from railtide.operators.series import IS_TEST
-from railtide.session import side_by_side
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 from railtide.sources.workspace import materialize
 
@@ -38,19 +34,14 @@ def feature_sets(categories: Indicators) -> dict[str, FeatureLayout]:
     }
 
 
-def compare_feature_sets(
-    days: DataFrame, layouts: Mapping[str, FeatureLayout], learner: Boosting = Boosting()
-) -> DataFrame:
+def compare_feature_sets(days: DataFrame, layouts: Mapping[str, FeatureLayout]) -> DataFrame:
     """Each feature set's predictions for the same test days, with its error per corridor."""
-    forecasts = side_by_side(
-        days.sparkSession,
-        lambda layout: TreeModel.fit(days, layout, learner).predict(days.where(IS_TEST)),
-        layouts.values(),
-    )
-    scores = score_columns(
-        F.col("passengers"), F.col("prediction"), Window.partitionBy(CORRIDOR, "feature_set")
-    )
-    return stack(dict(zip(layouts, forecasts)), "feature_set").select(
+    days = materialize(days, "tree-days")
+    forecasts = {
+        name: BoostedModels.fit(days, layout).predict(days.where(IS_TEST)) for name, layout in layouts.items()
+    }
+    scores = score_columns(F.col("passengers"), F.col("prediction"), Window.partitionBy(CORRIDOR, "feature_set"))
+    return stack(forecasts, "feature_set").select(
         CORRIDOR, "feature_set", TRAIN_DATE, "passengers", "prediction", scores["mae"].alias("mae")
     )
 
@@ -59,15 +50,11 @@ def search_settings(
     days: DataFrame, layout: FeatureLayout, candidates: Mapping[str, Boosting] = CANDIDATES
 ) -> DataFrame:
     """Training and test scores per corridor and candidate; the least total test error is best."""
-    forecasts = side_by_side(
-        days.sparkSession,
-        lambda learner: TreeModel.fit(days, layout, learner).predict(days),
-        candidates.values(),
-    )
+    forecasts = {name: BoostedModels.fit(days, layout, tried).predict(days) for name, tried in candidates.items()}
     actual = {side: F.when(F.col("split_name") == side, F.col("passengers")) for side in ("train", "test")}
     scored = {side: score_columns(value, F.col("prediction")) for side, value in actual.items()}
     scores = materialize(
-        stack(dict(zip(candidates, forecasts)), "candidate")
+        stack(forecasts, "candidate")
         .groupBy(CORRIDOR, "candidate")
         .agg(
             *(F.count(value).alias(f"{side}_days") for side, value in actual.items()),
@@ -78,16 +65,17 @@ def search_settings(
     totals = scores.groupBy("candidate").agg(F.expr("sum(test_days * test_rmse * test_rmse) AS error"))
     listed_at = F.array_position(F.lit(list(candidates)), F.col("candidate"))
     best = totals.select(F.min_by("candidate", F.struct("error", listed_at))).scalar()
-    return scores.withColumns(
-        {"r2_gap": F.expr("train_r2 - test_r2"), "is_best": F.col("candidate") == best}
-    )
+    return scores.withColumns({"r2_gap": F.expr("train_r2 - test_r2"), "is_best": F.col("candidate") == best})
 
 
-def feature_importance(model: TreeModel) -> DataFrame:
-    """The features by their share of the squared error that the splits remove."""
-    shares = [] if model.ensemble is None else model.ensemble.featureImportances.toArray().tolist()
-    ranked = sorted(zip(model.layout.features, shares), key=lambda entry: (-entry[1], entry[0]))
-    return model.scales.sparkSession.createDataFrame(
-        [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)],
-        "feature string, importance double, importance_rank int",
+def feature_importance(models: BoostedModels) -> DataFrame:
+    """The features by their share of the squared error that splits remove; corridors count equally."""
+    shares = (
+        models.parameters.withColumn("total", F.expr("aggregate(feature_gains, 0D, (sum, gain) -> sum + gain)"))
+        .select("total", F.posexplode("feature_gains").alias("slot", "gain"))
+        .groupBy(F.get(F.lit(models.layout.features), "slot").alias("feature"))
+        .agg(F.expr("coalesce(avg(try_divide(gain, total)), 0) AS importance"))
     )
+    # One row per feature is left, so a single task can rank them.
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return shares.withColumn("importance_rank", rank)

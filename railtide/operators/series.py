@@ -46,6 +46,11 @@ def trailing_mean(column: str, rows: int) -> Column:
     return F.when(F.count(column).over(recent) == rows, F.avg(column).over(recent))
 
 
+def training_mean(value: Column) -> Column:
+    """The mean over the corridor's training rows, on all of its rows."""
+    return F.avg(F.when(F.expr(IS_TRAIN), value)).over(whole_series())
+
+
 def spread_corridors(days: DataFrame) -> DataFrame:
     """Partition by corridor over all cores.
 
@@ -96,9 +101,35 @@ def map_series(
     corridor and the columns of ``schema``; an empty frame leaves the corridor out.
     """
 
-    def apply(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        result = function(series.drop(columns=CORRIDOR).sort_values(TRAIN_DATE, ignore_index=True))
-        return result.assign(**{CORRIDOR: key[0]}) if len(result) else pd.DataFrame()
+    def apply(series: pd.DataFrame) -> pd.DataFrame:
+        return _apply_in_date_order(function, series)
 
     grouped = days.select(*DAY_KEY, *columns).groupBy(CORRIDOR)
     return grouped.applyInPandas(apply, f"{CORRIDOR} string, {schema}")
+
+
+def apply_models(
+    days: DataFrame,
+    columns: Sequence[str],
+    parameters: DataFrame,
+    function: Callable[[pd.DataFrame, dict], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_series``, but the function also gets the corridor's row of ``parameters``.
+
+    Unlike a join, this does not copy a model onto every day. Corridors without one are left out.
+    """
+
+    def apply(series: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        if series.empty or models.empty:
+            return pd.DataFrame()
+        return _apply_in_date_order(function, series, dict(models.iloc[0]))
+
+    paired = days.select(*DAY_KEY, *columns).groupBy(CORRIDOR).cogroup(parameters.groupBy(CORRIDOR))
+    return paired.applyInPandas(apply, f"{CORRIDOR} string, {schema}")
+
+
+def _apply_in_date_order(function: Callable[..., pd.DataFrame], series: pd.DataFrame, *more) -> pd.DataFrame:
+    corridor = series.pop(CORRIDOR).iloc[0]
+    result = function(series.sort_values(TRAIN_DATE, ignore_index=True), *more)
+    return result.assign(**{CORRIDOR: corridor}) if len(result) else pd.DataFrame()

@@ -1,4 +1,4 @@
-"""Jobs that train tree models over all corridors and study them.
+"""Jobs that train tree models and study them.
 
 Each corridor's first 80 percent of days train. Jobs with a ``work_dir`` write their forecast and its
 test scores (R², MAE, MSE and RMSE per corridor) there.
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.features.layout import FeatureLayout, day_categories
 from railtide.models import attribution, hierarchy, tree_studies
+from railtide.models.boosting import BoostedModels, production_layout, tree_days
+from railtide.models.forest import forest_forecast
 from railtide.models.saved import ModelFolder
-from railtide.models.trees import Forest, TreeModel, production_layout, tree_days
 from railtide.operators.aggregates import stack
-from railtide.operators.series import DAY_KEY, IS_TEST
-from railtide.session import side_by_side
+from railtide.operators.series import IS_TEST
 from railtide.sources.tables import read_demand
 
 
@@ -20,16 +20,13 @@ def boosted_demand_forecast(spark: SparkSession, data_dir: str, *, work_dir: str
     """Train, save and apply the production gradient-boosted model of daily passengers."""
     days, layout = _production_inputs(spark, data_dir)
     folder = ModelFolder(spark, "boosted", work_dir)
-    forecast = folder.saved_copy(TreeModel.fit(days, layout)).predict(days)
-    return folder.publish(forecast.select(*DAY_KEY, "split_name", "passengers", "rolling6", "prediction"))
+    forecast = folder.saved_copy(BoostedModels.fit(days, layout)).predict(days, keep=["rolling6"])
+    return folder.publish(forecast.drop("horizon"))
 
 
 def random_forest_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Train and apply a random forest, as a challenger to the boosted model."""
-    days, layout = _production_inputs(spark, data_dir)
-    forecast = TreeModel.fit(days, layout, Forest()).predict(days.where(IS_TEST))
-    folder = ModelFolder(spark, "forest", work_dir)
-    return folder.publish(forecast.select(*DAY_KEY, "passengers", "rolling6", "prediction"))
+    return ModelFolder(spark, "forest", work_dir).publish(forest_forecast(*_production_inputs(spark, data_dir)))
 
 
 def tree_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +43,18 @@ def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the boosted model's features by their share of the gain."""
-    return tree_studies.feature_importance(TreeModel.fit(*_production_inputs(spark, data_dir)))
+    return tree_studies.feature_importance(BoostedModels.fit(*_production_inputs(spark, data_dir)))
 
 
-def boosted_prediction_attribution(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
-) -> DataFrame:
+def boosted_prediction_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each boosted test prediction by Shapley values, with and without the trailing mean."""
     demand = read_demand(spark, data_dir)
-    days, layouts = tree_days(demand), attribution.explained_layouts(day_categories(demand))
-
-    def explain(name: str) -> DataFrame:
-        path = ModelFolder(spark, f"boosted_{name}", work_dir).model_path
-        TreeModel.fit(days, layouts[name]).save(path)
-        return attribution.explain_predictions(path, days.where(IS_TEST))
-
-    return stack(dict(zip(layouts, side_by_side(spark, explain, layouts))), "feature_set")
+    days = tree_days(demand)
+    explanations = {
+        name: attribution.explain_predictions(BoostedModels.fit(days, layout), days.where(IS_TEST))
+        for name, layout in attribution.explained_layouts(day_categories(demand)).items()
+    }
+    return stack(explanations, "feature_set")
 
 
 def nationality_hierarchy_forecast(
