@@ -66,7 +66,7 @@ class ForecastPages:
 
     def untrained_models(self) -> list[str]:
         """The models that have not been saved for this last actual day."""
-        return [name for name in MODELS if Versions(self.spark, self._path(name)).latest() is None]
+        return [name for name in MODELS if not Versions(self.spark, self._path(name)).exist()]
 
     def train(self, models: Sequence[str] = tuple(MODELS)) -> None:
         """Fit models on all days up to the last actual one, and save them."""

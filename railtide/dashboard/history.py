@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 LAST_FINISHED_DAY = date(2024, 8, 6)
 WHISKER_REACH = 1.5
 
+_BOX = [CORRIDOR, "week_day"]
+
 
 def finished_days(
     daily_demand: DataFrame,
@@ -37,19 +39,28 @@ def daily_load_factor(days: DataFrame) -> DataFrame:
     return days.select(CORRIDOR, TRAIN_DATE, "week_day", "passengers", load_factor.alias("load_factor"))
 
 
-def weekday_boxplot(days: DataFrame) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers of passengers per corridor and weekday."""
-    box = [CORRIDOR, "week_day"]
-    quartiles = F.percentile("passengers", [0.25, 0.5, 0.75]).over(Window.partitionBy(*box))
+def _with_fences(days: DataFrame) -> DataFrame:
+    quartiles = F.percentile("passengers", [0.25, 0.5, 0.75]).over(Window.partitionBy(*_BOX))
     reach = f"{WHISKER_REACH} * (quartiles[2] - quartiles[0])"
-    fenced = (
+    return (
         days.where("passengers IS NOT NULL")
         .withColumn("quartiles", quartiles)
-        .withColumn("inside", F.expr(f"passengers BETWEEN quartiles[0] - {reach} AND quartiles[2] + {reach}"))
+        .selectExpr("*", f"quartiles[0] - {reach} AS lower_fence", f"quartiles[2] + {reach} AS upper_fence")
+        .withColumn("inside", F.expr("passengers BETWEEN lower_fence AND upper_fence"))
     )
+
+
+def weekday_outliers(days: DataFrame) -> DataFrame:
+    """The days that the box plot draws as single points, with the fences that they lie outside."""
+    outside = _with_fences(days).where("NOT inside")
+    return outside.select(CORRIDOR, TRAIN_DATE, "week_day", "passengers", "lower_fence", "upper_fence")
+
+
+def weekday_boxplot(days: DataFrame) -> DataFrame:
+    """Exact quartiles, whiskers and the number of outliers of passengers per corridor and weekday."""
     return aggregate(
-        fenced,
-        box,
+        _with_fences(days),
+        _BOX,
         {
             "day_count": "count(*)",
             "q1": "first(quartiles[0])",

@@ -18,6 +18,11 @@ def box_cox(value: Column, power: Column) -> Column:
     return F.when(power == 0, F.log(value)).otherwise(F.expm1(power * F.log(value)) / power)
 
 
+def inverse_box_cox(value: Column, power: Column) -> Column:
+    """Undo the transform; null for a value that it cannot give."""
+    return F.exp(F.when(power == 0, value).otherwise(F.log1p(power * value) / power))
+
+
 def _likeliest_power(series: pd.DataFrame) -> pd.DataFrame:
     logs = np.log(series["passengers"].to_numpy(float))
     if np.ptp(logs) == 0:
@@ -31,11 +36,15 @@ def _likeliest_power(series: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"box_cox_power": [best]})
 
 
+def likeliest_powers(days: DataFrame) -> DataFrame:
+    """The maximum-likelihood ``box_cox_power`` of each corridor whose positive passengers vary."""
+    return map_series(days, ["passengers"], _likeliest_power, "box_cox_power double")
+
+
 def transformed_demand(daily_demand: DataFrame) -> DataFrame:
     """Positive passengers under each corridor's maximum-likelihood power, where they vary."""
     days = observed_days(daily_demand.where("passengers > 0"), MIN_ROWS)
-    powers = map_series(days, ["passengers"], _likeliest_power, "box_cox_power double")
     transformed = box_cox(F.col("passengers"), F.col("box_cox_power"))
-    return days.join(powers, CORRIDOR).select(
+    return days.join(likeliest_powers(days), CORRIDOR).select(
         *DAY_KEY, "passengers", "box_cox_power", transformed.alias("transformed")
     )

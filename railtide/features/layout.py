@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.functions.constants import constant_array
 from railtide.functions.hijri import PEAK_DAY_TAGS
 from railtide.sources.schemas import TRAIN_DATE
 
@@ -27,11 +28,13 @@ class Indicators:
     def features(self) -> list[str]:
         return [f"{self.name}_{value}" if self.prefixed else value for value in self.values]
 
+    def slot(self) -> Column:
+        """The position of the row's value among ``values``, from 1; 0 if it is not listed."""
+        return F.array_position(constant_array(self.values), F.expr(self.source)).cast("int")
+
     def encode(self, weight: Column) -> Column:
         """An array of zeros with ``weight`` at the row's value."""
-        slot = F.array_position(F.lit(list(self.values)), F.expr(self.source)).cast("int")
-        zero, width = F.lit(0), len(self.values)
-        # An unlisted value has slot 0, whose entry is cut off again.
+        slot, zero, width = self.slot(), F.lit(0), len(self.values)
         padded = F.concat(F.array_repeat(zero, slot), F.array(weight), F.array_repeat(zero, width - slot))
         return F.slice(padded, 2, width)
 
@@ -71,6 +74,16 @@ class FeatureLayout:
         numbers = F.array(*(F.col(column).cast("double") for column in self.numeric))
         return F.concat(numbers, *(block.encode(weight) for block in self.indicators))
 
+    def dot(self, slopes: Column) -> Column:
+        """The sum of a row's features times an array of slopes, without building the features."""
+        terms = [F.col(column) * slopes[position] for position, column in enumerate(self.numeric)]
+        offset = len(self.numeric)
+        for block in self.indicators:
+            slope = F.when(block.slot() > 0, F.element_at(slopes, block.slot() + offset)).otherwise(0)
+            terms.append(slope * F.expr(self.weight))
+            offset += len(block.values)
+        return sum(terms)
+
     def to_json(self) -> dict:
         return asdict(self) | {"features": self.features}
 

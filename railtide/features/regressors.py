@@ -42,10 +42,9 @@ def with_yearly_lags(days: DataFrame) -> DataFrame:
 
     Taking promotions out keeps last year's discounts from being forecast again.
     """
-    adjusted = at_standard_prices(F.col("passengers"), F.col("ratio_prices"), AUTOREGRESSIVE_ELASTICITY)
     return (
         days.withColumns({"ratio_prices": price_ratio(), "num_services": F.col("number_of_services")})
-        .withColumn("adjusted_passengers", adjusted)
+        .withColumn("adjusted_passengers", at_standard_prices(AUTOREGRESSIVE_ELASTICITY))
         .withColumns({f"lag_{n}": earlier("adjusted_passengers", n) for n in (SOLAR_YEAR, LUNAR_YEAR)})
     )
 

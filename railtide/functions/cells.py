@@ -24,18 +24,31 @@ def is_filled(cell: str) -> str:
     return f"coalesce({cell}, '') NOT IN {BLANKS}"
 
 
+def _is_well_formed(cell: str, kind: str) -> str:
+    return rf"{cell} RLIKE r'\A{WRITTEN_FORMS[kind]}\z'"
+
+
 def read_cell(cell: str, kind: str) -> str:
     """The cell's value; null if it is empty or not written in the form of its type."""
     if kind == TEXT:
-        return f"IF({is_filled(cell)}, {cell}, NULL)"
+        return f"IF({cell} IN {BLANKS}, NULL, {cell})"
     value = f"try_cast({cell} AS {TIMESTAMP if kind == DAY else kind})"
-    return rf"CAST(IF({cell} RLIKE r'\A{WRITTEN_FORMS[kind]}\z', {value}, NULL) AS {kind})"
+    return f"CAST(IF({_is_well_formed(cell, kind)}, {value}, NULL) AS {kind})"
 
 
 def has_value(cell: str, kind: str) -> str:
-    """Whether ``read_cell`` gives a value, where the type is itself an SQL expression."""
-    typed = (f"WHEN '{name}' THEN {read_cell(cell, name)} IS NOT NULL" for name in WRITTEN_FORMS)
-    return f"CASE {kind} {' '.join(typed)} ELSE {is_filled(cell)} END"
+    """Whether ``read_cell`` gives a value. Only times can be well formed and still impossible."""
+    if kind == TEXT:
+        return is_filled(cell)
+    if kind in (MONEY, INTEGER):
+        return f"coalesce({_is_well_formed(cell, kind)}, false)"
+    return f"{read_cell(cell, TIMESTAMP)} IS NOT NULL"
+
+
+def has_value_of_type(cell: str, type_column: str) -> str:
+    """``has_value`` for a type that differs from row to row."""
+    cases = (f"WHEN '{kind}' THEN {has_value(cell, kind)}" for kind in (TEXT, *WRITTEN_FORMS))
+    return f"CASE {type_column} {' '.join(cases)} END"
 
 
 def cut_to_minute(timestamp: str) -> str:

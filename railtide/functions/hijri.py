@@ -1,6 +1,5 @@
 """The Umm al-Qura lunar calendar, whose ninth and twelfth months bring the peaks in demand."""
 
-import json
 from datetime import date
 from functools import lru_cache
 from itertools import accumulate
@@ -8,6 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.functions.constants import constant_array
+
 FIRST_YEAR, LAST_YEAR = 1343, 1500
 MEAN_MONTH_DAYS = 29.530588
 
@@ -43,7 +44,7 @@ def with_hijri_date(rows: DataFrame, column: str) -> DataFrame:
     one lookup in a constant array, without a join. Dates outside the calendar get nulls.
     """
     starts = _month_starts(rows.sparkSession)
-    start_of = F.from_json(F.lit(json.dumps(starts)), "array<int>")
+    start_of = constant_array(starts)
     day = F.unix_date(column)
     nearest = F.floor((day - starts[0]) / MEAN_MONTH_DAYS + 0.5).cast("int")
     containing = nearest - (day < F.get(start_of, nearest)).cast("int")

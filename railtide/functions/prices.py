@@ -17,11 +17,6 @@ def price_ratio() -> Column:
     return F.expr("try_divide(double(revenue * 100), double(revenue_without_promotion * 100))")
 
 
-def price_effect(ratio: Column, elasticity: float) -> Column:
-    """The factor by which prices moved demand; null unless the ratio is positive."""
-    return F.when(ratio > 0, F.pow(ratio, elasticity))
-
-
-def at_standard_prices(passengers: Column, ratio: Column, elasticity: float) -> Column:
-    """The demand that there would have been without promotions."""
-    return passengers * price_effect(ratio, -elasticity)
+def at_standard_prices(elasticity: float) -> Column:
+    """The passengers that there would have been without promotions; null unless the ratio is positive."""
+    return F.when(price_ratio() > 0, F.col("passengers") * F.pow(price_ratio(), -elasticity))

@@ -14,6 +14,7 @@ from railtide.ingest.side_files import write_export, write_set_aside, write_side
 from railtide.ingest.warehouse import Warehouse
 from railtide.operators.dates import date_streaks
 from railtide.session import side_by_side, together
+from railtide.sources.snapshots import write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -31,22 +32,28 @@ def load_reports(
 
     Drops apply in date order. As a drop replaces whole days, that equals giving each day the rows
     of the last drop that covers it, so every table is written once however many drops there are.
-    The inputs are copied to the archive when everything is stored.
     """
-    staged = staging.stage_rows(rows, timetable, reports)
-    store = partial(_try_to_store, staged, timetable, warehouse)
-    succeeded, *_ = together(
-        rows.sparkSession,
-        lambda: side_by_side(rows.sparkSession, store, reports),
-        lambda: quarantine(staged, reports, warehouse.side_files),
-        lambda: _warn_of_skipped_days(staged),
-    )
-    failed = [report.name for report, stored in zip(reports, succeeded) if not stored]
-    warehouse.record_loads(staging.loaded_days(staged).where(~F.col("report").isin(failed)))
+    spark = warehouse.spark
+    with staging.staged_rows(rows, timetable, reports) as staged:
+        succeeded, summary, *_ = together(
+            spark,
+            lambda: side_by_side(spark, partial(_try_to_store, staged, timetable, warehouse), reports),
+            lambda: write_snapshot(staging.load_summary(staged), f"{warehouse.path}/load_summaries"),
+            lambda: quarantine(staged, reports, warehouse.side_files),
+            lambda: _warn_of_skipped_days(staged),
+        )
+        failed = [report.name for report, stored in zip(reports, succeeded) if not stored]
+        warehouse.record_loads(staging.loaded_days(staged).where(~F.col("report").isin(failed)))
     if failed:
         raise LoadError(f"Not loaded: {', '.join(failed)}")
+    return summary
+
+
+def load_and_archive(rows: DataFrame, timetable: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load all three reports and, once everything is stored, copy the inputs to the archive."""
+    summary = load_reports(rows, timetable, warehouse)
     warehouse.archive.upsert(rows)
-    return staging.load_summary(staged)
+    return summary
 
 
 def _try_to_store(

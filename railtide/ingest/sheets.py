@@ -7,7 +7,7 @@ header is aggregated, and then joined back to the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.functions.cells import has_value, is_filled
+from railtide.functions.cells import has_value, has_value_of_type, is_filled
 from railtide.ingest.reports import PLACE, REPORTS, SHEET, Report, by_report
 from railtide.operators.aggregates import aggregate
 from railtide.operators.joins import join_summary
@@ -15,18 +15,18 @@ from railtide.operators.joins import join_summary
 LAST_HEADER_ROW = 50
 
 
-def _fields(only_mandatory: bool = False) -> str:
-    """SQL for the fields of the row's report, as a constant array."""
+def _fields(report: Report) -> str:
+    """SQL for a report's fields, as a constant array."""
+    entries = (f"struct('{f.name}' AS name, '{f.type}' AS type, {f.mandatory} AS mandatory)" for f in report.fields)
+    return f"array({', '.join(entries)})"
 
-    def array(report: Report) -> str:
-        entries = (
-            f"struct({slot} AS slot, '{f.name}' AS name, '{f.type}' AS type, {f.mandatory} AS mandatory)"
-            for slot, f in enumerate(report.fields)
-            if f.mandatory or not only_mandatory
-        )
-        return f"array({', '.join(entries)})"
 
-    return by_report(array)
+def _has_mandatory_values(report: Report) -> str:
+    return " AND ".join(
+        has_value(f"get(cells, get(positions, {slot}))", field.type)
+        for slot, field in enumerate(report.fields)
+        if field.mandatory
+    )
 
 
 def find_headers(rows: DataFrame) -> DataFrame:
@@ -59,19 +59,16 @@ def find_headers(rows: DataFrame) -> DataFrame:
 def read_sheets(rows: DataFrame) -> DataFrame:
     """Every row with its sheet's ``report`` and ``header_row``, and whether it is ``in_body``.
 
-    ``cells`` is put in the report's column order, without unnamed columns. ``faults`` names the
-    mandatory columns that have no value and tells whether each cell is ``empty`` or unreadable.
+    ``cells`` is put in the report's column order, without unnamed columns. A body row is
+    ``accepted`` if all mandatory columns have a readable value.
     """
-    cell = "get(cells, positions[field.slot])"
-    faulty = f"filter({_fields(only_mandatory=True)}, field -> NOT {has_value(cell, 'field.type')})"
     return join_summary(rows, find_headers(rows), SHEET, "left").selectExpr(
         *PLACE,
         "report",
         "header_row",
         "row_no > header_row AS in_body",
+        f"row_no > header_row AND {by_report(_has_mandatory_values)} AS accepted",
         "transform(positions, position -> get(cells, position)) AS cells",
-        f"transform({faulty}, field -> struct(field.name AS name, NOT {is_filled(cell)} AS empty))"
-        " AS faults",
     )
 
 
@@ -83,7 +80,7 @@ def sheet_overview(rows: DataFrame) -> DataFrame:
         [*SHEET, "report", "header_row"],
         {
             "body_rows": "count_if(in_body)",
-            "accepted_rows": "count_if(in_body AND size(faults) = 0)",
+            "accepted_rows": "count_if(accepted)",
             "filled_cells": "sum(size(filled))",
             "characters": "sum(length(concat_ws('', filled)))",
         },
@@ -92,28 +89,33 @@ def sheet_overview(rows: DataFrame) -> DataFrame:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The body rows that lack a mandatory value."""
-    return read_sheets(rows).where("in_body AND size(faults) > 0")
+    return read_sheets(rows).where("in_body AND NOT accepted")
 
 
 def name_faults(rejected: DataFrame) -> DataFrame:
     """List each rejected row's empty and unreadable mandatory columns."""
+
+    def columns_where(condition: str) -> str:
+        return f"array_join(filter({by_report(_fields)}, (field, i) -> field.mandatory AND {condition}).name, ',')"
+
+    filled, good = is_filled("cells[i]"), has_value_of_type("cells[i]", "field.type")
     return rejected.selectExpr(
         *PLACE,
         "report",
-        "array_join(filter(faults, fault -> fault.empty).name, ',') AS empty_columns",
-        "array_join(filter(faults, fault -> NOT fault.empty).name, ',') AS unreadable_columns",
+        f"{columns_where(f'NOT {filled}')} AS empty_columns",
+        f"{columns_where(f'{filled} AND NOT {good}')} AS unreadable_columns",
     )
 
 
 def column_faults(rows: DataFrame) -> DataFrame:
     """Count the empty, unreadable and good body cells per drop, report and column."""
-    field = f"({_fields()})[slot]"
+    field = f"({by_report(_fields)})[slot]"
     cells = (
         read_sheets(rows)
         .where("in_body")
         .select("drop_date", "report", F.posexplode_outer("cells").alias("slot", "cell"))
         .withColumn("type", F.expr(f"{field}.type"))
-        .withColumns({"filled": F.expr(is_filled("cell")), "good": F.expr(has_value("cell", "type"))})
+        .withColumns({"filled": F.expr(is_filled("cell")), "good": F.expr(has_value_of_type("cell", "type"))})
     )
     return aggregate(
         cells,

@@ -1,6 +1,7 @@
 """Deciding what becomes of every dropped row, for all drops and reports in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from railtide.ingest.sheets import read_sheets
 from railtide.operators.aggregates import aggregate
 from railtide.operators.duplicates import keep_last, with_winner
 from railtide.operators.joins import join_summary
-from railtide.sources.workspace import materialize
+from railtide.sources.workspace import materialize, scratch_copy
 
 HEADER, REJECTED, BLOCKED, DUPLICATE, LOADED = "header", "rejected", "blocked", "duplicate", "loaded"
 
@@ -43,7 +44,6 @@ def check_rows(rows: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFram
         read_sheets(rows)
         .where(F.col("report").isin([report.name for report in reports]))
         .where("row_no >= header_row")
-        .withColumn("accepted", F.expr("in_body AND size(faults) = 0"))
         .selectExpr(
             *PLACE,
             "report",
@@ -79,8 +79,10 @@ def unknown_trains(checked: DataFrame, timetable: DataFrame) -> DataFrame:
 
 
 def assign_outcomes(checked: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Add each row's ``outcome`` and, where its key is contested, the ``winner``."""
-    checked = materialize(checked, "checked-rows")
+    """Add each row's ``outcome`` and, where its key is contested, the ``winner``.
+
+    ``checked`` is read several times, mostly for a few columns, so it should be a written copy.
+    """
     untimed = _trains_per_sheet(checked, timetable).where("hour IS NULL")
     rows = join_summary(checked, aggregate(untimed, SHEET, {"blocked": "true"}), SHEET, "left")
     contenders = rows.where("accepted AND blocked IS NULL").where(
@@ -101,9 +103,12 @@ def assign_outcomes(checked: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
-def stage_rows(rows: DataFrame, timetable: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
-    """Check the dropped rows and write them down with their outcomes, for a load to work from."""
-    return materialize(assign_outcomes(check_rows(rows, reports), timetable), "staged-rows")
+@contextmanager
+def staged_rows(rows: DataFrame, timetable: DataFrame, reports: Sequence[Report] = REPORTS) -> Iterator[DataFrame]:
+    """The dropped rows with their outcomes, written down for as long as a load works from them."""
+    with scratch_copy(check_rows(rows, reports)) as checked:
+        with scratch_copy(assign_outcomes(checked, timetable)) as staged:
+            yield staged
 
 
 def with_outcome(staged: DataFrame, *outcomes: str) -> DataFrame:

@@ -38,17 +38,12 @@ class Warehouse:
             self.replace_days(report, rows)
 
         wanted = (report for report in REPORTS if report.table in existing)
-        side_by_side(self.spark, copy, [r for r in wanted if not self.table(r).versions.latest()])
+        side_by_side(self.spark, copy, [r for r in wanted if not self.table(r).versions.exist()])
 
     def replace_days(self, report: Report, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace days of a stored table by the stored columns of ``rows``."""
         self.table(report).replace_days(rows.selectExpr("drop_date", *TABLES[report.table]), days)
 
-    def original_rows(self, report: Report, days: Collection[date]) -> DataFrame:
-        """What some days of a table held before any load."""
-        table = self.table(report)
-        return table.read(days, as_of=min(v.number for v in table.versions.newest_first()))
-
     def record_loads(self, loaded_days: DataFrame) -> None:
         """Append an audit row per drop, table and day, unless the same load is on record."""
         entries = loaded_days.selectExpr(
@@ -60,7 +55,7 @@ class Warehouse:
             "localtimestamp() AS loaded_at",
             "current_user() AS loaded_by",
         )
-        if self.audit.versions.latest():
+        if self.audit.versions.exist():
             entries = entries.join(self.audit.read(), _AUDIT_ENTRY, "left_anti")
         self.audit.upsert(entries)
 

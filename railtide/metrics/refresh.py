@@ -60,23 +60,23 @@ def refresh_class_metrics(
     The first call builds the whole table. Pass ``everything`` after a lookup table has changed.
     """
     table = class_metrics_table(warehouse)
-    last_refresh = table.versions.latest()
-    before = Basis.from_note(last_refresh.note) if last_refresh else Basis({}, set())
+    built = table.versions.exist()
+    before = Basis.from_note(table.versions.current().note) if built else Basis({}, set())
     after = _current_basis(warehouse, before)
-    if everything or not last_refresh:
+    if everything or not built:
         stale = before.days_in_bounds() | after.days_in_bounds()
     else:
         stale = _stale_train_dates(warehouse, before, after)
-    if stale or not last_refresh:
+    if stale or not built:
         metrics = class_metrics({**lookups, **_facts_for(warehouse, after, stale)}, *after.bounds)
         table.replace_days(metrics.where(F.col(TRAIN_DATE).isin(stale)), stale, **after.to_note())
     return stale
 
 
 def _current_basis(warehouse: Warehouse, before: Basis) -> Basis:
-    versions = {report.table: warehouse.table(report).versions.latest().number for report in REPORTS}
+    versions = {report.table: warehouse.table(report).versions.current().number for report in REPORTS}
     tickets = warehouse.table(TRAIN_LIST)
-    replaced = tickets.days_replaced(after=before.versions.get(TRAIN_LIST.table, 0))
+    replaced = tickets.days_replaced(after=before.versions.get(TRAIN_LIST.table))
     new_rows = tickets.read(replaced, as_of=versions[TRAIN_LIST.table])
     new_pairs = new_rows.select(F.to_date("departure_date"), TRAIN_DATE).distinct().collect()
     kept_pairs = {(day, train_date) for day, train_date in before.day_pairs if day not in replaced}

@@ -4,7 +4,7 @@ All are estimated by conditional least squares, which needs only filters along t
 state-space likelihood would need a matrix as wide as the longest lag at every step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Self
@@ -14,11 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from railtide.features.days import complete_days, observed_days
-from railtide.features.regressors import with_yearly_lags
+from railtide.features.regressors import with_recent_demand, with_yearly_lags
 from railtide.models.least_squares import centred, lagged_values, least_squares
 from railtide.models.saved import CorridorModels
-from railtide.operators.series import IS_TRAIN, apply_models, map_series, split_by_share
-from railtide.sources.schemas import TRAIN_DATE
+from railtide.operators.aggregates import stack
+from railtide.operators.scoring import accuracy
+from railtide.operators.series import IS_TEST, IS_TRAIN, apply_models, map_series, split_by_share
+from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 
 MAX_ITERATIONS = 100
 CONVERGED = 1e-6
@@ -162,15 +164,19 @@ YEARLY_ORDER = ArimaOrder(ar_lags=tuple(range(1, 8)), ma_lags=(1,))
 YEARLY_REGRESSORS = ("lag_364", "lag_354", "num_services", "ratio_prices")
 YEARLY_MIN_ROWS = 714
 
-
-def with_regressors(days: DataFrame) -> DataFrame:
-    """The days that have all of ``YEARLY_REGRESSORS``, which leaves out the first year."""
-    return with_yearly_lags(days).where("lag_364 IS NOT NULL")
+# The steps that lead to the production regressors. Lags with an underscore are price-adjusted.
+REGRESSOR_SETS = {
+    "plain_lags": ("lag364", "lag354"),
+    "adjusted_lags": ("lag_364", "lag_354"),
+    "with_prices": ("lag_364", "lag_354", "ratio_prices"),
+    "with_services": YEARLY_REGRESSORS,
+}
 
 
 def yearly_days(daily_demand: DataFrame) -> DataFrame:
-    """The days of the production model, split into training and test days."""
-    return split_by_share(with_regressors(complete_days(daily_demand, YEARLY_MIN_ROWS)))
+    """The complete days after each corridor's first year, with yearly lags, split for training."""
+    days = with_recent_demand(with_yearly_lags(complete_days(daily_demand, YEARLY_MIN_ROWS)))
+    return split_by_share(days.where("lag_364 IS NOT NULL"))
 
 
 def _as_regression(order: ArimaOrder, values: np.ndarray, regressors: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -232,3 +238,9 @@ def sparse_lag_predictions(daily_demand: DataFrame, lags: Sequence[int] = SPARSE
     days = split_by_share(observed_days(daily_demand, max(SPARSE_MIN_ROWS, 2 * max(lags))))
     order = ArimaOrder(ar_lags=tuple(sorted(set(lags))), differences=(1,))
     return ArimaModels.fit(days, order, regressors=()).predict(days)
+
+
+def compare_regressors(days: DataFrame, sets: Mapping[str, Sequence[str]] = REGRESSOR_SETS) -> DataFrame:
+    """The test scores of the yearly model per corridor and set of regressors."""
+    forecasts = {name: ArimaModels.fit(days, regressors=columns).predict(days) for name, columns in sets.items()}
+    return accuracy(stack(forecasts, "regressor_set").where(IS_TEST), [CORRIDOR, "regressor_set"])

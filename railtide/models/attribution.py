@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.features.layout import WEEKDAYS, WEEKS, FeatureLayout, Indicators
+from railtide.functions.constants import constant_array
 from railtide.models.boosting import BoostedModels, production_layout, tree_sum
 from railtide.operators.series import DAY_KEY, apply_models
 from railtide.sources.schemas import TRAIN_DATE
@@ -53,11 +54,11 @@ def _shapley_values(model: dict, max_depth: int, inputs: np.ndarray) -> np.ndarr
 
 
 def explain_predictions(models: BoostedModels, days: DataFrame) -> DataFrame:
-    """One row per day and feature, with the feature's value and its contribution in passengers.
+    """For models of one target: a row per day and feature, with its value and its contribution.
 
     A day's contributions and its ``base_value``, the training mean, add up to its ``prediction``.
     """
-    max_depth, target = models.settings["max_depth"], models.settings["target"]
+    max_depth, (target,) = models.settings["max_depth"], models.settings["targets"]
 
     def explain(series: pd.DataFrame, model: dict) -> pd.DataFrame:
         rows = np.stack(series["features"])
@@ -71,7 +72,8 @@ def explain_predictions(models: BoostedModels, days: DataFrame) -> DataFrame:
     kept = inputs.select(TRAIN_DATE, target, "features").schema.toDDL()
     schema = f"{kept}, contributions array<double>, base_value double, prediction double"
     explained = apply_models(inputs, [target, "features"], models.parameters, explain, schema)
-    return explained.select("*", F.posexplode(F.lit(models.layout.features)).alias("slot", "feature")).selectExpr(
+    each_feature = F.posexplode(constant_array(models.layout.features)).alias("slot", "feature")
+    return explained.select("*", each_feature).selectExpr(
         *DAY_KEY,
         "feature",
         "features[slot] AS feature_value",

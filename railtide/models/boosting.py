@@ -24,7 +24,7 @@ MAX_BINS = 64
 
 # Trees are full: node i has children 2i + 1 and 2i + 2, and an infinite threshold means no split.
 _MODEL_SCHEMA = (
-    "base_value double, split_features array<int>, thresholds array<double>,"
+    "target string, base_value double, split_features array<int>, thresholds array<double>,"
     " leaf_values array<double>, leaf_rows array<int>, feature_gains array<double>"
 )
 
@@ -126,28 +126,39 @@ class BoostedModels(CorridorModels):
 
     @classmethod
     def fit(
-        cls, days: DataFrame, layout: FeatureLayout, boosting: Boosting = Boosting(), target: str = "passengers"
+        cls,
+        days: DataFrame,
+        layout: FeatureLayout,
+        boosting: Boosting = Boosting(),
+        targets: Sequence[str] = ("passengers",),
     ) -> Self:
-        """Learn the target. Nothing is random, and corridors never affect each other."""
+        """Learn each target with trees of its own. Nothing is random, and corridors are independent."""
 
         def boost(series: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame([_boost(np.stack(series["features"]), series[target].to_numpy(float), boosting)])
+            inputs = np.stack(series["features"])
+            models = [_boost(inputs, series[target].to_numpy(float), boosting) for target in targets]
+            return pd.DataFrame(models).assign(target=targets)
 
         examples = spread_corridors(days.where(IS_TRAIN)).withColumn("features", layout.encode())
-        parameters = map_series(examples, [target, "features"], boost, _MODEL_SCHEMA)
-        return cls(parameters, {"layout": layout.to_json(), "target": target} | asdict(boosting))
+        parameters = map_series(examples, [*targets, "features"], boost, _MODEL_SCHEMA)
+        return cls(parameters, {"layout": layout.to_json(), "targets": list(targets)} | asdict(boosting))
 
     def inputs(self, days: DataFrame) -> DataFrame:
         """The days with the ``features`` that the trees split on."""
         return spread_corridors(days).withColumn("features", self.layout.encode())
 
-    def predict(self, days: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each day's split, target and ``prediction``, with any other columns to ``keep``."""
-        max_depth = self.settings["max_depth"]
-        kept = days.select(TRAIN_DATE, "split_name", "horizon", self.settings["target"], *keep).schema
+    def predict(self, days: DataFrame, keep: Sequence[str] = ("passengers",)) -> DataFrame:
+        """One row per day and ``target``, with its ``actual`` value and its ``prediction``."""
+        max_depth, targets = self.settings["max_depth"], self.settings["targets"]
+        kept = ["split_name", "horizon", *keep]
 
         def predict(series: pd.DataFrame, model: dict) -> pd.DataFrame:
-            return series[kept.names].assign(prediction=tree_sum(model, max_depth, np.stack(series["features"])))
-
-        columns, schema = [*kept.names[1:], "features"], f"{kept.toDDL()}, prediction double"
-        return apply_models(self.inputs(days), columns, self.parameters, predict, schema)
+            return series[[TRAIN_DATE, *kept]].assign(
+                actual=series[model["target"]],
+                target=model["target"],
+                prediction=tree_sum(model, max_depth, np.stack(series["features"])),
+            )
+
+        known = days.selectExpr(TRAIN_DATE, *kept, f"{targets[0]} AS actual").schema.toDDL()
+        schema = f"{known}, target string, prediction double"
+        return apply_models(self.inputs(days), {*kept, *targets, "features"}, self.parameters, predict, schema)

@@ -13,11 +13,11 @@ from railtide.features.layout import FeatureLayout
 from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, spread_corridors, training_mean
 
 SEED = 42
+# Small enough for a holiday that comes once a year to get leaves of its own.
+MIN_LEAF_SHARE = 0.001
 
 
-def forest_forecast(
-    days: DataFrame, layout: FeatureLayout, trees: int = 200, max_depth: int = 10, min_leaf_rows: int = 5
-) -> DataFrame:
+def forest_forecast(days: DataFrame, layout: FeatureLayout, trees: int = 200, max_depth: int = 10) -> DataFrame:
     """Learn passengers from the training days and predict the test days."""
     scale = training_mean(F.col("passengers"))
     rescaled = spread_corridors(days).withColumns(
@@ -34,7 +34,7 @@ def forest_forecast(
     if days.isEmpty():
         return examples.selectExpr("day.*", "label AS prediction")
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, cacheNodeIds=True, seed=SEED
+        numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, cacheNodeIds=True, seed=SEED
     )
     predictions = forest.fit(examples.where(IS_TRAIN)).transform(examples.where(IS_TEST))
     return predictions.selectExpr("day.*", "prediction * scale AS prediction")

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
 from railtide.models.boosting import BoostedModels
-from railtide.operators.aggregates import stack
 from railtide.operators.scoring import score_columns
 from railtide.operators.series import DAY_KEY, IS_TEST, NEAR_TEST_DAYS
 from railtide.sources.schemas import CORRIDOR, NATIONALITIES
-from railtide.sources.workspace import materialize
 
 TOTAL_SEGMENT = "total"
 
@@ -28,15 +26,11 @@ BY_RESIDENCY = _segments(["non_residents"], rest="residents")
 
 def bottom_up_forecast(days: DataFrame, layout: FeatureLayout, segments: Mapping[str, str]) -> DataFrame:
     """The ``actual`` and ``prediction`` of each segment and of their total on every test day."""
-    days = materialize(days, "tree-days")
-
-    def forecast(actual: str) -> DataFrame:
-        segment = days.withColumn("actual", F.expr(actual))
-        return BoostedModels.fit(segment, layout, target="actual").predict(segment.where(IS_TEST))
-
+    days = days.withColumns({name: F.expr(value) for name, value in segments.items()})
     return (
-        stack({name: forecast(actual) for name, actual in segments.items()}, "child")
-        .withColumn("segment", F.explode(F.array("child", F.lit(TOTAL_SEGMENT))))
+        BoostedModels.fit(days, layout, targets=list(segments))
+        .predict(days.where(IS_TEST))
+        .withColumn("segment", F.explode(F.array("target", F.lit(TOTAL_SEGMENT))))
         .groupBy(*DAY_KEY, "segment", "horizon")
         .agg(F.sum("actual").alias("actual"), F.sum("prediction").alias("prediction"))
     )
@@ -48,6 +42,4 @@ def with_segment_scores(forecast: DataFrame) -> DataFrame:
     actual, predicted = F.col("actual"), F.col("prediction")
     scores = score_columns(actual, predicted, segment)
     near = score_columns(F.when(F.col("horizon") <= NEAR_TEST_DAYS, actual), predicted, segment)
-    return forecast.withColumns(
-        {name: scores[name] for name in ("mae", "mse", "r2")} | {"near_r2": near["r2"]}
-    )
+    return forecast.withColumns({name: scores[name] for name in ("mae", "mse", "r2")} | {"near_r2": near["r2"]})

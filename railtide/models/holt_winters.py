@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtide.features.box_cox import box_cox, inverse_box_cox, likeliest_powers
 from railtide.features.days import complete_days
 from railtide.functions.prices import LINEAR_ELASTICITY, at_standard_prices
 from railtide.models.saved import CorridorModels
@@ -126,9 +127,7 @@ def price_corrected_forecast(
     Smoothing takes no regressors, so the correction is a second model: a line through the log of
     actual over fitted demand against the price ratio.
     """
-    days = days.withColumn(
-        "adjusted", at_standard_prices(F.col("passengers"), F.col("price_ratio"), elasticity)
-    )
+    days = days.withColumn("adjusted", at_standard_prices(elasticity))
 
     def one_step_ahead(series: pd.DataFrame) -> pd.DataFrame:
         fitted, _ = _smooth(series["adjusted"].to_numpy(), smoothing, multiplicative=False)
@@ -159,3 +158,16 @@ def price_corrected_forecast(
             *DAY_KEY, "passengers", "base_prediction", "correction", "base_prediction * correction AS prediction"
         )
     )
+
+
+def box_cox_forecast(days: DataFrame) -> DataFrame:
+    """Smooth demand under the Box-Cox power of its training days, and transform the forecast back.
+
+    The prediction is null where the smoothed value has left the range of the transform.
+    """
+    power = F.col("box_cox_power")
+    days = days.join(likeliest_powers(days.where(IS_TRAIN)), CORRIDOR)
+    days = days.withColumn("transformed", box_cox(F.col("passengers"), power))
+    forecast = HoltWintersModels.fit(days, target="transformed").predict(days)
+    prediction = inverse_box_cox(F.col("prediction"), power)
+    return forecast.select(*DAY_KEY, "horizon", "passengers", power, prediction.alias("prediction"))

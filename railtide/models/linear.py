@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from railtide.features.days import complete_days
 from railtide.features.layout import PEAK_DAYS, WEEKDAYS, WEEKS, FeatureLayout
+from railtide.functions.constants import constant_array
 from railtide.functions.hijri import with_hijri_date
-from railtide.functions.prices import LINEAR_ELASTICITY, at_standard_prices, price_effect
+from railtide.functions.prices import LINEAR_ELASTICITY, at_standard_prices
 from railtide.models.least_squares import centred, least_squares
 from railtide.models.saved import CorridorModels
-from railtide.operators.scoring import score_columns
+from railtide.operators.aggregates import aggregate
+from railtide.operators.scoring import adjusted_accuracy
 from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, map_series, split_by_share, whole_series
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 
@@ -31,13 +33,9 @@ def linear_days(daily_demand: DataFrame) -> DataFrame:
     return split_by_share(complete_days(daily_demand, MIN_ROWS))
 
 
-def _with_features(days: DataFrame, layout: FeatureLayout) -> DataFrame:
+def _with_inputs(days: DataFrame) -> DataFrame:
     services = "coalesce(try_divide(number_of_services - services_mean, services_deviation), 0)"
-    return (
-        with_hijri_date(days, TRAIN_DATE)
-        .withColumn("number_of_services_std", F.expr(services))
-        .withColumn("features", layout.encode())
-    )
+    return with_hijri_date(days, TRAIN_DATE).withColumn("number_of_services_std", F.expr(services))
 
 
 class LinearModels(CorridorModels):
@@ -53,9 +51,9 @@ class LinearModels(CorridorModels):
             varying = deviations.any(axis=0)
             slopes = np.zeros(len(varying))
             slopes[varying] = least_squares(deviations[:, varying], actual - actual.mean())
-            return series.loc[:0, _SCALING].assign(
-                target_mean=actual.mean(), feature_means=[inputs.mean(axis=0)], slopes=[slopes]
-            )
+            means = inputs.mean(axis=0)
+            intercept = actual.mean() - means @ slopes
+            return series.loc[:0, _SCALING].assign(intercept=intercept, feature_means=[means], slopes=[slopes])
 
         scaled = days.withColumns(
             {
@@ -64,44 +62,39 @@ class LinearModels(CorridorModels):
             }
         )
         parameters = map_series(
-            _with_features(scaled.where(IS_TRAIN), layout),
+            _with_inputs(scaled.where(IS_TRAIN)).withColumn("features", layout.encode()),
             [target, "features", *_SCALING],
             solve,
-            "services_mean double, services_deviation double, target_mean double,"
+            "services_mean double, services_deviation double, intercept double,"
             " feature_means array<double>, slopes array<double>",
         )
         return cls(parameters, {"layout": layout.to_json(), "target": target})
 
-    def explain(self, days: DataFrame) -> DataFrame:
-        """Add ``contributions``: how far each feature moves the day from the training mean."""
-        rows = _with_features(days.join(self.parameters, CORRIDOR), self.layout)
-        deviations = F.zip_with("features", "feature_means", lambda value, mean: value - mean)
-        return rows.withColumn(
-            "contributions", F.zip_with(deviations, "slopes", lambda deviation, slope: deviation * slope)
-        )
+    def inputs(self, days: DataFrame) -> DataFrame:
+        """The days with their corridor's parameters and everything that the layout needs."""
+        return _with_inputs(days.join(self.parameters, CORRIDOR))
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Add the ``prediction``, neither rounded nor clipped."""
-        total = F.aggregate("contributions", F.col("target_mean"), lambda total, part: total + part)
-        return self.explain(days).select(*days.columns, total.alias("prediction"))
+        prediction = F.col("intercept") + self.layout.dot(F.col("slopes"))
+        return self.inputs(days).select(*days.columns, prediction.alias("prediction"))
 
 
 def coefficient_ranking(models: LinearModels, days: DataFrame) -> DataFrame:
     """Each corridor's slopes by size, with the mean amount by which each moves a test prediction."""
-    moves = (
-        models.explain(days.where(IS_TEST))
-        .select(CORRIDOR, "slopes", F.posexplode_outer("contributions").alias("slot", "contribution"))
-        .groupBy(CORRIDOR, "slot")
-        .agg(
-            F.first(F.expr("slopes[slot]")).alias("coefficient"),
-            F.avg(F.abs("contribution")).alias("mean_abs_contribution"),
-        )
-        .withColumn("feature", F.get(F.lit(models.layout.features), "slot"))
+    values = models.inputs(days.where(IS_TEST)).select(
+        CORRIDOR, "slopes", "feature_means", F.posexplode(models.layout.encode()).alias("slot", "value")
     )
+    moves = aggregate(
+        values,
+        [CORRIDOR, "slot"],
+        {
+            "coefficient": "first(slopes[slot])",
+            "mean_abs_contribution": "avg(abs(slopes[slot] * (value - feature_means[slot])))",
+        },
+    ).withColumn("feature", F.get(constant_array(models.layout.features), "slot"))
     rank = F.row_number().over(Window.partitionBy(CORRIDOR).orderBy(F.abs("coefficient").desc(), "feature"))
-    return moves.select(
-        CORRIDOR, "feature", "coefficient", rank.alias("coefficient_rank"), "mean_abs_contribution"
-    )
+    return moves.select(CORRIDOR, "feature", "coefficient", rank.alias("coefficient_rank"), "mean_abs_contribution")
 
 
 def outlier_days(models: LinearModels, days: DataFrame, per_corridor: int = 30) -> DataFrame:
@@ -126,16 +119,7 @@ def outlier_days(models: LinearModels, days: DataFrame, per_corridor: int = 30)
 
 def price_adjusted_scores(days: DataFrame, elasticity: float = LINEAR_ELASTICITY) -> DataFrame:
     """Model demand at standard prices; score it as such, and turned back into real passengers."""
-    ratio = F.col("price_ratio")
-    days = days.withColumn("adjusted", at_standard_prices(F.col("passengers"), ratio, elasticity))
+    days = days.withColumn("adjusted", at_standard_prices(elasticity))
     without_prices = replace(LAYOUT, numeric=["train_year", "number_of_services_std"])
     predictions = LinearModels.fit(days, without_prices, "adjusted").predict(days.where(IS_TEST))
-    adjusted = score_columns(F.col("adjusted"), F.col("prediction"))
-    real = score_columns(F.col("passengers"), F.col("prediction") * price_effect(ratio, elasticity))
-    return predictions.groupBy(CORRIDOR).agg(
-        F.count("*").alias("test_days"),
-        adjusted["mae"].alias("mae"),
-        adjusted["mse"].alias("mse"),
-        adjusted["r2"].alias("r2_adjusted"),
-        real["r2"].alias("r2_real"),
-    )
+    return adjusted_accuracy(predictions, [CORRIDOR], "adjusted")

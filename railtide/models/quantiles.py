@@ -88,9 +88,9 @@ def _relative_days(daily_demand: DataFrame, last_train_day: date) -> DataFrame:
 def _with_regression(days: DataFrame, layout: FeatureLayout) -> DataFrame:
     if days.isEmpty():
         return days.withColumn("prediction", F.lit(0.0))
-    examples = days.withColumn("features", array_to_vector(layout.encode()))
-    regression = LinearRegression(labelCol="relative_passengers", regParam=RIDGE_PENALTY, solver="normal")
-    return regression.fit(examples.where(IS_TRAIN)).transform(examples).drop("features")
+    examples = days.where(IS_TRAIN).withColumn("features", array_to_vector(layout.encode()))
+    model = LinearRegression(labelCol="relative_passengers", regParam=RIDGE_PENALTY, solver="normal").fit(examples)
+    return days.withColumn("prediction", model.intercept + layout.dot(F.lit(model.coefficients.toArray())))
 
 
 def _error_percentiles(explained: DataFrame) -> DataFrame:

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.features.layout import WEEKDAYS, WEEKS, FeatureLayout, Indicators
+from railtide.functions.constants import constant_array
+from railtide.functions.prices import AUTOREGRESSIVE_ELASTICITY, at_standard_prices
 from railtide.models.boosting import BoostedModels, Boosting, production_layout
 from railtide.operators.aggregates import stack
-from railtide.operators.scoring import score_columns
+from railtide.operators.scoring import adjusted_accuracy, score_columns
 from railtide.operators.series import IS_TEST
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 from railtide.sources.workspace import materialize
 
 COMPARISON_MIN_ROWS = 714
 
+_BASIC = ["train_year", "price_ratio", "number_of_services"]
+LAG_LAYOUT = FeatureLayout([*_BASIC, "lag354", "lag364"])
+
 CANDIDATES = {
     "shallow": Boosting(),
     "medium": Boosting(max_depth=3),
@@ -24,12 +29,11 @@ CANDIDATES = {
 
 def feature_sets(categories: Indicators) -> dict[str, FeatureLayout]:
     """The feature sets from yearly lags alone to those of the production model."""
-    basic = ["train_year", "price_ratio", "number_of_services"]
     calendar = [WEEKDAYS, categories, WEEKS]
     return {
-        "lags": FeatureLayout([*basic, "lag354", "lag364"]),
-        "calendar": FeatureLayout(basic, calendar),
-        "weighted": FeatureLayout(basic, calendar, weight="number_of_services"),
+        "lags": LAG_LAYOUT,
+        "calendar": FeatureLayout(_BASIC, calendar),
+        "weighted": FeatureLayout(_BASIC, calendar, weight="number_of_services"),
         "final": production_layout(categories),
     }
 
@@ -73,9 +77,16 @@ def feature_importance(models: BoostedModels) -> DataFrame:
     shares = (
         models.parameters.withColumn("total", F.expr("aggregate(feature_gains, 0D, (sum, gain) -> sum + gain)"))
         .select("total", F.posexplode("feature_gains").alias("slot", "gain"))
-        .groupBy(F.get(F.lit(models.layout.features), "slot").alias("feature"))
+        .groupBy(F.get(constant_array(models.layout.features), "slot").alias("feature"))
         .agg(F.expr("coalesce(avg(try_divide(gain, total)), 0) AS importance"))
     )
     # One row per feature is left, so a single task can rank them.
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
     return shares.withColumn("importance_rank", rank)
+
+
+def price_adjusted_scores(days: DataFrame, elasticity: float = AUTOREGRESSIVE_ELASTICITY) -> DataFrame:
+    """Boost demand at standard prices on yearly lags; score it as such and as real passengers."""
+    days = days.withColumn("adjusted", at_standard_prices(elasticity))
+    predictions = BoostedModels.fit(days, LAG_LAYOUT, targets=["adjusted"]).predict(days.where(IS_TEST))
+    return adjusted_accuracy(predictions, [CORRIDOR], "actual")

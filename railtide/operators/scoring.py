@@ -36,6 +36,19 @@ def accuracy(predictions: DataFrame, keys: Sequence[str], actual: str = "passeng
     )
 
 
+def adjusted_accuracy(predictions: DataFrame, keys: Sequence[str], adjusted: str) -> DataFrame:
+    """Score a model of price-adjusted demand, and give R² after undoing the adjustment as well."""
+    scores = score_columns(F.col(adjusted), F.col("prediction"))
+    real = score_columns(F.col("passengers"), F.expr(f"prediction * passengers / {adjusted}"))
+    return predictions.groupBy(*keys).agg(
+        F.count("*").alias("test_days"),
+        scores["mae"].alias("mae"),
+        scores["mse"].alias("mse"),
+        scores["r2"].alias("r2_adjusted"),
+        real["r2"].alias("r2_real"),
+    )
+
+
 def in_long_form(scores: DataFrame) -> DataFrame:
     """Turn the score columns into rows of ``metric`` and ``value``."""
     others = [column for column in scores.columns if column not in SCORES]

@@ -5,7 +5,7 @@ however large the table grows. Everything here partitions by corridor alone: a c
 splits and fits costs a single shuffle. Positions count rows; missing days are not filled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 
 import pandas as pd
@@ -91,7 +91,7 @@ def _split(days: DataFrame, train_rows: Column) -> DataFrame:
 
 def map_series(
     days: DataFrame,
-    columns: Sequence[str],
+    columns: Collection[str],
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
@@ -110,12 +110,12 @@ def map_series(
 
 def apply_models(
     days: DataFrame,
-    columns: Sequence[str],
+    columns: Collection[str],
     parameters: DataFrame,
     function: Callable[[pd.DataFrame, dict], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Like ``map_series``, but the function also gets the corridor's row of ``parameters``.
+    """Like ``map_series``, but the function is called with each of the corridor's rows of ``parameters``.
 
     Unlike a join, this does not copy a model onto every day. Corridors without one are left out.
     """
@@ -123,13 +123,12 @@ def apply_models(
     def apply(series: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         if series.empty or models.empty:
             return pd.DataFrame()
-        return _apply_in_date_order(function, series, dict(models.iloc[0]))
+        return pd.concat(_apply_in_date_order(function, series, dict(model)) for _, model in models.iterrows())
 
     paired = days.select(*DAY_KEY, *columns).groupBy(CORRIDOR).cogroup(parameters.groupBy(CORRIDOR))
     return paired.applyInPandas(apply, f"{CORRIDOR} string, {schema}")
 
 
 def _apply_in_date_order(function: Callable[..., pd.DataFrame], series: pd.DataFrame, *more) -> pd.DataFrame:
-    corridor = series.pop(CORRIDOR).iloc[0]
-    result = function(series.sort_values(TRAIN_DATE, ignore_index=True), *more)
-    return result.assign(**{CORRIDOR: corridor}) if len(result) else pd.DataFrame()
+    result = function(series.drop(columns=CORRIDOR).sort_values(TRAIN_DATE, ignore_index=True), *more)
+    return result.assign(**{CORRIDOR: series[CORRIDOR].iloc[0]}) if len(result) else pd.DataFrame()

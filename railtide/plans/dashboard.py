@@ -26,6 +26,13 @@ def dashboard_weekday_boxplot(
     return history.weekday_boxplot(history.finished_days(read_demand(spark, data_dir), date_from, date_to))
 
 
+def dashboard_weekday_outliers(
+    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+) -> DataFrame:
+    """Give the dates behind the box plot's outliers, so that they can be looked into."""
+    return history.weekday_outliers(history.finished_days(read_demand(spark, data_dir), date_from, date_to))
+
+
 def dashboard_monthly_nationalities(
     spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
 ) -> DataFrame:

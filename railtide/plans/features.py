@@ -30,7 +30,7 @@ def tree_model_features(spark: SparkSession, data_dir: str, *, work_dir: str | N
     """
     demand = read_demand(spark, data_dir)
     layouts = Versions(spark, f"{work_dir or new_folder(spark, 'features')}/tree_feature_list")
-    if layouts.latest() is None:
+    if not layouts.exist():
         with layouts.create() as version:
             version.note.update(regressors.tree_feature_layout(day_categories(demand)).to_json())
     return regressors.tree_features(demand, FeatureLayout.from_json(layouts.current().note))

@@ -65,6 +65,11 @@ def holt_winters_price_correction(spark: SparkSession, data_dir: str) -> DataFra
     return holt_winters.price_corrected_forecast(holt_winters.smoothing_days(read_demand(spark, data_dir)))
 
 
+def holt_winters_box_cox_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth demand after a variance-stabilising transform, and forecast it in real passengers."""
+    return holt_winters.box_cox_forecast(holt_winters.smoothing_days(read_demand(spark, data_dir)))
+
+
 def arima_exog_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fit, save and apply ARIMA(7,0,1) with yearly lags, services and prices as regressors."""
     days = arima.yearly_days(read_demand(spark, data_dir))
@@ -73,6 +78,11 @@ def arima_exog_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | N
     return folder.publish(models.predict(days).select(_FIT_AND_FORECAST))
 
 
+def arima_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what price-adjusted lags, prices and services each add to the ARIMA model's accuracy."""
+    return arima.compare_regressors(arima.yearly_days(read_demand(spark, data_dir)))
+
+
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and apply a seasonal ARIMA model with a weekly period."""
     days = split_by_share(observed_days(read_demand(spark, data_dir), arima.WEEKLY_MIN_ROWS))

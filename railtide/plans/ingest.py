@@ -1,5 +1,6 @@
 """Jobs that check, clean and load the dropped reports in ``report_rows``."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from railtide.functions.trains import train_key
 from railtide.ingest import sheets, staging
 from railtide.ingest.cleaning import clean_rows, with_first_purchase
-from railtide.ingest.loader import load_reports, quarantine
+from railtide.ingest.files import read_report_files
+from railtide.ingest.loader import load_and_archive, load_reports, quarantine
 from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, SHEET, TRAIN_LIST, Report
 from railtide.ingest.side_files import write_export, write_set_aside
 from railtide.ingest.warehouse import Warehouse
@@ -16,7 +18,7 @@ from railtide.operators.dates import date_streaks
 from railtide.session import side_by_side, together
 from railtide.sources.schemas import TRAIN_DATE
 from railtide.sources.tables import read_table, read_tables
-from railtide.sources.workspace import materialize, new_folder
+from railtide.sources.workspace import materialize, new_folder, scratch_copy
 
 
 def report_sheet_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def report_column_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_rejected_rows(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """List the rows that lack a mandatory value, with the columns at fault, and quarantine them."""
     rejected = materialize(sheets.rejected_rows(read_table(spark, data_dir, "report_rows")), "rejected")
-    _set_aside(rejected.withColumn("outcome", F.lit(staging.REJECTED)), work_dir)
+    _set_aside(rejected.withColumn("outcome", F.lit(staging.REJECTED)), REPORTS, work_dir)
     return sheets.name_faults(rejected)
 
 
@@ -45,9 +47,12 @@ def report_unknown_trains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_duplicate_rows(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """List the rows that a load drops as duplicates, each with its winner, and quarantine them."""
-    staged = staging.stage_rows(*_drops(spark, data_dir), [report for report in REPORTS if report.key])
-    duplicates = staging.with_outcome(staged, staging.DUPLICATE)
-    _set_aside(duplicates, work_dir)
+    rows, timetable = _drops(spark, data_dir)
+    reports = [report for report in REPORTS if report.key]
+    with scratch_copy(staging.check_rows(rows, reports)) as checked:
+        outcomes = staging.assign_outcomes(checked, timetable)
+        duplicates = materialize(staging.with_outcome(outcomes, staging.DUPLICATE), "duplicates")
+    _set_aside(duplicates, reports, work_dir)
     return staging.name_winners(duplicates)
 
 
@@ -66,15 +71,15 @@ def load_audit_log(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 def train_list_clean(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn Train List sheets into typed, unique tickets with schedule dates and purchase time."""
     rows, timetable = _drops(spark, data_dir)
-    staged = staging.stage_rows(rows, timetable, [TRAIN_LIST])
-    tickets = clean_rows(staging.with_outcome(staged, staging.LOADED), TRAIN_LIST, timetable)
     bookings = read_table(spark, data_dir, "booking_payment_detailed")
     folder = _warehouse(spark, work_dir).side_files
-    cleaned, _ = together(
-        spark,
-        lambda: materialize(with_first_purchase(tickets, bookings), "clean-tickets"),
-        lambda: quarantine(staged, [TRAIN_LIST], folder),
-    )
+    with staging.staged_rows(rows, timetable, [TRAIN_LIST]) as staged:
+        tickets = clean_rows(staging.with_outcome(staged, staging.LOADED), TRAIN_LIST, timetable)
+        cleaned, _ = together(
+            spark,
+            lambda: materialize(with_first_purchase(tickets, bookings), "clean-tickets"),
+            lambda: quarantine(staged, [TRAIN_LIST], folder),
+        )
     write_export(cleaned, TRAIN_LIST, folder)
     return cleaned
 
@@ -111,11 +116,17 @@ def occupancy_snapshot_load(spark: SparkSession, data_dir: str, *, work_dir: str
     return history.drop("drop_date").withColumn("train_key", train_key("od_date"))
 
 
-def report_folder_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Load all three reports of every drop, and account for each sheet and row."""
+def report_folder_load(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Load all three reports of every drop, and account for each sheet and row.
+
+    The drops are those of ``report_rows``, or else the CSV exports under ``csv_dir``.
+    """
     warehouse = _warehouse(spark, work_dir)
     warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
-    return load_reports(*_drops(spark, data_dir), warehouse)
+    rows = read_report_files(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "report_rows")
+    return load_and_archive(rows, read_table(spark, data_dir, "train_departure_times"), warehouse)
 
 
 def _drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -129,12 +140,13 @@ def _warehouse(spark: SparkSession, work_dir: str | None) -> Warehouse:
 
 def _loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, timetable = _drops(spark, data_dir)
-    return staging.loaded_days(staging.assign_outcomes(staging.check_rows(rows).drop("cells"), timetable))
+    checked = materialize(staging.check_rows(rows).drop("cells"), "checked-rows")
+    return staging.loaded_days(staging.assign_outcomes(checked, timetable))
 
 
-def _set_aside(rows: DataFrame, work_dir: str | None) -> None:
+def _set_aside(rows: DataFrame, reports: Sequence[Report], work_dir: str | None) -> None:
     folder = _warehouse(rows.sparkSession, work_dir).side_files
-    side_by_side(rows.sparkSession, partial(write_set_aside, rows, folder=folder), REPORTS)
+    side_by_side(rows.sparkSession, partial(write_set_aside, rows, folder=folder), reports)
 
 
 def _load_one(spark: SparkSession, data_dir: str, report: Report, work_dir: str | None) -> DataFrame:

@@ -12,7 +12,7 @@ from railtide.models.boosting import BoostedModels, production_layout, tree_days
 from railtide.models.forest import forest_forecast
 from railtide.models.saved import ModelFolder
 from railtide.operators.aggregates import stack
-from railtide.operators.series import IS_TEST
+from railtide.operators.series import DAY_KEY, IS_TEST
 from railtide.sources.tables import read_demand
 
 
@@ -20,8 +20,8 @@ def boosted_demand_forecast(spark: SparkSession, data_dir: str, *, work_dir: str
     """Train, save and apply the production gradient-boosted model of daily passengers."""
     days, layout = _production_inputs(spark, data_dir)
     folder = ModelFolder(spark, "boosted", work_dir)
-    forecast = folder.saved_copy(BoostedModels.fit(days, layout)).predict(days, keep=["rolling6"])
-    return folder.publish(forecast.drop("horizon"))
+    forecast = folder.saved_copy(BoostedModels.fit(days, layout)).predict(days, keep=["passengers", "rolling6"])
+    return folder.publish(forecast.select(*DAY_KEY, "split_name", "passengers", "rolling6", "prediction"))
 
 
 def random_forest_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -36,6 +36,12 @@ def tree_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return tree_studies.compare_feature_sets(days, tree_studies.feature_sets(day_categories(demand)))
 
 
+def boosted_price_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether trees on yearly lags do better once promotions are taken out of demand."""
+    days = tree_days(read_demand(spark, data_dir), tree_studies.COMPARISON_MIN_ROWS, needed="lag364")
+    return tree_studies.price_adjusted_scores(days)
+
+
 def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the boosted model on the test days, and show how far each candidate overfits."""
     return tree_studies.search_settings(*_production_inputs(spark, data_dir))

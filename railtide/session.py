@@ -15,6 +15,10 @@ SETTINGS = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stages over the wide report tables can outgrow what the JVM compiles to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load or metrics run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railtide.sources.versions import Versions, partition_values
+from railtide.sources.folders import partition_values
+from railtide.sources.versions import Versions
 
 
 class DayTable:
-    """Rows under ``version=N/day=D``; each day is read from the last version that replaced it."""
+    """Rows under ``version=N/day=D``. Each version's note lists, for every day, the version to read."""
 
     def __init__(self, spark: SparkSession, path: str, day_column: str):
         self.spark = spark
@@ -23,37 +24,29 @@ class DayTable:
 
         All days change together or not at all. The files of other days are not touched.
         """
+        before = self.versions.current().note if self.versions.exist() else {"days": {}}
+        emptied = set(map(date.isoformat, days))
         with self.versions.create(schema=rows.schema.jsonValue(), **note) as version:
             # Rebalancing gives few files per day and still splits a busy day over many tasks.
             by_day = rows.withColumn("day", F.to_date(self.day_column)).hint("rebalance", "day")
             by_day.write.partitionBy("day").parquet(version.folder)
-            written = set(partition_values(self.spark, version.folder, "day"))
-            emptied = {day.isoformat() for day in days} - written
-            version.note.update(written=sorted(written), emptied=sorted(emptied))
+            kept = {day: number for day, number in before["days"].items() if day not in emptied}
+            written = dict.fromkeys(partition_values(self.spark, version.folder, "day"), version.number)
+            version.note.update(days=kept | written, first_version=before.get("first_version", version.number))
 
     def read(self, days: Collection[date] | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of the given days, or of all, now or as of an earlier version."""
-        history = [
-            version
-            for version in self.versions.newest_first()
-            if as_of is None or version.number <= as_of
-        ]
-        if not history:
-            raise FileNotFoundError(f"No table has been written under {self.versions.path}")
-        folders = {}
-        for version in reversed(history):
-            folders |= {day: f"{version.folder}/day={day}" for day in version.note["written"]}
-            for day in version.note["emptied"]:
-                folders.pop(day, None)
-        wanted = folders.keys() if days is None else folders.keys() & map(date.isoformat, days)
-        schema = StructType.fromJson(history[0].note["schema"])
-        return self.spark.read.schema(schema).parquet(*(folders[day] for day in sorted(wanted)))
-
-    def days_replaced(self, after: int) -> set[date]:
-        """The days that versions later than ``after`` have replaced."""
-        return {
-            date.fromisoformat(day)
-            for version in self.versions.newest_first()
-            if version.number > after
-            for day in version.note["written"] + version.note["emptied"]
-        }
+        note = (self.versions.current() if as_of is None else self.versions.get(as_of)).note
+        wanted = note["days"].keys() if days is None else note["days"].keys() & map(date.isoformat, days)
+        folders = (f"{self.versions.folder(note['days'][day])}/day={day}" for day in sorted(wanted))
+        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
+
+    def read_original(self, days: Collection[date]) -> DataFrame:
+        """What some days held when the table was created."""
+        return self.read(days, as_of=self.versions.current().note["first_version"])
+
+    def days_replaced(self, after: int | None) -> set[date]:
+        """The days that have changed since a version; without one, all days."""
+        then = self.versions.get(after).note["days"] if after else {}
+        changed = then.items() ^ self.versions.current().note["days"].items()
+        return {date.fromisoformat(day) for day, _ in changed}

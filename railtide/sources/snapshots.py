@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtide.sources.versions import Versions
+from railtide.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,8 @@ def write_snapshot(frame: DataFrame, path: str, **settings) -> DataFrame:
     """Save a frame, with any JSON settings that belong to it, and return the saved copy."""
     snapshots = Versions(frame.sparkSession, path)
     with snapshots.create(schema=frame.schema.jsonValue(), settings=settings) as version:
-        frame.write.parquet(version.folder)
-    log.info("Wrote %s", version.folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(version.folder)
+        log.info("Writing %s", version.folder)
+        return write_and_read(frame, version.folder)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
@@ -36,7 +36,7 @@ def fresh_or_last_snapshot(
     try:
         return write_snapshot(compute(), path)
     except (PySparkException, Py4JJavaError):
-        if Versions(spark, path).latest() is None:
+        if not Versions(spark, path).exist():
             raise
         log.warning("The source cannot be read; using the last snapshot in %s", path, exc_info=True)
         return read_snapshot(spark, path)[0]

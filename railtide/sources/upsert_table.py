@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from railtide.operators.duplicates import keep_last
 from railtide.sources.versions import Version, Versions
-from railtide.sources.workspace import write_and_read
 
 
 class UpsertTable:
@@ -45,7 +44,8 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, whole: bool) -> DataFrame:
         with self.versions.create(schema=rows.schema.jsonValue(), whole=whole) as version:
-            return write_and_read(rows, version.folder)
+            rows.write.parquet(version.folder)
+        return self.spark.read.schema(rows.schema).parquet(version.folder)
 
     def _live_versions(self) -> list[Version]:
         live = []

@@ -7,11 +7,13 @@ that stops half-way leaves the previous state intact. One job at a time may writ
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from railtide.sources.folders import locate, partition_values
+
 NOTE = "_note.json"
 
 
@@ -21,20 +23,6 @@ class Version(NamedTuple):
     note: dict
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly under a path."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in files.listStatus(location))
-    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
-
-
 class Versions:
     """The numbered folders under one path."""
 
@@ -42,43 +30,41 @@ class Versions:
         self.spark = spark
         self.path = path
 
+    def folder(self, number: int) -> str:
+        return f"{self.path}/version={number}"
+
+    def get(self, number: int) -> Version | None:
+        """A version, if it was finished."""
+        files, note = locate(self.spark, f"{self.folder(number)}/{NOTE}")
+        if not files.exists(note):
+            return None
+        with closing(files.open(note)) as stream:
+            return Version(number, self.folder(number), json.loads(stream.readAllBytes()))
+
     def newest_first(self) -> Iterator[Version]:
         """The finished versions. A note is read only when the iteration reaches it."""
-        for number in sorted(self._numbers(), reverse=True):
-            folder = f"{self.path}/version={number}"
-            files, note = _locate(self.spark, f"{folder}/{NOTE}")
-            if files.exists(note):
-                stream = files.open(note)
-                try:
-                    content = stream.readAllBytes()
-                finally:
-                    stream.close()
-                yield Version(number, folder, json.loads(content))
-
-    def latest(self) -> Version | None:
-        """The newest finished version, if there is one."""
-        return next(self.newest_first(), None)
+        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
+
+    def exist(self) -> bool:
+        """Whether any version has been finished."""
+        return any(self.newest_first())
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
-        version = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"Nothing has been written under {self.path}")
-        return version
+        for version in self.newest_first():
+            return version
+        raise FileNotFoundError(f"Nothing has been written under {self.path}")
 
     @contextmanager
     def create(self, **note) -> Iterator[Version]:
         """Give the next version to write to; it is finished when the block ends without error."""
         number = max(self._numbers(), default=0) + 1
-        version = Version(number, f"{self.path}/version={number}", note)
+        version = Version(number, self.folder(number), note)
         yield version
-        files, final = _locate(self.spark, f"{version.folder}/{NOTE}")
+        files, final = locate(self.spark, f"{version.folder}/{NOTE}")
         draft = final.suffix(".draft")
-        stream = files.create(draft, False)
-        try:
+        with closing(files.create(draft, False)) as stream:
             stream.write(json.dumps(version.note).encode())
-        finally:
-            stream.close()
         if not files.rename(draft, final):
             raise OSError(f"Could not finish {version.folder}")
 

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtide.sources.folders import locate
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, ready for use by ``checkpoint()`` too.
@@ -40,3 +44,14 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     for Spark to choose join strategies by.
     """
     return write_and_read(frame, new_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block, then remove the folder that was made for it."""
+    folder = new_folder(frame.sparkSession, "scratch")
+    try:
+        yield write_and_read(frame, folder)
+    finally:
+        files, location = locate(frame.sparkSession, folder)
+        files.delete(location, True)

@@ -5,7 +5,8 @@ drop can follow a newer one. Loadable rows are therefore kept, and each batch wo
 days that its drops cover. The tables end as if everything had been loaded at once.
 """
 
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from railtide.ingest.reports import PLACE, REPORTS, Report
 from railtide.ingest.warehouse import Warehouse
 from railtide.session import side_by_side, together
 from railtide.sources.upsert_table import UpsertTable
-from railtide.sources.workspace import materialize
+from railtide.sources.workspace import scratch_copy
 
 _COVERED_DAY = ["report", "drop_date", "day"]
+_LOADED_DAYS = "drop_date date, report string, day date, row_count bigint"
 
 
 class ArrivingSheets:
@@ -33,40 +35,38 @@ class ArrivingSheets:
         self.coverage = UpsertTable(self.spark, f"{warehouse.path}/received_days", _COVERED_DAY)
 
     def load(self, sheets: DataFrame) -> None:
-        """Quarantine, store, audit and archive the rows of some whole sheets."""
-        staged = staging.stage_rows(sheets, self.timetable)
-        loaded = staging.with_outcome(staged, staging.LOADED)
-        arrived, *_ = together(
-            self.spark,
-            lambda: self.coverage.upsert(loaded.select(*_COVERED_DAY).distinct()).collect(),
-            lambda: self.received.upsert(loaded),
-            lambda: quarantine(staged, REPORTS, self.warehouse.side_files),
-        )
-        # One row per report, drop and day: bounded by the calendar.
+        """Archive, quarantine, store and audit the rows of some whole sheets."""
+        archived = self.warehouse.archive.upsert(sheets)
+        with staging.staged_rows(archived, self.timetable) as staged:
+            loaded = staging.with_outcome(staged, staging.LOADED)
+            arrived, *_ = together(
+                self.spark,
+                lambda: self.coverage.upsert(loaded.select(*_COVERED_DAY).distinct()).collect(),
+                lambda: self.received.upsert(loaded),
+                lambda: quarantine(staged, REPORTS, self.warehouse.side_files),
+            )
+        # These lists have one row per report, drop and day, so the calendar bounds them.
         covered = self.coverage.read().collect()
-        reports = [report for report in REPORTS if any(row.report == report.name for row in arrived)]
-        stored = side_by_side(self.spark, partial(self._store, arrived, covered), reports)
-        if stored:
-            self.warehouse.record_loads(reduce(DataFrame.union, stored))
-        self.warehouse.archive.upsert(sheets)
+        counts = side_by_side(self.spark, partial(self._store, arrived, covered), REPORTS)
+        self.warehouse.record_loads(self.spark.createDataFrame(list(chain(*counts)), _LOADED_DAYS))
 
-    def _store(self, arrived: list[Row], covered: list[Row], report: Report) -> DataFrame:
-        """Rewrite the days of the drops that have grown; return the rows per drop and day."""
+    def _store(self, arrived: list[Row], covered: list[Row], report: Report) -> list[Row]:
+        """Rewrite the days of the drops that have grown; return their rows per drop and day."""
         grown = {row.drop_date for row in arrived if row.report == report.name}
+        if not grown:
+            return []
         covered = [row for row in covered if row.report == report.name]
         days = {row.day for row in covered if row.drop_date in grown}
         drops = {row.drop_date for row in covered if row.day in days}
 
-        rows = self.received.read().where(F.col("report") == report.name)
-        rows = rows.where(F.col("drop_date").isin(drops))
-        winners = staging.drop_duplicates(rows) if report.key else rows
-        winners = materialize(winners.where(F.col("day").isin(days)), "winning-rows")
-        contents = new_day_contents(clean_rows(winners, report, self.timetable), report, self.warehouse)
-
-        # A later sheet can move a drop's only ticket of a day; the day then gets its old rows back.
-        vacated = days - {row.day for row in winners.select("day").distinct().collect()}
-        if vacated:
-            restored = self.warehouse.original_rows(report, vacated)
-            contents = contents.unionByName(restored, allowMissingColumns=True)
-        self.warehouse.replace_days(report, contents, days)
-        return staging.loaded_days(winners)
+        rows = self.received.read().where((F.col("report") == report.name) & F.col("drop_date").isin(drops))
+        unique = staging.drop_duplicates(rows) if report.key else rows
+        with scratch_copy(unique.where(F.col("day").isin(days))) as winners:
+            counts = staging.loaded_days(winners).collect()
+            contents = new_day_contents(clean_rows(winners, report, self.timetable), report, self.warehouse)
+            # A later sheet can move a drop's only ticket of a day; the day then gets its old rows back.
+            if vacated := days - {row.day for row in counts}:
+                restored = self.warehouse.table(report).read_original(vacated)
+                contents = contents.unionByName(restored, allowMissingColumns=True)
+            self.warehouse.replace_days(report, contents, days)
+        return counts

@@ -9,12 +9,13 @@ from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "railtide-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows any step that wrongly converts local times.
             "spark.sql.session.timeZone": "Europe/Madrid",

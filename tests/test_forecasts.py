@@ -11,6 +11,7 @@ from railtide.plans import forecasts
 from railtide.sources.schemas import TRAIN_DATE
 from railtide.sources.snapshots import read_snapshot
 from railtide.sources.tables import read_demand
+from tests.awkward import demand_rows, write_tables
 from tests.baselines import linear_design, linear_fit, smooth
 from tests.support import (
     assert_close,
@@ -98,6 +99,14 @@ def test_holt_winters_price_correction(spark, any_dir):
     assert not result
 
 
+def test_box_cox_smoothing_continues_an_exact_season(spark, tmp_path):
+    rows = demand_rows("repeating", 1000, lambda position: 100 + (position % 357) ** 2)
+    forecast = forecasts.holt_winters_box_cox_forecast(spark, write_tables(tmp_path, {"daily_demand": rows}))
+    (days,) = by_corridor(forecast).values()
+    assert len(days) == 200 and 0 < days["box_cox_power"][0] < 1
+    assert_close(days["prediction"], days["passengers"])
+
+
 def earlier_values(values: np.ndarray, lags) -> np.ndarray:
     return np.column_stack([values[max(lags) - lag : -lag] for lag in lags])
 
@@ -141,6 +150,15 @@ def test_arima_with_regressors_beats_two_step_least_squares_and_the_mean(spark,
     assert test_error < mean_error
 
 
+def test_services_and_prices_improve_on_yearly_lags_alone(spark, data_dir):
+    scores = forecasts.arima_regressor_comparison(spark, data_dir).toPandas()
+    errors = scores.pivot(index="corridor_name", columns="regressor_set", values="mae")
+    assert errors.sum().idxmin() == "with_services"
+    production = by_corridor(forecasts.arima_exog_forecast(spark, data_dir).where("split_name = 'test'"))
+    expected = [(days["prediction"] - days["passengers"]).abs().mean() for days in production.values()]
+    assert_close(errors["with_services"], expected)
+
+
 def test_seasonal_arima_beats_the_seasonal_random_walk(spark, any_dir):
     result, series = by_corridor(forecasts.seasonal_arima_forecast(spark, any_dir)), observed_series(any_dir, 300)
     assert result.keys() == series.keys()
@@ -188,6 +206,7 @@ def test_quantile_forecasts_are_ordered_and_beat_the_training_quantiles(spark, d
         forecasts.linear_demand_forecast,
         forecasts.holt_winters_forecast,
         forecasts.holt_winters_price_correction,
+        forecasts.holt_winters_box_cox_forecast,
         forecasts.arima_exog_forecast,
         forecasts.seasonal_arima_forecast,
         forecasts.quantile_demand_forecast,

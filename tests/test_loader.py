@@ -1,6 +1,8 @@
 """Loads, their side effects, and the refresh that follows them. All sheets here are made up."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,6 +14,7 @@ from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_met
 from railtide.plans import ingest, metrics
 from railtide.sources.day_table import DayTable
 from railtide.sources.tables import read_table, read_tables
+from railtide.sources.workspace import shared_folder
 from tests.awkward import arrow_table, cells, header, sheet
 from tests.support import assert_loaded, assert_same_rows, duck, step
 
@@ -47,6 +50,7 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, awkward_dir, t
     ingest.report_folder_load(spark, awkward_dir, work_dir=str(tmp_path))
     assert_loaded(warehouse, awkward_dir)
     assert_same_rows(warehouse.audit.read(), audit)
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch-*"))
 
 
 def test_a_failing_report_does_not_stop_the_others_and_a_rerun_completes_it(
@@ -82,7 +86,7 @@ def test_refreshed_metrics_equal_those_of_the_loaded_tables_after_a_stop(spark,
     replace_days = DayTable.replace_days
 
     def stop_at_the_refresh(self, *arguments, **note):
-        if note and self.versions.latest():
+        if note and self.versions.exist():
             raise OSError("stopped")
         replace_days(self, *arguments, **note)
 

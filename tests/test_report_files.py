@@ -10,7 +10,7 @@ from railtide.ingest.reports import OCCUPANCY, TRAIN_LIST
 from railtide.ingest.sheets import read_sheets, sheet_overview
 from tests.awkward import cells, header
 
-HARD_TEXTS = ['a,"b"', '"', '""', "one\ntwo", "one\r\ntwo\r", " outer ", "\ttab", "back\\", '\\"', "#", "اسم 🚄", "\0"]
+HARD_TEXTS = ['a,"b"', '"', '""', "a\nb", "a\r\nb\r", " outer ", "\ttab", "back\\", '\\"', "#", "اسم 🚄", "\0"]
 
 
 def sheet_file(folder: Path, file_name: str, name: str = "export.csv") -> Path:

@@ -1,5 +1,6 @@
 """Tree models: against an exhaustive booster on small input, and by accuracy on held-out days."""
 
+from decimal import Decimal
 from itertools import combinations
 from math import comb
 
@@ -127,10 +128,20 @@ def test_every_feature_set_beats_the_training_mean(spark, data_dir):
         assert_close(rows["mae"], misses.groupby(rows[CORRIDOR]).transform("mean"))
 
 
+def test_price_adjustment_changes_nothing_at_standard_prices(spark, tmp_path):
+    standard = demand_rows("standard", 800, revenue=Decimal(5), revenue_without_promotion=Decimal(5))
+    folder = write_tables(tmp_path, {"daily_demand": standard + demand_rows("promoted", 800)})
+    promoted, unpromoted = trees.boosted_price_adjusted_scores(spark, folder).orderBy(CORRIDOR).collect()
+    plain = by_corridor(trees.tree_feature_set_comparison(spark, folder).where("feature_set = 'lags'"))["standard"]
+    assert_close([unpromoted.r2_adjusted, unpromoted.r2_real], r2(plain["passengers"], plain["prediction"]))
+    assert promoted.r2_real > promoted.r2_adjusted > 0.5
+
+
 def test_the_search_picks_the_least_test_error(spark, data_dir):
     rows, test = trees.boosted_parameter_search(spark, data_dir).toPandas(), split_days(data_dir).query("test")
     train_error, test_error = (
-        (rows[f"{side}_days"] * rows[f"{side}_rmse"] ** 2).groupby(rows["candidate"]).sum() for side in ("train", "test")
+        (rows[f"{side}_days"] * rows[f"{side}_rmse"] ** 2).groupby(rows["candidate"]).sum()
+        for side in ("train", "test")
     )
     assert train_error["deep"] < train_error["medium"] < train_error["shallow"]
     assert rows["is_best"].equals(rows["candidate"] == test_error.idxmin())
