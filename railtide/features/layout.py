@@ -32,11 +32,11 @@ class Indicators:
         """The position of the row's value among ``values``, from 1; 0 if it is not listed."""
         return F.array_position(constant_array(self.values), F.expr(self.source)).cast("int")
 
-    def encode(self, weight: Column) -> Column:
-        """An array of zeros with ``weight`` at the row's value."""
-        slot, zero, width = self.slot(), F.lit(0), len(self.values)
-        padded = F.concat(F.array_repeat(zero, slot), F.array(weight), F.array_repeat(zero, width - slot))
-        return F.slice(padded, 2, width)
+    def encode(self, weight: Column, kind: str = "int") -> Column:
+        """An array of zeros of the given type, with ``weight`` at the row's value."""
+        slot, zero, width = self.slot(), F.lit(0).cast(kind), len(self.values)
+        with_weight = F.array_insert(F.array_repeat(zero, width - 1), slot, weight.cast(kind))
+        return F.when(slot > 0, with_weight).otherwise(F.array_repeat(zero, width))
 
 
 # The first weekday (Monday), month and week are the baselines.
@@ -70,9 +70,8 @@ class FeatureLayout:
 
     def encode(self) -> Column:
         """A row's features as an array of doubles."""
-        weight = F.expr(self.weight).cast("double")
         numbers = F.array(*(F.col(column).cast("double") for column in self.numeric))
-        return F.concat(numbers, *(block.encode(weight) for block in self.indicators))
+        return F.concat(numbers, *(block.encode(F.expr(self.weight), "double") for block in self.indicators))
 
     def dot(self, slopes: Column) -> Column:
         """The sum of a row's features times an array of slopes, without building the features."""

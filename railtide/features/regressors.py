@@ -124,8 +124,9 @@ def fourier_terms(daily_demand: DataFrame, harmonics: int = 5) -> DataFrame:
         F.row_number().over(in_date_order()).alias("trend"),
         (2 * math.pi * (F.dayofyear(TRAIN_DATE) - 1) / year_length).alias("angle"),
     )
+    # Nine decimals. round() would take every value through a Java BigDecimal.
     waves = (
-        f"round({wave}({k} * angle), 9) AS {wave}_{k}"
+        f"floor({wave}({k} * angle) * 1e9 + 0.5) / 1e9 AS {wave}_{k}"
         for k in range(1, harmonics + 1)
         for wave in ("sin", "cos")
     )

@@ -12,10 +12,8 @@ from railtide.sources.schemas import TRAIN_DATE
 
 
 def clean_rows(loaded: DataFrame, report: Report, timetable: DataFrame) -> DataFrame:
-    """A report's rows with their ``drop_date``, typed columns and derived columns."""
-    typed = loaded.where(F.col("report") == report.name).selectExpr(
-        "drop_date", *(f"{report.value(column)} AS `{column}`" for column in report.columns)
-    )
+    """Staged rows of one report, with their ``drop_date``, typed columns and derived columns."""
+    typed = loaded.selectExpr("drop_date", *report.values())
     if report is TRAIN_LIST:
         return _with_schedule(typed.withColumn("telephone", clean_telephone()), timetable)
     if report is OCCUPANCY:

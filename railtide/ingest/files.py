@@ -9,9 +9,12 @@ import logging
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.ingest.reports import REPORTS
+from railtide.ingest.reports import REPORTS, Report
+from railtide.ingest.sheets import report_table, sheet_overview
 from railtide.operators.aggregates import aggregate
 from railtide.operators.joins import join_summary
+from railtide.session import side_by_side
+from railtide.sources.snapshots import write_snapshot
 from railtide.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -20,6 +23,7 @@ FILES_NAMED_IN_LOG = 20
 
 _FOLDER_COLUMNS = "drop_date date, file_name string, sheet_no int"
 _FILE = "_metadata.file_path AS file"
+_BYTE_ORDER_MARK_BYTES = 3
 _CSV_OPTIONS = {
     "multiLine": True,
     "escape": '"',
@@ -28,24 +32,34 @@ _CSV_OPTIONS = {
 }
 
 
+def import_report_files(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+    """Combine a folder's files into one typed table per report, and say what each file held."""
+    rows = read_report_files(spark, folder)
+
+    def combine(report: Report) -> None:
+        write_snapshot(report_table(rows, report), f"{work_dir}/imported/{report.table}")
+
+    side_by_side(spark, combine, REPORTS)
+    return sheet_overview(rows).drop("header_row")
+
+
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read all ``.csv`` files under a folder as report rows, ready for the loader.
 
-    A file that cannot be opened or has a record without a row number is logged and left out as a
-    whole. Files are parsed once, into a table that later steps can split freely.
+    A file that cannot be read to its end, is not UTF-8 or has a record without a row number is logged
+    and left out as a whole. Files are parsed once, into a table that later steps can split freely.
     """
-    headers = _header_lines(spark, folder)
+    files = materialize(_file_facts(spark, folder), "report-file-facts")
     # Cells beyond a sheet's header mean nothing, so the widest header bounds what must be read.
-    width, any_crlf = headers.agg(F.max("width"), F.bool_or("crlf")).first()
-    rows = materialize(_records(spark, folder, width or 1), "report-files")
-    unreadable = _unreadable_files(spark, folder, rows)
-    examples = unreadable.take(FILES_NAMED_IN_LOG)
-    if examples:
+    width, any_crlf = files.agg(F.max("header_width"), F.bool_or("crlf")).first()
+    rows = materialize(_records(spark, folder, width or 1), "report-file-rows")
+    unreadable = _unreadable_files(spark, folder, files, rows)
+    if examples := unreadable.take(FILES_NAMED_IN_LOG):
         names = ", ".join(row.file for row in examples)
         log.warning("Skipping %d files that cannot be read, among them %s", unreadable.count(), names)
         rows = join_summary(rows, unreadable, ["file"], "left_anti")
     if any_crlf:
-        rows = _without_carriage_returns(rows, headers)
+        rows = _without_carriage_returns(rows, files)
     return rows.drop("file")
 
 
@@ -54,10 +68,20 @@ def _csv_files(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(pathGlobFilter="*.csv", ignoreCorruptFiles=True, lineSep="\n")
 
 
-def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _file_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """What a pass over the plain lines tells about each file."""
+    lines = _csv_files(spark).text(folder).selectExpr(_FILE, "_metadata.file_size", "value")
     may_be_header = " OR ".join(f"contains(value, '{report.fields[-1].heading}')" for report in REPORTS)
-    lines = _csv_files(spark).text(folder).where(may_be_header)
-    return lines.selectExpr(_FILE, "regexp_count(value, ',') AS width", r"endswith(value, '\r') AS crlf")
+    read_to_the_end = f"sum(octet_length(value) + 1) + {_BYTE_ORDER_MARK_BYTES} >= max(file_size)"
+    return aggregate(
+        lines,
+        ["file"],
+        {
+            "header_width": f"max(IF({may_be_header}, regexp_count(value, ','), NULL))",
+            "crlf": rf"bool_or(({may_be_header}) AND endswith(value, '\r'))",
+            "intact": f"bool_and(is_valid_utf8(value)) AND {read_to_the_end}",
+        },
+    )
 
 
 def _records(spark: SparkSession, folder: str, width: int) -> DataFrame:
@@ -74,18 +98,17 @@ def _records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     )
 
 
-def _unreadable_files(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+def _unreadable_files(spark: SparkSession, folder: str, files: DataFrame, rows: DataFrame) -> DataFrame:
     found = _csv_files(spark).format("binaryFile").load(folder).selectExpr(_FILE)
-    placed = "bool_and(drop_date IS NOT NULL AND sheet_no IS NOT NULL AND row_no IS NOT NULL)"
-    return found.join(aggregate(rows, ["file"], {"placed": placed}).where("placed"), "file", "left_anti")
+    misplaced = rows.where("drop_date IS NULL OR sheet_no IS NULL OR row_no IS NULL").select("file")
+    return found.join(files.where("intact"), "file", "left_anti").union(misplaced).distinct()
 
 
-def _without_carriage_returns(rows: DataFrame, headers: DataFrame) -> DataFrame:
+def _without_carriage_returns(rows: DataFrame, files: DataFrame) -> DataFrame:
     """In files whose lines end in CR LF, take the CR off the last cell of each record."""
-    files = aggregate(headers, ["file"], {"crlf": "bool_or(crlf)"})
     trimmed = r"IF(crlf AND i = last_cell AND endswith(cell, '\r'), left(cell, length(cell) - 1), cell)"
     return (
-        join_summary(rows, files, ["file"], "left")
+        join_summary(rows, files.select("file", "crlf"), ["file"], "left")
         .withColumn("last_cell", F.expr("array_max(transform(cells, (cell, i) -> nvl2(cell, i, NULL)))"))
         .withColumn("cells", F.expr(f"transform(cells, (cell, i) -> {trimmed})"))
         .drop("crlf", "last_cell")

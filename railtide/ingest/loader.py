@@ -56,15 +56,13 @@ def load_and_archive(rows: DataFrame, timetable: DataFrame, warehouse: Warehouse
     return summary
 
 
-def _try_to_store(
-    staged: DataFrame, timetable: DataFrame, warehouse: Warehouse, report: Report
-) -> bool:
+def _try_to_store(staged: DataFrame, timetable: DataFrame, warehouse: Warehouse, report: Report) -> bool:
+    loaded = staging.with_outcome(staged, staging.LOADED).where(F.col("report") == report.name)
     try:
-        cleaned = clean_rows(staging.with_outcome(staged, staging.LOADED), report, timetable)
         together(
             warehouse.spark,
-            lambda: write_export(cleaned, report, warehouse.side_files),
-            lambda: warehouse.replace_days(report, new_day_contents(cleaned, report, warehouse)),
+            lambda: write_export(clean_rows(loaded, report, timetable), report, warehouse.side_files),
+            lambda: warehouse.replace_days(report, new_day_contents(loaded, report, timetable, warehouse)),
         )
     except Exception:
         log.exception("Skipping %s, which could not be stored", report.name)
@@ -72,21 +70,19 @@ def _try_to_store(
     return True
 
 
-def new_day_contents(cleaned: DataFrame, report: Report, warehouse: Warehouse) -> DataFrame:
-    """What the days covered by the cleaned rows of one or more drops hold after the load.
+def new_day_contents(loaded: DataFrame, report: Report, timetable: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """What the days covered by a report's loaded rows, of one or more drops, hold after the load.
 
-    The lists of days and drop dates used here are bounded by the calendar, not by the rows.
+    The lists of days and drop dates that are broadcast here are bounded by the calendar, not by the rows.
     """
     if report is OCCUPANCY:
         # A history: each drop adds a snapshot and replaces only one taken on the same date.
-        snapshot = ["od_date", "data_date"]
-        incoming = cleaned.select(*snapshot).distinct()
+        incoming = loaded.selectExpr("day AS od_date", "drop_date AS data_date").distinct()
         stored = warehouse.table(report).read({row.od_date for row in incoming.collect()})
-        kept = stored.join(F.broadcast(incoming), snapshot, "left_anti")
-        return kept.unionByName(cleaned.select(*kept.columns))
-    dated = cleaned.withColumn("day", F.to_date(report.day_column))
-    last_drops = dated.groupBy("day").agg(F.max("drop_date").alias("drop_date"))
-    return dated.join(F.broadcast(last_drops), ["day", "drop_date"], "left_semi").drop("day")
+        kept = stored.join(F.broadcast(incoming), incoming.columns, "left_anti")
+        return kept.unionByName(clean_rows(loaded, report, timetable).select(*kept.columns))
+    last_drops = loaded.groupBy("day").agg(F.max("drop_date").alias("drop_date"))
+    return clean_rows(loaded.join(F.broadcast(last_drops), last_drops.columns, "left_semi"), report, timetable)
 
 
 def quarantine(staged: DataFrame, reports: Sequence[Report], folder: str) -> None:

@@ -38,6 +38,10 @@ class Report:
         value = read_cell(f"cells[{slot}]", self.fields[slot].type)
         return cut_to_minute(value) if column in self.stored_in_minutes else value
 
+    def values(self) -> list[str]:
+        """SQL for all typed columns, under their names."""
+        return [f"{self.value(column)} AS `{column}`" for column in self.columns]
+
 
 TRAIN_LIST = Report(
     name="Train List",

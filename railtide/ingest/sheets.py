@@ -72,6 +72,12 @@ def read_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
+def report_table(rows: DataFrame, report: Report) -> DataFrame:
+    """The accepted rows of all sheets of a report, with their place and their typed columns."""
+    accepted = read_sheets(rows).where(F.col("accepted") & (F.col("report") == report.name))
+    return accepted.selectExpr(*PLACE, *report.values())
+
+
 def sheet_overview(rows: DataFrame) -> DataFrame:
     """Per sheet: its report, header row, and how many rows, cells and characters its body has."""
     filled = F.expr(f"IF(in_body, filter(cells, cell -> {is_filled('cell')}), array())")

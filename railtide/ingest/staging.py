@@ -78,13 +78,8 @@ def unknown_trains(checked: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
-def assign_outcomes(checked: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Add each row's ``outcome`` and, where its key is contested, the ``winner``.
-
-    ``checked`` is read several times, mostly for a few columns, so it should be a written copy.
-    """
-    untimed = _trains_per_sheet(checked, timetable).where("hour IS NULL")
-    rows = join_summary(checked, aggregate(untimed, SHEET, {"blocked": "true"}), SHEET, "left")
+def _assign_outcomes(checked: DataFrame, blocked_sheets: DataFrame) -> DataFrame:
+    rows = join_summary(checked, blocked_sheets, SHEET, "left")
     contenders = rows.where("accepted AND blocked IS NULL").where(
         F.col("report").isin([report.name for report in REPORTS if report.key])
     )
@@ -103,12 +98,24 @@ def assign_outcomes(checked: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def row_outcomes(checked_rows: DataFrame, timetable: DataFrame) -> Iterator[DataFrame]:
+    """Checked rows with their ``outcome`` and, where their key is contested, the ``winner``.
+
+    The rows are written down for the length of the block, because they are read several times for a
+    few columns. So are the blocked sheets, which lets Spark see that they are few enough to broadcast.
+    """
+    with scratch_copy(checked_rows) as checked:
+        untimed = _trains_per_sheet(checked, timetable).where("hour IS NULL")
+        with scratch_copy(aggregate(untimed, SHEET, {"blocked": "true"})) as blocked_sheets:
+            yield _assign_outcomes(checked, blocked_sheets)
+
+
 @contextmanager
 def staged_rows(rows: DataFrame, timetable: DataFrame, reports: Sequence[Report] = REPORTS) -> Iterator[DataFrame]:
     """The dropped rows with their outcomes, written down for as long as a load works from them."""
-    with scratch_copy(check_rows(rows, reports)) as checked:
-        with scratch_copy(assign_outcomes(checked, timetable)) as staged:
-            yield staged
+    with row_outcomes(check_rows(rows, reports), timetable) as outcomes, scratch_copy(outcomes) as staged:
+        yield staged
 
 
 def with_outcome(staged: DataFrame, *outcomes: str) -> DataFrame:

@@ -108,5 +108,6 @@ def _facts_for(warehouse: Warehouse, basis: Basis, train_dates: set[date]) -> di
     }
     # Bookings are stored by the day of the operation, which can be any time before the trip.
     bookings = warehouse.table(BOOKINGS).read(as_of=basis.versions[BOOKINGS.table])
-    needed = departing_between(bookings, min(days), max(days)) if days else bookings.limit(0)
-    return facts | {BOOKINGS.table: needed}
+    if days:
+        bookings = departing_between(bookings, min(days), max(days))
+    return facts | {BOOKINGS.table: bookings.where(F.to_date("departure_date_time").isin(days))}

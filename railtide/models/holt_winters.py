@@ -35,7 +35,7 @@ PRICE_FREE_SMOOTHING = Smoothing(alpha=0.36, beta=0.0001, gamma=0.0, phi=0.99)
 # The search runs over alpha, beta, gamma as a share of 1 - alpha, and phi, which makes it a box.
 _GRID = ((0, 0.1, 0.3, 0.5, 0.7, 0.9, 1), (0, 0.05, 0.3, 1), (0, 0.3, 1), (0.8, 0.9, 0.995))
 _FIRST_STEPS = (0.1, 0.1, 0.25, 0.05)
-_REFINEMENTS = 10
+_REFINEMENTS = 7
 
 
 def smoothing_days(daily_demand: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _best_smoothing(values: np.ndarray, multiplicative: bool) -> Smoothing:
     around = np.array(list(product((0, -1, 1), repeat=len(_GRID)))) * _FIRST_STEPS
     lowest, highest = list(map(min, _GRID)), list(map(max, _GRID))
     for refinement in range(_REFINEMENTS):
-        best = best_of(np.clip(best + around * 0.6**refinement, lowest, highest))
+        best = best_of(np.clip(best + around / 2**refinement, lowest, highest))
     return weights_at(best)
 
 

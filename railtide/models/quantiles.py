@@ -1,14 +1,15 @@
 """Quantile forecasts for all days after a cut-off, from one model over all corridors.
 
-A pooled regression explains log demand by what is known in advance. Each corridor's forecast is
-then shifted by how far it has recently run above or below that regression, and spread by the errors
-that this rule made at the same horizon from every earlier day of training.
+A pooled regression explains log demand by what is known in advance. For each corridor it is scaled by
+how strongly the corridor follows it, and shifted by how far the corridor has recently run above or
+below it. The quantiles are those of the errors that this rule made at the same horizon from every
+earlier day of training, pooled in units of each corridor's own spread.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ HORIZONS = (7, 14, 30, 60, 120, 240)
 RIDGE_PENALTY = 1e-4
 
 # These enter as logs, relative to the corridor's training mean.
-_RELATIVE = ("passengers", "number_of_services", "price_ratio", "price_mix_ratio")
+_KNOWN_AHEAD = ("number_of_services", "price_ratio", "price_mix_ratio")
+_RELATIVE = ("passengers", *_KNOWN_AHEAD)
 
 
 def quantile_forecast(daily_demand: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
@@ -37,27 +39,23 @@ def quantile_forecast(daily_demand: DataFrame, cut_off: date = CUT_OFF) -> DataF
     last_train_day = cut_off - timedelta(1)
     days = materialize(_relative_days(daily_demand, last_train_day), "quantile-days")
     layout = FeatureLayout(
-        [f"relative_{column}" for column in _RELATIVE[1:]],
-        [WEEKDAYS, WEEKS, PEAK_DAYS, day_categories(daily_demand)],
-    )
-    explained = (
-        _with_regression(days, layout)
-        .withColumn("residual", F.expr(f"IF({IS_TRAIN}, relative_passengers - prediction, NULL)"))
-        .withColumn("level", series.trailing_mean("residual", HISTORY_ROWS))
+        [f"relative_{column}" for column in _KNOWN_AHEAD], [WEEKDAYS, WEEKS, PEAK_DAYS, day_categories(days)]
     )
+    fitted = _fitted_to_corridors(_with_pooled_regression(days, layout))
     horizon = F.datediff(TRAIN_DATE, F.lit(last_train_day))
     measured_at = F.coalesce(*(F.when(horizon <= rows, rows) for rows in HORIZONS), F.lit(HORIZONS[-1]))
     return (
-        explained.withColumn("level", F.last("level", ignorenulls=True).over(series.in_date_order()))
+        fitted.withColumn("level", F.last("level", ignorenulls=True).over(series.in_date_order()))
         .where(IS_TEST)
         .withColumns({"horizon_days": horizon, "rows_ahead": measured_at})
-        .join(F.broadcast(_error_percentiles(explained)), "rows_ahead")
+        .join(F.broadcast(_error_percentiles(fitted)), "rows_ahead", "left")
         .selectExpr(
             *DAY_KEY,
             "horizon_days",
             "passengers",
             *(
-                f"round(exp(mean_passengers + prediction + level + errors[{slot}]), 3) AS p{percent:02d}"
+                f"round(exp(mean_passengers + expected + level + coalesce(spread * errors[{slot}], 0)), 3)"
+                f" AS p{percent:02d}"
                 for slot, percent in enumerate(PERCENTILES)
             ),
         )
@@ -66,10 +64,9 @@ def quantile_forecast(daily_demand: DataFrame, cut_off: date = CUT_OFF) -> DataF
 
 def _relative_days(daily_demand: DataFrame, last_train_day: date) -> DataFrame:
     days = series.split_at(complete_days(daily_demand), last_train_day)
-    means = {f"mean_{column}": series.training_mean(F.log(column)) for column in _RELATIVE}
     return (
         series.long_series(days, MIN_TRAIN_ROWS, IS_TRAIN)
-        .withColumns(means)
+        .withColumns({f"mean_{column}": series.training_mean(F.log(column)) for column in _RELATIVE})
         .withColumn("day_category", known_category())
         .transform(with_hijri_date, TRAIN_DATE)
         .selectExpr(
@@ -85,26 +82,37 @@ def _relative_days(daily_demand: DataFrame, last_train_day: date) -> DataFrame:
     )
 
 
-def _with_regression(days: DataFrame, layout: FeatureLayout) -> DataFrame:
+def _with_pooled_regression(days: DataFrame, layout: FeatureLayout) -> DataFrame:
     if days.isEmpty():
-        return days.withColumn("prediction", F.lit(0.0))
+        return days.withColumn("pooled", F.lit(0.0))
     examples = days.where(IS_TRAIN).withColumn("features", array_to_vector(layout.encode()))
-    model = LinearRegression(labelCol="relative_passengers", regParam=RIDGE_PENALTY, solver="normal").fit(examples)
-    return days.withColumn("prediction", model.intercept + layout.dot(F.lit(model.coefficients.toArray())))
+    # Least squares in one pass; LinearRegression would make a second one for its summary.
+    model = GeneralizedLinearRegression(labelCol="relative_passengers", regParam=RIDGE_PENALTY).fit(examples)
+    return days.withColumn("pooled", model.intercept + layout.dot(F.lit(model.coefficients.toArray())))
 
 
-def _error_percentiles(explained: DataFrame) -> DataFrame:
-    """One row per horizon. Errors are counted in steps of 0.1 %, which bounds each group."""
-    ahead = {
-        str(rows): F.lead("residual", rows).over(series.in_date_order()) - F.col("level") for rows in HORIZONS
-    }
-    shares = [percent / 100 for percent in PERCENTILES]
+def _fitted_to_corridors(days: DataFrame) -> DataFrame:
+    """Add ``expected`` demand and, from training days only, ``residual``, ``level`` and ``spread``."""
+    corridor, known = series.whole_series(), F.expr(f"IF({IS_TRAIN}, relative_passengers, NULL)")
+    response = F.coalesce(F.regr_slope(known, F.col("pooled")).over(corridor), F.lit(1))
     return (
-        explained.withColumns(ahead)
-        .unpivot([], list(ahead), "rows_ahead", "error")
-        .where("error IS NOT NULL")
-        .groupBy(F.col("rows_ahead").cast("int").alias("rows_ahead"), F.expr("rint(error * 1000) / 1000 AS error"))
-        .count()
-        .groupBy("rows_ahead")
-        .agg(F.percentile("error", shares, F.col("count")).alias("errors"))
+        days.withColumn("expected", response * F.col("pooled"))
+        .withColumn("residual", known - F.col("expected"))
+        .withColumn("level", series.trailing_mean("residual", HISTORY_ROWS))
+        .withColumn("spread", F.stddev_pop("residual").over(corridor))
     )
+
+
+def _error_percentiles(fitted: DataFrame) -> DataFrame:
+    """One row per horizon. Errors are first counted in hundredths of a spread, which bounds each group."""
+    later = F.create_map(
+        *(part for rows in HORIZONS for part in (F.lit(rows), F.lead("residual", rows).over(series.in_date_order())))
+    )
+    errors = (
+        fitted.withColumn("later", later)
+        .select("level", "spread", F.explode("later").alias("rows_ahead", "residual"))
+        .selectExpr("rows_ahead", "rint(try_divide(residual - level, spread) * 100) / 100 AS error")
+    )
+    counts = errors.groupBy("rows_ahead", "error").count()
+    shares = [percent / 100 for percent in PERCENTILES]
+    return counts.groupBy("rows_ahead").agg(F.percentile("error", shares, F.col("count")).alias("errors"))

@@ -80,9 +80,10 @@ def feature_importance(models: BoostedModels) -> DataFrame:
         .groupBy(F.get(constant_array(models.layout.features), "slot").alias("feature"))
         .agg(F.expr("coalesce(avg(try_divide(gain, total)), 0) AS importance"))
     )
-    # One row per feature is left, so a single task can rank them.
-    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-    return shares.withColumn("importance_rank", rank)
+    ranked = shares.agg(F.expr("sort_array(collect_list(struct(-importance, feature, importance))) AS ranked"))
+    return ranked.select(F.posexplode("ranked")).selectExpr(
+        "col.feature", "col.importance", "pos + 1 AS importance_rank"
+    )
 
 
 def price_adjusted_scores(days: DataFrame, elasticity: float = AUTOREGRESSIVE_ELASTICITY) -> DataFrame:

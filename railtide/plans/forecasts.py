@@ -84,7 +84,7 @@ def arima_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and apply a seasonal ARIMA model with a weekly period."""
+    """Fit and apply a weekly seasonal ARIMA model. Knowing no yearly season, it suits short horizons."""
     days = split_by_share(observed_days(read_demand(spark, data_dir), arima.WEEKLY_MIN_ROWS))
     models = arima.ArimaModels.fit(days, arima.WEEKLY_ORDER, regressors=())
     return models.predict(days).select(_FIT_AND_FORECAST)

@@ -1,6 +1,7 @@
 """Jobs that check, clean and load the dropped reports in ``report_rows``."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,11 @@ from railtide.ingest.loader import load_and_archive, load_reports, quarantine
 from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, SHEET, TRAIN_LIST, Report
 from railtide.ingest.side_files import write_export, write_set_aside
 from railtide.ingest.warehouse import Warehouse
-from railtide.operators.dates import date_streaks
+from railtide.operators.dates import between_dates, date_streaks
 from railtide.session import side_by_side, together
 from railtide.sources.schemas import TRAIN_DATE
 from railtide.sources.tables import read_table, read_tables
-from railtide.sources.workspace import materialize, new_folder, scratch_copy
+from railtide.sources.workspace import materialize, new_folder
 
 
 def report_sheet_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,7 @@ def report_duplicate_rows(spark: SparkSession, data_dir: str, *, work_dir: str |
     """List the rows that a load drops as duplicates, each with its winner, and quarantine them."""
     rows, timetable = _drops(spark, data_dir)
     reports = [report for report in REPORTS if report.key]
-    with scratch_copy(staging.check_rows(rows, reports)) as checked:
-        outcomes = staging.assign_outcomes(checked, timetable)
+    with staging.row_outcomes(staging.check_rows(rows, reports), timetable) as outcomes:
         duplicates = materialize(staging.with_outcome(outcomes, staging.DUPLICATE), "duplicates")
     _set_aside(duplicates, reports, work_dir)
     return staging.name_winners(duplicates)
@@ -117,16 +117,23 @@ def occupancy_snapshot_load(spark: SparkSession, data_dir: str, *, work_dir: str
 
 
 def report_folder_load(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    first_drop: date | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Load all three reports of every drop, and account for each sheet and row.
+    """Load all three reports of every drop, in date order, and account for each sheet and row.
 
-    The drops are those of ``report_rows``, or else the CSV exports under ``csv_dir``.
+    The drops are those of ``report_rows``, or else the CSV exports under ``csv_dir``. Loading a drop
+    again is harmless; ``first_drop`` saves that work by leaving out older ones.
     """
     warehouse = _warehouse(spark, work_dir)
     warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
     rows = read_report_files(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "report_rows")
-    return load_and_archive(rows, read_table(spark, data_dir, "train_departure_times"), warehouse)
+    timetable = read_table(spark, data_dir, "train_departure_times")
+    return load_and_archive(between_dates(rows, "drop_date", first_drop), timetable, warehouse)
 
 
 def _drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -140,8 +147,8 @@ def _warehouse(spark: SparkSession, work_dir: str | None) -> Warehouse:
 
 def _loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, timetable = _drops(spark, data_dir)
-    checked = materialize(staging.check_rows(rows).drop("cells"), "checked-rows")
-    return staging.loaded_days(staging.assign_outcomes(checked, timetable))
+    with staging.row_outcomes(staging.check_rows(rows).drop("cells"), timetable) as outcomes:
+        return materialize(staging.loaded_days(outcomes), "loaded-days")
 
 
 def _set_aside(rows: DataFrame, reports: Sequence[Report], work_dir: str | None) -> None:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from urllib.parse import quote
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from railtide.operators.aggregates import aggregate
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 from railtide.sources.snapshots import fresh_or_last_snapshot
 from railtide.sources.tables import read_table, read_tables
-from railtide.sources.workspace import new_folder
+from railtide.sources.workspace import new_folder, shared_folder
 
 
 def class_metrics_by_dates(
@@ -36,9 +37,10 @@ def daily_corridor_frame(
     """Roll tickets up to one row per corridor and day, as models and dashboards read them.
 
     The frame is saved as a snapshot. If the tables cannot be read, the last snapshot of the same
-    corridors is returned instead, so that its readers keep working.
+    corridors is returned instead, so that its readers keep working. So that there is a last one, the
+    default ``work_dir`` is the same for every run on the same ``data_dir``.
     """
-    folder = work_dir or new_folder(spark, "daily-frame")
+    folder = work_dir or f"{shared_folder(spark)}/snapshots-{uuid5(NAMESPACE_URL, str(data_dir)).hex}"
     scope = "all_corridors" if corridor is None else f"corridor_{quote(corridor, safe='')}"
     frame = fresh_or_last_snapshot(
         spark,

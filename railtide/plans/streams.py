@@ -1,6 +1,7 @@
 """Jobs that read tables as streams. Each catches up with its source and returns its table.
 
 Run again with the same ``work_dir``, a job resumes from its checkpoint and reads only new files.
+With an interval such as ``every="5 minutes"`` it keeps running instead.
 """
 
 from collections.abc import Sequence
@@ -22,32 +23,40 @@ from railtide.streaming.report_loader import ArrivingSheets
 from railtide.streaming.runner import start_stream
 
 
-def stream_first_operations(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_first_operations(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Keep each ticket's first purchase time and refunded amount current."""
     changes = running_totals.first_operations(stream_table(spark, data_dir, "booking_payment_detailed"))
-    return _keep_current(changes, ["ticket_number"], "first_operations", work_dir)
+    return _keep_current(changes, ["ticket_number"], "first_operations", every, work_dir)
 
 
-def stream_latest_tickets(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_latest_tickets(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Keep one current row per ticket as resent and rebooked rows arrive."""
     changes = running_totals.latest_tickets(stream_table(spark, data_dir, "train_list"))
-    return _keep_current(changes, ["ticket_number"], "latest_tickets", work_dir)
+    return _keep_current(changes, ["ticket_number"], "latest_tickets", every, work_dir)
 
 
-def stream_latest_quota(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_latest_quota(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Keep the seat quota of each day, od, train and class current as snapshots arrive."""
     changes = current_snapshots(stream_table(spark, data_dir, "occupancy_list_hist"))
-    return _keep_current(changes, QUOTA_KEY, "latest_quota", work_dir)
+    return _keep_current(changes, QUOTA_KEY, "latest_quota", every, work_dir)
 
 
-def stream_daily_takings(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_daily_takings(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Keep totals of takings, fees, penalties and refunds per operation day and sales channel."""
     changes = running_totals.daily_takings(stream_table(spark, data_dir, "booking_payment_detailed"))
-    return _keep_current(changes, running_totals.TAKINGS_KEY, "daily_takings", work_dir)
+    return _keep_current(changes, running_totals.TAKINGS_KEY, "daily_takings", every, work_dir)
 
 
 def stream_purchase_anticipation(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Match tickets and bookings as they arrive into a daily histogram of how early people buy."""
     folder = f"{work_dir or new_folder(spark, 'stream')}/purchase_anticipation"
@@ -56,17 +65,20 @@ def stream_purchase_anticipation(
         stream_table(spark, data_dir, "train_list"),
         stream_table(spark, data_dir, "booking_payment_detailed"),
     )
-    start_stream(facts, histogram.update, f"{folder}/checkpoint").awaitTermination()
+    start_stream(facts, histogram.update, f"{folder}/checkpoint", every).awaitTermination()
     return histogram.read()
 
 
-def stream_report_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stream_report_load(
+    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Load report sheets as they arrive, and give control totals per stored table and day."""
     warehouse = Warehouse(spark, work_dir or new_folder(spark, "warehouse"))
     warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
     loader = ArrivingSheets(warehouse, read_table(spark, data_dir, "train_departure_times"))
-    sheets = stream_table(spark, data_dir, "report_rows")
-    start_stream(sheets, loader.load, f"{warehouse.path}/report_checkpoint").awaitTermination()
+    # One sheet may span several files, so a batch takes all that have arrived.
+    sheets = stream_table(spark, data_dir, "report_rows", batch_bytes=None)
+    start_stream(sheets, loader.load, f"{warehouse.path}/report_checkpoint", every).awaitTermination()
     rows = stack({report.table: _controlled_rows(warehouse, report) for report in REPORTS}, "table_name")
     return aggregate(
         rows,
@@ -83,8 +95,10 @@ def _controlled_rows(warehouse: Warehouse, report: Report) -> DataFrame:
     )
 
 
-def _keep_current(changes: DataFrame, keys: Sequence[str], name: str, work_dir: str | None) -> DataFrame:
+def _keep_current(
+    changes: DataFrame, keys: Sequence[str], name: str, every: str | None, work_dir: str | None
+) -> DataFrame:
     folder = f"{work_dir or new_folder(changes.sparkSession, 'stream')}/{name}"
     table = UpsertTable(changes.sparkSession, f"{folder}/table", keys)
-    start_stream(changes, table.upsert, f"{folder}/checkpoint").awaitTermination()
+    start_stream(changes, table.upsert, f"{folder}/checkpoint", every).awaitTermination()
     return table.read()

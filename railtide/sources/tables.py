@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.sources.schemas import TABLES, ddl
 
+BATCH_BYTES = 100 * 2**30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, so that no job is spent on inferring one."""
@@ -20,13 +22,14 @@ def read_demand(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "daily_demand")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that appear in it."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of the files that appear in it.
+
+    A backlog is taken in batches of about ``batch_bytes``, so that a stop repeats no more than that.
+    """
     reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from railtide.ingest import staging
-from railtide.ingest.cleaning import clean_rows
 from railtide.ingest.loader import new_day_contents, quarantine
 from railtide.ingest.reports import PLACE, REPORTS, Report
 from railtide.ingest.warehouse import Warehouse
@@ -63,7 +62,7 @@ class ArrivingSheets:
         unique = staging.drop_duplicates(rows) if report.key else rows
         with scratch_copy(unique.where(F.col("day").isin(days))) as winners:
             counts = staging.loaded_days(winners).collect()
-            contents = new_day_contents(clean_rows(winners, report, self.timetable), report, self.warehouse)
+            contents = new_day_contents(winners, report, self.timetable, self.warehouse)
             # A later sheet can move a drop's only ticket of a day; the day then gets its old rows back.
             if vacated := days - {row.day for row in counts}:
                 restored = self.warehouse.table(report).read_original(vacated)

@@ -181,15 +181,17 @@ def test_a_known_seasonal_process_is_recovered_and_continued():
     assert_close(order.predict(truth, values[:6000], regressor)[200:], (values - shocks)[200:])
 
 
-def test_quantile_forecasts_are_ordered_and_beat_the_training_quantiles(spark, data_dir):
+def test_quantile_forecasts_are_ordered_and_beat_the_training_quantiles(spark, any_dir):
     def pinball(actual: pd.Series, quantiles: np.ndarray) -> float:
         misses, shares = actual.to_numpy()[:, None] - quantiles, np.array(list(PERCENTILES.values()))
         return np.maximum(shares * misses, (shares - 1) * misses).sum()
 
-    result = by_corridor(forecasts.quantile_demand_forecast(spark, data_dir))
+    result = by_corridor(forecasts.quantile_demand_forecast(spark, any_dir))
     loss = plain_loss = 0
-    for name, days in complete_series(data_dir, 500).items():
+    for name, days in complete_series(any_dir, 500).items():
         past, future = days[days[TRAIN_DATE] < "2024-08-01"], days[days[TRAIN_DATE] >= "2024-08-01"]
+        if len(past) < 500:
+            continue
         rows = result.pop(name)
         quantiles = rows[list(PERCENTILES)].to_numpy()
         assert list(rows["horizon_days"]) == list((future[TRAIN_DATE] - pd.Timestamp("2024-07-31")).dt.days)

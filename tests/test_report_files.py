@@ -1,13 +1,15 @@
 """Reading CSV exports. All cells and spoiled files are made up for the test."""
 
+import codecs
 import csv
 from datetime import date
 from pathlib import Path
 from urllib.parse import quote_plus
 
-from railtide.ingest.files import read_report_files
+from railtide.ingest.files import import_report_files, read_report_files
 from railtide.ingest.reports import OCCUPANCY, TRAIN_LIST
 from railtide.ingest.sheets import read_sheets, sheet_overview
+from railtide.sources.snapshots import read_snapshot
 from tests.awkward import cells, header
 
 HARD_TEXTS = ['a,"b"', '"', '""', "a\nb", "a\r\nb\r", " outer ", "\ttab", "back\\", '\\"', "#", "اسم 🚄", "\0"]
@@ -57,8 +59,32 @@ def test_other_files_are_ignored_and_unreadable_ones_logged_and_skipped(spark, t
     good = sheet_file(tmp_path, "good").read_bytes()
     sheet_file(tmp_path, "binary").write_bytes(bytes(range(256)))
     sheet_file(tmp_path, "torn").write_bytes(good + b"no row number,x\n")
-    assert body_of(spark, tmp_path) == [cells(OCCUPANCY)]
-    assert "Skipping 2 files" in caplog.text and "file_name=torn" in caplog.text
+    sheet_file(tmp_path, "latin").write_bytes(good + "3,é\n".encode("latin-1"))
+    sheet_file(tmp_path, "marked").write_bytes(codecs.BOM_UTF8 + good)
+    assert body_of(spark, tmp_path) == [cells(OCCUPANCY)] * 2
+    assert "Skipping 3 files" in caplog.text and "file_name=torn" in caplog.text
+
+
+def test_a_file_that_breaks_off_half_way_is_skipped_whole(spark, tmp_path, caplog):
+    write_csv(tmp_path / "long.txt", header(OCCUPANCY), *[cells(OCCUPANCY)] * 40_000)
+    folder = sheet_file(tmp_path / "drops", "damaged").parent
+    spark.read.text(str(tmp_path / "long.txt")).coalesce(1).write.mode("append").csv(str(folder), sep="|")
+    (file,) = folder.glob("part-*.csv")
+    assert read_report_files(spark, str(tmp_path / "drops")).count() == 40_001
+    # The last block no longer fits the checksum that Spark has written beside the file.
+    file.write_bytes(file.read_bytes()[:-2] + b"2\n")
+    assert body_of(spark, tmp_path / "drops") == []
+    assert "file_name=damaged" in caplog.text
+
+
+def test_all_files_of_a_report_are_combined_under_its_schema(spark, tmp_path):
+    write_csv(sheet_file(tmp_path / "drops", "a"), header(OCCUPANCY), cells(OCCUPANCY, for_sale="7"), ["Total"])
+    write_csv(sheet_file(tmp_path / "drops", "b"), ["", *header(OCCUPANCY)], ["x", *cells(OCCUPANCY, for_sale="?")])
+    overview = import_report_files(spark, str(tmp_path / "drops"), str(tmp_path))
+    assert sorted(overview.select("file_name", "body_rows", "accepted_rows").collect()) == [("a", 2, 1), ("b", 1, 1)]
+    combined, _ = read_snapshot(spark, f"{tmp_path}/imported/{OCCUPANCY.table}")
+    assert combined.columns[4:] == OCCUPANCY.columns
+    assert dict(combined.select("file_name", "for_sale").collect()) == {"a": 7, "b": None}
 
 
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):

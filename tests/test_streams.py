@@ -14,16 +14,20 @@ from railtide.ingest.reports import SHEET, TRAIN_LIST
 from railtide.ingest.warehouse import Warehouse
 from railtide.plans import sql, streams
 from railtide.sources.schemas import TABLES, TRAIN_DATE
+from railtide.sources.tables import stream_table
 from railtide.sources.upsert_table import UpsertTable
+from railtide.streaming.runner import start_stream
+from railtide.streaming.running_totals import latest_tickets
 from tests.awkward import arrow_table, awkward_tables, cells, header, sheet
 from tests.support import assert_loaded, assert_same_rows, duck
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table."""
-    table = folder / f"{name}.parquet"
+    """Add one more file to a table, all at once."""
+    table, draft = folder / f"{name}.parquet", folder / "draft"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def run_until_stopped(job, spark, folder: Path, monkeypatch, after_writing: str = "") -> None:
@@ -64,6 +68,23 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monke
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_stream_takes_a_backlog_in_batches_and_then_new_files(spark, tmp_path):
+    rows = awkward_tables()["train_list"]
+    deliver(tmp_path, "train_list", rows[0::3])
+    deliver(tmp_path, "train_list", rows[1::3])
+    changes = latest_tickets(stream_table(spark, str(tmp_path), "train_list", batch_bytes=1))
+    table = UpsertTable(spark, str(tmp_path / "table"), ["ticket_number"])
+    stream = start_stream(changes, table.upsert, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path, "train_list", rows[2::3])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert table.versions.current().number == 3
+    assert_same_rows(table.read(), duck(tmp_path).sql(sql.statement("stream_latest_tickets")))
+
+
 def test_sheets_in_any_order_give_the_tables_of_one_load(spark, tmp_path, monkeypatch):
     tables, place = awkward_tables(), itemgetter(*SHEET)
     sheets = [list(rows) for _, rows in groupby(sorted(tables.pop("report_rows"), key=place), place)]
