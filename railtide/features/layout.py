@@ -84,6 +84,7 @@ class FeatureLayout:
         return sum(terms)
 
     def to_json(self) -> dict:
+        """The layout for saving with a model, with the feature names spelt out for people."""
         return asdict(self) | {"features": self.features}
 
     @classmethod

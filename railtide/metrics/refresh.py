@@ -42,6 +42,7 @@ class Basis:
         return min(train_dates, default=None), max(train_dates, default=None)
 
     def days_in_bounds(self, days_beyond: int = 0) -> set[date]:
+        """All days from the first train date to the last, or to some days after it."""
         first, last = self.bounds
         count = (last - first).days + 1 + days_beyond if first else 0
         return {first + timedelta(offset) for offset in range(count)}

@@ -52,6 +52,7 @@ def _undo_filter(polynomial: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _stabilised(lags: Sequence[int], weights: np.ndarray) -> np.ndarray:
+    """Shrink a filter's weights just enough to bring all its roots within ``MAX_ROOT``."""
     if np.abs(weights).sum() < MAX_ROOT ** max(lags, default=0):
         return weights
     largest = np.abs(np.roots(_polynomial(lags, weights))).max()
@@ -90,10 +91,12 @@ class ArimaOrder:
             gain = errors @ errors - trial_errors @ trial_errors
             if gain > 0:
                 best, errors = trial, trial_errors
-                slopes = self._error_slopes(best, values, inputs, errors)
             if abs(gain) <= CONVERGED * (errors @ errors):
                 break
-            damping = max(damping / 5, 1e-9) if gain > 0 else damping * 10
+            if gain > 0:
+                slopes, damping = self._error_slopes(best, values, inputs, errors), max(damping / 5, 1e-9)
+            else:
+                damping *= 10
         return float(errors @ errors), best
 
     def predict(self, coefficients: np.ndarray, known: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -112,13 +115,16 @@ class ArimaOrder:
         return regression + deviations - errors
 
     def _parts(self, coefficients: np.ndarray) -> list[np.ndarray]:
-        sizes = [len(self.ma_lags), len(self.seasonal_ar_lags), len(self.ar_lags)]
-        return np.split(coefficients, len(coefficients) - np.cumsum(sizes)[::-1])
+        ma = len(coefficients) - len(self.ma_lags)
+        seasonal = ma - len(self.seasonal_ar_lags)
+        ar = seasonal - len(self.ar_lags)
+        return [coefficients[:ar], coefficients[ar:seasonal], coefficients[seasonal:ma], coefficients[ma:]]
 
     def _differencing(self) -> np.ndarray:
         return reduce(np.convolve, (_polynomial([lag], [-1]) for lag in self.differences), np.ones(1))
 
     def _filters(self, coefficients: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The regression's values, the whole AR filter with its differences, and the MA filter."""
         slopes, ar, seasonal, ma = self._parts(coefficients)
         both = np.convolve(_polynomial(self.ar_lags, -ar), _polynomial(self.seasonal_ar_lags, -seasonal))
         return inputs @ slopes, np.convolve(both, self._differencing()), _polynomial(self.ma_lags, ma)

@@ -1,4 +1,8 @@
-"""Jobs that give the dashboard its tables. Date bounds are optional and inclusive."""
+"""Jobs that give the dashboard its tables.
+
+Date bounds are optional and inclusive. Days after ``last_day`` are still on sale: the history leaves
+them out, and the models forecast them.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,38 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtide.dashboard import history
 from railtide.dashboard.forecasts import ForecastPages, PageFilters, score_table
+from railtide.dashboard.history import LAST_FINISHED_DAY, finished_days
 from railtide.sources.snapshots import write_snapshot
 from railtide.sources.tables import read_demand
 from railtide.sources.workspace import new_folder
 
 
 def dashboard_daily_load_factor(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    last_day: date = LAST_FINISHED_DAY,
 ) -> DataFrame:
     """Give daily passengers and load factor per corridor, for finished days."""
-    return history.daily_load_factor(history.finished_days(read_demand(spark, data_dir), date_from, date_to))
+    return history.daily_load_factor(finished_days(read_demand(spark, data_dir), date_from, date_to, last_day))
 
 
 def dashboard_weekday_boxplot(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    last_day: date = LAST_FINISHED_DAY,
 ) -> DataFrame:
     """Give the box plot of daily passengers per corridor and weekday."""
-    return history.weekday_boxplot(history.finished_days(read_demand(spark, data_dir), date_from, date_to))
+    return history.weekday_boxplot(finished_days(read_demand(spark, data_dir), date_from, date_to, last_day))
 
 
 def dashboard_weekday_outliers(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    last_day: date = LAST_FINISHED_DAY,
 ) -> DataFrame:
     """Give the dates behind the box plot's outliers, so that they can be looked into."""
-    return history.weekday_outliers(history.finished_days(read_demand(spark, data_dir), date_from, date_to))
+    return history.weekday_outliers(finished_days(read_demand(spark, data_dir), date_from, date_to, last_day))
 
 
 def dashboard_monthly_nationalities(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    last_day: date = LAST_FINISHED_DAY,
 ) -> DataFrame:
     """Give monthly passengers per corridor and nationality, in long form."""
-    days = history.finished_days(read_demand(spark, data_dir), date_from, date_to)
-    return history.monthly_nationalities(days)
+    return history.monthly_nationalities(finished_days(read_demand(spark, data_dir), date_from, date_to, last_day))
 
 
 def forecast_page(
@@ -50,14 +74,15 @@ def forecast_page(
     date_from: date | None = None,
     date_to: date | None = None,
     show_past: bool = False,
+    last_day: date = LAST_FINISHED_DAY,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Give actual demand and the saved models' forecasts in one long table.
 
-    Models that ``work_dir`` does not hold yet are trained and saved first.
+    Models that ``work_dir`` does not hold yet for this last day are trained and saved first.
     """
     filters = PageFilters(models, horizon_days, date_from, date_to, show_past)
-    return _pages(spark, data_dir, filters, work_dir).forecast(filters)
+    return _pages(read_demand(spark, data_dir), models, last_day, work_dir).forecast(filters)
 
 
 def evaluation_page(
@@ -69,6 +94,7 @@ def evaluation_page(
     date_from: date | None = None,
     date_to: date | None = None,
     show_past: bool = False,
+    last_day: date = LAST_FINISHED_DAY,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Give the saved models' residuals and accuracy over the forecast horizon.
@@ -76,14 +102,14 @@ def evaluation_page(
     The scores are also written in long form, one row per model and metric, beside the models.
     """
     filters = PageFilters(models, horizon_days, date_from, date_to, show_past)
-    pages = _pages(spark, data_dir, filters, work_dir)
+    pages = _pages(read_demand(spark, data_dir), models, last_day, work_dir)
     evaluation = pages.evaluation(filters)
     write_snapshot(score_table(evaluation), f"{pages.model_folder}/scores")
     return evaluation
 
 
-def _pages(spark: SparkSession, data_dir: str, filters: PageFilters, work_dir: str | None) -> ForecastPages:
-    folder = work_dir or new_folder(spark, "dashboard")
-    pages = ForecastPages(read_demand(spark, data_dir), f"{folder}/dashboard")
-    pages.train([name for name in pages.untrained_models() if name in filters.models])
+def _pages(daily_demand: DataFrame, models: Sequence[str], last_day: date, work_dir: str | None) -> ForecastPages:
+    folder = work_dir or new_folder(daily_demand.sparkSession, "models")
+    pages = ForecastPages(daily_demand, f"{folder}/dashboard", last_day)
+    pages.train([name for name in pages.untrained_models() if name in models])
     return pages

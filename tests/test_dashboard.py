@@ -28,6 +28,7 @@ def date_range(rows) -> tuple:
         ({"date_to": date(2025, 1, 1)}, (date(2022, 1, 1), date(2024, 8, 6))),
         ({"date_from": date(2023, 1, 1), "date_to": date(2023, 1, 2)}, (date(2023, 1, 1), date(2023, 1, 2))),
         ({"date_from": date(2024, 8, 7)}, (None, None)),
+        ({"last_day": date(2025, 1, 1)}, (date(2022, 1, 1), date(2025, 1, 1))),
     ],
 )
 def test_date_bounds_are_optional_and_inclusive(spark, data_dir, caplog, bounds, expected):
@@ -74,6 +75,13 @@ def test_filters_use_the_saved_models_and_warn_of_hidden_ones(spark, data_dir, m
     assert [path.name for path in model_dir.glob("dashboard/*/arima/version=*")] == ["version=1"]
 
 
+def test_a_later_last_day_gets_models_of_its_own(spark, data_dir, model_dir):
+    options = {"models": [HOLT_WINTERS], "horizon_days": 2, "work_dir": str(model_dir)}
+    page = dashboard.forecast_page(spark, data_dir, last_day=date(2025, 1, 1), **options)
+    assert date_range(page) == (date(2025, 1, 2), date(2025, 1, 3))
+    assert [path.name for path in model_dir.glob("dashboard/trained_to=2025-01-01/*")] == ["holt_winters"]
+
+
 @pytest.mark.parametrize("choice", [{"horizon_days": 0}, {"horizon_days": 201}, {"models": ["Tea leaves"]}])
 def test_impossible_filters_are_refused(choice):
     with pytest.raises(ValueError):
