@@ -4,23 +4,27 @@ Corridors differ in size by orders of magnitude, so demand and services are divi
 corridor's training mean on the way in, and predictions are multiplied back on the way out.
 """
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
-from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, spread_corridors, training_mean
+from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, training_mean
 
 SEED = 42
 # Small enough for a holiday that comes once a year to get leaves of its own.
 MIN_LEAF_SHARE = 0.001
+# Each task builds and shuffles histograms for every node, however few rows it has.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 1_000_000
 
 
 def forest_forecast(days: DataFrame, layout: FeatureLayout, trees: int = 200, max_depth: int = 10) -> DataFrame:
     """Learn passengers from the training days and predict the test days."""
     scale = training_mean(F.col("passengers"))
-    rescaled = spread_corridors(days).withColumns(
+    rescaled = days.withColumns(
         {
             "day": F.struct(*DAY_KEY, "passengers", "rolling6"),
             "scale": scale,
@@ -29,12 +33,20 @@ def forest_forecast(days: DataFrame, layout: FeatureLayout, trees: int = 200, ma
             "number_of_services": F.col("number_of_services") / training_mean(F.col("number_of_services")),
         }
     )
-    # MLlib draws its samples by partition and position, so a fixed order makes the forest repeatable.
-    examples = rescaled.sortWithinPartitions(*DAY_KEY).withColumn("features", array_to_vector(layout.encode()))
-    if days.isEmpty():
-        return examples.selectExpr("day.*", "label AS prediction")
+    train, features = rescaled.where(IS_TRAIN), array_to_vector(layout.encode())
+    tasks = _training_tasks(train)
+    if not tasks:
+        return train.selectExpr("day.*", "label AS prediction")
+    # MLlib draws its samples by partition and position, so fixing both makes the forest repeatable.
+    examples = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY).withColumn("features", features)
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, cacheNodeIds=True, seed=SEED
     )
-    predictions = forest.fit(examples.where(IS_TRAIN)).transform(examples.where(IS_TEST))
+    predictions = forest.fit(examples).transform(rescaled.where(IS_TEST).withColumn("features", features))
     return predictions.selectExpr("day.*", "prediction * scale AS prediction")
+
+
+def _training_tasks(train: DataFrame) -> int:
+    """One task per core, as far as the limits on rows per task allow."""
+    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))

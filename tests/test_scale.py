@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtide.catalogue import jobs
+from railtide.ingest.reports import OCCUPANCY
+from railtide.ingest.sheets import sheet_overview
+from railtide.metrics import measures
+from railtide.metrics.tickets import booked_journeys, travelling_tickets, with_bookings
 from railtide.operators.duplicates import keep_last, with_winner
+from railtide.sources.tables import read_table
+from railtide.sources.workspace import materialize
+from tests.awkward import cells, header
 from tests.support import physical_plan
 
 
@@ -33,6 +40,38 @@ def test_a_hot_key_is_split_when_rows_meet_their_winner(no_broadcasts):
     assert "skew=true" in physical_plan(marked)
 
 
+def test_a_journey_with_a_third_of_all_tickets_is_split_in_the_booking_join(no_broadcasts, small_dir):
+    def repeated_row(name: str):
+        row = read_table(no_broadcasts, small_dir, name).limit(1).select(F.struct("*")).scalar()
+        rows = rows_with_a_hot_key(no_broadcasts).withColumn("row", row).select("id", "key", "row.*")
+        departure = F.expr("TIMESTAMP_NTZ '2025-01-01 12:00:00'")
+        return rows.withColumns(
+            dict.fromkeys(["train_number", "od", "class", "compensation_type"], F.lit("x"))
+            | dict.fromkeys(["departure_date", "departure_date_time"], departure)
+            | {"ticket_number": F.expr("string(key)"), "nationality": F.expr("md5(string(id))")}
+        )
+
+    codes = read_table(no_broadcasts, small_dir, "code_lists").hint("broadcast")
+    tickets, bookings = (materialize(repeated_row(name), name) for name in ("train_list", "booking_payment_detailed"))
+    booked = with_bookings(travelling_tickets(tickets, codes), booked_journeys(bookings, codes))
+    result = measures.per_od(booked, measures.BOOKING_MEASURES | measures.PASSENGER_MIX)
+    assert [(row.total_occupancy, row.tickets_without_operation_date_time) for row in result.collect()] == [(90_000, 0)]
+    assert re.search(r"skew=true\) \[ticket_number", physical_plan(result))
+
+
+def test_a_sheet_with_a_third_of_all_rows_is_split_when_it_meets_its_header(no_broadcasts):
+    rows = rows_with_a_hot_key(no_broadcasts).select(
+        F.current_date().alias("drop_date"),
+        F.expr("string(key) AS file_name"),
+        F.expr("1 AS sheet_no"),
+        F.expr("int(id + 1) AS row_no"),
+        F.when(F.col("id") == 0, F.lit(header(OCCUPANCY))).otherwise(F.lit(cells(OCCUPANCY))).alias("cells"),
+    )
+    accepted = sheet_overview(materialize(rows, "sheets")).agg(F.sum("accepted_rows"))
+    assert accepted.collect() == [(29_999,)]
+    assert "skew=true" in physical_plan(accepted)
+
+
 def test_copies_are_dropped_before_the_shuffle(no_broadcasts):
     kept = keep_last(rows_with_a_hot_key(no_broadcasts), ["key"], ["id"])
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", physical_plan(kept))
