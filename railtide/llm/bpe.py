@@ -9,7 +9,7 @@ import json
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 
 from railtide.llm.arrays import as_binaries, as_bytes, as_lists, offsets_of
 from railtide.llm.batches import Columns, add_columns
-from railtide.llm.chunks import CHUNK_SLICE_BYTES, ID_TYPE, ChunkCache, load_tokenizer, read_definition
+from railtide.llm.chunks import CHUNK_SLICE_BYTES, ID_TYPE, ChunkCache, load_tokenizer, once_per_worker, read_definition
 
 _NO_SYMBOL = -1
-_CACHED_WORDS = 2**16
 _UNSUPPORTED_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -48,11 +47,12 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def _apply(frame: DataFrame, tokenizer_path: str, method: Callable, schema: str, source: str) -> DataFrame:
     definition = read_definition(tokenizer_path)
     _check_supported(json.loads(definition))
-    return add_columns(frame, lambda: partial(method, BytePairCodec(definition)), schema, source, CHUNK_SLICE_BYTES)
+    codec = once_per_worker(frame.sparkSession, definition, BytePairCodec)
+    return add_columns(frame, lambda: partial(method, codec()), schema, source, CHUNK_SLICE_BYTES)
 
 
 class BytePairCodec:
-    """One task's tokenizer."""
+    """One Python worker's tokenizer."""
 
     def __init__(self, definition: str):
         settings, library = json.loads(definition), load_tokenizer(definition)
@@ -66,8 +66,7 @@ class BytePairCodec:
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.word_ids = lru_cache(_CACHED_WORDS)(self._word_ids)
-        self.chunks = ChunkCache(lambda chunks: list(map(self._chunk_ids, chunks)))
+        self.chunks = ChunkCache(lambda chunks: pa.array(list(map(self._chunk_ids, chunks)), pa.binary()))
 
         self.is_byte_level = settings["decoder"] is not None
         spell = _byte_speller() if self.is_byte_level else str.encode
@@ -121,19 +120,16 @@ class BytePairCodec:
                 heappush(queue, (rank, left))
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
-    def _word_ids(self, word: str) -> bytes:
-        symbols = map(self.vocabulary.get, [*word[:-1], word[-1] + self.word_end])
-        ids = self.merge([symbol for symbol in symbols if symbol is not None])
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _chunk_ids(self, chunk: str) -> bytes:
         ids = []
         for part in self.added_pattern.split(chunk):
             if part in self.added:
-                ids.append(struct.pack("<I", self.added[part]))
-            else:
-                ids += [self.word_ids(word) for word, _ in self.split(self.normalize(part))]
-        return b"".join(ids)
+                ids.append(self.added[part])
+                continue
+            for word, _ in self.split(self.normalize(part)):
+                symbols = map(self.vocabulary.get, [*word[:-1], word[-1] + self.word_end])
+                ids += self.merge([symbol for symbol in symbols if symbol is not None])
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _check_supported(settings: dict) -> None:

@@ -1,25 +1,29 @@
-"""Tokenizing a text chunk by chunk, so that a repeated word is worked out only once per task.
+"""Tokenizing a text chunk by chunk, so that a Python worker works out a repeated word only once.
 
 Token ids travel as binary values: unsigned 32-bit integers, little-endian, end to end.
 """
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from railtide.llm.arrays import as_binaries, as_bytes
-from railtide.llm.words import is_space
+from railtide.llm.batches import slices
+from railtide.llm.words import is_space, lower_ascii
+
+Built = TypeVar("Built")
 
 ID_TYPE = np.dtype("<u4")
-CHUNK_SLICE_BYTES = 2**21
+CHUNK_SLICE_BYTES = 6 * 2**20
+CACHE_BYTES = 16 * 2**20
 
-_CACHED_CHUNKS = 500_000
-_CACHED_CHUNK_BYTES = 64
+_CALL_BYTES = 2**13
 _PROBE = "It's 12 o'clock,  café\n\n time.\nThen\tgo ! "
 
 
@@ -29,13 +33,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_definition(path: str) -> str:
-    """The JSON of a tokenizer whose tokens never reach from a word into the white space after it."""
+    """The JSON of a tokenizer, which must never join what ``split_chunks`` separates."""
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
-    chunks = split_chunks(pa.array([_PROBE]))[0].cast(pa.string()).to_pylist()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *chunks))
+    probe = _PROBE.join(["", *map(str, tokenizer.get_added_tokens_decoder().values()), ""])
+    chunks = split_chunks(pa.array([probe]))[0].cast(pa.string()).to_pylist()
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *chunks))
     if whole != [token for part in parts for token in part]:
-        raise ValueError(f"The tokenizer in {path} does not split at white space")
+        raise ValueError(f"The tokenizer in {path} does not end its tokens where words end")
     return definition
 
 
@@ -47,39 +52,56 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def once_per_worker(spark: SparkSession, definition: str, build: Callable[[str], Built]) -> Callable[[], Built]:
+    """A function that gives a task its worker's one ``build(definition)``.
+
+    Workers keep a broadcast value from task to task, so what was built, and has cached, lives in there.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built
+
+
 def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts wherever ASCII white space follows a visible character; also give each text's first chunk."""
+    """Cut texts where a word surely ends, and give the number of each text's first chunk.
+
+    That is where ASCII white space follows a visible character, or a comma or full stop an ASCII letter.
+    """
     data, offsets = as_bytes(texts)
-    spaces = np.flatnonzero(is_space(data))
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # All white space beyond ASCII has two bytes from 0xC2 or three bytes from 0xE1 to 0xE3.
-    follows_visible = (last > 0x20) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_visible]] = is_cut[offsets] = True
+    is_cut[1:-1] = (data[:-1] > 0x20) & is_space(data[1:])
+    # All white space beyond ASCII has two bytes from 0xC2 or three bytes from 0xE1 to 0xE3.
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
+    is_cut[1:-1] |= (lower_ascii(data[:-1]) - np.uint8(ord("a")) < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class ChunkCache:
-    """Encodes texts with a function from chunks to their ids, remembering a bounded number of short chunks."""
+    """Encodes texts by a function from chunks to their ids, and remembers up to ``size`` bytes of chunks."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
-        self.encode_chunks = encode_chunks
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, encode_chunks: Callable[[list[str]], pa.BinaryArray], size: int = CACHE_BYTES):
+        self.encode_chunks, self.size = encode_chunks, size
+        self.chunks = self.ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text's ids. Null is empty."""
         chunks, first_chunks = split_chunks(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self.known.get, distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self.encode_chunks([distinct[at].decode(errors="replace") for at in missing])):
-            encoded[place] = ids
-            if len(distinct[place]) <= _CACHED_CHUNK_BYTES:
-                self.known[distinct[place]] = ids
-        if len(self.known) > _CACHED_CHUNKS:
-            # Frequent chunks turn up early, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), _CACHED_CHUNKS // 2))
-        data, offsets = as_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        known = len(self.chunks)
+        coded = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
+        fresh = (part.to_numpy(zero_copy_only=False) for part in slices(coded.dictionary[known:], _CALL_BYTES))
+        encoded = [self.encode_chunks([chunk.decode(errors="replace") for chunk in part]) for part in fresh]
+        self.chunks, self.ids = coded.dictionary, pa.concat_arrays([self.ids, *encoded])
+        data, offsets = as_bytes(self.ids.take(coded.indices[known:]))
+        while self.chunks.nbytes > self.size:
+            # Frequent chunks turn up early, so the older ones are those worth keeping.
+            kept = len(self.chunks) * 3 // 4
+            self.chunks, self.ids = self.chunks[:kept], self.ids[:kept]
         return data.view(ID_TYPE), offsets[first_chunks] // ID_TYPE.itemsize

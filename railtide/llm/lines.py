@@ -33,8 +33,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     is_own = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
     marked = rows.join(bitmaps, is_own, "left").withColumn("lines", _lines(F.col("row.text")))
     kept = F.array_join(_kept_lines(F.col("lines"), F.col("keep")), "\n")
+    is_cut = F.isnotnull("keep") & F.isnotnull("row.text")
     return marked.select(
-        F.col("row").withField("text", F.when(F.isnull("keep"), F.col("row.text")).otherwise(kept)).alias("row"),
+        F.col("row").withField("text", F.when(is_cut, kept).otherwise(F.col("row.text"))).alias("row"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
     ).select("row.*", "n_lines", "n_dropped")

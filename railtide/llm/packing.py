@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from railtide.llm.arrays import as_binaries, as_lists, offsets_of, ranges
 from railtide.llm.batches import Columns, add_columns, columns_except
-from railtide.llm.chunks import CHUNK_SLICE_BYTES, ID_TYPE, ChunkCache, load_tokenizer, read_definition
+from railtide.llm.chunks import CHUNK_SLICE_BYTES, ID_TYPE, ChunkCache, load_tokenizer, once_per_worker, read_definition
 from railtide.sources.workspace import materialize
 
 CAPACITY = 1024
 END_ID = 2
 GROUP_PIECES = 4096
 
-_CHUNKS_PER_CALL = 512
-
 
 class Run(NamedTuple):
     """Pieces of one length, numbered ``first_piece`` to ``end_piece``, that fill consecutive sequences alike."""
@@ -45,7 +43,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     integers. Only a document's first piece can be shorter than the capacity. Null and empty texts
     are the end id alone. Every row is cut, whether its id is null or repeated; other columns are not read.
     """
-    start = partial(_cutter, read_definition(tokenizer_path), capacity, end_id)
+    cutter = partial(_cutter, capacity=capacity, end_id=end_id)
+    start = once_per_worker(docs.sparkSession, read_definition(tokenizer_path), cutter)
     schema = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
     cut = add_columns(docs.select("doc_id", "text"), start, schema, slice_bytes=CHUNK_SLICE_BYTES)
     return cut.select("doc_id", F.inline("pieces"))
@@ -165,14 +164,10 @@ def plan_runs(histogram: Mapping[int, int], capacity: int) -> Iterator[Run]:
 def _cutter(definition: str, capacity: int, end_id: int) -> Callable[[pa.Array], Columns]:
     tokenizer = load_tokenizer(definition)
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            encoded.extend(as_binaries(np.array(encoding.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False))
-        return encoded
+    def encode_chunks(chunks: list[str]) -> pa.BinaryArray:
+        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
+        return as_binaries(np.array(encoding.ids, ID_TYPE), offsets * ID_TYPE.itemsize)
 
     cache = ChunkCache(encode_chunks)
 

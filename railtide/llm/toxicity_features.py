@@ -26,12 +26,13 @@ SECOND_PERSON = """
 # Characters that are typed in place of letters, and those letters.
 DISGUISES, DISGUISED = b"013457@$*", b"oieastasu"
 # A word is looked up whole and by its first bytes, which also catches forms that were never labelled.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 7)
 NEAR_WORDS = 3
 
 FEATURES = (
     "strongest_term",
     "term_weight",
+    "distinct_term_weight",
     "term_density",
     "insult_density",
     "learned_word_density",
@@ -63,7 +64,7 @@ class Lexicon(NamedTuple):
 
 
 def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words in lower case with disguised letters restored, and the places where letters surround a disguise."""
+    """The words in lower case with disguised letters restored, and the places where a disguise precedes a letter."""
     data, offsets = as_bytes(_lower(texts))
     plain = np.frombuffer(data.tobytes().translate(_PLAIN_LETTERS), np.uint8)
     in_word = _between(plain, "a", "z") | (plain >= 0x80)
@@ -71,9 +72,8 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         np.put(in_word, np.flatnonzero(data == lead)[:, None] + np.arange(size), False, mode="clip")
     is_letter = in_word & (plain == data)
-    hidden = np.flatnonzero((plain != data)[1:-1] & is_letter[:-2] & is_letter[2:]) + 1
-    inside = np.searchsorted(offsets, hidden - 1, "right") == np.searchsorted(offsets, hidden + 1, "right")
-    return split_words(plain, offsets, in_word), hidden[inside]
+    hidden = np.flatnonzero((plain != data)[:-1] & is_letter[1:])
+    return split_words(plain, offsets, in_word), hidden[~np.isin(hidden + 1, offsets)]
 
 
 def word_terms(words: Words) -> list[np.ndarray]:
@@ -92,6 +92,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     hits = np.flatnonzero(by_word + by_stem + by_list)
     weights = np.max([by_word[hits], by_stem[hits], by_list[hits]], axis=0)
     distances = _distance_to_nearest(hits, addresses, text)
+    firsts = np.sort(np.unique(whole[hits] + text[hits], return_index=True)[1])
 
     def total(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(text[places], values, len(texts))
@@ -104,6 +105,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     features = {
         "strongest_term": greatest(weights),
         "term_weight": total(hits, weights),
+        "distinct_term_weight": total(hits[firsts], weights[firsts] ** 2),
         "term_density": total(hits, weights) / n_words,
         "insult_density": total(hits, by_list[hits]) / n_words,
         "learned_word_density": total(hits, by_word[hits]) / n_words,
