@@ -2,10 +2,3 @@
 
 The operators take and return DataFrames. ``queries`` applies each to a folder of tables.
 """
-
-from pyspark import cloudpickle
-
-import railtide
-
-# Tasks carry the functions that they run, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(railtide)

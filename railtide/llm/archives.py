@@ -72,7 +72,9 @@ def read_warc(files: DataFrame) -> DataFrame:
 
 
 def _read(files: DataFrame, parse: _Parser, fields: str) -> DataFrame:
-    schema = StructType.fromDDL(f"archive string, position long, {fields}, http_header binary, payload binary, fault string")
+    schema = StructType.fromDDL(
+        f"archive string, position long, {fields}, http_header binary, payload binary, fault string"
+    )
     return files.select("path", "content").mapInArrow(partial(_unpack, parse, to_arrow_schema(schema)), schema)
 
 
@@ -92,8 +94,10 @@ def _unpack(parse: _Parser, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 
 def _records_or_fault(parse: _Parser, content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
+    if content.startswith(_GZIP_MAGIC):
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
     try:
-        yield from parse(io.BufferedReader(gzip.GzipFile(fileobj=stream)) if content.startswith(_GZIP_MAGIC) else stream)
+        yield from parse(stream)
     except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
         yield {"fault": str(damage)}
 

@@ -48,7 +48,8 @@ class BoostedTrees(NamedTuple):
                 gains = (worth(left) + worth(whole - left) - worth(whole)).reshape(count, -1)
                 feature, cut = np.divmod(gains.argmax(axis=1), settings.bins)
                 features[count : 2 * count] = feature
-                thresholds[count : 2 * count] = np.where(gains.max(axis=1) > settings.min_gain, cuts[feature, cut], np.inf)
+                pays = gains.max(axis=1) > settings.min_gain
+                thresholds[count : 2 * count] = np.where(pays, cuts[feature, cut], np.inf)
                 nodes = 2 * nodes + (rows[everyone, features[nodes]] > thresholds[nodes])
             pull, curvature = (np.bincount(nodes - len(leaves), slope, len(leaves)) for slope in slopes)
             leaves[:] = settings.learning_rate * pull / (curvature + settings.ridge)
@@ -60,7 +61,8 @@ class BoostedTrees(NamedTuple):
         trees, size = np.arange(len(self.leaves))[:, None], self.leaves.shape[1]
         nodes = np.ones((len(trees), len(rows)), np.int64)
         for _ in range(size.bit_length() - 1):
-            nodes = 2 * nodes + (rows[np.arange(len(rows)), self.features[trees, nodes]] > self.thresholds[trees, nodes])
+            values = rows[np.arange(len(rows)), self.features[trees, nodes]]
+            nodes = 2 * nodes + (values > self.thresholds[trees, nodes])
         return self.prior + self.leaves[trees, nodes - size].cumsum(axis=0)[-1]
 
 

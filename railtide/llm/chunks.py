@@ -78,7 +78,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     # All white space beyond ASCII has two bytes from 0xC2 or three bytes from 0xE1 to 0xE3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
-    is_cut[1:-1] |= (lower_ascii(data[:-1]) - np.uint8(ord("a")) < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    follows_letter = lower_ascii(data[:-1]) - np.uint8(ord("a")) < 26
+    is_cut[1:-1] |= follows_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binaries(data, cuts), np.searchsorted(cuts, offsets)

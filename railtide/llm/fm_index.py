@@ -90,8 +90,9 @@ class FmIndex:
     def _widen(self, start: np.ndarray, end: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
         """The next larger interval of suffixes with a common start, and the length of that start."""
         before, after = self.shared[start], self.shared[end]
-        wider = np.where(before >= after, self.wider_start[start], start), np.where(after >= before, self.wider_end[end], end)
-        return wider, np.maximum(before, after)
+        start = np.where(before >= after, self.wider_start[start], start)
+        end = np.where(after >= before, self.wider_end[end], end)
+        return (start, end), np.maximum(before, after)
 
 
 def _ones_before(words: np.ndarray, directory: np.ndarray, places: np.ndarray) -> np.ndarray:

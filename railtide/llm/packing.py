@@ -70,7 +70,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int
         return F.broadcast(spark.createDataFrame(pa.table(list(columns), list(names))))
 
     # Both tables are bounded by the capacity alone: see ``plan_runs``.
-    groups = small_table([(length, -(-count // group_pieces)) for length, count in histogram.items()], ("length", "groups"))
+    groups = small_table(
+        [(length, -(-count // group_pieces)) for length, count in histogram.items()], ("length", "groups")
+    )
     runs = small_table(list(plan_runs(histogram, capacity)), Run._fields)
 
     rows = pieces.select("length", F.struct("*").alias("row")).join(groups, "length")
@@ -178,7 +180,8 @@ def _cutter(definition: str, capacity: int, end_id: int) -> Callable[[pa.Array],
         piece = ranges(0, counts)
         ends = np.repeat((totals - 1) % capacity + 1, counts) + piece * capacity
         lengths = np.minimum(ends, capacity)
-        fields = piece.astype(np.int32), ends - lengths, lengths, as_binaries(ids, offsets_of(lengths) * ID_TYPE.itemsize)
+        packed = as_binaries(ids, offsets_of(lengths) * ID_TYPE.itemsize)
+        fields = piece.astype(np.int32), ends - lengths, lengths, packed
         return {"pieces": as_lists(pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids"]), counts)}
 
     return cut

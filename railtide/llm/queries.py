@@ -52,7 +52,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     coded = round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return coded.select("doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
+    return coded.select(
+        "doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256")
+    )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

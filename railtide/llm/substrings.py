@@ -205,7 +205,9 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     offsets = offsets_of(lengths)
     row = np.searchsorted(offsets, places, "right") - 1
     first_word = shard["first_word"].to_numpy()[row] + places - offsets[row]
-    return pa.table({"block": shard["block"].take(row), "first_word": first_word, "n_words": matches[places].astype(np.int64)})
+    return pa.table(
+        {"block": shard["block"].take(row), "first_word": first_word, "n_words": matches[places].astype(np.int64)}
+    )
 
 
 def _cut(block: pa.Table, matches: pa.Table) -> pa.Table:
@@ -226,5 +228,7 @@ def _cut(block: pa.Table, matches: pa.Table) -> pa.Table:
         block.set_column(block.column_names.index("text"), "text", texts)
         .append_column("n_words", pa.array(words.counts))
         .append_column("n_removed", pa.array(np.diff(offsets_of(span_words)[span_offsets])))
-        .append_column("removed", as_lists(pa.StructArray.from_arrays(removed, ["first_word", "n_words"]), spans.counts))
+        .append_column(
+            "removed", as_lists(pa.StructArray.from_arrays(removed, ["first_word", "n_words"]), spans.counts)
+        )
     )

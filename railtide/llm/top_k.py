@@ -160,7 +160,8 @@ def _search_tile(pivots: np.ndarray, k: int, residents: pa.Table, visitors: pa.T
     best, best_ids = np.full((2, len(visitors), k), _NO_SCORE)
     if len(residents) and len(visitors):
         residents = residents.sort_by("distance")
-        pivot, ids, distances = pivots[residents["cell"][0].as_py()], residents["vec_id"].to_numpy(), residents["distance"].to_numpy()
+        pivot = pivots[residents["cell"][0].as_py()]
+        ids, distances = residents["vec_id"].to_numpy(), residents["distance"].to_numpy()
         firsts = np.arange(0, len(ids), _ANNULUS_ROWS)
         longest = np.maximum.reduceat(residents["squared_norm"].to_numpy(), firsts)
         annuli = Annuli(pivot[None], distances[firsts], np.maximum.reduceat(distances, firsts), longest)

@@ -27,7 +27,7 @@ SAMPLE_ROWS = 50_000
 LEXICON_TERMS = 20_000
 FOLDS = 5
 
-_MIN_TERM_WEIGHT = 0.25
+_MIN_TERM_WEIGHT = 0.12
 _STANDARD_ERRORS = 2
 
 
@@ -124,7 +124,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 uses = pa.table({"term": terms, "text": run_numbers(words.counts)})
                 counts = uses.group_by("term", use_threads=False).aggregate([("text", "count_distinct")])
                 marks = {"fold": np.full(len(counts), fold), "toxic": np.full(len(counts), toxic)}
-                yield from pa.table(marks | {"term": counts["term"], "texts": counts["text_count_distinct"]}).to_batches()
+                found = {"term": counts["term"], "texts": counts["text_count_distinct"]}
+                yield from pa.table(marks | found).to_batches()
 
 
 def _describe(batches: Iterator[pa.RecordBatch], lexicons: list[Lexicon]) -> Iterator[pa.RecordBatch]:

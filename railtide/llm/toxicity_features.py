@@ -26,7 +26,7 @@ SECOND_PERSON = """
 # Characters that are typed in place of letters, and those letters.
 DISGUISES, DISGUISED = b"013457@$*", b"oieastasu"
 # A word is looked up whole and by its first bytes, which also catches forms that were never labelled.
-STEM_BYTES = (4, 7)
+STEM_BYTES = (4, 6, 8)
 NEAR_WORDS = 3
 
 FEATURES = (

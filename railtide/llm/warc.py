@@ -48,7 +48,9 @@ def convert_arc(
         is_revisit = F.coalesce(may_repeat & (F.col("original.record_id") != F.col("record_id")), F.lit(False))
         tally = Observation()
         counted = matched.withColumn("is_revisit", is_revisit).observe(
-            tally, F.count("*").alias("records"), F.count_if("is_revisit").alias("revisits"), F.count("fault").alias("faults")
+            tally, F.count("*").alias("records"), F.count_if(
+                "is_revisit"
+            ).alias("revisits"), F.count("fault").alias("faults")
         )
         # The text writer copies bytes unchanged, ends each record, and commits each task's files once.
         options = {"lineSep": 2 * _LINE_END, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -117,4 +119,5 @@ def _serialize(records: DataFrame) -> DataFrame:
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines, F.lit(_LINE_END))
-    return records.withColumn("block", block).select(F.concat(header.cast("binary"), "block").cast("string").alias("value"))
+    record = F.concat(header.cast("binary"), "block").cast("string")
+    return records.withColumn("block", block).select(record.alias("value"))

@@ -36,7 +36,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Pairs of ``doc_id`` and ``text``, in two partitions."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(2)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    ).coalesce(2)
 
 
 def with_clashes(frame: DataFrame, *names: str) -> DataFrame:

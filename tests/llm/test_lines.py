@@ -41,7 +41,9 @@ def test_lines_are_dropped_as_by_brute_force(spark, min_chars, min_documents):
     docs = with_clashes(documents(spark, rows), "row", "lines", "keep", "position", "text_hash", "N_LINES")
     result = drop_repeated_lines(docs, min_chars, min_documents)
     assert result.columns == [name for name in docs.columns if name != "N_LINES"] + ["n_lines", "n_dropped"]
-    assert bag(result.select("doc_id", "text", "n_lines", "n_dropped")) == bag(by_brute_force(rows, min_chars, min_documents))
+    assert bag(
+        result.select("doc_id", "text", "n_lines", "n_dropped")
+    ) == bag(by_brute_force(rows, min_chars, min_documents))
 
 
 def test_a_bitmap_lists_only_the_words_that_lose_a_line(spark):

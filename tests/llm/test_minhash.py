@@ -61,7 +61,9 @@ def test_components_are_those_of_brute_force(spark, width, percent, options):
     # Cousins are too far from the base to link with it, but each has a twin that follows the same leader.
     cousins = [edited(rng, base, 5) for _ in range(15)]
     numbered = [" ".join(map(str, range(size + width - 1))) for size in (100, percent, percent - 19)]
-    texts = [*(edited(rng, base, rng.randrange(3)) for _ in range(40)), *cousins, *(edited(rng, own, 2) for own in cousins)]
+    texts = [
+        *(edited(rng, base, rng.randrange(3)) for _ in range(40)), *cousins, *(edited(rng, own, 2) for own in cousins)
+    ]
     texts += [*chain, *numbered, base.upper(), long, edited(rng, long, 200), "two words", "É é", "é É", *ODD_TEXTS * 2]
     rows = [(-60, base), *zip(rng.sample(range(-50, 500), len(texts)), texts)]
     rows += [rows[5], rows[5], (600, chain[3]), (600, "two words"), (None, base)]

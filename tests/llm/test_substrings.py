@@ -40,7 +40,9 @@ def test_a_wavelet_tree_counts_and_finds_minima():
     values, wanted = rng.integers(0, 37, 640), rng.integers(0, 37, 300)
     bounds = np.sort(rng.integers(0, 640, (2, 300)), axis=0) + [[0], [1]]
     tree, stretches = WaveletTree(values), [values[start:end] for start, end in bounds.T]
-    assert list(np.diff(tree.descend(wanted, bounds), axis=0)[0]) == [sum(own == one) for own, one in zip(stretches, wanted)]
+    assert list(np.diff(tree.descend(wanted, bounds), axis=0)[0]) == [
+        sum(own == one) for own, one in zip(stretches, wanted)
+    ]
     assert list(tree.minimum(bounds)) == [own.min() for own in stretches]
 
 
@@ -57,7 +59,9 @@ def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
     first = {passage: doc_id for doc_id, text in identified for passage in windows(text)}
     result = []
     for doc_id, text in rows:
-        starts = [start for start, passage in enumerate(windows(text)) if doc_id is not None and first[passage] < doc_id]
+        starts = [
+            start for start, passage in enumerate(windows(text)) if doc_id is not None and first[passage] < doc_id
+        ]
         removed = {start + step for start in starts for step in range(window)}
         kept = tuple(word for place, word in enumerate(words_of(text)) if place not in removed)
         result.append((doc_id, len(words_of(text)), len(removed), sorted(removed), kept, text is None))
@@ -71,7 +75,9 @@ def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
 def test_words_are_removed_as_by_brute_force(spark, window, options):
     rng = random.Random(window)
     passage, long = prose(rng, 70), prose(rng, 15_000)
-    texts = [f"{prose(rng, rng.randrange(30))}\n{edited(rng, passage, rng.randrange(3))} {prose(rng, 5)}" for _ in range(40)]
+    texts = [
+        f"{prose(rng, rng.randrange(30))}\n{edited(rng, passage, rng.randrange(3))} {prose(rng, 5)}" for _ in range(40)
+    ]
     texts += [" ".join(passage.split()[5 : 5 + size]) for size in (window - 1, window, window + 1)]
     texts += [prose(rng, 200, vocabulary=2) for _ in range(10)] + ["la " * 300, "la la\tla " * 40, *ODD_TEXTS * 2]
     texts += [long, long[40_000:41_000], f"{prose(rng, 60)} " * 3, passage.upper()]

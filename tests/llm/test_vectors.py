@@ -15,7 +15,9 @@ BROKEN = [None, [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 def best_by_brute_force(queries: list[tuple], items: list[tuple], k: int) -> list[tuple]:
     result = []
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in items if vec_id != query_id)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in items if vec_id != query_id
+        )
         result += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return result
 
@@ -28,7 +30,9 @@ def test_the_top_scores_are_those_of_brute_force(spark, scale, options):
     items = list(zip(rng.permutation(2403).tolist(), [*vectors.tolist(), [0, 0, 0, 0], [7], []]))
     queries = items[::70] + items[-3:]
     ignored = [items[70], items[0], (None, [99] * 4), (-1, None), (-2, [99, None]), (-3, [2**62] * 4)]
-    frames = (with_clashes(spark.createDataFrame(rows + ignored, VECTORS), "cell", "floor") for rows in (queries, items))
+    frames = (
+        with_clashes(spark.createDataFrame(rows + ignored, VECTORS), "cell", "floor") for rows in (queries, items)
+    )
     assert bag(top_inner_products(*frames, 5, **options)) == bag(best_by_brute_force(queries, items, 5))
 
 
@@ -63,14 +67,22 @@ def links_by_brute_force(rows: list[tuple], min_cosine: float, width: int) -> li
 
 @pytest.mark.parametrize(
     ("width", "min_cosine", "options"),
-    [(64, 0.9, {}), (11, 0.9, {"block_dimensions": 3, "tile_rows": 40, "sample_rows": 100}), (2, 0.999, {"tile_rows": 60})],
+    [
+        (64, 0.9, {}),
+        (11, 0.9, {"block_dimensions": 3, "tile_rows": 40, "sample_rows": 100}),
+        (2, 0.999, {"tile_rows": 60}),
+    ],
 )
 def test_links_are_those_of_brute_force(spark, width, min_cosine, options):
     rng = np.random.default_rng(width)
     vectors = rng.normal(size=(25, width))[rng.integers(0, 25, 450)] + rng.normal(size=(450, width)) / 3
     vectors[::3] = vectors[0] + rng.normal(size=(150, width)) * (rng.random((150, 1)) < 0.5) / 1000
     vectors[1::3] *= 10.0 ** rng.integers(-200, 200, (150, 1))
-    rows = list(zip(rng.permutation(460).tolist(), [*vectors.tolist(), [0.0] * width, [0.0], [], [3.0], [1.0, 0.01], *BROKEN]))
+    rows = list(
+        zip(rng.permutation(460).tolist(), [*vectors.tolist(), [0.0] * width, [0.0], [], [3.0], [1.0, 0.01], *BROKEN])
+    )
     rows += [rows[2], rows[2], (rows[5][0], rows[8][1]), (None, rows[0][1])]
     embeddings = with_clashes(spark.createDataFrame(rows, EMBEDDINGS), "vector", "copies", "kept")
-    assert bag(similar_embeddings(embeddings, min_cosine, **options)) == bag(links_by_brute_force(rows, min_cosine, width))
+    assert bag(
+        similar_embeddings(embeddings, min_cosine, **options)
+    ) == bag(links_by_brute_force(rows, min_cosine, width))

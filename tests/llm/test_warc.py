@@ -17,25 +17,31 @@ def record(start: str, block: bytes) -> bytes:
     return f"{start} {len(block)}\n".encode() + block + b"\n"
 
 
-FIRST = record("filedesc://one.arc 0.0.0.0 19960923142103 text/plain", b"1 0 Crawler\nURL IP-address\n") + b"".join(
+FIRST = b"".join(
     [
+        record("filedesc://one.arc 0.0.0.0 19960923142103 text/plain", b"1 0 Crawler\nURL IP-address\n"),
         record("http://a.example/with space 192.0.2.1 19961104142103 text/html; charset=x", HTTP + TRICKY),
         record("dns:a.example 192.0.2.2 199611041421 text/dns", b"a.example. A 192.0.2.1"),
         record("ftp://a.example/empty - 19961399000000 no-type", b""),
         record("http://a.example/small 192.0.2.1 19961104142104 text/html", HTTP + b"s" * 99),
     ]
 )
-SECOND = record("filedesc://two.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 two.arc", b"2 0 Crawler\nURL\n") + b"".join(
+SECOND = b"".join(
     [
+        record("filedesc://two.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 two.arc", b"2 0 Crawler\nURL\n"),
         record("http://b.example/copy 192.0.2.3 20010203040506 text/html 200 abc - 99 two.arc", HTTP + TRICKY),
-        record("http://b.example/small 192.0.2.3 20010203040507 text/html 302 - http://c/ 500 two.arc", HTTP + b"s" * 99),
+        record(
+            "http://b.example/small 192.0.2.3 20010203040507 text/html 302 - http://c/ 500 two.arc", HTTP + b"s" * 99
+        ),
         record("http://b.example/long 192.0.2.3 20010203040508 text/html 200 - - 700 two.arc", HTTP + b"long" * 2**21),
     ]
 )
 
 
 def files(spark, *rows: tuple):
-    return with_clashes(spark.createDataFrame(list(rows), "path string, content binary").coalesce(2), "payload", "fault")
+    return with_clashes(
+        spark.createDataFrame(list(rows), "path string, content binary").coalesce(2), "payload", "fault"
+    )
 
 
 def test_both_versions_are_parsed_even_from_one_gzipped_file(spark):
@@ -95,4 +101,6 @@ def test_a_file_given_twice_is_written_twice_and_no_file_gives_no_record(spark,
 def test_foreign_warc_headers_may_be_folded_and_in_any_case(spark):
     content = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n  http://a/\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\njunk"
     rows = read_warc(files(spark, ("foreign", content))).select("record_type", "url", "payload", "fault").collect()
-    assert rows == [("resource", "http://a/", b"hi", None), (None, None, None, f"No WARC record starts at byte {len(content) - 4}")]
+    assert rows == [
+        ("resource", "http://a/", b"hi", None), (None, None, None, f"No WARC record starts at byte {len(content) - 4}")
+    ]
