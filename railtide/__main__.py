@@ -8,6 +8,7 @@ from datetime import date
 
 from railtide.catalogue import jobs
 from railtide.session import build_session
+from railtide.sources.workspace import temporary_results
 
 # How a job's keyword parameters become options, by their type.
 _OPTION_KINDS = {
@@ -43,11 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("railtide").setLevel(logging.INFO)
     job, output = options.pop("job"), options.pop("output")
-    result = job(build_session(f"railtide {job.__name__}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    spark = build_session(f"railtide {job.__name__}")
+    with temporary_results(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

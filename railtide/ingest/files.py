@@ -1,35 +1,37 @@
-"""Reading report exports from a folder of CSV files.
+"""Reading report exports from CSV files, one UTF-8 file per sheet.
 
-Each sheet is one UTF-8 file under ``drop_date=D/file_name=F/sheet_no=N/``, where the partition
-value F is the workbook's URL-encoded name. A record holds the row's number and then its cells.
+Spark's CSV reader can neither number records nor refuse a broken quote, and cuts records to a fixed
+width. So each file is parsed by Python's strict reader, in one task. Cells may hold line breaks, so
+no reader could split a file anyway. A file counts whole or not at all.
 """
 
+import csv
+import io
 import logging
+from collections import deque
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.ingest.reports import REPORTS, Report
+from railtide.ingest.reports import PLACE, REPORTS, SHEET, Report
 from railtide.ingest.sheets import report_table, sheet_overview
-from railtide.operators.aggregates import aggregate
-from railtide.operators.joins import join_summary
 from railtide.session import side_by_side
+from railtide.sources.folders import locate
 from railtide.sources.snapshots import write_snapshot
 from railtide.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 FILES_NAMED_IN_LOG = 20
+MANIFEST = "file_names.json"
 
-_FOLDER_COLUMNS = "drop_date date, file_name string, sheet_no int"
-_FILE = "_metadata.file_path AS file"
-_BYTE_ORDER_MARK_BYTES = 3
-_CSV_OPTIONS = {
-    "multiLine": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_RECORDS_PER_BATCH = 5000
+_LONGEST_CELL = 2**31 - 1
+_PARSED = "path string, drop_date date, file_name string, sheet_no int, row_no int, cells array<string>"
 
 
 def import_report_files(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
@@ -44,72 +46,73 @@ def import_report_files(spark: SparkSession, folder: str, work_dir: str) -> Data
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all ``.csv`` files under a folder as report rows, ready for the loader.
+    """Read the ``.csv`` files under ``drop_date=D/file_name=F/sheet_no=N/`` folders as report rows.
 
-    A file that cannot be read to its end, is not UTF-8 or has a record without a row number is logged
-    and left out as a whole. Files are parsed once, into a table that later steps can split freely.
+    A record holds its row's number and then its cells. F is the workbook's URL-encoded name, or for
+    names too long for a folder an id that ``file_names.json`` lists with ``file_id`` and ``file_name``.
     """
-    files = materialize(_file_facts(spark, folder), "report-file-facts")
-    # Cells beyond a sheet's header mean nothing, so the widest header bounds what must be read.
-    width, any_crlf = files.agg(F.max("header_width"), F.bool_or("crlf")).first()
-    rows = materialize(_records(spark, folder, width or 1), "report-file-rows")
-    unreadable = _unreadable_files(spark, folder, files, rows)
-    if examples := unreadable.take(FILES_NAMED_IN_LOG):
-        names = ", ".join(row.file for row in examples)
-        log.warning("Skipping %d files that cannot be read, among them %s", unreadable.count(), names)
-        rows = join_summary(rows, unreadable, ["file"], "left_anti")
-    if any_crlf:
-        rows = _without_carriage_returns(rows, files)
-    return rows.drop("file")
-
-
-def _csv_files(spark: SparkSession) -> DataFrameReader:
-    # Left to detect the line separator, Spark would also rewrite line breaks inside cells.
-    return spark.read.options(pathGlobFilter="*.csv", ignoreCorruptFiles=True, lineSep="\n")
-
-
-def _file_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """What a pass over the plain lines tells about each file."""
-    lines = _csv_files(spark).text(folder).selectExpr(_FILE, "_metadata.file_size", "value")
-    may_be_header = " OR ".join(f"contains(value, '{report.fields[-1].heading}')" for report in REPORTS)
-    read_to_the_end = f"sum(octet_length(value) + 1) + {_BYTE_ORDER_MARK_BYTES} >= max(file_size)"
-    return aggregate(
-        lines,
-        ["file"],
-        {
-            "header_width": f"max(IF({may_be_header}, regexp_count(value, ','), NULL))",
-            "crlf": rf"bool_or(({may_be_header}) AND endswith(value, '\r'))",
-            "intact": f"bool_and(is_valid_utf8(value)) AND {read_to_the_end}",
-        },
-    )
 
+    def folder_value(name: str) -> Column:
+        escaped = F.regexp_substr("path", F.lit(f"(?<=/{name}=)[^/]*"))
+        return F.coalesce(F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), escaped)
 
-def _records(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    cells = [f"cell_{position}" for position in range(width)]
-    schema = ", ".join([*(f"{name} string" for name in ["row_no", *cells]), _FOLDER_COLUMNS])
-    records = _csv_files(spark).schema(schema).options(**_CSV_OPTIONS).csv(folder)
-    return records.selectExpr(
-        "drop_date",
-        "coalesce(try_url_decode(file_name), file_name, '') AS file_name",
-        "sheet_no",
-        "try_cast(row_no AS int) AS row_no",
-        f"array({', '.join(cells)}) AS cells",
-        _FILE,
+    files = csv_files(spark, folder, recursive=True).withColumns(
+        {
+            "drop_date": folder_value("drop_date").try_cast("date"),
+            "file_id": folder_value("file_name"),
+            "sheet_no": folder_value("sheet_no").try_cast("int"),
+        }
     )
+    store, manifest = locate(spark, f"{folder}/{MANIFEST}")
+    names = spark.read.schema("file_id string, file_name string").json([str(manifest)] * store.exists(manifest))
+    name = F.coalesce("file_name", F.try_url_decode("file_id"), "file_id")
+    return parse_files(files.join(names, "file_id", "left").withColumn("file_name", name), numbered=True)[0]
 
 
-def _unreadable_files(spark: SparkSession, folder: str, files: DataFrame, rows: DataFrame) -> DataFrame:
-    found = _csv_files(spark).format("binaryFile").load(folder).selectExpr(_FILE)
-    misplaced = rows.where("drop_date IS NULL OR sheet_no IS NULL OR row_no IS NULL").select("file")
-    return found.join(files.where("intact"), "file", "left_anti").union(misplaced).distinct()
+def csv_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of a folder's CSV files."""
+    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": recursive, "ignoreCorruptFiles": True}
+    return spark.read.format("binaryFile").options(**options).load(folder)
 
 
-def _without_carriage_returns(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """In files whose lines end in CR LF, take the CR off the last cell of each record."""
-    trimmed = r"IF(crlf AND i = last_cell AND endswith(cell, '\r'), left(cell, length(cell) - 1), cell)"
-    return (
-        join_summary(rows, files.select("file", "crlf"), ["file"], "left")
-        .withColumn("last_cell", F.expr("array_max(transform(cells, (cell, i) -> nvl2(cell, i, NULL)))"))
-        .withColumn("cells", F.expr(f"transform(cells, (cell, i) -> {trimmed})"))
-        .drop("crlf", "last_cell")
-    )
+def parse_files(files: DataFrame, numbered: bool) -> tuple[DataFrame, DataFrame]:
+    """The report rows of files that name their sheet, and the ``path`` of each file that was skipped.
+
+    Records are counted from 1, unless they are ``numbered`` in their first cell. A file is logged and
+    skipped if it cannot be read, is not UTF-8, has a broken quote, or lacks a row number or its sheet.
+    """
+    named = files.dropna(subset=SHEET).select("path", *SHEET, "content")
+    parsed = materialize(named.mapInArrow(partial(_parse, numbered=numbered), _PARSED), "report-file-rows")
+    skipped = files.select("path").join(parsed.where("row_no IS NULL").select("path"), "path", "left_anti")
+    if examples := skipped.take(FILES_NAMED_IN_LOG):
+        paths = ", ".join(row.path for row in examples)
+        log.warning("Skipping %d files that cannot be read, among them %s", skipped.count(), paths)
+    return parsed.where("row_no IS NOT NULL").select(*PLACE, "cells"), skipped
+
+
+def _parse(batches: Iterator[pa.RecordBatch], numbered: bool) -> Iterator[pa.RecordBatch]:
+    """For each sound file, one row without a number as its receipt, and then its records."""
+    csv.field_size_limit(_LONGEST_CELL)
+    for batch in batches:
+        labels = batch.drop_columns("content")
+        for file, content in enumerate(value.as_py() for value in batch["content"]):
+            try:
+                deque(_records(content, numbered), maxlen=0)
+            except (csv.Error, ValueError):
+                continue
+            records, part = _records(content, numbered), [(None, None)]
+            while part:
+                numbers, cells = zip(*part)
+                rows = labels.take([file] * len(part)).append_column("row_no", pa.array(numbers, pa.int32()))
+                yield rows.append_column("cells", pa.array(cells, pa.list_(pa.string())))
+                part = list(islice(records, _RECORDS_PER_BATCH))
+
+
+def _records(content: bytes, numbered: bool) -> Iterator[tuple[int, list[str]]]:
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
+    for number, cells in enumerate(csv.reader(lines, strict=True), start=1):
+        if cells:
+            number = int(cells.pop(0)) if numbered else number
+            if number.bit_length() > 31:
+                raise ValueError(f"{number} is no row number")
+            yield number, cells

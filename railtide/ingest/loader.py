@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.ingest import staging
-from railtide.ingest.cleaning import clean_rows
-from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, Report
+from railtide.ingest.cleaning import clean_rows, with_first_purchase
+from railtide.ingest.reports import BOOKINGS, OCCUPANCY, PLACE, REPORTS, SHEET, TRAIN_LIST, Report
 from railtide.ingest.side_files import write_export, write_set_aside, write_side_file
-from railtide.ingest.warehouse import Warehouse
-from railtide.operators.dates import date_streaks
+from railtide.ingest.warehouse import Warehouse, content_hashes
+from railtide.operators.dates import between_dates, date_streaks
+from railtide.operators.joins import join_summary
 from railtide.session import side_by_side, together
-from railtide.sources.snapshots import write_snapshot
+from railtide.sources.workspace import materialize, scratch_copy
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +29,17 @@ class LoadError(RuntimeError):
 def load_reports(
     rows: DataFrame, timetable: DataFrame, warehouse: Warehouse, reports: Sequence[Report] = REPORTS
 ) -> DataFrame:
-    """Load dropped rows into the warehouse and return the account per drop and report.
+    """Load whole drops into the warehouse and return the outcome of each report sheet.
 
     Drops apply in date order. As a drop replaces whole days, that equals giving each day the rows
     of the last drop that covers it, so every table is written once however many drops there are.
     """
     spark = warehouse.spark
     with staging.staged_rows(rows, timetable, reports) as staged:
-        succeeded, summary, *_ = together(
+        succeeded, sheets, *_ = together(
             spark,
             lambda: side_by_side(spark, partial(_try_to_store, staged, timetable, warehouse), reports),
-            lambda: write_snapshot(staging.load_summary(staged), f"{warehouse.path}/load_summaries"),
+            lambda: materialize(staging.sheet_outcomes(staged), "sheet-outcomes"),
             lambda: quarantine(staged, reports, warehouse.side_files),
             lambda: _warn_of_skipped_days(staged),
         )
@@ -46,22 +47,51 @@ def load_reports(
         warehouse.record_loads(staging.loaded_days(staged).where(~F.col("report").isin(failed)))
     if failed:
         raise LoadError(f"Not loaded: {', '.join(failed)}")
-    return summary
+    return sheets
 
 
-def load_and_archive(rows: DataFrame, timetable: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load all three reports and, once everything is stored, copy the inputs to the archive."""
-    summary = load_reports(rows, timetable, warehouse)
-    warehouse.archive.upsert(rows)
-    return summary
+def load_new_files(rows: DataFrame, timetable: DataFrame, warehouse: Warehouse) -> None:
+    """Load and archive the files among ``rows`` that the ledger lacks or knows with other contents.
+
+    Such a file replaces its namesake of the same drop whole. Its drop, and any later one, is loaded
+    with all of its files, the known ones from the archive; earlier drops are not touched. The ledger
+    is written last, so a run that stops is simply done again. Without news, nothing is written.
+    """
+    with scratch_copy(_changed_sheets(rows, warehouse)) as changed:
+        first_drop, has_history = changed.agg(F.min("drop_date")).first()[0], warehouse.ledger.versions.exist()
+        if first_drop is None and has_history:
+            return
+        news = join_summary(between_dates(rows, "drop_date", first_drop), changed, SHEET)
+        drops, sheets = news.select(*PLACE, "cells"), changed
+        if has_history:
+            known = between_dates(warehouse.ledger.read(), "drop_date", first_drop).join(changed, SHEET, "left_anti")
+            drops = drops.union(between_dates(warehouse.archived_rows(known), "drop_date", first_drop))
+            sheets = changed.union(known.select(changed.columns))
+        outcomes, _ = together(
+            warehouse.spark, lambda: load_reports(drops, timetable, warehouse), lambda: warehouse.archive.upsert(news)
+        )
+        warehouse.ledger.upsert(sheets.join(outcomes, SHEET, "left"))
+
+
+def _changed_sheets(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The new and changed sheets with their hash, and with a null those that their file no longer has."""
+    sent = content_hashes(rows)
+    if not warehouse.ledger.versions.exist():
+        return sent
+    known = warehouse.ledger.read().join(sent.select("drop_date", "file_name"), ["drop_date", "file_name"], "left_semi")
+    compared = sent.join(known.selectExpr(*SHEET, "content_hash AS known_hash"), SHEET, "full")
+    return compared.where("content_hash IS DISTINCT FROM known_hash").drop("known_hash")
 
 
 def _try_to_store(staged: DataFrame, timetable: DataFrame, warehouse: Warehouse, report: Report) -> bool:
-    loaded = staging.with_outcome(staged, staging.LOADED).where(F.col("report") == report.name)
+    loaded = _loaded(staged, report)
     try:
+        exported = clean_rows(loaded, report, timetable)
+        if report is TRAIN_LIST:
+            exported = with_first_purchase(exported, _known_operations(staged, warehouse))
         together(
             warehouse.spark,
-            lambda: write_export(clean_rows(loaded, report, timetable), report, warehouse.side_files),
+            lambda: write_export(exported, report, warehouse.side_files),
             lambda: warehouse.replace_days(report, new_day_contents(loaded, report, timetable, warehouse)),
         )
     except Exception:
@@ -70,6 +100,17 @@ def _try_to_store(staged: DataFrame, timetable: DataFrame, warehouse: Warehouse,
     return True
 
 
+def _loaded(staged: DataFrame, report: Report) -> DataFrame:
+    return staging.with_outcome(staged, staging.LOADED).where(F.col("report") == report.name)
+
+
+def _known_operations(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The tickets and times of the booking operations that are stored or being loaded."""
+    columns, stored = ["ticket_number", "operation_date_time"], warehouse.table(BOOKINGS)
+    arriving = _loaded(staged, BOOKINGS).selectExpr(*(f"{BOOKINGS.value(name)} AS {name}" for name in columns))
+    return arriving.union(stored.read().select(*columns)) if stored.versions.exist() else arriving
+
+
 def new_day_contents(loaded: DataFrame, report: Report, timetable: DataFrame, warehouse: Warehouse) -> DataFrame:
     """What the days covered by a report's loaded rows, of one or more drops, hold after the load.
 

@@ -22,6 +22,7 @@ _ROW_COUNTS = {"body_rows": f"count_if(outcome <> '{HEADER}')"} | {
     f"{outcome}_rows": f"count_if(outcome = '{outcome}')"
     for outcome in (REJECTED, BLOCKED, DUPLICATE, LOADED)
 }
+_ROW_TOTALS = {name: f"sum({name})" for name in _ROW_COUNTS}
 
 
 def _texts(values: Sequence[str]) -> str:
@@ -128,6 +129,11 @@ def drop_duplicates(loaded: DataFrame) -> DataFrame:
     return keep_last(loaded, _DUPLICATE_KEY, _PRECEDENCE + SOURCE_ORDER)
 
 
+def rivals_of(some: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The loaded rows that have the drop, report and key of any of ``some``, those included."""
+    return join_summary(loaded, some.select(*_DUPLICATE_KEY), _DUPLICATE_KEY, "left_semi")
+
+
 def name_winners(duplicates: DataFrame) -> DataFrame:
     """The place of each duplicate and of the row that is kept instead."""
     return duplicates.selectExpr(
@@ -142,19 +148,19 @@ def loaded_days(staged: DataFrame) -> DataFrame:
 
 
 def sheet_outcomes(staged: DataFrame) -> DataFrame:
-    """Rows per sheet and outcome. A sheet has ``failed`` if it is blocked or has no accepted row."""
-    sheets = aggregate(staged, [*SHEET, "report"], _ROW_COUNTS)
+    """Rows per sheet and outcome, and the loaded ones per day.
+
+    A sheet has ``failed`` if it is blocked or has no accepted row.
+    """
+    days = aggregate(staged, [*SHEET, "report", "day"], _ROW_COUNTS)
+    per_day = "sort_array(collect_list(struct(day, loaded_rows AS row_count)) FILTER (WHERE loaded_rows > 0))"
+    sheets = aggregate(days, [*SHEET, "report"], _ROW_TOTALS | {"loaded_days": per_day})
     return sheets.withColumn("failed", F.expr("duplicate_rows + loaded_rows = 0"))
 
 
-def load_summary(staged: DataFrame) -> DataFrame:
-    """Account for every sheet and row, per drop and report."""
-    run = ["drop_date", "report"]
-    totals = aggregate(
-        sheet_outcomes(staged),
-        run,
-        {"sheets": "count(*)", "failed_sheets": "count_if(failed)"}
-        | {name: f"sum({name})" for name in _ROW_COUNTS},
-    )
-    days = aggregate(loaded_days(staged), run, {"loaded_days": "count(*)"})
+def load_summary(sheets: DataFrame) -> DataFrame:
+    """Add up ``sheet_outcomes`` per drop and report."""
+    run, sheets = ["drop_date", "report"], sheets.where("report IS NOT NULL")
+    totals = aggregate(sheets, run, {"sheets": "count(*)", "failed_sheets": "count_if(failed)"} | _ROW_TOTALS)
+    days = aggregate(sheets.select(*run, F.inline("loaded_days")), run, {"loaded_days": "count(DISTINCT day)"})
     return totals.join(days, run, "left").fillna({"loaded_days": 0})

@@ -1,4 +1,4 @@
-"""The folder that loads write to: three stored tables, audit trail, archive and side files."""
+"""The folder that loads write to: three stored tables, ledger, audit trail, archive and side files."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
@@ -6,25 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.ingest.reports import PLACE, REPORTS, Report, by_report
+from railtide.ingest.reports import PLACE, REPORTS, SHEET, Report, by_report
 from railtide.operators.joins import join_summary
 from railtide.session import side_by_side
 from railtide.sources.day_table import DayTable
 from railtide.sources.schemas import TABLES
 from railtide.sources.upsert_table import UpsertTable
 
-_AUDIT_ENTRY = ["drop_date", "table_name", "period", "operation", "inserted_rows"]
+_AUDITED_DAY = ["drop_date", "table_name", "period"]
 
 
 class Warehouse:
-    """Everything that loads keep, under one path."""
+    """Everything that loads keep, under one path.
+
+    The ``ledger`` has a row for each sheet that has been dealt with. Its ``content_hash`` tells a
+    resent sheet from a changed one, and names the copy in the ``archive`` that counts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.side_files = f"{path}/side_files"
-        self.audit = UpsertTable(spark, f"{path}/audit", _AUDIT_ENTRY)
-        self.archive = UpsertTable(spark, f"{path}/archive", PLACE)
+        self.audit = UpsertTable(spark, f"{path}/audit", _AUDITED_DAY)
+        self.ledger = UpsertTable(spark, f"{path}/ledger", SHEET)
+        self.archive = UpsertTable(spark, f"{path}/archive", [*PLACE, "content_hash"])
 
     def table(self, report: Report) -> DayTable:
         """The stored table that a report feeds. Its ``drop_date`` tells where a row came from."""
@@ -45,7 +50,10 @@ class Warehouse:
         self.table(report).replace_days(rows.selectExpr("drop_date", *TABLES[report.table]), days)
 
     def record_loads(self, loaded_days: DataFrame) -> None:
-        """Append an audit row per drop, table and day, unless the same load is on record."""
+        """Append an audit row per drop, table and day, unless the same count is on record.
+
+        No written row ever changes. Where a drop grows or is corrected, its newer row is the one read.
+        """
         entries = loaded_days.selectExpr(
             "drop_date",
             f"{by_report(lambda report: repr(report.table))} AS table_name",
@@ -56,11 +64,25 @@ class Warehouse:
             "current_user() AS loaded_by",
         )
         if self.audit.versions.exist():
-            entries = entries.join(self.audit.read(), _AUDIT_ENTRY, "left_anti")
+            entries = entries.join(self.audit.read(), [*_AUDITED_DAY, "inserted_rows"], "left_anti")
         self.audit.upsert(entries)
 
+    def audit_trail(self) -> DataFrame:
+        """One row per drop, table and day that it loaded, however many runs that took."""
+        return self.audit.read().where("inserted_rows > 0")
+
+    def archived_rows(self, sheets: DataFrame) -> DataFrame:
+        """The report rows of the given sheets, each in the copy that its ``content_hash`` names."""
+        copy = [*SHEET, "content_hash"]
+        return join_summary(self.archive.read(), sheets.select(*copy), copy, "left_semi").select(*PLACE, "cells")
+
     def archived_files(self) -> DataFrame:
         """The archived inputs, in which a file replaces older ones of the same name."""
-        rows = self.archive.read()
-        newest = rows.groupBy("file_name").agg(F.max("drop_date").alias("drop_date"))
-        return join_summary(rows, newest, ["file_name", "drop_date"], "left_semi")
+        sheets = self.ledger.read()
+        newest = sheets.groupBy("file_name").agg(F.max("drop_date").alias("drop_date"))
+        return self.archived_rows(join_summary(sheets, newest, newest.columns, "left_semi"))
+
+
+def content_hashes(rows: DataFrame) -> DataFrame:
+    """Each sheet with a ``content_hash`` of all its rows."""
+    return rows.groupBy(*SHEET).agg(F.bit_xor(F.xxhash64("row_no", F.to_json("cells"))).alias("content_hash"))

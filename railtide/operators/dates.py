@@ -1,9 +1,9 @@
 """Date ranges and runs of consecutive days."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,17 @@ def between_dates(
     return rows
 
 
+def on_days(day: str, days: Collection[date]) -> Column:
+    """Whether an SQL expression is one of the days. Unlike ``isin``, this is one call however many there are."""
+    listed = ", ".join(f"DATE '{one}'" for one in sorted(days))
+    return F.expr(f"{day} IN ({listed})") if days else F.lit(False)
+
+
+def days_later(day: date, days: int) -> date:
+    """A later date, or the last one that there is."""
+    return date.fromordinal(min(day.toordinal() + days, date.max.toordinal()))
+
+
 def date_streaks(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge consecutive days into runs, and flag the keys that have more than one.
 

@@ -9,16 +9,11 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-import railtide
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 
-# Tasks carry the functions that they run, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(railtide)
-
 DAY_KEY = [CORRIDOR, TRAIN_DATE]
 TRAIN_PERCENT = 80
 NEAR_TEST_DAYS = 140

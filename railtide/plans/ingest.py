@@ -11,7 +11,8 @@ from railtide.functions.trains import train_key
 from railtide.ingest import sheets, staging
 from railtide.ingest.cleaning import clean_rows, with_first_purchase
 from railtide.ingest.files import read_report_files
-from railtide.ingest.loader import load_and_archive, load_reports, quarantine
+from railtide.ingest.inbox import Inbox
+from railtide.ingest.loader import load_new_files, load_reports, quarantine
 from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, SHEET, TRAIN_LIST, Report
 from railtide.ingest.side_files import write_export, write_set_aside
 from railtide.ingest.warehouse import Warehouse
@@ -65,7 +66,7 @@ def load_audit_log(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """Append to the audit trail which table and day each drop loads, and return the whole trail."""
     warehouse = _warehouse(spark, work_dir)
     warehouse.record_loads(_loaded_days(spark, data_dir))
-    return warehouse.audit.read()
+    return warehouse.audit_trail()
 
 
 def train_list_clean(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -126,14 +127,34 @@ def report_folder_load(
 ) -> DataFrame:
     """Load all three reports of every drop, in date order, and account for each sheet and row.
 
-    The drops are those of ``report_rows``, or else the CSV exports under ``csv_dir``. Loading a drop
-    again is harmless; ``first_drop`` saves that work by leaving out older ones.
+    The drops are those of ``report_rows``, or else the CSV exports under ``csv_dir``. Files that
+    ``work_dir`` has already loaded are only hashed; ``first_drop`` saves even that for older drops.
     """
     warehouse = _warehouse(spark, work_dir)
     warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
     rows = read_report_files(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "report_rows")
     timetable = read_table(spark, data_dir, "train_departure_times")
-    return load_and_archive(between_dates(rows, "drop_date", first_drop), timetable, warehouse)
+    load_new_files(between_dates(rows, "drop_date", first_drop), timetable, warehouse)
+    return staging.load_summary(between_dates(warehouse.ledger.read(), "drop_date", first_drop))
+
+
+def inbox_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox_dir: str | None = None,
+    drop_date: date | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Load the new files of a flat folder of ordinary CSV exports, and tell what became of every file.
+
+    The folder is ``inbox`` in ``data_dir``, and the drop is today's, unless others are given.
+    """
+    warehouse = _warehouse(spark, work_dir)
+    warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
+    inbox = Inbox(inbox_dir or f"{data_dir}/inbox", warehouse)
+    inbox.load(drop_date or date.today(), read_table(spark, data_dir, "train_departure_times"))
+    return inbox.ledger()
 
 
 def _drops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

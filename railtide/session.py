@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -34,7 +35,7 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     Results keep the order of the actions. All of them finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [call.result() for call in calls]
 
 

@@ -41,8 +41,8 @@ class DayTable:
         folders = (f"{self.versions.folder(note['days'][day])}/day={day}" for day in sorted(wanted))
         return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*folders)
 
-    def read_original(self, days: Collection[date]) -> DataFrame:
-        """What some days held when the table was created."""
+    def read_original(self, days: Collection[date] | None = None) -> DataFrame:
+        """What some days, or all, held when the table was created."""
         return self.read(days, as_of=self.versions.current().note["first_version"])
 
     def days_replaced(self, after: int | None) -> set[date]:
@@ -50,3 +50,10 @@ class DayTable:
         then = self.versions.get(after).note["days"] if after else {}
         changed = then.items() ^ self.versions.current().note["days"].items()
         return {date.fromisoformat(day) for day, _ in changed}
+
+    def expired_folders(self, still_needed: Collection[int] = ()) -> list[str]:
+        """The day folders that neither the current version nor any of the given ones reads."""
+        needed = [self.versions.current(), *map(self.versions.get, still_needed)]
+        written = {item for version in self.versions.newest_first() for item in version.note["days"].items()}
+        unused = written.difference(*(version.note["days"].items() for version in needed))
+        return [f"{self.versions.folder(number)}/day={day}" for day, number in sorted(unused)]

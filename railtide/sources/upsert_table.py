@@ -42,6 +42,11 @@ class UpsertTable:
         rows = reader.option("basePath", self.versions.path).parquet(*(v.folder for v in live))
         return keep_last(rows, self.keys, ["version"]).drop("version")
 
+    def expired_folders(self) -> list[str]:
+        """The versions that a later one has merged."""
+        oldest_live = self._live_versions()[-1].number
+        return [version.folder for version in self.versions.newest_first() if version.number < oldest_live]
+
     def _write(self, rows: DataFrame, whole: bool) -> DataFrame:
         with self.versions.create(schema=rows.schema.jsonValue(), whole=whole) as version:
             rows.write.parquet(version.folder)

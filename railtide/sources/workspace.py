@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.sources.folders import locate
 
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, ready for use by ``checkpoint()`` too.
@@ -43,7 +46,26 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the written copy outlives executors, is read by column and has a known size
     for Spark to choose join strategies by.
     """
-    return write_and_read(frame, new_folder(frame.sparkSession, purpose))
+    folder = new_folder(frame.sparkSession, purpose)
+    _TEMPORARY.get([]).append(folder)
+    return write_and_read(frame, folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the folders that ``materialize`` has made within it.
+
+    Results that still read from them must be written or collected inside the block.
+    """
+    folders: list[str] = []
+    outer = _TEMPORARY.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in folders:
+            files, location = locate(spark, folder)
+            files.delete(location, True)
 
 
 @contextmanager

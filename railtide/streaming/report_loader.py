@@ -1,26 +1,29 @@
 """Loading report sheets as they arrive.
 
 Sheets arrive whole but in any order, so one drop can be spread over many micro-batches and an old
-drop can follow a newer one. Loadable rows are therefore kept, and each batch works out afresh the
-days that its drops cover. The tables end as if everything had been loaded at once.
+drop can follow a newer one. Loadable rows are therefore kept. A batch works out afresh only the days
+of its own rows and of the rows that they compete with. The tables and the audit trail end as if
+everything had been loaded at once.
 """
 
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.ingest import staging
 from railtide.ingest.loader import new_day_contents, quarantine
-from railtide.ingest.reports import PLACE, REPORTS, Report
-from railtide.ingest.warehouse import Warehouse
+from railtide.ingest.reports import PLACE, REPORTS, SHEET, Report
+from railtide.ingest.warehouse import Warehouse, content_hashes
+from railtide.operators.aggregates import aggregate
+from railtide.operators.dates import on_days
+from railtide.operators.joins import join_summary
 from railtide.session import side_by_side, together
 from railtide.sources.upsert_table import UpsertTable
-from railtide.sources.workspace import scratch_copy
+from railtide.sources.workspace import materialize, temporary_results
 
-_COVERED_DAY = ["report", "drop_date", "day"]
-_LOADED_DAYS = "drop_date date, report string, day date, row_count bigint"
+_LOADED_DAY = ["drop_date", "report", "day"]
+_COPY = [*SHEET, "content_hash"]
 
 
 class ArrivingSheets:
@@ -30,42 +33,52 @@ class ArrivingSheets:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.timetable = timetable
-        self.received = UpsertTable(self.spark, f"{warehouse.path}/received_rows", PLACE)
-        self.coverage = UpsertTable(self.spark, f"{warehouse.path}/received_days", _COVERED_DAY)
+        # Report and day follow from the rest of the key. As part of it, filters on them reach the scan.
+        self.received = UpsertTable(
+            self.spark, f"{warehouse.path}/received_rows", [*PLACE, "content_hash", "report", "day"]
+        )
 
     def load(self, sheets: DataFrame) -> None:
-        """Archive, quarantine, store and audit the rows of some whole sheets."""
-        archived = self.warehouse.archive.upsert(sheets)
-        with staging.staged_rows(archived, self.timetable) as staged:
-            loaded = staging.with_outcome(staged, staging.LOADED)
-            arrived, *_ = together(
-                self.spark,
-                lambda: self.coverage.upsert(loaded.select(*_COVERED_DAY).distinct()).collect(),
-                lambda: self.received.upsert(loaded),
-                lambda: quarantine(staged, REPORTS, self.warehouse.side_files),
-            )
-        # These lists have one row per report, drop and day, so the calendar bounds them.
-        covered = self.coverage.read().collect()
-        counts = side_by_side(self.spark, partial(self._store, arrived, covered), REPORTS)
-        self.warehouse.record_loads(self.spark.createDataFrame(list(chain(*counts)), _LOADED_DAYS))
+        """Archive, quarantine, store and audit whole sheets. One that arrives again replaces its older copy."""
+        with temporary_results(self.spark):
+            hashes = materialize(content_hashes(sheets), "sheet-hashes")
+            archived = self.warehouse.archive.upsert(join_summary(sheets, hashes, SHEET))
+            hashes = self.warehouse.ledger.upsert(hashes)
+            with staging.staged_rows(archived, self.timetable) as staged:
+                loaded = join_summary(staging.with_outcome(staged, staging.LOADED), hashes, SHEET)
+                together(
+                    self.spark,
+                    lambda: self.received.upsert(loaded),
+                    lambda: quarantine(staged, REPORTS, self.warehouse.side_files),
+                )
+            touched = self._touched_days(hashes)
+            reports = [report for report in REPORTS if report.name in touched]
+            if counts := side_by_side(self.spark, partial(self._store, touched), reports):
+                self.warehouse.record_loads(reduce(DataFrame.union, counts))
 
-    def _store(self, arrived: list[Row], covered: list[Row], report: Report) -> list[Row]:
-        """Rewrite the days of the drops that have grown; return their rows per drop and day."""
-        grown = {row.drop_date for row in arrived if row.report == report.name}
-        if not grown:
-            return []
-        covered = [row for row in covered if row.report == report.name]
-        days = {row.day for row in covered if row.drop_date in grown}
-        drops = {row.drop_date for row in covered if row.day in days}
+    def _touched_days(self, arrived: DataFrame) -> dict[str, list]:
+        """Per report, the days of all copies of the arrived sheets and of their rows' rivals."""
+        drops = [drop_date for (drop_date,) in arrived.select("drop_date").distinct().collect()]
+        received = self.received.read().where(on_days("drop_date", drops))
+        own = join_summary(received, arrived.select(*SHEET), SHEET, "left_semi")
+        return dict(staging.rivals_of(own, received).groupBy("report").agg(F.collect_set("day")).collect())
 
-        rows = self.received.read().where((F.col("report") == report.name) & F.col("drop_date").isin(drops))
-        unique = staging.drop_duplicates(rows) if report.key else rows
-        with scratch_copy(unique.where(F.col("day").isin(days))) as winners:
-            counts = staging.loaded_days(winners).collect()
-            contents = new_day_contents(winners, report, self.timetable, self.warehouse)
-            # A later sheet can move a drop's only ticket of a day; the day then gets its old rows back.
-            if vacated := days - {row.day for row in counts}:
-                restored = self.warehouse.table(report).read_original(vacated)
-                contents = contents.unionByName(restored, allowMissingColumns=True)
-            self.warehouse.replace_days(report, contents, days)
-        return counts
+    def _store(self, touched: dict[str, list], report: Report) -> DataFrame:
+        """Rewrite a report's touched days, and count the rows that each drop now loads on them."""
+        days = set(touched[report.name])
+        received = self.received.read().where(F.col("report") == report.name)
+        on_those_days = received.where(on_days("day", days))
+        drops = [drop_date for (drop_date,) in on_those_days.select("drop_date").distinct().collect()]
+        copies = self.warehouse.ledger.read().where(on_days("drop_date", drops))
+        current = join_summary(received.where(on_days("drop_date", drops)), copies, _COPY, "left_semi")
+        if report.key:
+            current = staging.drop_duplicates(staging.rivals_of(on_those_days, current))
+        winners = materialize(current.where(on_days("day", days)), "winners")
+        contents = new_day_contents(winners, report, self.timetable, self.warehouse)
+        # A later sheet can move a drop's only ticket of a day; the day then gets its old rows back.
+        if vacated := days - {day for (day,) in winners.select("day").distinct().collect()}:
+            restored = self.warehouse.table(report).read_original(vacated)
+            contents = contents.unionByName(restored, allowMissingColumns=True)
+        self.warehouse.replace_days(report, contents, days)
+        rows = on_those_days.selectExpr(*_LOADED_DAY, "0 AS wins").union(winners.selectExpr(*_LOADED_DAY, "1"))
+        return aggregate(rows, _LOADED_DAY, {"row_count": "sum(wins)"})

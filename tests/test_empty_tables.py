@@ -6,7 +6,9 @@ from tests.awkward import write_tables
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "inbox").mkdir()
+    return write_tables(folder, {})
 
 
 @pytest.mark.parametrize("name", jobs())

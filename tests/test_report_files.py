@@ -2,11 +2,12 @@
 
 import codecs
 import csv
+import json
 from datetime import date
 from pathlib import Path
 from urllib.parse import quote_plus
 
-from railtide.ingest.files import import_report_files, read_report_files
+from railtide.ingest.files import MANIFEST, import_report_files, read_report_files
 from railtide.ingest.reports import OCCUPANCY, TRAIN_LIST
 from railtide.ingest.sheets import read_sheets, sheet_overview
 from railtide.sources.snapshots import read_snapshot
@@ -77,6 +78,23 @@ def test_a_file_that_breaks_off_half_way_is_skipped_whole(spark, tmp_path, caplo
     assert "file_name=damaged" in caplog.text
 
 
+def test_an_unclosed_quote_skips_its_file_whole(spark, tmp_path, caplog):
+    body = [cells(OCCUPANCY, train_id=f"train {number}") for number in range(100)]
+    for name, more in (("open to the end", []), ("closed by another cell", [cells(OCCUPANCY, train_id="a,b")])):
+        file = sheet_file(tmp_path, name)
+        write_csv(file, header(OCCUPANCY), *body, *more)
+        file.write_bytes(file.read_bytes().replace(b"train 10,", b'"train 10,'))
+    assert body_of(spark, tmp_path) == []
+    assert "Skipping 2 files" in caplog.text
+
+
+def test_records_are_read_whole_and_long_names_come_from_the_manifest(spark, tmp_path):
+    name, record = "ت" * 100 + ".xlsx", ["no header"] * 70
+    write_csv(sheet_file(tmp_path, "7"), record)
+    (tmp_path / MANIFEST).write_text(json.dumps({"file_id": "7", "file_name": name}))
+    assert read_report_files(spark, str(tmp_path)).collect() == [(date(2025, 4, 1), name, 1, 1, record)]
+
+
 def test_all_files_of_a_report_are_combined_under_its_schema(spark, tmp_path):
     write_csv(sheet_file(tmp_path / "drops", "a"), header(OCCUPANCY), cells(OCCUPANCY, for_sale="7"), ["Total"])
     write_csv(sheet_file(tmp_path / "drops", "b"), ["", *header(OCCUPANCY)], ["x", *cells(OCCUPANCY, for_sale="?")])

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from railtide.ingest.reports import SHEET, TRAIN_LIST
 from railtide.ingest.warehouse import Warehouse
-from railtide.plans import sql, streams
+from railtide.plans import ingest, sql, streams
 from railtide.sources.schemas import TABLES, TRAIN_DATE
 from railtide.sources.tables import stream_table
 from railtide.sources.upsert_table import UpsertTable
@@ -100,7 +100,9 @@ def test_sheets_in_any_order_give_the_tables_of_one_load(spark, tmp_path, monkey
             assert_same_rows(result, duck(tmp_path).sql(sql.statement("stream_report_load")))
     warehouse = Warehouse(spark, str(tmp_path / "work"))
     assert_loaded(warehouse, tmp_path)
-    assert_same_rows(warehouse.archive.read(), duck(tmp_path).sql("FROM report_rows"))
+    assert_same_rows(warehouse.archived_rows(warehouse.ledger.read()), duck(tmp_path).sql("FROM report_rows"))
+    in_one_load = ingest.load_audit_log(spark, str(tmp_path))
+    assert_same_rows(warehouse.audit_trail().drop("loaded_at"), in_one_load.drop("loaded_at"))
 
 
 def test_a_day_that_a_later_sheet_vacates_gets_its_earlier_rows_back(spark, tmp_path):
@@ -123,3 +125,10 @@ def test_a_day_that_a_later_sheet_vacates_gets_its_earlier_rows_back(spark, tmp_
     assert arrive(1, "late", older=12) == [(11, "a"), (12, "b"), (13, "c")]
     moved = arrive(2, "second", a=20, b=20, c=20)
     assert moved == [(11, "stored"), (12, "older"), (20, "a"), (20, "b"), (20, "c")]
+
+    warehouse = Warehouse(spark, str(tmp_path / "work"))
+    version = warehouse.table(TRAIN_LIST).versions.current().number
+    assert arrive(2, "third", d=21) == [*moved, (21, "d")]
+    assert warehouse.table(TRAIN_LIST).days_replaced(after=version) == {date(2025, 3, 21)}
+    audit = warehouse.audit_trail().selectExpr("day(drop_date)", "day(period)", "inserted_rows")
+    assert sorted(audit.collect()) == [(1, 12, 1), (2, 20, 3), (2, 21, 1)]
