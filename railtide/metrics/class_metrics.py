@@ -1,7 +1,7 @@
 """The class metrics: 79 figures on demand, revenue and capacity per train and class."""
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from railtide.metrics.lookups import with_calendar
 from railtide.metrics.offer import TRAIN, train_offer, with_quota
 from railtide.metrics.tickets import booked_journeys, priced_tickets, with_bookings
 from railtide.operators.aggregates import aggregate
-from railtide.operators.dates import between_dates
+from railtide.operators.dates import between_dates, days_later
 from railtide.sources.schemas import CORRIDOR, NATIONALITIES, TOTAL, TRAIN_DATE
 
 FACT_TABLES = ("train_list", "booking_payment_detailed", "occupancy_list_hist")
@@ -67,8 +67,10 @@ COLUMNS = [
     "tickets_short_routes",
 ]
 
+CLASS_KEY = [*TRAIN, "planned_time", "class", CORRIDOR, "direction", "route_km"]
+
 # From ods to the whole train. A quota counts only on ods where the class sold something.
-_OVER_ODS = {name: f"sum(`{name}`)" for name in measures.ALL_MEASURES} | {
+OVER_ODS = {name: f"sum(`{name}`)" for name in measures.ALL_MEASURES} | {
     "composition": "max(composition)",
     "passengers_km": f"CAST(sum(occupancy_without_infants * od_km) AS {TOTAL})",
     "quota_long_route": "max(IF(od_km = route_km AND total_occupancy > 0, quota, NULL))",
@@ -102,15 +104,34 @@ def class_metrics(
         "train_list": between_dates(tables["train_list"], TRAIN_DATE, date_from, date_to),
         "composition_full": between_dates(tables["composition_full"], "train_date", date_from, date_to),
         "booking_payment_detailed": departing_between(
-            tables["booking_payment_detailed"], date_from, date_to + timedelta(booking_slack_days)
+            tables["booking_payment_detailed"], date_from, days_later(date_to, booking_slack_days)
         ),
         "occupancy_list_hist": between_dates(
-            tables["occupancy_list_hist"], "od_date", date_from, date_to + timedelta(1)
+            tables["occupancy_list_hist"], "od_date", date_from, days_later(date_to, 1)
         ),
     }
     return _roll_up({**tables, **in_range})
 
 
+def class_metrics_up_to(tables: Mapping[str, DataFrame], last_day: date) -> DataFrame:
+    """The rows of the unbounded class metrics up to a train date, reading no more than they depend on.
+
+    That differs from ending the range there: who boards the last trains after midnight keeps their booking.
+    """
+    boarding = F.when(F.col(TRAIN_DATE) <= last_day, F.to_date("departure_date"))
+    first, last, last_boarding = tables["train_list"].agg(F.min(TRAIN_DATE), F.max(TRAIN_DATE), F.max(boarding)).first()
+    last_boarding = last_boarding or last_day
+    needed = {
+        "train_list": between_dates(tables["train_list"], TRAIN_DATE, date_to=last_day),
+        "composition_full": between_dates(tables["composition_full"], "train_date", date_to=last_day),
+        "booking_payment_detailed": departing_between(
+            tables["booking_payment_detailed"], first or last_day, last_boarding
+        ),
+        "occupancy_list_hist": between_dates(tables["occupancy_list_hist"], "od_date", date_to=last_boarding),
+    }
+    return class_metrics({**tables, **needed}, first, last)
+
+
 def departing_between(bookings: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Bookings for a range of departure days, as a filter that Parquet statistics can use."""
     return bookings.where(
@@ -126,14 +147,15 @@ def _roll_up(tables: Mapping[str, DataFrame]) -> DataFrame:
     offer = train_offer(tables["train_list"], tables["composition_full"], tables["corridor_od_direction"])
     # Quotas join the narrow offer first, so that the wide sales rows are not shuffled again.
     ods = with_quota(offer, tables["occupancy_list_hist"]).join(sales, measures.OD_KEY, "left")
-    classes = aggregate(
-        ods, [*TRAIN, "planned_time", "class", CORRIDOR, "direction", "route_km"], _OVER_ODS
-    )
+    return with_train_facts(aggregate(ods, CLASS_KEY, OVER_ODS), tables).selectExpr(*COLUMNS)
+
+
+def with_train_facts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the calendar, the departure time, and the seats and seat-kilometres of a train's class."""
     timetable = tables["train_departure_times"].withColumnRenamed("departure_time", "train_time")
     return (
-        with_calendar(classes, tables["operating_weeks"], tables["calendar_days"])
+        with_calendar(rows, tables["operating_weeks"], tables["calendar_days"])
         .join(timetable, "train_number", "left")
         .withColumn("available_seats", available_seats())
         .withColumn("seats_km", (F.col("available_seats") * F.col("route_km")).cast(TOTAL))
-        .selectExpr(*COLUMNS)
     )

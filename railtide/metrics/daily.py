@@ -44,3 +44,16 @@ def daily_frame(
     rows = between_dates(class_metrics, TRAIN_DATE, date_to=last_day).where(chosen)
     day = [CORRIDOR, "train_year", "train_week_num", TRAIN_DATE, "day_category"]
     return aggregate(rows, day, _PER_DAY).select(*TABLES["daily_demand"])
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days of either of two frames: their figures now, the main ones before, and the kind of change."""
+    key = [CORRIDOR, TRAIN_DATE]
+    old, new = (frame.select(*key, F.struct("*").alias(name)) for frame, name in ((before, "old"), (after, "new")))
+    return new.join(old, key, "full").selectExpr(
+        *(name if name in key else f"new.{name}" for name in after.columns),
+        "old.passengers AS previous_passengers",
+        "old.revenue AS previous_revenue",
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
+        " WHEN old = new THEN 'unchanged' ELSE 'restated' END AS change_kind",
+    )

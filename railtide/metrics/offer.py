@@ -19,14 +19,23 @@ def train_offer(
     A train that was only sold or only planned keeps its rows. One that is planned at two times,
     or whose number is written in two ways, has a row for each.
     """
+    sold, planned = sold_and_planned(train_list, composition_full)
+    return per_class_with_route(sold.join(planned, TRAIN, "full"), corridor_od_direction)
+
+
+def sold_and_planned(train_list: DataFrame, composition_full: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ods that trains sold, and the trains' plan entries, both under the five-character number."""
     sold = train_list.select(*TRAIN, "od", F.to_date("departure_date").alias("od_date")).distinct()
     planned = composition_full.groupBy(
         F.col("train_date").alias(TRAIN_DATE), "train_number", F.col("train_time").alias("planned_time")
     ).agg(F.max("composition").alias("composition"))
-    sold, planned = (side.withColumn("train_number", padded_number()) for side in (sold, planned))
+    return sold.withColumn("train_number", padded_number()), planned.withColumn("train_number", padded_number())
+
+
+def per_class_with_route(trains: DataFrame, corridor_od_direction: DataFrame) -> DataFrame:
+    """Repeat each pair of sold od and plan entry for every class, with its route and distances."""
     return (
-        sold.join(planned, TRAIN, "full")
-        .transform(with_route, corridor_od_direction)
+        trains.transform(with_route, corridor_od_direction)
         .transform(with_od_km, corridor_od_direction)
         .select(
             *TRAIN,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.phones import STORED_LENGTH, clean_telephone, national_number
-from railtide.functions.trains import padded_number
+from railtide.functions.trains import SEATS_PER_UNIT, padded_number
 from railtide.metrics.offer import TRAIN
-from railtide.metrics.tickets import JOURNEY
+from railtide.metrics.tickets import JOURNEY, TRAVELLED
 from railtide.operators.aggregates import aggregate
 from railtide.operators.joins import join_summary
-from railtide.sources.schemas import TRAIN_DATE
+from railtide.sources.schemas import CORRIDOR, TOTAL, TRAIN_DATE
 
 CODED_COLUMNS = [
     "class",
@@ -85,6 +85,40 @@ def plan_conflicts(train_list: DataFrame, composition_full: DataFrame) -> DataFr
     )
 
 
+def with_loss_reason(travelling_tickets: DataFrame) -> DataFrame:
+    """Add why the class metrics leave a ticket out, its ``number`` or its ``class``; null if they count it."""
+    by_number = F.when(F.col("train_number") != padded_number(), "number")
+    return travelling_tickets.withColumn("lost_by", by_number.when(~F.col("class").isin(*SEATS_PER_UNIT), "class"))
+
+
+def reconcile_passengers(train_list: DataFrame, judged_tickets: DataFrame, class_metrics: DataFrame) -> DataFrame:
+    """Per train, the way from ticket rows over tickets ``with_loss_reason`` to the reported passengers."""
+    train = [TRAIN_DATE, padded_number().alias("train_number")]
+    rows = aggregate(train_list, train, {"ticket_rows": "count(*)", "cancelled_rows": f"count_if(NOT ({TRAVELLED}))"})
+    tickets = aggregate(
+        judged_tickets,
+        train,
+        {
+            "tickets": "count(*)",
+            "lost_by_number": "count_if(lost_by = 'number')",
+            "lost_by_class": "count_if(lost_by = 'class')",
+            "lost_revenue": f"CAST(sum(nvl2(lost_by, base_price + management_fee + payment_fee, 0)) AS {TOTAL})",
+        },
+    )
+    reported = aggregate(
+        class_metrics,
+        TRAIN,
+        {
+            "reported_passengers": "sum(total_occupancy)",
+            "without_corridor": f"sum(nvl2({CORRIDOR}, 0, total_occupancy))",
+        },
+    )
+    counted_again = "reported_passengers - tickets + lost_by_number + lost_by_class AS counted_again"
+    trains = rows.join(tickets, TRAIN, "left")
+    compared = trains.join(reported, TRAIN, "left").fillna(0)
+    return compared.selectExpr(*trains.columns, counted_again, "reported_passengers", "without_corridor")
+
+
 def cleaned_phones(booking_payment_detailed: DataFrame) -> DataFrame:
     """Each phone given for a ticket in its stored form, and whether storing it cuts it short."""
     return (

@@ -1,51 +1,72 @@
-"""Keeping a written class metrics table in step with the warehouse.
+"""Keeping the written class metrics and daily frame in step with the warehouse.
 
-Each version of the table notes which versions of the stored tables it was computed from, and which
-train dates had tickets on which departure day. A refresh compares that note with the warehouse, so
-it finds its work again after any stop. All bookkeeping is sets of days, bounded by the calendar.
+Each version of the class metrics notes which versions of the stored tables it was computed from,
+and which other days each of their days bears on. A refresh compares that note with the warehouse, so
+it finds its work again after any stop. All bookkeeping is sets of days that have rows.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, TRAIN_LIST
+from railtide.ingest.reports import BOOKINGS, OCCUPANCY, REPORTS, TRAIN_LIST, Report
 from railtide.ingest.warehouse import Warehouse
 from railtide.metrics.class_metrics import class_metrics, departing_between
+from railtide.metrics.daily import daily_frame
+from railtide.operators.dates import on_days
+from railtide.session import together
 from railtide.sources.day_table import DayTable
 from railtide.sources.schemas import TRAIN_DATE
 
+DayMap = dict[date, set[date]]
+
 
 @dataclass(frozen=True)
 class Basis:
-    """The table versions behind the metrics, and their pairs of departure day and train date."""
+    """The table versions behind the metrics, and the days that their stored days bear on.
+
+    ``train_dates`` has those of the tickets per departure day, and ``booked_days`` the departure days
+    of the bookings per operation day.
+    """
 
-    versions: dict[str, int]
-    day_pairs: set[tuple[date, date]]
+    versions: dict[str, int] = field(default_factory=dict)
+    train_dates: DayMap = field(default_factory=dict)
+    booked_days: DayMap = field(default_factory=dict)
 
     @classmethod
     def from_note(cls, note: dict) -> "Basis":
-        pairs = {tuple(map(date.fromisoformat, pair)) for pair in note["day_pairs"]}
-        return cls(note["versions"], pairs)
+        def read(name: str) -> DayMap:
+            return {date.fromisoformat(day): set(map(date.fromisoformat, days)) for day, days in note[name].items()}
+
+        return cls(note["versions"], read("train_dates"), read("booked_days")) if "booked_days" in note else cls()
 
     def to_note(self) -> dict:
-        pairs = [[day.isoformat() for day in pair] for pair in sorted(self.day_pairs)]
-        return {"versions": self.versions, "day_pairs": pairs}
+        def written(days: DayMap) -> dict:
+            return {day.isoformat(): sorted(map(date.isoformat, others)) for day, others in sorted(days.items())}
+
+        return {
+            "versions": self.versions,
+            "train_dates": written(self.train_dates),
+            "booked_days": written(self.booked_days),
+        }
+
+    @property
+    def sold_dates(self) -> set[date]:
+        """The train dates with tickets."""
+        return set().union(*self.train_dates.values())
 
     @property
     def bounds(self) -> tuple[date | None, date | None]:
         """The first and last train date with tickets."""
-        train_dates = [train_date for _, train_date in self.day_pairs]
-        return min(train_dates, default=None), max(train_dates, default=None)
+        return min(self.sold_dates, default=None), max(self.sold_dates, default=None)
 
-    def days_in_bounds(self, days_beyond: int = 0) -> set[date]:
-        """All days from the first train date to the last, or to some days after it."""
+    def in_bounds(self, days: set[date], days_beyond: int = 0) -> set[date]:
+        """Those of the days that lie from the first train date to the last, or to some days after it."""
         first, last = self.bounds
-        count = (last - first).days + 1 + days_beyond if first else 0
-        return {first + timedelta(offset) for offset in range(count)}
+        return {day for day in days if first and first <= day and (day - last).days <= days_beyond}
 
 
 def class_metrics_table(warehouse: Warehouse) -> DayTable:
@@ -53,6 +74,11 @@ def class_metrics_table(warehouse: Warehouse) -> DayTable:
     return DayTable(warehouse.spark, f"{warehouse.path}/class_metrics", TRAIN_DATE)
 
 
+def daily_frame_table(warehouse: Warehouse) -> DayTable:
+    """The written daily frame of all corridors, partitioned by date."""
+    return DayTable(warehouse.spark, f"{warehouse.path}/daily_demand", TRAIN_DATE)
+
+
 def refresh_class_metrics(
     warehouse: Warehouse, lookups: Mapping[str, DataFrame], everything: bool = False
 ) -> set[date]:
@@ -62,53 +88,72 @@ def refresh_class_metrics(
     """
     table = class_metrics_table(warehouse)
     built = table.versions.exist()
-    before = Basis.from_note(table.versions.current().note) if built else Basis({}, set())
+    before = Basis.from_note(table.versions.current().note) if built and not everything else Basis()
     after = _current_basis(warehouse, before)
-    if everything or not built:
-        stale = before.days_in_bounds() | after.days_in_bounds()
-    else:
-        stale = _stale_train_dates(warehouse, before, after)
+    stale = _stale_train_dates(warehouse, before, after, lookups["composition_full"])
+    if built and not before.versions:
+        stale |= table.days_replaced(after=None)
     if stale or not built:
-        metrics = class_metrics({**lookups, **_facts_for(warehouse, after, stale)}, *after.bounds)
-        table.replace_days(metrics.where(F.col(TRAIN_DATE).isin(stale)), stale, **after.to_note())
+        metrics = class_metrics({**lookups, **facts_for(warehouse, after, stale)}, *after.bounds)
+        table.replace_days(metrics.where(on_days(TRAIN_DATE, stale)), stale, **after.to_note())
+    return stale
+
+
+def refresh_daily_frame(warehouse: Warehouse) -> set[date]:
+    """Replace the days of the frame whose written class metrics have been replaced, and return them."""
+    metrics, frame = class_metrics_table(warehouse), daily_frame_table(warehouse)
+    basis = frame.versions.current().note["metrics_version"] if frame.versions.exist() else None
+    stale = metrics.days_replaced(after=basis)
+    if stale or basis is None:
+        days = daily_frame(metrics.read(stale), last_day=None)
+        frame.replace_days(days, stale, metrics_version=metrics.versions.current().number)
     return stale
 
 
+def facts_for(warehouse: Warehouse, basis: Basis, train_dates: set[date]) -> dict[str, DataFrame]:
+    """The stored rows that the metrics of some train dates depend on. No other day's folder is opened."""
+    days = {day for day, own in basis.train_dates.items() if own & train_dates}
+    operation_days = {day for day, booked in basis.booked_days.items() if booked & days}
+    facts = {
+        report.table: warehouse.table(report).read(wanted, basis.versions[report.table])
+        for report, wanted in ((TRAIN_LIST, days), (OCCUPANCY, days), (BOOKINGS, operation_days))
+    }
+    bookings = departing_between(facts[BOOKINGS.table], min(days), max(days)) if days else facts[BOOKINGS.table]
+    return facts | {BOOKINGS.table: bookings.where(on_days("date(departure_date_time)", days))}
+
+
 def _current_basis(warehouse: Warehouse, before: Basis) -> Basis:
     versions = {report.table: warehouse.table(report).versions.current().number for report in REPORTS}
-    tickets = warehouse.table(TRAIN_LIST)
-    replaced = tickets.days_replaced(after=before.versions.get(TRAIN_LIST.table))
-    new_rows = tickets.read(replaced, as_of=versions[TRAIN_LIST.table])
-    new_pairs = new_rows.select(F.to_date("departure_date"), TRAIN_DATE).distinct().collect()
-    kept_pairs = {(day, train_date) for day, train_date in before.day_pairs if day not in replaced}
-    return Basis(versions, kept_pairs | set(map(tuple, new_pairs)))
-
-
-def _stale_train_dates(warehouse: Warehouse, before: Basis, after: Basis) -> set[date]:
-    replaced = {r: warehouse.table(r).days_replaced(after=before.versions[r.table]) for r in REPORTS}
-    old_bookings, new_bookings = (
-        warehouse.table(BOOKINGS).read(replaced[BOOKINGS], as_of=basis.versions[BOOKINGS.table])
-        for basis in (before, after)
+
+    def updated(known: DayMap, report: Report, other_day: str) -> DayMap:
+        table = warehouse.table(report)
+        replaced = table.days_replaced(after=before.versions.get(report.table))
+        new_rows = table.read(replaced, as_of=versions[report.table])
+        found = new_rows.groupBy(F.to_date(report.day_column)).agg(F.collect_set(F.to_date(other_day))).collect()
+        kept = {day: days for day, days in known.items() if day not in replaced}
+        return kept | {day: set(days) for day, days in found}
+
+    day_maps = together(
+        warehouse.spark,
+        lambda: updated(before.train_dates, TRAIN_LIST, TRAIN_DATE),
+        lambda: updated(before.booked_days, BOOKINGS, "departure_date_time"),
     )
-    rebooked = old_bookings.union(new_bookings).select(F.to_date("departure_date_time")).distinct()
-    # Moved bounds let plans and bookings in or out, and quotas up to one day beyond them.
-    margins = before.days_in_bounds() ^ after.days_in_bounds()
-    quota_margins = before.days_in_bounds(1) ^ after.days_in_bounds(1)
-    changed_days = replaced[TRAIN_LIST] | replaced[OCCUPANCY] | margins | quota_margins
-    changed_days |= {day for (day,) in rebooked.collect()}
-    pairs = before.day_pairs | after.day_pairs
-    return margins | {train_date for day, train_date in pairs if day in changed_days}
-
-
-def _facts_for(warehouse: Warehouse, basis: Basis, train_dates: set[date]) -> dict[str, DataFrame]:
-    """The stored rows that the metrics of some train dates depend on."""
-    days = {day for day, train_date in basis.day_pairs if train_date in train_dates}
-    facts = {
-        report.table: warehouse.table(report).read(days, basis.versions[report.table])
-        for report in (TRAIN_LIST, OCCUPANCY)
-    }
-    # Bookings are stored by the day of the operation, which can be any time before the trip.
-    bookings = warehouse.table(BOOKINGS).read(as_of=basis.versions[BOOKINGS.table])
-    if days:
-        bookings = departing_between(bookings, min(days), max(days))
-    return facts | {BOOKINGS.table: bookings.where(F.to_date("departure_date_time").isin(days))}
+    return Basis(versions, *day_maps)
+
+
+def _stale_train_dates(warehouse: Warehouse, before: Basis, after: Basis, composition_full: DataFrame) -> set[date]:
+    replaced = {r: warehouse.table(r).days_replaced(after=before.versions.get(r.table)) for r in REPORTS}
+    rebooked = _follow(replaced[BOOKINGS], before.booked_days, after.booked_days)
+    changed_days, planned = replaced[TRAIN_LIST] | replaced[OCCUPANCY] | rebooked, set()
+    if before.bounds != after.bounds:
+        # Moved bounds let plans and bookings in or out, and quotas up to one day beyond them.
+        planned = {day for (day,) in composition_full.select("train_date").distinct().collect()}
+        departure_days = set(after.train_dates)
+        for beyond in (0, 1):
+            changed_days |= before.in_bounds(departure_days, beyond) ^ after.in_bounds(departure_days, beyond)
+    margins = before.in_bounds(planned) ^ after.in_bounds(planned)
+    return margins | _follow(changed_days, before.train_dates, after.train_dates)
+
+
+def _follow(days: set[date], *day_maps: DayMap) -> set[date]:
+    return {other for day_map in day_maps for day in days for other in day_map.get(day, ())}

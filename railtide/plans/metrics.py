@@ -7,12 +7,13 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.functions.trains import padded_number
-from railtide.ingest.loader import load_reports
+from railtide.ingest.loader import load_new_files
 from railtide.ingest.warehouse import Warehouse
 from railtide.metrics import capacity, daily, measures, offer, refresh, ridership, tickets
-from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics
+from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics, class_metrics_up_to
 from railtide.metrics.lookups import with_calendar
 from railtide.operators.aggregates import aggregate
+from railtide.operators.dates import between_dates
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 from railtide.sources.snapshots import fresh_or_last_snapshot
 from railtide.sources.tables import read_table, read_tables
@@ -20,10 +21,19 @@ from railtide.sources.workspace import new_folder, shared_folder
 
 
 def class_metrics_by_dates(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = None, date_to: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    booking_slack_days: int = 0,
 ) -> DataFrame:
-    """Give 79 figures on demand, revenue and capacity for each train and class in a date range."""
-    return class_metrics(read_tables(spark, data_dir, *FACT_TABLES, *LOOKUP_TABLES), date_from, date_to)
+    """Give 79 figures on demand, revenue and capacity for each train and class in a date range.
+
+    ``booking_slack_days`` also finds the bookings of those who board after the range's last midnight.
+    """
+    tables = read_tables(spark, data_dir, *FACT_TABLES, *LOOKUP_TABLES)
+    return class_metrics(tables, date_from, date_to, booking_slack_days)
 
 
 def daily_corridor_frame(
@@ -32,36 +42,57 @@ def daily_corridor_frame(
     *,
     last_day: date = daily.LAST_REFRESHED_DAY,
     corridor: str | None = None,
+    warehouse_dir: str | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Roll tickets up to one row per corridor and day, as models and dashboards read them.
 
-    The frame is saved as a snapshot. If the tables cannot be read, the last snapshot of the same
+    With a ``warehouse_dir``, the class metrics that a refresh has written there are read instead.
+    The frame is saved as a snapshot. If the source cannot be read, the last snapshot of the same
     corridors is returned instead, so that its readers keep working. So that there is a last one, the
-    default ``work_dir`` is the same for every run on the same ``data_dir``.
+    default ``work_dir`` is the same for every run on the same source.
     """
-    folder = work_dir or f"{shared_folder(spark)}/snapshots-{uuid5(NAMESPACE_URL, str(data_dir)).hex}"
+
+    def compute() -> DataFrame:
+        if warehouse_dir:
+            classes = refresh.class_metrics_table(Warehouse(spark, warehouse_dir)).read()
+        else:
+            classes = class_metrics_up_to(read_tables(spark, data_dir, *FACT_TABLES, *LOOKUP_TABLES), last_day)
+        return daily.daily_frame(classes, last_day, corridor)
+
+    folder = work_dir or f"{shared_folder(spark)}/snapshots-{uuid5(NAMESPACE_URL, str(warehouse_dir or data_dir)).hex}"
     scope = "all_corridors" if corridor is None else f"corridor_{quote(corridor, safe='')}"
-    frame = fresh_or_last_snapshot(
-        spark,
-        f"{folder}/daily_frame/{scope}",
-        lambda: daily.daily_frame(class_metrics_by_dates(spark, data_dir), last_day, corridor),
-    )
+    frame = fresh_or_last_snapshot(spark, f"{folder}/daily_frame/{scope}", compute, last_day)
     return frame.where(frame[TRAIN_DATE] <= last_day)
 
 
+def daily_frame_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_day: date | None = None,
+    corridor: str | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Carry the dropped reports through to the written daily frame, and show which days they restate.
+
+    Days are compared with the frame as it was before any drop. The written frame always has every
+    day and corridor; ``last_day`` and ``corridor`` choose those that are returned.
+    """
+    frame = refresh.daily_frame_table(_loaded_and_refreshed(spark, data_dir, work_dir, with_frame=True))
+    before, after = (
+        between_dates(days, TRAIN_DATE, date_to=last_day) for days in (frame.read_original(), frame.read())
+    )
+    compared = daily.restated_days(before, after)
+    return compared if corridor is None else compared.where(compared[CORRIDOR] == corridor)
+
+
 def class_metrics_refresh(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load the dropped reports and recompute the class metrics of the train dates they affect.
 
     The written table has all 79 columns; the main ones are returned.
     """
-    warehouse = Warehouse(spark, work_dir or new_folder(spark, "warehouse"))
-    lookups = read_tables(spark, data_dir, *LOOKUP_TABLES)
-    warehouse.create_tables(read_tables(spark, data_dir, *FACT_TABLES))
-    refresh.refresh_class_metrics(warehouse, lookups)
-    load_reports(read_table(spark, data_dir, "report_rows"), lookups["train_departure_times"], warehouse)
-    refresh.refresh_class_metrics(warehouse, lookups)
-    refreshed = refresh.class_metrics_table(warehouse).read()
+    refreshed = refresh.class_metrics_table(_loaded_and_refreshed(spark, data_dir, work_dir, with_frame=False)).read()
     return refreshed.select(
         *offer.TRAIN,
         "class",
@@ -161,6 +192,22 @@ def approx_anticipation_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return ridership.anticipation_quantiles(read_table(spark, data_dir, "booking_payment_detailed"))
 
 
+def _loaded_and_refreshed(spark: SparkSession, data_dir: str, work_dir: str | None, with_frame: bool) -> Warehouse:
+    warehouse = Warehouse(spark, work_dir or new_folder(spark, "warehouse"))
+    lookups = read_tables(spark, data_dir, *LOOKUP_TABLES)
+
+    def catch_up() -> None:
+        refresh.refresh_class_metrics(warehouse, lookups)
+        if with_frame:
+            refresh.refresh_daily_frame(warehouse)
+
+    warehouse.create_tables(read_tables(spark, data_dir, *FACT_TABLES))
+    catch_up()
+    load_new_files(read_table(spark, data_dir, "report_rows"), lookups["train_departure_times"], warehouse)
+    catch_up()
+    return warehouse
+
+
 def _travelling_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.travelling_tickets(**read_tables(spark, data_dir, "train_list", "code_lists"))
 

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.metrics import quality
+from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics
+from railtide.metrics.tickets import travelling_tickets
+from railtide.sources.snapshots import write_snapshot
 from railtide.sources.tables import read_table, read_tables
+from railtide.sources.workspace import new_folder
 
 
 def ticket_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +25,17 @@ def train_plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.plan_conflicts(**read_tables(spark, data_dir, "train_list", "composition_full"))
 
 
+def class_metrics_reconciliation(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Account per train for every ticket that the class metrics leave out or count more than once.
+
+    The tickets that are left out are written, each with its reason, to ``lost_tickets`` in ``work_dir``.
+    """
+    tables = read_tables(spark, data_dir, *FACT_TABLES, *LOOKUP_TABLES)
+    tickets = quality.with_loss_reason(travelling_tickets(tables["train_list"], tables["code_lists"]))
+    write_snapshot(tickets.where("lost_by IS NOT NULL"), f"{work_dir or new_folder(spark, 'quality')}/lost_tickets")
+    return quality.reconcile_passengers(tables["train_list"], tickets, class_metrics(tables))
+
+
 def booking_phone_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip prefixes and dashes from passengers' phones and flag those too long to store."""
     return quality.cleaned_phones(read_table(spark, data_dir, "booking_payment_detailed"))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtide.sources.versions import Versions
-from railtide.sources.workspace import write_and_read
+from railtide.sources.workspace import materialize, write_and_read
 
 log = logging.getLogger(__name__)
 
+# Spark's error conditions for a source that is missing or damaged.
+_READ_ERRORS = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "FAILED_READ_FILE", "FAILED_JDBC")
+
 
 def write_snapshot(frame: DataFrame, path: str, **settings) -> DataFrame:
     """Save a frame, with any JSON settings that belong to it, and return the saved copy."""
@@ -30,13 +34,27 @@ def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
 
 
 def fresh_or_last_snapshot(
-    spark: SparkSession, path: str, compute: Callable[[], DataFrame]
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], last_day: date
 ) -> DataFrame:
-    """Save what ``compute`` gives; if Spark fails at that, warn and return the last snapshot."""
+    """Give what ``compute`` gives up to a day; if its source cannot be read, warn and give the last snapshot.
+
+    Any other failure is raised. A fresh result becomes the snapshot unless that one reaches further.
+    """
+    snapshots = Versions(spark, path)
+    saved, settings = read_snapshot(spark, path) if snapshots.exist() else (None, {})
+    reach = date.fromisoformat(settings.get("last_day", date.min.isoformat()))
     try:
-        return write_snapshot(compute(), path)
-    except (PySparkException, Py4JJavaError):
-        if not Versions(spark, path).exist():
+        if last_day < reach:
+            return materialize(compute(), "fresh")
+        return write_snapshot(compute(), path, last_day=last_day.isoformat())
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
+        if saved is None or not _is_read_error(error):
             raise
         log.warning("The source cannot be read; using the last snapshot in %s", path, exc_info=True)
-        return read_snapshot(spark, path)[0]
+        if reach < last_day:
+            log.warning("The snapshot lacks the days after %s, up to %s", reach, last_day)
+        return saved
+
+
+def _is_read_error(error: Exception) -> bool:
+    return isinstance(error, FileNotFoundError) or any(f"[{condition}" in str(error) for condition in _READ_ERRORS)

@@ -1,6 +1,6 @@
 """Loads, their side effects, and the refresh that follows them. All sheets here are made up."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,9 +13,11 @@ from railtide.metrics import refresh
 from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics
 from railtide.plans import ingest, metrics
 from railtide.sources.day_table import DayTable
+from railtide.sources.schemas import TRAIN_DATE
 from railtide.sources.tables import read_table, read_tables
 from railtide.sources.workspace import shared_folder
-from tests.awkward import arrow_table, cells, header, sheet
+from tests.awkward import arrow_table, cells, header, sheet, write_tables
+from tests.line import LINE, booking, ticket
 from tests.support import assert_loaded, assert_same_rows, duck, step
 
 AUDIT = """
@@ -47,7 +49,9 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, awkward_dir, t
 
     audit = warehouse.audit.read()
     assert_same_rows(audit.drop("loaded_at", "loaded_by"), step(awkward_dir, "row_outcomes", AUDIT))
-    ingest.report_folder_load(spark, awkward_dir, work_dir=str(tmp_path))
+    versions = set(tmp_path.rglob("version=*"))
+    assert sorted(ingest.report_folder_load(spark, awkward_dir, work_dir=str(tmp_path)).collect()) == sorted(summary)
+    assert set(tmp_path.rglob("version=*")) == versions
     assert_loaded(warehouse, awkward_dir)
     assert_same_rows(warehouse.audit.read(), audit)
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("scratch-*"))
@@ -126,3 +130,42 @@ def test_a_refresh_replaces_exactly_the_affected_train_dates(spark, awkward_dir,
     assert load_and_refresh(BOOKINGS, sales[2]) == {25, 28}
     assert load_and_refresh(OCCUPANCY, journey | {"od_date": "2025-03-26 00:00:00"}) == {25}
     assert load_and_refresh(TRAIN_LIST, journey | {"departure_date": "2025-03-24 23:50:00"}) == {23, 24}
+
+
+def test_drops_reach_the_daily_frame_at_the_cost_of_their_own_days(spark, tmp_path):
+    def stored(day: int, train_day: int) -> dict:
+        return ticket(str(day), departure_date=datetime(2025, 1, day, 12), **{TRAIN_DATE: date(2025, 1, train_day)})
+
+    tickets = [stored(5, 5), stored(10, 10), stored(15, 14)]
+    # The last ticket has a mistyped year.
+    departures = enumerate(["2025-01-10", "2025-01-10", "2025-01-15", "2205-01-01"])
+    body = [
+        cells(TRAIN_LIST, ticket_number=str(n), departure_date=f"{day} 12:00:00", **{"class": "Economy"})
+        for n, day in departures
+    ]
+    tables = {"train_list": tickets, "booking_payment_detailed": list(map(booking, tickets))}
+    folder = write_tables(
+        tmp_path, LINE | tables | {"report_rows": sheet(date(2025, 4, 1), "a", header(TRAIN_LIST), *body)}
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "work"))
+
+    for _ in range(2):
+        result = metrics.daily_frame_refresh(spark, folder, work_dir=warehouse.path)
+        assert sorted(result.select(TRAIN_DATE, "previous_passengers", "passengers", "change_kind").collect()) == [
+            (date(2025, 1, 5), 1, 1, "unchanged"),
+            (date(2025, 1, 10), 1, 2, "restated"),
+            (date(2025, 1, 14), 1, None, "removed"),
+            (date(2025, 1, 15), None, 1, "added"),
+            (date(2205, 1, 1), None, 1, "added"),
+        ]
+    frame = refresh.daily_frame_table(warehouse)
+    assert frame.versions.current().number == 2 and len(frame.days_replaced(after=1)) == 4
+    from_table = metrics.daily_corridor_frame(spark, str(tmp_path / "no tables"), warehouse_dir=warehouse.path)
+    assert_same_rows(from_table, frame.read().where(f"year({TRAIN_DATE}) = 2025"))
+
+    basis = refresh.Basis.from_note(refresh.class_metrics_table(warehouse).versions.current().note)
+    opened = refresh.facts_for(warehouse, basis, {date(2025, 1, 5), date(2025, 1, 15)})[BOOKINGS.table].inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"day=2025-01-05", "day=2025-01-15"}
+    assert len(
+        refresh.refresh_class_metrics(warehouse, read_tables(spark, folder, *LOOKUP_TABLES), everything=True)
+    ) == 4

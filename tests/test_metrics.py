@@ -1,45 +1,28 @@
-from datetime import date, datetime, timedelta
-from decimal import Decimal
+import re
+from datetime import date, timedelta
 from math import ceil, floor
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from railtide.metrics import ridership
-from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics
+from railtide.metrics.class_metrics import FACT_TABLES, LOOKUP_TABLES, class_metrics, class_metrics_up_to
 from railtide.metrics.daily import daily_frame
+from railtide.metrics.sql_view import create_class_metrics_view
 from railtide.plans import metrics
 from railtide.sources.schemas import TRAIN_DATE
 from railtide.sources.tables import conform, read_demand, read_tables
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, duck
-
-DAY = date(2025, 1, 10)
-NOON = datetime(2025, 1, 10, 12)
-MONEY = dict.fromkeys(["base_price", "management_fee", "payment_fee", "penalty_tariff"], Decimal(10))
-
-
-def ticket(number, **values):
-    journey = {"ticket_number": number, "train_number": "00001", "od": "A-B", "class": "Economy"}
-    return journey | MONEY | {"departure_date": NOON, TRAIN_DATE: DAY, "profile": "Adult"} | values
-
-
-def booking(ticket_row, **values):
-    departure = ticket_row["departure_date"]
-    return ticket_row | {"departure_date_time": departure, "operation_date_time": departure} | values
+from tests.line import DAY, LINE, NOON, booking, ticket
+from tests.support import assert_same_rows, duck, physical_plan
 
 
 @pytest.fixture
 def metrics_of(spark, tmp_path):
-    """Class metrics over a made-up line of 100 km."""
-    line = {"corridor_name": "A-B", "digit_corridor": 0, "parity_digit": 1, "od_name": "A-B"}
-    lookups = {
-        "corridor_od_direction": [line | {"od_km": Decimal(100)}],
-        "code_lists": [{"list_name": "residency", "code": "Card", "residency": "Resident"}],
-    }
+    """Class metrics over the made-up line."""
 
     def compute(tables, **options):
-        folder = write_tables(tmp_path, lookups | tables)
+        folder = write_tables(tmp_path, LINE | tables)
         return class_metrics(read_tables(spark, folder, *FACT_TABLES, *LOOKUP_TABLES), **options)
 
     return compute
@@ -87,12 +70,46 @@ def test_a_date_range_gives_the_same_rows_for_its_dates(spark, small_dir):
     assert_same_rows(part, whole.where(whole[TRAIN_DATE].between(first, last)))
 
 
+def bounded_scans(frame) -> list[bool]:
+    """For each scan of a fact table, whether an upper bound on a date is pushed into it."""
+    scans = [
+        line for line in physical_plan(frame).splitlines() if re.search(rf"({'|'.join(FACT_TABLES)})\.parquet", line)
+    ]
+    return [bool(re.search(r"PushedFilters: .*LessThan(OrEqual)?\(\w+,2025-03-(29|30|31)", line)) for line in scans]
+
+
+@pytest.fixture
+def awkward_inputs(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    tables = read_tables(session, awkward_dir, *FACT_TABLES, *LOOKUP_TABLES)
+    return tables | {"train_list": tables["train_list"].where(f"date(departure_date) <= {TRAIN_DATE} + 1")}
+
+
+def test_a_last_day_bounds_every_scan_and_changes_no_row(awkward_inputs):
+    part, whole = class_metrics_up_to(awkward_inputs, date(2025, 3, 29)), class_metrics(awkward_inputs)
+    assert bounded_scans(part) == [True] * 4
+    assert_same_rows(part, whole.where(whole[TRAIN_DATE] <= date(2025, 3, 29)))
+
+
+def test_the_sql_view_follows_its_variables(awkward_inputs):
+    session = awkward_inputs["train_list"].sparkSession
+    create_class_metrics_view(awkward_inputs)
+    session.sql("SET VARIABLE date_from = DATE '2025-03-28', date_to = DATE '2025-03-29'")
+    for slack in (0, 1):
+        session.sql(f"SET VARIABLE booking_slack_days = {slack}")
+        result = session.sql("SELECT * FROM class_metrics_by_dates")
+        assert bounded_scans(result) == [True] * 5
+        assert_same_rows(result, class_metrics(awkward_inputs, date(2025, 3, 28), date(2025, 3, 29), slack))
+
+
 def test_the_daily_frame_falls_back_to_its_last_snapshot(spark, small_dir, tmp_path, caplog):
     options = {"corridor": "QRV-WDH", "work_dir": str(tmp_path)}
     missing = str(tmp_path / "missing")
     with pytest.raises(AnalysisException):
         metrics.daily_corridor_frame(spark, missing, **options)
     fresh = metrics.daily_corridor_frame(spark, small_dir, **options)
+    assert metrics.daily_corridor_frame(spark, small_dir, last_day=date(2025, 1, 1), **options).count() < fresh.count()
     fallback = metrics.daily_corridor_frame(spark, missing, **options)
     assert fresh.select("corridor_name").distinct().collect() == [("QRV-WDH",)]
     assert fallback.schema == fresh.schema

@@ -1,14 +1,16 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from railtide.session import together
 from railtide.sources.day_table import DayTable
 from railtide.sources.snapshots import fresh_or_last_snapshot, read_snapshot, write_snapshot
 from railtide.sources.upsert_table import UpsertTable
-from railtide.sources.workspace import shared_folder
+from railtide.sources.workspace import materialize, shared_folder, temporary_results
 
 
 def day(number: int) -> date:
@@ -37,6 +39,8 @@ def test_days_are_replaced_whole_and_no_file_is_removed(spark, tmp_path):
     assert contents(table.read([day(3), day(9)])) == []
     assert [Path(file).parent.name for file in table.read([day(2)]).inputFiles()] == ["day=2025-01-02"]
     assert table.days_replaced(after=1) == {day(2), day(3), day(4)}
+    assert table.expired_folders() == [f"{tmp_path}/version=1/day=2025-01-0{number}" for number in (2, 3)]
+    assert table.expired_folders(still_needed=[1]) == []
     assert first_files < set(tmp_path.rglob("*.parquet"))
 
 
@@ -56,15 +60,31 @@ def test_upserts_keep_the_last_row_per_key_across_a_compaction(spark, tmp_path):
         table.upsert(rows(spark, *changes))
     assert contents(table.read()) == [(1, 10), (2, 21), (3, 3)]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=5", "version=6"}
+    assert [Path(folder).name for folder in table.expired_folders()] == [f"version={number}" for number in (4, 3, 2, 1)]
 
 
-def test_a_snapshot_that_fails_half_way_leaves_the_last_one(spark, tmp_path):
+def test_only_a_read_error_falls_back_to_the_last_snapshot(spark, tmp_path, caplog):
+    path = str(tmp_path / "snapshots")
     with pytest.raises(FileNotFoundError):
-        read_snapshot(spark, str(tmp_path))
-    write_snapshot(rows(spark, (1, 1)), str(tmp_path), features=["a"])
-    result = fresh_or_last_snapshot(spark, str(tmp_path), lambda: failing(rows(spark, (1, 2), (2, 0))))
-    assert contents(result) == [(1, 1)]
-    assert read_snapshot(spark, str(tmp_path))[1] == {"features": ["a"]}
+        read_snapshot(spark, path)
+    fresh_or_last_snapshot(spark, path, lambda: rows(spark, (1, 1)), day(1))
+    with pytest.raises(Exception, match="stopped"):
+        fresh_or_last_snapshot(spark, path, lambda: failing(rows(spark, (1, 2), (2, 0))), day(2))
+    (tmp_path / "damaged.parquet").write_text("made-up damage in place of a table")
+    damaged = spark.read.schema("sold date, value int").parquet(str(tmp_path / "damaged.parquet"))
+    assert contents(fresh_or_last_snapshot(spark, path, lambda: damaged, day(2))) == [(1, 1)]
+    assert "lacks the days after 2025-01-01" in caplog.text
+
+
+def test_temporary_results_are_removed_and_nothing_else(spark, tmp_path):
+    def exists(frame) -> bool:
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    before = materialize(rows(spark, (1, 1)), "kept")
+    with temporary_results(spark):
+        (inside,) = together(spark, lambda: materialize(before, "temporary"))
+        saved = write_snapshot(inside, str(tmp_path))
+    assert exists(before) and exists(saved) and not exists(inside)
 
 
 def test_a_cluster_must_name_its_shared_folder():
