@@ -14,15 +14,14 @@ from railtide.features.layout import day_categories
 from railtide.features.regressors import with_recent_demand, with_yearly_lags
 from railtide.models.arima import ArimaModels
 from railtide.models.boosting import BoostedModels, production_layout
-from railtide.models.holt_winters import MIN_TRAIN_ROWS, HoltWintersModels
+from railtide.models.holt_winters import MIN_TRAIN_ROWS, HoltWintersModels, check_horizon
 from railtide.models.linear import LinearModels
 from railtide.operators.aggregates import stack
 from railtide.operators.dates import between_dates
 from railtide.operators.scoring import SCORES, in_long_form, score_columns
-from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, long_series, split_at, spread_corridors
+from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, long_series, split_at
 from railtide.session import side_by_side
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
-from railtide.sources.versions import Versions
 from railtide.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,6 @@ log = logging.getLogger(__name__)
 ACTUALS = "Original Data"
 LINEAR, HOLT_WINTERS, ARIMA, BOOSTING = "Linear Regression", "Holt Winters", "Arima", "Gradient Boosting"
 MODELS = {LINEAR: LinearModels, HOLT_WINTERS: HoltWintersModels, ARIMA: ArimaModels, BOOSTING: BoostedModels}
-MAX_HORIZON_DAYS = 200
 
 _USABLE_DAYS = {ARIMA: "lag_364 IS NOT NULL", BOOSTING: "rolling6 IS NOT NULL"}
 _SCORE_DECIMALS = {"mae": 2, "mse": 2, "rmse": 2, "r2": 3}
@@ -47,8 +45,7 @@ class PageFilters:
     show_past: bool = False
 
     def __post_init__(self):
-        if not 1 <= self.horizon_days <= MAX_HORIZON_DAYS:
-            raise ValueError(f"The horizon must be 1 to {MAX_HORIZON_DAYS} days")
+        check_horizon(self.horizon_days)
         if unknown := set(self.models) - {ACTUALS, *MODELS}:
             raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
 
@@ -64,18 +61,14 @@ class ForecastPages:
         days = long_series(split_at(complete_days(daily_demand), last_actual_day), MIN_TRAIN_ROWS, IS_TRAIN)
         self.days = materialize(with_recent_demand(with_yearly_lags(days)), "page-days")
 
-    def untrained_models(self) -> list[str]:
-        """The models that have not been saved for this last actual day."""
-        return [name for name in MODELS if not Versions(self.spark, self._path(name)).exist()]
-
     def train(self, models: Sequence[str] = tuple(MODELS)) -> None:
-        """Fit models on all days up to the last actual one, and save them."""
+        """Fit and save the models that corridors lack, or whose days up to the last actual one have changed."""
 
-        def fit_and_save(name: str) -> None:
+        def keep_current(name: str) -> None:
             options = {"layout": production_layout(day_categories(self.daily_demand))} if name == BOOSTING else {}
-            MODELS[name].fit(spread_corridors(self._days_for(name)), **options).save(self._path(name))
+            MODELS[name].keep_current(self._path(name), self._days_for(name), **options)
 
-        side_by_side(self.spark, fit_and_save, models)
+        side_by_side(self.spark, keep_current, [name for name in MODELS if name in models])
 
     def forecast(self, filters: PageFilters = PageFilters()) -> DataFrame:
         """Actual demand and the chosen models' predictions as one long table."""

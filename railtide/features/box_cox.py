@@ -23,8 +23,8 @@ def inverse_box_cox(value: Column, power: Column) -> Column:
     return F.exp(F.when(power == 0, value).otherwise(F.log1p(power * value) / power))
 
 
-def _likeliest_power(series: pd.DataFrame) -> pd.DataFrame:
-    logs = np.log(series["passengers"].to_numpy(float))
+def _likeliest_power(values: pd.Series) -> pd.DataFrame:
+    logs = np.log(values.to_numpy(float))
     if np.ptp(logs) == 0:
         return pd.DataFrame()
     # Relative to the geometric mean, the likeliest power is the one that leaves least variance.
@@ -36,9 +36,9 @@ def _likeliest_power(series: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"box_cox_power": [best]})
 
 
-def likeliest_powers(days: DataFrame) -> DataFrame:
-    """The maximum-likelihood ``box_cox_power`` of each corridor whose positive passengers vary."""
-    return map_series(days, ["passengers"], _likeliest_power, "box_cox_power double")
+def likeliest_powers(days: DataFrame, column: str = "passengers") -> DataFrame:
+    """The maximum-likelihood ``box_cox_power`` of each corridor in which a positive column varies."""
+    return map_series(days, [column], lambda series: _likeliest_power(series[column]), "box_cox_power double")
 
 
 def transformed_demand(daily_demand: DataFrame) -> DataFrame:

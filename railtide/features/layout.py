@@ -12,7 +12,6 @@ from railtide.sources.schemas import TRAIN_DATE
 
 # Day categories that get no indicator and so form the baseline.
 BASELINE_CATEGORIES = ("Weekend National Day", "National Day", "Post Ramadan")
-MAX_CATEGORIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -49,9 +48,7 @@ PEAK_DAYS = Indicators("hijri", "hijri_day_tag", PEAK_DAY_TAGS, prefixed=False)
 def day_categories(daily_demand: DataFrame) -> Indicators:
     """Indicators for the day categories that occur in a table, in code point order."""
     named = daily_demand.select("day_category").where(~F.col("day_category").isin(*BASELINE_CATEGORIES))
-    found = named.distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Over {MAX_CATEGORIES} day categories are too many to give a feature each")
+    found = named.distinct().collect()
     return Indicators("category", "day_category", tuple(sorted(row.day_category for row in found)))
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from railtide.features.days import complete_days, observed_days
 from railtide.features.regressors import with_recent_demand, with_yearly_lags
 from railtide.models.least_squares import centred, lagged_values, least_squares
-from railtide.models.saved import CorridorModels
-from railtide.operators.aggregates import stack
+from railtide.models.saved import CorridorModels, warn_of_corridors
 from railtide.operators.scoring import accuracy
-from railtide.operators.series import IS_TEST, IS_TRAIN, apply_models, map_series, split_by_share
+from railtide.operators.series import IS_TRAIN, TRAIN_PERCENT, apply_models, long_series, map_series, split_by_share
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 
 MAX_ITERATIONS = 100
@@ -81,20 +80,20 @@ class ArimaOrder:
 
     def improve(self, start: np.ndarray, values: np.ndarray, inputs: np.ndarray) -> tuple[float, np.ndarray]:
         """Descend by damped Gauss-Newton steps; gives the squared error and the coefficients."""
-        best, errors = start, self._errors(start, values, inputs)
-        slopes, damping = self._error_slopes(best, values, inputs, errors), 1e-4
+        best, errors = start, self.errors(start, values, inputs)
+        slopes, damping = self.error_slopes(best, values, inputs, errors), 1e-4
         for _ in range(MAX_ITERATIONS):
             curvature = slopes.T @ slopes
             curvature += np.diag(damping * curvature.diagonal() + (curvature.diagonal() == 0))
             trial = self._stable(best - np.linalg.solve(curvature, slopes.T @ errors))
-            trial_errors = self._errors(trial, values, inputs)
+            trial_errors = self.errors(trial, values, inputs)
             gain = errors @ errors - trial_errors @ trial_errors
             if gain > 0:
                 best, errors = trial, trial_errors
             if abs(gain) <= CONVERGED * (errors @ errors):
                 break
             if gain > 0:
-                slopes, damping = self._error_slopes(best, values, inputs, errors), max(damping / 5, 1e-9)
+                slopes, damping = self.error_slopes(best, values, inputs, errors), max(damping / 5, 1e-9)
             else:
                 damping *= 10
         return float(errors @ errors), best
@@ -106,7 +105,7 @@ class ArimaOrder:
         """
         regression, ar, ma = self._filters(coefficients, inputs)
         first, ahead = len(ar) - 1, len(inputs) - len(known)
-        errors = np.pad(self._errors(coefficients, known, inputs[: len(known)]), (first, ahead))
+        errors = np.pad(self.errors(coefficients, known, inputs[: len(known)]), (first, ahead))
         shocks = np.convolve(errors, ma)
         deviations = np.pad(known - regression[: len(known)], (0, ahead))
         for row in range(len(known), len(inputs)):
@@ -134,11 +133,12 @@ class ArimaOrder:
         ar, seasonal = -_stabilised(self.ar_lags, -ar), -_stabilised(self.seasonal_ar_lags, -seasonal)
         return np.concatenate([slopes, ar, seasonal, _stabilised(self.ma_lags, ma)])
 
-    def _errors(self, coefficients: np.ndarray, values: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    def errors(self, coefficients: np.ndarray, values: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The one-step errors from the first row that has all its lags; earlier ones count as zero."""
         regression, ar, ma = self._filters(coefficients, inputs)
         return _undo_filter(ma, np.convolve(values - regression, ar, "valid"))
 
-    def _error_slopes(
+    def error_slopes(
         self, coefficients: np.ndarray, values: np.ndarray, inputs: np.ndarray, errors: np.ndarray
     ) -> np.ndarray:
         """How each error changes with each coefficient."""
@@ -198,9 +198,30 @@ def _as_regression(order: ArimaOrder, values: np.ndarray, regressors: np.ndarray
     return np.pad(values, (lead_in, 0)), np.pad(inputs, ((lead_in, 0), (0, 0)))
 
 
+def _fit(order: ArimaOrder, train: pd.DataFrame, regressors: Sequence[str], target: str) -> np.ndarray:
+    values, inputs = train[target].to_numpy(float), train[list(regressors)].to_numpy(float)
+    coefficients = order.estimate(*_as_regression(order, values, centred(inputs)))
+    if regressors:
+        coefficients[0] -= inputs.mean(axis=0) @ coefficients[1 : len(regressors) + 1]
+    return coefficients
+
+
+def _predict(
+    order: ArimaOrder, coefficients: np.ndarray, series: pd.DataFrame, regressors: Sequence[str], target: str
+) -> np.ndarray:
+    known = series.loc[series["split_name"] == "train", target].to_numpy(float)
+    known, inputs = _as_regression(order, known, series[list(regressors)].to_numpy(float))
+    return order.predict(coefficients, known, inputs)[-len(series) :]
+
+
 class ArimaModels(CorridorModels):
     """One set of coefficients per corridor. A model with regressors also has a constant."""
 
+    @property
+    def order(self) -> ArimaOrder:
+        """The lags that all corridors share."""
+        return ArimaOrder(**self.settings["order"])
+
     @classmethod
     def fit(
         cls,
@@ -212,11 +233,7 @@ class ArimaModels(CorridorModels):
         """Estimate the model of the given order for every corridor."""
 
         def estimate(series: pd.DataFrame) -> pd.DataFrame:
-            values, inputs = series[target].to_numpy(float), series[list(regressors)].to_numpy(float)
-            coefficients = order.estimate(*_as_regression(order, values, centred(inputs)))
-            if regressors:
-                coefficients[0] -= inputs.mean(axis=0) @ coefficients[1 : len(regressors) + 1]
-            return pd.DataFrame({"coefficients": [coefficients]})
+            return pd.DataFrame({"coefficients": [_fit(order, series, regressors, target)]})
 
         parameters = map_series(
             days.where(IS_TRAIN), [target, *regressors], estimate, "coefficients array<double>"
@@ -225,28 +242,42 @@ class ArimaModels(CorridorModels):
 
     def predict(self, days: DataFrame) -> DataFrame:
         """Predict training days one step ahead, and test days from the end of training."""
-        order = ArimaOrder(**self.settings["order"])
-        regressors, target = self.settings["regressors"], self.settings["target"]
+        order, regressors, target = self.order, self.settings["regressors"], self.settings["target"]
         kept = days.select(TRAIN_DATE, "split_name", "horizon", target).schema
 
         def forecast(series: pd.DataFrame, model: dict) -> pd.DataFrame:
-            known = series.loc[series["split_name"] == "train", target].to_numpy(float)
-            known, inputs = _as_regression(order, known, series[regressors].to_numpy(float))
-            predictions = order.predict(model["coefficients"], known, inputs)
-            return series[kept.names].assign(prediction=predictions[-len(series) :])
+            predictions = _predict(order, model["coefficients"], series, regressors, target)
+            return series[kept.names].assign(prediction=predictions)
 
         columns, schema = [*kept.names[1:], *regressors], f"{kept.toDDL()}, prediction double"
         return apply_models(days, columns, self.parameters, forecast, schema)
 
 
 def sparse_lag_predictions(daily_demand: DataFrame, lags: Sequence[int] = SPARSE_LAGS) -> DataFrame:
-    """Fit and apply an autoregression without a constant on chosen lags of day-to-day changes."""
-    days = split_by_share(observed_days(daily_demand, max(SPARSE_MIN_ROWS, 2 * max(lags))))
+    """Fit and apply an autoregression without a constant on chosen lags of day-to-day changes.
+
+    Corridors in whose training days no change has all the lags cannot be fitted, and are warned of.
+    """
+    days, needed = split_by_share(observed_days(daily_demand, SPARSE_MIN_ROWS)), max(lags) + 2
+    if needed > SPARSE_MIN_ROWS * TRAIN_PERCENT // 100:
+        too_short = days.where(IS_TRAIN).groupBy(CORRIDOR).count().where(f"count < {needed}")
+        warn_of_corridors(too_short, f"have too few training days for a lag of {max(lags)}")
+        days = long_series(days, needed, IS_TRAIN)
     order = ArimaOrder(ar_lags=tuple(sorted(set(lags))), differences=(1,))
     return ArimaModels.fit(days, order, regressors=()).predict(days)
 
 
 def compare_regressors(days: DataFrame, sets: Mapping[str, Sequence[str]] = REGRESSOR_SETS) -> DataFrame:
-    """The test scores of the yearly model per corridor and set of regressors."""
-    forecasts = {name: ArimaModels.fit(days, regressors=columns).predict(days) for name, columns in sets.items()}
-    return accuracy(stack(forecasts, "regressor_set").where(IS_TEST), [CORRIDOR, "regressor_set"])
+    """The test scores of the yearly model per corridor and set of regressors, all fitted in one pass."""
+
+    def forecast(series: pd.DataFrame) -> pd.DataFrame:
+        is_train, forecasts = series["split_name"] == "train", []
+        for name, regressors in sets.items():
+            coefficients = _fit(YEARLY_ORDER, series[is_train], regressors, "passengers")
+            predictions = _predict(YEARLY_ORDER, coefficients, series, regressors, "passengers")
+            forecasts.append(series[["passengers"]].assign(regressor_set=name, prediction=predictions)[~is_train])
+        return pd.concat(forecasts)
+
+    columns = sorted({"split_name", "passengers"}.union(*sets.values()))
+    forecasts = map_series(days, columns, forecast, "passengers bigint, regressor_set string, prediction double")
+    return accuracy(forecasts, [CORRIDOR, "regressor_set"])

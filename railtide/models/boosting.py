@@ -4,7 +4,7 @@ MLlib cannot fit a model per group, and its booster starts a Spark job for every
 A corridor's series is small, so here all corridors are boosted side by side after one shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -16,11 +16,10 @@ from railtide.features.days import complete_days
 from railtide.features.layout import WEEKDAYS, FeatureLayout, Indicators
 from railtide.features.regressors import with_recent_demand
 from railtide.models.saved import CorridorModels
-from railtide.operators.series import IS_TRAIN, apply_models, map_series, split_by_share, spread_corridors
+from railtide.operators.series import DAY_KEY, IS_TRAIN, apply_models, map_series, split_by_share, spread_corridors
 from railtide.sources.schemas import TRAIN_DATE
 
 MIN_ROWS = 500
-MAX_BINS = 64
 
 # Trees are full: node i has children 2i + 1 and 2i + 2, and an infinite threshold means no split.
 _MODEL_SCHEMA = (
@@ -52,13 +51,10 @@ def tree_days(daily_demand: DataFrame, min_rows: int = MIN_ROWS, needed: str = "
 
 
 class _SplitSearch:
-    """The thresholds at which a corridor's rows can be split, and the best of them per node."""
+    """Every threshold at which a corridor's rows can be split, and the best of them per node."""
 
     def __init__(self, inputs: np.ndarray, min_leaf_rows: int):
-        cuts = []
-        for values in map(np.unique, inputs.T):
-            values = values[np.linspace(0, len(values) - 1, min(len(values), MAX_BINS)).round().astype(int)]
-            cuts.append(np.append((values[:-1] + values[1:]) / 2, np.inf))
+        cuts = [np.append((values[:-1] + values[1:]) / 2, np.inf) for values in map(np.unique, inputs.T)]
         sizes = np.array([len(feature_cuts) for feature_cuts in cuts])
         passed = np.column_stack(list(map(np.searchsorted, cuts, inputs.T)))
         self.min_leaf_rows = min_leaf_rows
@@ -162,3 +158,27 @@ class BoostedModels(CorridorModels):
         known = days.selectExpr(TRAIN_DATE, *kept, f"{targets[0]} AS actual").schema.toDDL()
         schema = f"{known}, target string, prediction double"
         return apply_models(self.inputs(days), {*kept, *targets, "features"}, self.parameters, predict, schema)
+
+    def score(self, daily_demand: DataFrame) -> DataFrame:
+        """Predict from raw daily rows: each complete one that has the five before it that ``rolling6`` needs."""
+        return self.predict(tree_days(daily_demand, min_rows=0)).select(*DAY_KEY, "prediction")
+
+
+def run_trials(days: DataFrame, trials: Mapping[str, tuple[FeatureLayout, Boosting]], label: str) -> DataFrame:
+    """Every day's ``prediction`` by each trial, which ``label`` names. All are fitted in one pass."""
+    layouts = list({repr(layout): layout for layout, _ in trials.values()}.values())
+    features = {f"features_{number}": layout.encode() for number, layout in enumerate(layouts)}
+    plans = {name: (list(features)[layouts.index(layout)], boosting) for name, (layout, boosting) in trials.items()}
+    kept = days.select(TRAIN_DATE, "split_name", "passengers").schema
+
+    def fit_and_predict(series: pd.DataFrame) -> pd.DataFrame:
+        is_train, forecasts = (series["split_name"] == "train").to_numpy(), []
+        for name, (column, boosting) in plans.items():
+            inputs = np.stack(series[column])
+            model = _boost(inputs[is_train], series["passengers"].to_numpy(float)[is_train], boosting)
+            predictions = tree_sum(model, boosting.max_depth, inputs)
+            forecasts.append(series[kept.names].assign(prediction=predictions, **{label: name}))
+        return pd.concat(forecasts)
+
+    schema = f"{kept.toDDL()}, prediction double, {label} string"
+    return map_series(days.withColumns(features), [*kept.names[1:], *features], fit_and_predict, schema)

@@ -4,8 +4,6 @@ Corridors differ in size by orders of magnitude, so demand and services are divi
 corridor's training mean on the way in, and predictions are multiplied back on the way out.
 """
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -13,16 +11,28 @@ from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
 from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, training_mean
+from railtide.sources.workspace import materialize
 
 SEED = 42
+PARTITIONS = 4
 # Small enough for a holiday that comes once a year to get leaves of its own.
-MIN_LEAF_SHARE = 0.001
-# Each task builds and shuffles histograms for every node, however few rows it has.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 2_000, 1_000_000
-
-
-def forest_forecast(days: DataFrame, layout: FeatureLayout, trees: int = 200, max_depth: int = 10) -> DataFrame:
-    """Learn passengers from the training days and predict the test days."""
+MIN_LEAF_ROWS = 3
+
+
+def forest_forecast(
+    days: DataFrame,
+    layout: FeatureLayout,
+    trees: int = 200,
+    max_depth: int = 10,
+    min_leaf_rows: int = MIN_LEAF_ROWS,
+    partitions: int = PARTITIONS,
+) -> DataFrame:
+    """Learn passengers from the training days and predict the test days.
+
+    MLlib draws its samples by partition and position, so the number of training ``partitions`` is
+    part of the model, like the seed: the same number gives the same forest on any cluster. Each one
+    shuffles a histogram per node, so take few, about one per million training rows.
+    """
     scale = training_mean(F.col("passengers"))
     rescaled = days.withColumns(
         {
@@ -33,20 +43,12 @@ def forest_forecast(days: DataFrame, layout: FeatureLayout, trees: int = 200, ma
             "number_of_services": F.col("number_of_services") / training_mean(F.col("number_of_services")),
         }
     )
-    train, features = rescaled.where(IS_TRAIN), array_to_vector(layout.encode())
-    tasks = _training_tasks(train)
-    if not tasks:
+    needed = rescaled.select(*DAY_KEY, "split_name", "day", "scale", "label", layout.encode().alias("features"))
+    encoded = materialize(needed, "forest-days").withColumn("features", array_to_vector("features"))
+    train = encoded.where(IS_TRAIN)
+    if train.isEmpty():
         return train.selectExpr("day.*", "label AS prediction")
-    # MLlib draws its samples by partition and position, so fixing both makes the forest repeatable.
-    examples = train.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY).withColumn("features", features)
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, cacheNodeIds=True, seed=SEED
-    )
-    predictions = forest.fit(examples).transform(rescaled.where(IS_TEST).withColumn("features", features))
-    return predictions.selectExpr("day.*", "prediction * scale AS prediction")
-
-
-def _training_tasks(train: DataFrame) -> int:
-    """One task per core, as far as the limits on rows per task allow."""
-    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, cacheNodeIds=True, seed=SEED
+    ).fit(train.repartition(partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY))
+    return forest.transform(encoded.where(IS_TEST)).selectExpr("day.*", "prediction * scale AS prediction")

@@ -12,13 +12,24 @@ from railtide.features.box_cox import box_cox, inverse_box_cox, likeliest_powers
 from railtide.features.days import complete_days
 from railtide.functions.prices import LINEAR_ELASTICITY, at_standard_prices
 from railtide.models.saved import CorridorModels
-from railtide.operators.aggregates import aggregate
-from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, long_series, map_series, split_by_share
-from railtide.sources.schemas import CORRIDOR
+from railtide.operators.aggregates import aggregate, stack
+from railtide.operators.scoring import score_columns
+from railtide.operators.series import (
+    DAY_KEY,
+    IS_TEST,
+    IS_TRAIN,
+    long_series,
+    map_series,
+    split_by_share,
+    spread_corridors,
+)
+from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
+from railtide.sources.workspace import materialize
 
 # Fifty-one weeks: the whole number of weeks between a lunar and a solar year.
 SEASON = 357
 MIN_TRAIN_ROWS = 2 * SEASON
+MAX_HORIZON_DAYS = 200
 
 
 class Smoothing(NamedTuple):
@@ -99,24 +110,42 @@ class HoltWintersModels(CorridorModels):
             values = series[target].to_numpy(float)
             weights = smoothing or _best_smoothing(values, multiplicative)
             fitted, state = _smooth(values, weights, multiplicative)
-            return pd.DataFrame([weights._asdict() | state | {"sse": np.sum((values - fitted) ** 2)}])
+            extent = {"training_days": len(series), "last_actual_date": series[TRAIN_DATE].iloc[-1]}
+            return pd.DataFrame([weights._asdict() | state | extent | {"sse": np.sum((values - fitted) ** 2)}])
 
         numbers = ", ".join(f"{name} double" for name in (*Smoothing._fields, "sse", "level", "trend"))
-        parameters = map_series(days.where(IS_TRAIN), [target], search, f"{numbers}, season array<double>")
+        schema = f"{numbers}, season array<double>, training_days bigint, last_actual_date date"
+        parameters = map_series(days.where(IS_TRAIN), [target], search, schema)
         return cls(parameters, {"multiplicative": multiplicative, "target": target})
 
     def predict(self, days: DataFrame) -> DataFrame:
         """The test days with their ``prediction``, and the weights and error of their corridor."""
+        with_state = days.where(IS_TEST).join(self.parameters, CORRIDOR)
+        return with_state.selectExpr("* EXCEPT (level, trend, season)", self._prediction())
+
+    def coming_days(self, horizon_days: int) -> DataFrame:
+        """Each corridor's ``prediction`` for the calendar days after its last training day. No rows are needed."""
+        return self.parameters.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).selectExpr(
+            CORRIDOR,
+            "last_actual_date + horizon AS forecast_date",
+            "horizon",
+            "last_actual_date",
+            "training_days",
+            *Smoothing._fields,
+            "sse",
+            self._prediction(),
+        )
+
+    def _prediction(self) -> str:
         damped = "level + trend * IF(phi = 1, horizon, phi * (1 - pow(phi, horizon)) / (1 - phi))"
         combined = "*" if self.settings["multiplicative"] else "+"
-        return (
-            days.where(IS_TEST)
-            .join(self.parameters, CORRIDOR)
-            .selectExpr(
-                "* EXCEPT (level, trend, season)",
-                f"({damped}) {combined} season[(horizon - 1) % {SEASON}] AS prediction",
-            )
-        )
+        return f"({damped}) {combined} season[(horizon - 1) % {SEASON}] AS prediction"
+
+
+def check_horizon(horizon_days: int) -> None:
+    """Refuse a horizon that the models are not meant for."""
+    if not 1 <= horizon_days <= MAX_HORIZON_DAYS:
+        raise ValueError(f"The horizon must be 1 to {MAX_HORIZON_DAYS} days")
 
 
 def price_corrected_forecast(
@@ -165,9 +194,37 @@ def box_cox_forecast(days: DataFrame) -> DataFrame:
 
     The prediction is null where the smoothed value has left the range of the transform.
     """
+    forecast = _smoothed_under_power(days.join(likeliest_powers(days.where(IS_TRAIN)), CORRIDOR), "passengers")
+    return forecast.select(*DAY_KEY, "horizon", "passengers", "box_cox_power", "prediction")
+
+
+def price_adjusted_scores(days: DataFrame, elasticity: float = LINEAR_ELASTICITY) -> DataFrame:
+    """Search a multiplicative and a Box-Cox additive model of demand at standard prices, and score both.
+
+    Constant training values take the power 1. Scores are null if a forecast cannot be transformed back.
+    """
+    days = days.select(*DAY_KEY, "split_name", "horizon", at_standard_prices(elasticity).alias("adjusted"))
+    powers = likeliest_powers(days.where(IS_TRAIN), "adjusted")
+    days = materialize(days.join(powers, CORRIDOR, "left").fillna({"box_cox_power": 1.0}), "adjusted-days")
+    days = spread_corridors(days)
+    untransformed = days.withColumn("box_cox_power", F.lit(None).cast("double"))
+    forecasts = {
+        "multiplicative": HoltWintersModels.fit(days, multiplicative=True, target="adjusted").predict(untransformed),
+        "additive_box_cox": _smoothed_under_power(days, "adjusted"),
+    }
+    scores, all_known = score_columns(F.col("adjusted"), F.col("prediction")), F.count("prediction") == F.count("*")
+    return (
+        stack(forecasts, "model")
+        .groupBy(CORRIDOR, "model", "box_cox_power", *Smoothing._fields, "sse")
+        .agg(
+            F.count("*").alias("test_days"),
+            *(F.when(all_known, scores[name]).alias(name) for name in ("mae", "mse", "r2")),
+        )
+    )
+
+
+def _smoothed_under_power(days: DataFrame, target: str) -> DataFrame:
+    """The test days' ``prediction`` from smoothing the target under each corridor's ``box_cox_power``."""
     power = F.col("box_cox_power")
-    days = days.join(likeliest_powers(days.where(IS_TRAIN)), CORRIDOR)
-    days = days.withColumn("transformed", box_cox(F.col("passengers"), power))
-    forecast = HoltWintersModels.fit(days, target="transformed").predict(days)
-    prediction = inverse_box_cox(F.col("prediction"), power)
-    return forecast.select(*DAY_KEY, "horizon", "passengers", power, prediction.alias("prediction"))
+    models = HoltWintersModels.fit(days.withColumn("transformed", box_cox(F.col(target), power)), target="transformed")
+    return models.predict(days).withColumn("prediction", inverse_box_cox(F.col("prediction"), power))

@@ -79,6 +79,10 @@ class LinearModels(CorridorModels):
         prediction = F.col("intercept") + self.layout.dot(F.col("slopes"))
         return self.inputs(days).select(*days.columns, prediction.alias("prediction"))
 
+    def score(self, daily_demand: DataFrame) -> DataFrame:
+        """Predict from raw daily rows: each complete one."""
+        return self.predict(complete_days(daily_demand)).select(*DAY_KEY, "prediction")
+
 
 def coefficient_ranking(models: LinearModels, days: DataFrame) -> DataFrame:
     """Each corridor's slopes by size, with the mean amount by which each moves a test prediction."""

@@ -6,28 +6,34 @@ below it. The quantiles are those of the errors that this rule made at the same
 earlier day of training, pooled in units of each corridor's own spread.
 """
 
+import logging
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.features.days import complete_days
 from railtide.features.layout import PEAK_DAYS, WEEKDAYS, WEEKS, FeatureLayout, day_categories
 from railtide.features.sequences import CUT_OFF, known_category
 from railtide.functions.hijri import with_hijri_date
+from railtide.models.saved import warn_of_corridors
 from railtide.operators import series
 from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN
-from railtide.sources.schemas import TRAIN_DATE
+from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
 from railtide.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 PERCENTILES = (2, 10, 25, 50, 75, 90, 98)
 MIN_TRAIN_ROWS = 500
 HISTORY_ROWS = 90
-# Errors are measured at these horizons; a day takes the next one up, or else the last.
-HORIZONS = (7, 14, 30, 60, 120, 240)
+# Errors are measured at this horizon, its doubles and the longest one; a day takes the next one up.
+FIRST_HORIZON = 7
 RIDGE_PENALTY = 1e-4
+NO_SPREAD = 1e-9
 
 # These enter as logs, relative to the corridor's training mean.
 _KNOWN_AHEAD = ("number_of_services", "price_ratio", "price_mix_ratio")
@@ -35,26 +41,27 @@ _RELATIVE = ("passengers", *_KNOWN_AHEAD)
 
 
 def quantile_forecast(daily_demand: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
-    """Percentiles of passengers for each complete day from the cut-off on."""
+    """Percentiles of passengers for each complete day from the cut-off on, however far ahead."""
     last_train_day = cut_off - timedelta(1)
     days = materialize(_relative_days(daily_demand, last_train_day), "quantile-days")
     layout = FeatureLayout(
         [f"relative_{column}" for column in _KNOWN_AHEAD], [WEEKDAYS, WEEKS, PEAK_DAYS, day_categories(days)]
     )
-    fitted = _fitted_to_corridors(_with_pooled_regression(days, layout))
+    fitted = materialize(_fitted_to_corridors(_with_pooled_regression(days, layout)), "quantile-fits")
+    exact = fitted.where(f"{IS_TEST} AND spread < {NO_SPREAD}").select(CORRIDOR).distinct()
+    warn_of_corridors(exact, "have no training error, so that their quantiles coincide")
     horizon = F.datediff(TRAIN_DATE, F.lit(last_train_day))
-    measured_at = F.coalesce(*(F.when(horizon <= rows, rows) for rows in HORIZONS), F.lit(HORIZONS[-1]))
+    longest = max(days.agg(F.max(horizon)).first()[0] or 0, 1)
     return (
         fitted.withColumn("level", F.last("level", ignorenulls=True).over(series.in_date_order()))
         .where(IS_TEST)
-        .withColumns({"horizon_days": horizon, "rows_ahead": measured_at})
-        .join(F.broadcast(_error_percentiles(fitted)), "rows_ahead", "left")
+        .withColumns({"horizon_days": horizon, "errors": _errors_at(horizon, fitted, longest)})
         .selectExpr(
             *DAY_KEY,
             "horizon_days",
             "passengers",
             *(
-                f"round(exp(mean_passengers + expected + level + coalesce(spread * errors[{slot}], 0)), 3)"
+                f"round(exp(mean_passengers + expected + level + spread * errors[{slot}]), 3)"
                 f" AS p{percent:02d}"
                 for slot, percent in enumerate(PERCENTILES)
             ),
@@ -103,10 +110,30 @@ def _fitted_to_corridors(days: DataFrame) -> DataFrame:
     )
 
 
-def _error_percentiles(fitted: DataFrame) -> DataFrame:
+def _errors_at(horizon: Column, fitted: DataFrame, longest: int) -> Column:
+    """The error percentiles for a day's horizon.
+
+    Where no training series is long enough to measure them, those of the longest measured horizon
+    are widened around their median as for a random walk, with a warning.
+    """
+    doubled = (FIRST_HORIZON << step for step in range(longest.bit_length()))
+    horizons = [*(rows for rows in doubled if rows < longest), longest]
+    bands = dict(_error_percentiles(fitted, horizons).dropna().collect())
+    if not bands:
+        # Only corridors without any training error are left, and those have been warned of.
+        return F.lit([0.0] * len(PERCENTILES))
+    if (reach := max(bands)) < longest:
+        log.warning("Errors could be measured %d days ahead; the bands up to day %d are extrapolated", reach, longest)
+    median = bands[reach][PERCENTILES.index(50)]
+    for rows in horizons:
+        bands.setdefault(rows, [median + (error - median) * math.sqrt(rows / reach) for error in bands[reach]])
+    return F.coalesce(*(F.when(horizon <= rows, F.lit(bands[rows])) for rows in horizons))
+
+
+def _error_percentiles(fitted: DataFrame, horizons: list[int]) -> DataFrame:
     """One row per horizon. Errors are first counted in hundredths of a spread, which bounds each group."""
     later = F.create_map(
-        *(part for rows in HORIZONS for part in (F.lit(rows), F.lead("residual", rows).over(series.in_date_order())))
+        *(part for rows in horizons for part in (F.lit(rows), F.lead("residual", rows).over(series.in_date_order())))
     )
     errors = (
         fitted.withColumn("later", later)

@@ -1,17 +1,25 @@
 """Saving models, their forecasts and their scores."""
 
+import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
 from railtide.operators.scoring import accuracy
-from railtide.operators.series import IS_TEST
+from railtide.operators.series import IS_TEST, IS_TRAIN, spread_corridors
 from railtide.sources.schemas import CORRIDOR
 from railtide.sources.snapshots import read_snapshot, write_snapshot
-from railtide.sources.workspace import new_folder
+from railtide.sources.versions import Versions
+from railtide.sources.workspace import materialize, new_folder
+
+log = logging.getLogger(__name__)
+
+CORRIDORS_NAMED_IN_LOG = 20
 
 Model = TypeVar("Model", bound="CorridorModels")
 
@@ -41,6 +49,37 @@ class CorridorModels:
         """Read the models that were last saved under ``path``."""
         return cls(*read_snapshot(spark, path))
 
+    @classmethod
+    def keep_current(cls, path: str, days: DataFrame, **options) -> Self:
+        """Bring the models under ``path`` in line with the training days, and load them.
+
+        Only corridors that are new, or whose training days have changed, are fitted; all are if the
+        settings have. Those that no longer qualify lose their model. Without changes nothing is written.
+        """
+        spark = days.sparkSession
+        history = F.bit_xor(F.xxhash64(F.to_json(F.struct(*days.columns)))).alias("history_hash")
+        histories = days.where(IS_TRAIN).groupBy(CORRIDOR).agg(history)
+        fresh = cls.fit(spread_corridors(days), **options)
+        parameters = fresh.parameters.join(histories, CORRIDOR)
+        saved = cls.load(spark, path) if Versions(spark, path).exist() else None
+        wanted = json.loads(json.dumps(fresh.settings)), set(parameters.columns)
+        if saved and (saved.settings, set(saved.parameters.columns)) == wanted:
+            histories = materialize(histories, "histories")
+            kept = saved.parameters.join(histories, histories.columns, "left_semi")
+            if kept.count() == histories.count() == saved.parameters.count():
+                return saved
+            stale = histories.join(kept, CORRIDOR, "left_anti")
+            refitted = cls.fit(spread_corridors(days.join(stale, CORRIDOR, "left_semi")), **options)
+            parameters = refitted.parameters.join(stale, CORRIDOR).unionByName(kept)
+        cls(parameters, fresh.settings).save(path)
+        return cls.load(spark, path)
+
+
+def warn_of_corridors(corridors: DataFrame, fault: str) -> None:
+    """Log how many corridors have a fault, and the names of some; nothing if there are none."""
+    if examples := corridors.select(CORRIDOR).take(CORRIDORS_NAMED_IN_LOG):
+        log.warning("%d corridors %s, among them %s", corridors.count(), fault, ", ".join(name for (name,) in examples))
+
 
 class ModelFolder:
     """Where a forecasting job keeps its ``model``, ``forecast`` and ``scores``."""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from railtide.features.layout import WEEKDAYS, WEEKS, FeatureLayout, Indicators
 from railtide.functions.constants import constant_array
 from railtide.functions.prices import AUTOREGRESSIVE_ELASTICITY, at_standard_prices
-from railtide.models.boosting import BoostedModels, Boosting, production_layout
-from railtide.operators.aggregates import stack
+from railtide.models.boosting import BoostedModels, Boosting, production_layout, run_trials
 from railtide.operators.scoring import adjusted_accuracy, score_columns
 from railtide.operators.series import IS_TEST
 from railtide.sources.schemas import CORRIDOR, TRAIN_DATE
@@ -40,12 +39,9 @@ def feature_sets(categories: Indicators) -> dict[str, FeatureLayout]:
 
 def compare_feature_sets(days: DataFrame, layouts: Mapping[str, FeatureLayout]) -> DataFrame:
     """Each feature set's predictions for the same test days, with its error per corridor."""
-    days = materialize(days, "tree-days")
-    forecasts = {
-        name: BoostedModels.fit(days, layout).predict(days.where(IS_TEST)) for name, layout in layouts.items()
-    }
+    forecasts = run_trials(days, {name: (layout, Boosting()) for name, layout in layouts.items()}, "feature_set")
     scores = score_columns(F.col("passengers"), F.col("prediction"), Window.partitionBy(CORRIDOR, "feature_set"))
-    return stack(forecasts, "feature_set").select(
+    return forecasts.where(IS_TEST).select(
         CORRIDOR, "feature_set", TRAIN_DATE, "passengers", "prediction", scores["mae"].alias("mae")
     )
 
@@ -54,13 +50,11 @@ def search_settings(
     days: DataFrame, layout: FeatureLayout, candidates: Mapping[str, Boosting] = CANDIDATES
 ) -> DataFrame:
     """Training and test scores per corridor and candidate; the least total test error is best."""
-    forecasts = {name: BoostedModels.fit(days, layout, tried).predict(days) for name, tried in candidates.items()}
+    forecasts = run_trials(days, {name: (layout, tried) for name, tried in candidates.items()}, "candidate")
     actual = {side: F.when(F.col("split_name") == side, F.col("passengers")) for side in ("train", "test")}
     scored = {side: score_columns(value, F.col("prediction")) for side, value in actual.items()}
     scores = materialize(
-        stack(forecasts, "candidate")
-        .groupBy(CORRIDOR, "candidate")
-        .agg(
+        forecasts.groupBy(CORRIDOR, "candidate").agg(
             *(F.count(value).alias(f"{side}_days") for side, value in actual.items()),
             *(scored[side][name].alias(f"{side}_{name}") for name in ("rmse", "r2") for side in scored),
         ),

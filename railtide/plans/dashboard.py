@@ -79,7 +79,7 @@ def forecast_page(
 ) -> DataFrame:
     """Give actual demand and the saved models' forecasts in one long table.
 
-    Models that ``work_dir`` does not hold yet for this last day are trained and saved first.
+    Corridors that ``work_dir`` has no model of for this last day, or an outdated one, are trained first.
     """
     filters = PageFilters(models, horizon_days, date_from, date_to, show_past)
     return _pages(read_demand(spark, data_dir), models, last_day, work_dir).forecast(filters)
@@ -111,5 +111,5 @@ def evaluation_page(
 def _pages(daily_demand: DataFrame, models: Sequence[str], last_day: date, work_dir: str | None) -> ForecastPages:
     folder = work_dir or new_folder(daily_demand.sparkSession, "models")
     pages = ForecastPages(daily_demand, f"{folder}/dashboard", last_day)
-    pages.train([name for name in pages.untrained_models() if name in models])
+    pages.train(models)
     return pages

@@ -10,13 +10,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.diagnostics import arima_checks
 from railtide.diagnostics.autocorrelation import autocorrelation
-from railtide.features.days import observed_days
+from railtide.features.days import complete_days, observed_days
+from railtide.features.layout import day_categories
 from railtide.features.sequences import CUT_OFF
-from railtide.models import arima, holt_winters, linear, quantiles
-from railtide.models.saved import ModelFolder
+from railtide.models import arima, boosting, holt_winters, linear, quantiles
+from railtide.models.saved import ModelFolder, warn_of_corridors
+from railtide.models.scenarios import price_scenarios
 from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, split_by_share
+from railtide.session import together
+from railtide.sources.schemas import CORRIDOR
+from railtide.sources.snapshots import write_snapshot
 from railtide.sources.tables import read_demand
+from railtide.sources.workspace import new_folder
 
 _FIT_AND_FORECAST = [*DAY_KEY, "split_name", "passengers", "prediction"]
 
@@ -70,6 +77,49 @@ def holt_winters_box_cox_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return holt_winters.box_cox_forecast(holt_winters.smoothing_days(read_demand(spark, data_dir)))
 
 
+def holt_winters_price_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare multiplicative with Box-Cox additive smoothing of demand at standard prices, by test accuracy."""
+    return holt_winters.price_adjusted_scores(holt_winters.smoothing_days(read_demand(spark, data_dir)))
+
+
+def future_demand_forecast(
+    spark: SparkSession, data_dir: str, *, horizon_days: int = 14, work_dir: str | None = None
+) -> DataFrame:
+    """Forecast the days after each corridor's last row, from smoothing its whole history.
+
+    A rerun fits only the corridors that are new or have changed. Those with less than two seasons
+    get no forecast; they are logged, and listed in ``unforecast`` beside the models.
+    """
+    holt_winters.check_horizon(horizon_days)
+    demand, folder = read_demand(spark, data_dir), ModelFolder(spark, "future_demand", work_dir)
+    days = complete_days(demand, holt_winters.MIN_TRAIN_ROWS).selectExpr(
+        *DAY_KEY, "passengers", "'train' AS split_name"
+    )
+    models = holt_winters.HoltWintersModels.keep_current(folder.model_path, days)
+    unforecast = demand.select(CORRIDOR).distinct().join(models.parameters, CORRIDOR, "left_anti")
+    warn_of_corridors(write_snapshot(unforecast, f"{folder.path}/unforecast"), "are too short for a forecast")
+    return write_snapshot(models.coming_days(horizon_days), f"{folder.path}/forecast")
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+    """Score every daily row with the saved linear and boosted models, at its own and at standard prices.
+
+    ``model_dir`` is the ``work_dir`` in which the two models' own jobs have saved them. Without it,
+    both are first trained on these rows and saved.
+    """
+    demand, folder = read_demand(spark, data_dir), model_dir or new_folder(spark, "models")
+    kinds = {"linear": linear.LinearModels, "boosted": boosting.BoostedModels}
+    paths = {name: ModelFolder(spark, name, folder).model_path for name in kinds}
+    if model_dir is None:
+        layout = boosting.production_layout(day_categories(demand))
+        together(
+            spark,
+            lambda: linear.LinearModels.fit(linear.linear_days(demand)).save(paths["linear"]),
+            lambda: boosting.BoostedModels.fit(boosting.tree_days(demand), layout).save(paths["boosted"]),
+        )
+    return price_scenarios({name: kind.load(spark, paths[name]) for name, kind in kinds.items()}, demand)
+
+
 def arima_exog_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fit, save and apply ARIMA(7,0,1) with yearly lags, services and prices as regressors."""
     days = arima.yearly_days(read_demand(spark, data_dir))
@@ -78,6 +128,18 @@ def arima_exog_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | N
     return folder.publish(models.predict(days).select(_FIT_AND_FORECAST))
 
 
+def arima_coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ARIMA model's coefficients with standard errors, to show which regressors and lags matter."""
+    days = arima.yearly_days(read_demand(spark, data_dir))
+    return arima_checks.coefficient_table(arima.ArimaModels.fit(days), days)
+
+
+def arima_residual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the ARIMA model's residuals for normality, changing variance and leftover correlation."""
+    days = arima.yearly_days(read_demand(spark, data_dir))
+    return arima_checks.residual_checks(arima.ArimaModels.fit(days).predict(days))
+
+
 def arima_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what price-adjusted lags, prices and services each add to the ARIMA model's accuracy."""
     return arima.compare_regressors(arima.yearly_days(read_demand(spark, data_dir)))

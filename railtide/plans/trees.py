@@ -7,9 +7,8 @@ test scores (R², MAE, MSE and RMSE per corridor) there.
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.features.layout import FeatureLayout, day_categories
-from railtide.models import attribution, hierarchy, tree_studies
+from railtide.models import attribution, forest, hierarchy, tree_studies
 from railtide.models.boosting import BoostedModels, production_layout, tree_days
-from railtide.models.forest import forest_forecast
 from railtide.models.saved import ModelFolder
 from railtide.operators.aggregates import stack
 from railtide.operators.series import DAY_KEY, IS_TEST
@@ -24,9 +23,22 @@ def boosted_demand_forecast(spark: SparkSession, data_dir: str, *, work_dir: str
     return folder.publish(forecast.select(*DAY_KEY, "split_name", "passengers", "rolling6", "prediction"))
 
 
-def random_forest_forecast(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Train and apply a random forest, as a challenger to the boosted model."""
-    return ModelFolder(spark, "forest", work_dir).publish(forest_forecast(*_production_inputs(spark, data_dir)))
+def random_forest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_leaf_rows: int = forest.MIN_LEAF_ROWS,
+    partitions: int = forest.PARTITIONS,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Train and apply a random forest, as a challenger to the boosted model.
+
+    The same number of training ``partitions`` gives the same forest on any cluster. Raise it to about
+    one per million rows.
+    """
+    days, layout = _production_inputs(spark, data_dir)
+    forecast = forest.forest_forecast(days, layout, min_leaf_rows=min_leaf_rows, partitions=partitions)
+    return ModelFolder(spark, "forest", work_dir).publish(forecast)
 
 
 def tree_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

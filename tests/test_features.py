@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from railtide.features.layout import FeatureLayout, Indicators
+from railtide.features.layout import FeatureLayout, Indicators, day_categories
 from railtide.functions.hijri import with_hijri_date
 from railtide.plans import diagnostics, features
 from railtide.sources.schemas import TRAIN_DATE
@@ -103,6 +103,10 @@ def test_a_layout_survives_json_and_an_empty_family(spark):
     ]
 
 
+def test_every_day_category_gets_an_indicator(spark):
+    assert len(day_categories(spark.range(10_500).selectExpr("string(id) AS day_category")).values) == 10_500
+
+
 def test_sequence_features(spark, any_dir, lunar_date):
     result = by_corridor(features.sequence_model_features(spark, any_dir))
     for name, days in all_days(any_dir).items():

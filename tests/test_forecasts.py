@@ -1,5 +1,7 @@
 """The per-corridor models against direct computations, and against simpler forecasts."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -107,6 +109,21 @@ def test_box_cox_smoothing_continues_an_exact_season(spark, tmp_path):
     assert_close(days["prediction"], days["passengers"])
 
 
+def test_price_adjusted_smoothing_scores_follow_from_their_parameters(spark, small_dir):
+    series = complete_series(small_dir, 893)
+    rows = forecasts.holt_winters_price_adjusted_scores(spark, small_dir).collect()
+    assert len(rows) == 2 * len(series) > 0
+    for row in rows:
+        days, power = series[row.corridor_name], row.box_cox_power
+        known, actual = np.split((days["passengers"] * days["price_ratio"] ** 0.6754).to_numpy(), [train_rows(days)])
+        assert (power is None) == (row.model == "multiplicative")
+        known = known if power is None else (known**power - 1) / power
+        fitted, ahead = smooth(known, len(actual), row.alpha, row.beta, row.gamma, row.phi, power is None)
+        ahead = ahead if power is None else (1 + power * ahead) ** (1 / power)
+        expected = [np.sum((known - fitted) ** 2), len(actual), np.abs(ahead - actual).mean(), r2(actual, ahead)]
+        assert [row.sse, row.test_days, row.mae, row.r2] == pytest.approx(expected)
+
+
 def earlier_values(values: np.ndarray, lags) -> np.ndarray:
     return np.column_stack([values[max(lags) - lag : -lag] for lag in lags])
 
@@ -130,6 +147,13 @@ def test_sparse_lag_forecast_and_residuals(spark, any_dir, lags):
             assert_close(patterns[name]["autocorrelation"][6], x[7:] @ x[:-7] / (x @ x))
 
 
+def test_a_yearly_lag_keeps_every_corridor_that_can_be_fitted(spark, tmp_path, caplog):
+    folder = write_tables(tmp_path, {"daily_demand": demand_rows("long", 700) + demand_rows("short", 400)})
+    result = forecasts.sparse_lag_ar_forecast(spark, folder, lags=[1, 7, 364])
+    assert result.dropna().groupBy("corridor_name").count().collect() == [("long", 140)]
+    assert "too few training days for a lag of 364, among them short" in caplog.text
+
+
 def test_arima_with_regressors_beats_two_step_least_squares_and_the_mean(spark, any_dir):
     result, series = by_corridor(forecasts.arima_exog_forecast(spark, any_dir)), complete_series(any_dir, 714)
     assert result.keys() == series.keys()
@@ -181,6 +205,17 @@ def test_a_known_seasonal_process_is_recovered_and_continued():
     assert_close(order.predict(truth, values[:6000], regressor)[200:], (values - shocks)[200:])
 
 
+def test_quantile_bands_widen_beyond_a_year_and_never_vanish(spark, tmp_path, caplog):
+    rows = demand_rows("growing", 1500, lambda position: round(1000 * 1.002**position) + position * 7 % 50)
+    result = forecasts.quantile_demand_forecast(
+        spark, write_tables(tmp_path, {"daily_demand": rows}), cut_off=date(2023, 1, 1)
+    )
+    bands = by_corridor(result)["growing"].set_index("horizon_days")
+    widths = np.log(bands["p98"] / bands["p02"])
+    assert widths.min() > 0 and widths[800] > widths[400] != pytest.approx(widths[200], rel=1e-3)
+    assert "measured 448 days ahead" in caplog.text
+
+
 def test_quantile_forecasts_are_ordered_and_beat_the_training_quantiles(spark, any_dir):
     def pinball(actual: pd.Series, quantiles: np.ndarray) -> float:
         misses, shares = actual.to_numpy()[:, None] - quantiles, np.array(list(PERCENTILES.values()))

@@ -120,3 +120,9 @@ def test_class_metrics_push_their_dates_down_and_read_no_personal_columns(no_bro
 )
 def test_series_jobs_shuffle_once(spark, small_dir, name):
     assert physical_plan(jobs()[name](spark, small_dir)).count("Exchange") == 1
+
+
+def test_comparisons_fit_all_candidates_in_one_pass(spark, small_dir):
+    for name in ("arima_regressor_comparison", "tree_feature_set_comparison"):
+        plan = physical_plan(jobs()[name](spark, small_dir))
+        assert plan.count("FileScan") == plan.count("InPandas") == 1

@@ -7,11 +7,13 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
 from railtide.models.attribution import explain_predictions
-from railtide.models.boosting import BoostedModels, Boosting
+from railtide.models.boosting import BoostedModels, Boosting, tree_days
+from railtide.models.forest import forest_forecast
 from railtide.operators.series import split_by_share
 from railtide.plans import trees
 from railtide.sources.schemas import CORRIDOR, NATIONALITIES, TRAIN_DATE
@@ -48,10 +50,14 @@ def expected_value(tree, row: np.ndarray, known) -> float:
     return share * expected_value(left, row, known) + (1 - share) * expected_value(right, row, known)
 
 
-@pytest.mark.parametrize("depth", [2, 4])
-def test_boosting_and_shapley_values_match_exhaustive_versions(spark, depth):
+@pytest.mark.parametrize(("depth", "jitter"), [(2, 0), (4, 0), (2, 1)])
+def test_boosting_and_shapley_values_match_exhaustive_versions(spark, depth, jitter):
     rng, names = np.random.default_rng(depth), ["a", "b", "c", "unused"]
     inputs = rng.integers(-4, 5, (150, 4)) * [1.0, 1, 1, 0]
+    if jitter:
+        # Every training row has values of its own. Test rows reuse them, so none lies between two.
+        inputs[:, :3] += rng.random((150, 3))
+        inputs[120:] = rng.permuted(inputs[:30], axis=0)
     actual = inputs[:, 0] * inputs[:, 1] + inputs[:, 2] ** 2 + rng.normal(size=150)
     days = pd.DataFrame(inputs, columns=names).assign(
         passengers=actual, **{CORRIDOR: "x", TRAIN_DATE: pd.date_range("2024-01-01", periods=150).date}
@@ -110,6 +116,16 @@ def test_the_forest_beats_the_trailing_mean(spark, data_dir):
     assert absolute_error(rows["prediction"], test["passengers"]) < absolute_error(test["rolling6"], test["passengers"])
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, data_dir, monkeypatch):
+    def forecast(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return forest_forecast(
+            tree_days(read_demand(spark, data_dir)), FeatureLayout(["rolling6", "price_ratio"]), 5, 4
+        )
+
+    assert_same_rows(forecast(1), forecast(16))
+
+
 @pytest.mark.parametrize("job", [trees.boosted_demand_forecast, trees.random_forest_forecast])
 def test_predictions_ignore_row_order_and_later_passengers(spark, small_dir, tmp_path, job):
     earlier = f"{TRAIN_DATE} < DATE '2025-01-01'"
