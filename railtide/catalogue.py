@@ -1,7 +1,8 @@
 """Finding jobs by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from railtide.plans import dashboard, diagnostics, features, forecasts, ingest,
 AREAS = (ingest, quality, metrics, streams, features, diagnostics, forecasts, trees, dashboard)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that the modules of ``railtide.plans`` define."""
+def jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that some modules define; by default, those of ``railtide.plans``."""
     return {
         name: member
-        for area in AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }

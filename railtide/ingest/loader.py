@@ -137,7 +137,7 @@ def quarantine(staged: DataFrame, reports: Sequence[Report], folder: str) -> Non
 
 
 def _report_failed_sheets(staged: DataFrame, folder: str) -> None:
-    failed = staging.sheet_outcomes(staged).where("failed").drop("failed")
+    failed = staging.sheet_outcomes(staged).where("failed").drop("failed", "loaded_days")
     examples = failed.take(SHEETS_NAMED_IN_LOG)
     for sheet in examples:
         reason = "a train has no departure time" if sheet.blocked_rows else "no row is acceptable"

@@ -55,7 +55,9 @@ def test_passengers_are_counted_by_level_and_as_groups_or_individuals(run):
         ticket("agency infant", groupyn="Yes", sales_channel="OTA", profile="Infant"),
         ticket("cancelled", compensation_type="Canceled Train"),
     ]
-    columns = "total_occupancy occupancy_without_infants no_shown individuals groups minimum_tickets minimum_tickets_promo"
+    columns = (
+        "total_occupancy occupancy_without_infants no_shown individuals groups minimum_tickets minimum_tickets_promo"
+    )
     assert run(metrics.od_passenger_counts, columns, train_list=tickets * 2) == [(5, 3, 4, 3, 1, 1, 1)]
 
 
