@@ -124,21 +124,24 @@ def super_min_hash(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.nd
     """
     no_offer = np.uint64(slots << 32)
     signatures = np.full((len(sizes), slots), no_offer)
-    shuffled = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), len(elements))
-    own_shuffle, own_signature = np.arange(len(elements)) * slots, run_numbers(sizes) * slots
-    sets = np.flatnonzero(sizes)
+    sets, own_signature = np.flatnonzero(sizes), run_numbers(sizes) * slots
+    shuffled, own_shuffle = np.arange(slots, dtype=np.min_scalar_type(slots - 1)), np.zeros(len(elements), np.int64)
     for rank in range(slots):
         if not len(sets):
             break
         elements = elements + GOLDEN
         draws = mix(elements)
-        picked = own_shuffle + rank + ((draws >> 32).view(np.int64) * (slots - rank) >> 32)
+        picked = rank + ((draws >> 32).view(np.int64) * (slots - rank) >> 32)
         offers = draws & 0xFFFFFFFF | rank << 32
-        np.minimum.at(signatures.reshape(-1), own_signature + shuffled[picked], offers)
-        shuffled[picked] = shuffled[own_shuffle + rank]
+        np.minimum.at(signatures.reshape(-1), own_signature + shuffled[own_shuffle + picked], offers)
         if not (is_open := (signatures[sets] == no_offer).any(axis=1)).all():
             goes_on, sets = np.repeat(is_open, sizes[sets]), sets[is_open]
-            elements, own_shuffle, own_signature = elements[goes_on], own_shuffle[goes_on], own_signature[goes_on]
+            state = elements, picked, own_shuffle, own_signature
+            elements, picked, own_shuffle, own_signature = (values[goes_on] for values in state)
+        if rank == 0:
+            # Large sets are done by now, so only the elements of small ones need a shuffle of their own.
+            shuffled, own_shuffle = np.tile(shuffled, len(elements)), np.arange(len(elements)) * slots
+        shuffled[own_shuffle + picked] = shuffled[own_shuffle + rank]
     return signatures
 
 

@@ -11,6 +11,7 @@ from railtide.llm.lines import drop_repeated_lines
 from railtide.llm.minhash import near_duplicates
 from railtide.llm.packing import cut_into_pieces, pack_best_fit
 from railtide.llm.substrings import drop_repeated_passages
+from railtide.llm.tables import read_corpus_table
 from railtide.llm.top_k import quantize, top_inner_products
 from railtide.llm.toxicity import ToxicityModel
 
@@ -18,11 +19,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from a folder, with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A third of the labels is held out, to measure the scores by."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -31,7 +27,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs, threshold=0.7).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and give each piece's place and checksum."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), capacity=1024, end_id=2)
@@ -49,7 +45,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(items.where("vec_id % 50 = 0"), items, k=5)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     coded = round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return coded.select(

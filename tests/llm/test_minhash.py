@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +28,15 @@ def test_early_stopping_does_not_change_a_signature():
     assert super_min_hash(elements, sizes, 24).tolist() == expected
 
 
+def test_a_very_long_text_needs_no_shuffle_per_shingle():
+    elements = mix(np.arange(500_000, dtype=np.uint64))
+    tracemalloc.start()
+    super_min_hash(elements, np.array([len(elements)]), 256)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(elements)
+
+
 def test_signatures_are_unbiased_and_vary_less_than_plain_min_hashes():
     unions = mix(np.arange(1000 * 40, dtype=np.uint64)).reshape(1000, 40)
     left, right = (super_min_hash(part.ravel(), np.full(1000, 30), 64) for part in (unions[:, :30], unions[:, 10:]))

@@ -99,7 +99,8 @@ def test_a_file_given_twice_is_written_twice_and_no_file_gives_no_record(spark,
 
 
 def test_foreign_warc_headers_may_be_folded_and_in_any_case(spark):
-    content = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n  http://a/\r\nCONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\njunk"
+    content = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n  http://a/\r\n"
+    content += b"CONTENT-LENGTH: 2\r\n\r\nhi\r\n\r\njunk"
     rows = read_warc(files(spark, ("foreign", content))).select("record_type", "url", "payload", "fault").collect()
     assert rows == [
         ("resource", "http://a/", b"hi", None), (None, None, None, f"No WARC record starts at byte {len(content) - 4}")
