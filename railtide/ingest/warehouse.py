@@ -64,7 +64,7 @@ class Warehouse:
             "current_user() AS loaded_by",
         )
         if self.audit.versions.exist():
-            entries = entries.join(self.audit.read(), [*_AUDITED_DAY, "inserted_rows"], "left_anti")
+            entries = entries.join(self.audit.read(), [*_AUDITED_DAY, "operation", "inserted_rows"], "left_anti")
         self.audit.upsert(entries)
 
     def audit_trail(self) -> DataFrame:
