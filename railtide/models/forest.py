@@ -15,8 +15,7 @@ from railtide.sources.workspace import materialize
 
 SEED = 42
 PARTITIONS = 4
-# Small enough for a holiday that comes once a year to get leaves of its own.
-MIN_LEAF_ROWS = 3
+MIN_LEAF_ROWS = 10
 
 
 def forest_forecast(

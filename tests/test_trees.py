@@ -55,9 +55,9 @@ def test_boosting_and_shapley_values_match_exhaustive_versions(spark, depth, jit
     rng, names = np.random.default_rng(depth), ["a", "b", "c", "unused"]
     inputs = rng.integers(-4, 5, (150, 4)) * [1.0, 1, 1, 0]
     if jitter:
-        # Every training row has values of its own. Test rows reuse them, so none lies between two.
+        # Every training row has values of its own. Test rows repeat some, so none lies between two.
         inputs[:, :3] += rng.random((150, 3))
-        inputs[120:] = rng.permuted(inputs[:30], axis=0)
+        inputs[120:] = inputs[:30]
     actual = inputs[:, 0] * inputs[:, 1] + inputs[:, 2] ** 2 + rng.normal(size=150)
     days = pd.DataFrame(inputs, columns=names).assign(
         passengers=actual, **{CORRIDOR: "x", TRAIN_DATE: pd.date_range("2024-01-01", periods=150).date}
@@ -110,7 +110,9 @@ def test_boosting_beats_the_trailing_mean_and_saves_its_scores(spark, any_dir, t
     assert_close([row.r2 for row in scores], [r2(g["passengers"], g["prediction"]) for _, g in test.groupby(CORRIDOR)])
 
 
-def test_the_forest_beats_the_trailing_mean(spark, data_dir):
+@pytest.mark.parametrize("sample", ["small_dir", "data_dir"])
+def test_the_forest_beats_the_trailing_mean(spark, request, sample):
+    data_dir = request.getfixturevalue(sample)
     test, rows = split_days(data_dir).query("test"), in_key_order(trees.random_forest_forecast(spark, data_dir))
     assert_close(rows["rolling6"], test["rolling6"])
     assert absolute_error(rows["prediction"], test["passengers"]) < absolute_error(test["rolling6"], test["passengers"])
