@@ -112,16 +112,14 @@ def _known_operations(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def new_day_contents(loaded: DataFrame, report: Report, timetable: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """What the days covered by a report's loaded rows, of one or more drops, hold after the load.
-
-    The lists of days and drop dates that are broadcast here are bounded by the calendar, not by the rows.
-    """
+    """What the days covered by a report's loaded rows, of one or more drops, hold after the load."""
     if report is OCCUPANCY:
         # A history: each drop adds a snapshot and replaces only one taken on the same date.
         incoming = loaded.selectExpr("day AS od_date", "drop_date AS data_date").distinct()
         stored = warehouse.table(report).read({row.od_date for row in incoming.collect()})
-        kept = stored.join(F.broadcast(incoming), incoming.columns, "left_anti")
+        kept = stored.join(incoming, incoming.columns, "left_anti")
         return kept.unionByName(clean_rows(loaded, report, timetable).select(*kept.columns))
+    # One row per day, so the calendar bounds what is broadcast.
     last_drops = loaded.groupBy("day").agg(F.max("drop_date").alias("drop_date"))
     return clean_rows(loaded.join(F.broadcast(last_drops), last_drops.columns, "left_semi"), report, timetable)
 

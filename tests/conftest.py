@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             # A zone with daylight saving shows any step that wrongly converts local times.
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.ui.showConsoleProgress": "false",
+            # Tiny local tables are listed faster without a job, and each file written starts a process.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
