@@ -25,6 +25,11 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield column[first:end]
 
 
+def release_memory() -> None:
+    """Return Arrow's freed memory to the system. A worker lives on, and would carry it into later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -56,6 +61,7 @@ def add_columns(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.record_batch(function(part), fields).to_struct_array()
+            release_memory()
 
     # Behind a generator, Spark cannot copy the call into a filter on its result and so run it twice.
     return frame.select(*columns_except(frame, *added.names), F.inline(F.array(compute(source))))

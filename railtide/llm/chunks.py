@@ -20,8 +20,8 @@ from railtide.llm.words import is_space, lower_ascii
 Built = TypeVar("Built")
 
 ID_TYPE = np.dtype("<u4")
-CHUNK_SLICE_BYTES = 6 * 2**20
-CACHE_BYTES = 16 * 2**20
+CHUNK_SLICE_BYTES = 3 * 2**20
+CACHE_BYTES = 8 * 2**20
 
 _CALL_BYTES = 2**13
 _PROBE = "It's 12 o'clock,  café\n\n time.\nThen\tgo ! "

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm.arrays import as_bytes, find
-from railtide.llm.batches import Columns, add_columns
+from railtide.llm.batches import Columns, add_columns, release_memory
 
 UNDETERMINED = "und"
 MAX_ORDER = 3
 MAX_NODES = 1_000_000
 MIN_SCORE = 0.5
-_STRETCH_BYTES = 2**21
+_STRETCH_BYTES = 2**20
 
 
 class _Level(NamedTuple):
@@ -117,7 +117,7 @@ class LanguageModel(NamedTuple):
         are passed on, unless they have the name of an added one.
         """
         schema = "lang_pred string, score double, bits_per_byte double"
-        return add_columns(docs, lambda: self._identify, schema, slice_bytes=8 * _STRETCH_BYTES)
+        return add_columns(docs, lambda: self._identify, schema, slice_bytes=4 * _STRETCH_BYTES)
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """Like ``identify``, without the rows that are ``und`` or score below ``min_score``."""
@@ -179,3 +179,4 @@ def _count_grams(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[
             for grams, _, _ in _gram_stretches(batch["text"].filter(pc.equal(batch["lang"], lang)), max_order):
                 gram, count = pc.value_counts(grams).flatten()
                 yield pa.record_batch({"lang": pa.repeat(lang, len(gram)), "gram": gram, "count": count})
+        release_memory()

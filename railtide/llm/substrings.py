@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtide.llm.arrays import as_binaries, as_bytes, as_lists, changes, find, mix, offsets_of, ranges, run_numbers
-from railtide.llm.batches import columns_except, neutral_names
+from railtide.llm.batches import columns_except, neutral_names, release_memory
 from railtide.llm.fm_index import FmIndex
 from railtide.llm.words import Words, sequence_hashes, split_words
 
@@ -32,6 +32,7 @@ HOT_ANCHOR = 4096
 
 _SHARDS_PER_BLOCK = 4
 _BLOCKS_PER_BUCKET = 4
+_VIEWS_AT_ONCE = 4096
 _ANCHORS = "bucket long, block long, anchors array<int>, counts array<int>"
 _PASSAGES = "shard long, block long, doc_id long, first_word long, passage binary"
 _MATCHES = "block long, first_word long, n_words long"
@@ -88,6 +89,7 @@ def drop_repeated_passages(
 
 def _read_block(block: pa.Table) -> tuple[pa.Table, Words]:
     """A block in the one order by which all passes number its words."""
+    release_memory()
     block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return block, split_words(*as_bytes(block["text"]))
 
@@ -183,8 +185,13 @@ def _passages(layout: _Layout, block: pa.Table, repeated: pa.Table) -> pa.Table:
 
 def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """Copies of byte ranges, which may overlap."""
-    copied = pa.LargeListViewArray.from_arrays(starts, ends - starts, data).flatten()
-    return as_binaries(copied.to_numpy(), offsets_of(ends - starts))
+    if (starts[1:] >= ends[:-1]).all():
+        with_gaps = as_binaries(data, np.append(np.column_stack([starts, ends]), len(data)))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+    # Arrow spends some hundred bytes on each view that it flattens, so it gets few at a time.
+    views = pa.LargeListViewArray.from_arrays(starts, ends - starts, data)
+    copied = [views.slice(first, _VIEWS_AT_ONCE).flatten() for first in range(0, len(views), _VIEWS_AT_ONCE)]
+    return as_binaries(pa.concat_arrays(copied).to_numpy(), offsets_of(ends - starts))
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
