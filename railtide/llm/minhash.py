@@ -31,7 +31,7 @@ MISS_RATE = 1e-5
 TILE_SHINGLES = 2**18
 
 _MAX_BAND_ROWS = 8
-_TILE_DOCUMENTS = 1024
+_TILE_DOCUMENTS = 256
 _MATRIX_CELLS = 2**22
 
 
@@ -67,9 +67,11 @@ def near_duplicates(
     )
     copies = join_summary(linkable, sets, set_key).selectExpr("doc_id AS node", "first_id AS neighbour")
     followers = materialize(_followers(sets), "followers")
+    candidates = followers.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct()
+    texts = materialize(join_summary(docs.select("doc_id", "text"), candidates, ["doc_id"], "left_semi"), "candidates")
 
     def verify(seats: DataFrame) -> DataFrame:
-        seated = docs.select("doc_id", "text").join(seats, "doc_id").repartition("tile").distinct()
+        seated = texts.join(seats, "doc_id").repartition("tile").distinct()
         return seated.groupBy("tile").applyInArrow(lambda tile: _confirm(tile, shingle_words, min_percent), LINKS)
 
     followings = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("parts"))
