@@ -6,6 +6,7 @@ filled sequences as runs. Spark numbers the pieces of each length and looks up t
 result is that of one pass over all pieces, with no loss at the borders of partitions.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,6 @@ from railtide.sources.workspace import materialize
 
 CAPACITY = 1024
 END_ID = 2
-GROUP_PIECES = 4096
 
 
 class Run(NamedTuple):
@@ -50,12 +50,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     return cut.select("doc_id", F.inline("pieces"))
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; both count from 0 without gaps.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Pieces of equal length are
-    taken in an order fixed by their keys, whatever the partitioning, and numbered in groups of about
-    ``group_pieces`` so that a common length is spread over tasks. Repeated rows and null keys each
+    taken in an order fixed by their keys, whatever the partitioning. The ``n`` pieces of a length are
+    numbered in ``sqrt(n)`` groups, which spreads a common one. Repeated rows and null keys each
     get a place. Other columns are passed on, unless they have the name of an added one.
     """
     spark = pieces.sparkSession
@@ -70,9 +70,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int
         return F.broadcast(spark.createDataFrame(pa.table(list(columns), list(names))))
 
     # Both tables are bounded by the capacity alone: see ``plan_runs``.
-    groups = small_table(
-        [(length, -(-count // group_pieces)) for length, count in histogram.items()], ("length", "groups")
-    )
+    groups = small_table([(length, math.isqrt(count)) for length, count in histogram.items()], ("length", "groups"))
     runs = small_table(list(plan_runs(histogram, capacity)), Run._fields)
 
     rows = pieces.select("length", F.struct("*").alias("row")).join(groups, "length")

@@ -69,10 +69,10 @@ def test_a_hot_length_odd_keys_and_any_partitioning_give_the_same_packing(spark)
     rows = [(doc_id, 0, rng.choice([7, rng.randint(1, 50)])) for doc_id in range(600)]
     rows += [rows[0], rows[0], (None, None, 3)]
     pieces = with_clashes(spark.createDataFrame(rows, PIECES), "row", "salt", "groups", "count", "OFFSET")
-    packed = pack_best_fit(pieces, 50, group_pieces=20).collect()
+    packed = pack_best_fit(pieces, 50).collect()
     assert bag(row[:3] for row in packed) == bag(rows)
     assert fill_levels(packed) == one_by_one([length for *_, length in rows], 50)
-    assert bag(pack_best_fit(pieces.repartition(3), 50, group_pieces=20)) == bag(packed)
+    assert bag(pack_best_fit(pieces.repartition(3), 50)) == bag(packed)
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
