@@ -38,6 +38,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def marked_runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of marks that cross no offset, and their number between offsets."""
+    joined = np.zeros(len(marks) + 1, bool)
+    joined[1:-1] = marks[1:] & marks[:-1]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(marks & ~joined[:-1]), np.flatnonzero(marks & ~joined[1:]) + 1
+    return starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys a sorted table holds, and the places of those that it does."""
     places = np.searchsorted(table, keys)

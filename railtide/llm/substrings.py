@@ -21,7 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railtide.llm.arrays import as_binaries, as_bytes, as_lists, changes, find, mix, offsets_of, ranges, run_numbers
+from railtide.llm.arrays import (
+    as_binaries,
+    as_bytes,
+    as_lists,
+    changes,
+    find,
+    marked_runs,
+    mix,
+    offsets_of,
+    ranges,
+    run_numbers,
+)
 from railtide.llm.batches import columns_except, neutral_names, release_memory
 from railtide.llm.fm_index import FmIndex
 from railtide.llm.words import Words, sequence_hashes, split_words
@@ -161,24 +172,28 @@ def _passages(layout: _Layout, block: pa.Table, repeated: pa.Table) -> pa.Table:
     wanted, entry = find(known[order], anchors)
     is_hot = totals[order][entry] > layout.hot_anchor
     run, first_word, sizes = _divide(first_word[wanted], sizes[wanted], np.where(is_hot, 1, layout.window))
-    window_hash = (sequence_hashes(hashes, layout.window)[first_word] >> 2).view(np.int64)
-    home = np.where(is_hot[run], window_hash, anchors[wanted][run])
-    texts = _substrings(words.data, words.starts[first_word], words.ends[first_word + sizes + layout.window - 2])
+    anchors = anchors[wanted][run]
+    window_hashes = (sequence_hashes(hashes, layout.window)[first_word] >> 2).view(np.int64)
+    home = np.where(is_hot[run], window_hashes, anchors)
+    starts, ends = words.starts[first_word], words.ends[first_word + sizes + layout.window - 2]
     doc_ids = block["doc_id"].take(run_numbers(words.counts)[first_word]).cast(pa.int64()).to_numpy()
 
     # A passage in a third of all documents would swamp its shard. Only the block's first document
     # with it goes there; the later ones go to a shard of the block's choice, with that first one.
-    _, earliest, same = np.unique(texts.dictionary_encode().indices, return_index=True, return_inverse=True)
+    distinct = _substrings(words.data, starts, ends).dictionary_encode().indices
+    _, earliest, same = np.unique(distinct, return_index=True, return_inverse=True)
     is_later = doc_ids > doc_ids[earliest[same]]
-    sent_home, sent_aside = np.flatnonzero(~is_later), np.union1d(np.flatnonzero(is_later), earliest[same[is_later]])
-    sent = np.concatenate([sent_home, sent_aside])
+    sent_home, witnesses = np.flatnonzero(~is_later), np.unique(earliest[same[is_later]])
+    # Those later windows of a run that follow each other need not travel apart.
+    later_from, later_to, _ = marked_runs(is_later, np.flatnonzero(changes(run)))
+    first, last = (np.concatenate([sent_home, witnesses, own]) for own in (later_from, later_to - 1))
     return pa.table(
         {
-            "shard": np.concatenate([home[sent_home], window_hash[sent_aside] + number]) % layout.shards,
-            "block": np.full(len(sent), number),
-            "doc_id": doc_ids[sent],
-            "first_word": first_word[sent],
-            "passage": texts.take(sent),
+            "shard": np.append(home[sent_home], anchors[first[len(sent_home) :]] + number) % layout.shards,
+            "block": np.full(len(first), number),
+            "doc_id": doc_ids[first],
+            "first_word": first_word[first],
+            "passage": _substrings(words.data, starts[first], ends[last]),
         }
     )
 
@@ -195,7 +210,7 @@ def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Bi
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The longest matches, of at least ``window`` words, of a shard's passages in its earlier documents."""
+    """The intervals of a shard's passages that matches of ``window`` words or more in earlier documents cover."""
     owners = np.unique(shard["doc_id"], return_inverse=True)[1]
     passages = shard["passage"].combine_chunks().dictionary_encode()
     passage = passages.indices.to_numpy()
@@ -208,13 +223,12 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     lengths = words.counts[passage]
     streamed = symbols[ranges(offsets_of(words.counts)[passage], lengths)]
     matches = index.matching_statistics(streamed, lengths, owners)
-    places = np.flatnonzero((matches >= window) & (np.diff(matches, prepend=0) >= 0))
     offsets = offsets_of(lengths)
-    row = np.searchsorted(offsets, places, "right") - 1
-    first_word = shard["first_word"].to_numpy()[row] + places - offsets[row]
-    return pa.table(
-        {"block": shard["block"].take(row), "first_word": first_word, "n_words": matches[places].astype(np.int64)}
-    )
+    starts, ends, counts = marked_runs(matches >= window, offsets)
+    row = run_numbers(counts)
+    first_word = shard["first_word"].to_numpy()[row] + starts - offsets[row]
+    n_words = ends - starts + window - 1
+    return pa.table({"block": shard["block"].take(row), "first_word": first_word, "n_words": n_words})
 
 
 def _cut(block: pa.Table, matches: pa.Table) -> pa.Table:
@@ -223,19 +237,19 @@ def _cut(block: pa.Table, matches: pa.Table) -> pa.Table:
     firsts, size = matches["first_word"].to_numpy(), len(words.starts) + 1
     opened = np.bincount(firsts, minlength=size) - np.bincount(firsts + matches["n_words"].to_numpy(), minlength=size)
     is_removed, word_offsets = np.cumsum(opened)[:-1] > 0, offsets_of(words.counts)
-    spans = split_words(is_removed, word_offsets, in_word=is_removed)
-    span_offsets, span_words = offsets_of(spans.counts), spans.ends - spans.starts
+    span_starts, span_ends, spans = marked_runs(is_removed, word_offsets)
+    span_offsets, span_words = offsets_of(spans), span_ends - span_starts
 
-    starts, ends = words.starts[spans.starts], words.ends[spans.ends - 1]
+    starts, ends = words.starts[span_starts], words.ends[span_ends - 1]
     kept = as_bytes(_substrings(words.data, np.append(0, ends), np.append(starts, len(words.data))))[0]
     texts = as_binaries(kept, as_bytes(block["text"])[1] - offsets_of(ends - starts)[span_offsets])
     texts = pc.if_else(block["text"].is_valid(), texts.view(pa.string()), None)
-    removed = [spans.starts - np.repeat(word_offsets[:-1], spans.counts), span_words]
+    removed = [span_starts - np.repeat(word_offsets[:-1], spans), span_words]
     return (
         block.set_column(block.column_names.index("text"), "text", texts)
         .append_column("n_words", pa.array(words.counts))
         .append_column("n_removed", pa.array(np.diff(offsets_of(span_words)[span_offsets])))
         .append_column(
-            "removed", as_lists(pa.StructArray.from_arrays(removed, ["first_word", "n_words"]), spans.counts)
+            "removed", as_lists(pa.StructArray.from_arrays(removed, ["first_word", "n_words"]), spans)
         )
     )

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from railtide.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from railtide.llm.arrays import GOLDEN, marked_runs, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -47,12 +47,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray | None = None) -> Words:
     """The longest runs of word bytes within each text; by default, of all but ASCII white space."""
-    in_word = ~is_space(data) if in_word is None else in_word
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[offsets] = False
-    starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-    return Words(data, starts, ends, np.diff(np.searchsorted(starts, offsets)))
+    return Words(data, *marked_runs(~is_space(data) if in_word is None else in_word, offsets))
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

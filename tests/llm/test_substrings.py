@@ -70,7 +70,13 @@ def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("window", "options"),
-    [(13, {}), (13, {"block_bytes": 20_000, "hot_anchor": 5}), (1, {}), (6, {"block_bytes": 30_000}), (50, {})],
+    [
+        (13, {}),
+        (13, {"block_bytes": 20_000, "hot_anchor": 5}),
+        (1, {}),
+        (6, {"block_bytes": 30_000}),
+        (50, {"hot_anchor": 5}),
+    ],
 )
 def test_words_are_removed_as_by_brute_force(spark, window, options):
     rng = random.Random(window)
