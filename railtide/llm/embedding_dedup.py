@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from railtide.llm.arrays import as_lists
+from railtide.llm.arrays import as_binaries, as_bytes, as_lists
 from railtide.llm.components import connected_components, unite
 from railtide.llm.vectors import as_matrix, in_tiles, is_finite, sample_vectors, squared_norms
 from railtide.operators.joins import join_summary
@@ -36,6 +35,7 @@ _ROTATION_SEED = 0
 _ROUTED_ROWS = 1024
 _SWEEP_ROWS = 128
 _CHECKED_PAIRS = 2**14
+_ROUTED = "vec_id long, copies long, vector_hash long, vector binary, homes array<long>, visits array<long>"
 
 
 class Subspaces(NamedTuple):
@@ -51,12 +51,14 @@ class Subspaces(NamedTuple):
         blocks = np.array_split(np.arange(width), math.ceil(width / block_dimensions))
         return cls(rotation, blocks, [(2 - 2 * min_cosine) * len(block) / width + 1e-9 for block in blocks])
 
-    def read(self, vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def project(self, vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The vectors, scaled by powers of two so that squares cannot overflow, and their points in each block."""
-        matrix = as_matrix(vectors, len(self.rotation))
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        units = matrix / np.sqrt(squared_norms(matrix))[:, None]
-        return matrix, [units @ self.rotation[:, block] for block in self.blocks]
+        matrix = vectors.astype(np.float64)
+        if vectors.dtype == np.float64:
+            matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+        rotated = matrix @ self.rotation
+        rotated /= np.sqrt(squared_norms(matrix))[:, None]
+        return matrix, [rotated.take(block, axis=1) for block in self.blocks]
 
 
 def similar_embeddings(
@@ -109,15 +111,16 @@ def _range_joins(
         return distinct.sparkSession.createDataFrame([], schema)
     spaces = Subspaces.of(width, block_dimensions, min_cosine)
     depth = min(((count - 1) // tile_rows).bit_length(), _MAX_DEPTH)
-    trees = [_median_cuts(points, depth) for points in spaces.read(sample_vectors(distinct, sample_rows))[1]]
-    with_cells = StructType([*distinct.schema, *StructType.fromDDL("homes array<long>, visits array<long>")])
-    routed = materialize(distinct.mapInArrow(partial(_route, spaces=spaces, trees=trees), with_cells), "routes")
+    sample = as_matrix(sample_vectors(distinct, sample_rows), width)
+    trees = [_median_cuts(points, depth) for points in spaces.project(sample)[1]]
+    dtype = np.dtype(np.float32 if dict(distinct.dtypes)["vector"] == "array<float>" else np.float64)
+    routed = materialize(distinct.mapInArrow(partial(_route, spaces, trees, dtype), _ROUTED), "routes")
     residents = routed.select(*distinct.columns, F.posexplode("homes").alias("block", "cell"))
     visitors = routed.withColumn("cell", F.explode("visits")).select(
         *distinct.columns, "cell", F.array_contains("homes", F.col("cell")).alias("at_home")
     )
     tiles = in_tiles(residents, visitors, tile_rows, tile_rows)
-    return tiles.applyInArrow(partial(_join_tile, spaces, min_cosine), schema)
+    return tiles.applyInArrow(partial(_join_tile, spaces, min_cosine, dtype), schema)
 
 
 def _median_cuts(points: np.ndarray, depth: int) -> np.ndarray:
@@ -145,17 +148,25 @@ def _leaves_within(points: np.ndarray, cuts: np.ndarray, budget: float) -> tuple
     return rows, nodes - len(cuts)
 
 
-def _route(batches: Iterator[pa.RecordBatch], spaces: Subspaces, trees: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's home cell in every block, and the cells that it visits, its homes included."""
+def _route(
+    spaces: Subspaces, trees: list[np.ndarray], dtype: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add each vector's home cell in every block, and the cells that it visits, its homes included.
+
+    The vector is packed into bytes, which Spark copies to those cells without touching each component.
+    """
     for batch in batches:
         for first in range(0, len(batch), _ROUTED_ROWS):
             part, homes, visits = batch.slice(first, _ROUTED_ROWS), [], []
-            for block, points in enumerate(spaces.read(part["vector"])[1]):
+            vectors = as_matrix(part["vector"], len(spaces.rotation), dtype)
+            for block, points in enumerate(spaces.project(vectors)[1]):
                 rows, leaves = _leaves_within(points, trees[block], spaces.budgets[block])
                 cells = block * len(trees[block]) + leaves
                 homes.append(cells[: len(part)])
                 visits.append(np.stack([rows, cells])[:, cells >= cells[rows]])
             rows, cells = np.hstack(visits)
+            packed = as_binaries(vectors, np.arange(len(part) + 1) * vectors[0].nbytes)
+            part = part.select(["vec_id", "copies", "vector_hash"]).append_column("vector", packed)
             part = part.append_column("homes", as_lists(np.column_stack(homes).ravel(), np.full(len(part), len(homes))))
             yield part.append_column("visits", as_lists(cells[np.argsort(rows, kind="stable")], np.bincount(rows)))
 
@@ -178,14 +189,18 @@ def _sweep(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple
             yield left_order[first + rows], right_order[start + columns]
 
 
-def _join_tile(spaces: Subspaces, min_cosine: float, residents: pa.Table, visitors: pa.Table) -> pa.Table:
+def _join_tile(
+    spaces: Subspaces, min_cosine: float, dtype: np.dtype, residents: pa.Table, visitors: pa.Table
+) -> pa.Table:
+    """Confirm the pairs that are close in the tile's block and in no earlier one."""
     ids, hashes, copies = (
         np.concatenate([visitors[name], residents[name]]) for name in ("vec_id", "vector_hash", "copies")
     )
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     if len(residents) and len(visitors):
         block, at_home = residents["block"][0].as_py(), visitors["at_home"].to_numpy()
-        matrix, points = spaces.read(pa.chunked_array(visitors["vector"].chunks + residents["vector"].chunks))
+        packed = np.concatenate([as_bytes(rows["vector"])[0] for rows in (visitors, residents)])
+        matrix, points = spaces.project(packed.view(dtype).reshape(len(ids), -1))
         norms = np.sqrt(squared_norms(matrix))
         # A vector at home is on both sides, and its visiting copy ranks behind its resident one.
         rank = np.argsort(np.lexsort((-np.arange(len(ids)), hashes, ids)))
