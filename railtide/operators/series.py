@@ -50,10 +50,12 @@ def spread_corridors(days: DataFrame) -> DataFrame:
     """Partition by corridor over all cores.
 
     Fitting costs much more than its few bytes suggest, so Spark must not merge these partitions
-    by size as it otherwise would.
+    by size as it otherwise would. There are as many as adaptive execution would have started from,
+    so a session that is sized for a large table sizes the fits too.
     """
     spark = days.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return days.repartition(max(partitions, spark.sparkContext.defaultParallelism), CORRIDOR)
 
 

@@ -11,6 +11,7 @@ from railtide.ingest.sheets import sheet_overview
 from railtide.metrics import measures
 from railtide.metrics.tickets import booked_journeys, travelling_tickets, with_bookings
 from railtide.operators.duplicates import keep_last, with_winner
+from railtide.operators.series import spread_corridors
 from railtide.sources.tables import read_table
 from railtide.sources.workspace import materialize
 from tests.awkward import cells, header
@@ -126,3 +127,10 @@ def test_comparisons_fit_all_candidates_in_one_pass(spark, small_dir):
     for name in ("arima_regressor_comparison", "tree_feature_set_comparison"):
         plan = physical_plan(jobs()[name](spark, small_dir))
         assert plan.count("FileScan") == plan.count("InPandas") == 1
+
+
+def test_fits_are_spread_as_widely_as_adaptive_execution_starts(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "5000")
+    plan = physical_plan(spread_corridors(read_table(session, small_dir, "daily_demand")))
+    assert re.search(r"hashpartitioning\(corridor_name#\d+, 5000\)", plan)
