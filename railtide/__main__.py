@@ -14,6 +14,7 @@ from railtide.sources.workspace import temporary_results
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     str | None: {},

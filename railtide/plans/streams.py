@@ -70,14 +70,22 @@ def stream_purchase_anticipation(
 
 
 def stream_report_load(
-    spark: SparkSession, data_dir: str, *, every: str | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    every: str | None = None,
+    work_dir: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Load report sheets as they arrive, and give control totals per stored table and day."""
+    """Load report sheets as they arrive, and give control totals per stored table and day.
+
+    One sheet may span several files, so by default a batch takes all that have arrived. Where each
+    file holds whole sheets, ``batch_bytes`` takes a backlog in batches of about that size instead.
+    """
     warehouse = Warehouse(spark, work_dir or new_folder(spark, "warehouse"))
     warehouse.create_tables(read_tables(spark, data_dir, *(report.table for report in REPORTS)))
     loader = ArrivingSheets(warehouse, read_table(spark, data_dir, "train_departure_times"))
-    # One sheet may span several files, so a batch takes all that have arrived.
-    sheets = stream_table(spark, data_dir, "report_rows", batch_bytes=None)
+    sheets = stream_table(spark, data_dir, "report_rows", batch_bytes)
     start_stream(sheets, loader.load, f"{warehouse.path}/report_checkpoint", every).awaitTermination()
     rows = stack({report.table: _controlled_rows(warehouse, report) for report in REPORTS}, "table_name")
     return aggregate(

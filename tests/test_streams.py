@@ -132,3 +132,16 @@ def test_a_day_that_a_later_sheet_vacates_gets_its_earlier_rows_back(spark, tmp_
     assert warehouse.table(TRAIN_LIST).days_replaced(after=version) == {date(2025, 3, 21)}
     audit = warehouse.audit_trail().selectExpr("day(drop_date)", "day(period)", "inserted_rows")
     assert sorted(audit.collect()) == [(1, 12, 1), (2, 20, 3), (2, 21, 1)]
+
+
+def test_a_backlog_of_whole_sheets_is_loaded_in_bounded_batches(spark, tmp_path):
+    timetable = awkward_tables()["train_departure_times"]
+    for name in TABLES.keys() - {"report_rows"}:
+        deliver(tmp_path, name, timetable if name == "train_departure_times" else [])
+    # The tickets are made up.
+    for ticket in ("a", "b"):
+        row = cells(TRAIN_LIST, ticket_number=ticket, departure_date="2025-03-11 23:50:00")
+        deliver(tmp_path, "report_rows", sheet(date(2025, 4, 1), ticket, header(TRAIN_LIST), row))
+    totals = streams.stream_report_load(spark, str(tmp_path), work_dir=str(tmp_path / "work"), batch_bytes=1)
+    assert totals.select("period", "row_count").collect() == [(date(2025, 3, 11), 2)]
+    assert Warehouse(spark, str(tmp_path / "work")).ledger.versions.current().number == 2
