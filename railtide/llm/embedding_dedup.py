@@ -37,6 +37,8 @@ _SWEEP_ROWS = 128
 _CHECKED_PAIRS = 2**14
 _ROUTED = "vec_id long, copies long, vector_hash long, vector binary, homes array<long>, visits array<long>"
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 class Subspaces(NamedTuple):
     """A fixed random rotation, its blocks of dimensions, and the squared distance that each block allows."""
@@ -171,7 +173,7 @@ def _route(
             yield part.append_column("visits", as_lists(cells[np.argsort(rows, kind="stable")], np.bincount(rows)))
 
 
-def _sweep(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sweep(left: np.ndarray, right: np.ndarray, budget: float) -> Pairs:
     """Bounded batches of pairs that include all within the squared distance, by a sweep along the last axis."""
     left_order, right_order = np.argsort(left[:, -1]), np.argsort(right[:, -1])
     left, right = left[left_order], right[right_order]
@@ -183,12 +185,33 @@ def _sweep(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple
     for first in range(0, len(left), _SWEEP_ROWS):
         band = slice(first, first + _SWEEP_ROWS)
         start, end = starts[first], ends[band][-1]
-        close = np.flatnonzero(wide_left[band] @ wide_right[start:end].T <= budget + 1e-5)
+        close = _marked_places(wide_left[band] @ wide_right[start:end].T <= budget + 1e-5)
         for taken in range(0, len(close), _CHECKED_PAIRS):
             rows, columns = np.divmod(close[taken : taken + _CHECKED_PAIRS], end - start)
             yield left_order[first + rows], right_order[start + columns]
 
 
+def _marked_places(marks: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for marks that are rarely set, passing over eight at a time."""
+    packed = np.packbits(marks)
+    eights = np.flatnonzero(packed != 0)
+    places = np.flatnonzero(np.unpackbits(packed[eights]).view(bool))
+    return eights[places >> 3] << 3 | places & 7
+
+
+def _plausible(candidates: Pairs, units: np.ndarray, min_cosine: float) -> Pairs:
+    """The pairs whose cosine in single precision is within its rounding error of a link, or above.
+
+    Nearly all that are close in one block are far apart in the others, and this shows it cheaply.
+    """
+    units = units.astype(np.float32)
+    least = min_cosine - (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    for left, right in candidates:
+        stays = np.einsum("ij,ij->i", units.take(left, 0), units.take(right, 0)) >= least
+        if stays.any():
+            yield left[stays], right[stays]
+
+
 def _join_tile(
     spaces: Subspaces, min_cosine: float, dtype: np.dtype, residents: pa.Table, visitors: pa.Table
 ) -> pa.Table:
@@ -204,8 +227,9 @@ def _join_tile(
         norms = np.sqrt(squared_norms(matrix))
         # A vector at home is on both sides, and its visiting copy ranks behind its resident one.
         rank = np.argsort(np.lexsort((-np.arange(len(ids)), hashes, ids)))
-        for left, right in _sweep(*np.split(points[block], [len(visitors)]), spaces.budgets[block]):
-            right = right + len(visitors)
+        candidates = _sweep(*np.split(points[block], [len(visitors)]), spaces.budgets[block])
+        candidates = ((left, right + len(visitors)) for left, right in candidates)
+        for left, right in _plausible(candidates, matrix / norms[:, None], min_cosine):
             stays = ~at_home[left] | (rank[left] < rank[right])
             left, right = left[stays], right[stays]
             for other, own in enumerate(points[: block + 1]):

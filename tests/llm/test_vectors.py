@@ -86,3 +86,12 @@ def test_links_are_those_of_brute_force(spark, width, min_cosine, options):
     assert bag(
         similar_embeddings(embeddings, min_cosine, **options)
     ) == bag(links_by_brute_force(rows, min_cosine, width))
+
+
+def test_a_cosine_within_single_precision_of_the_threshold_is_judged_in_double(spark):
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(64, 64)))[0]
+    cosines = 0.9 + np.tile([1e-11, -1e-11], 16)[:, None]
+    partners = cosines * axes[:32] + np.sqrt(1 - cosines**2) * axes[32:]
+    rows = list(enumerate([*axes[:32].tolist(), *partners.tolist()]))
+    found = similar_embeddings(spark.createDataFrame(rows, EMBEDDINGS), 0.9)
+    assert bag(found.select("vec_id", "n_links")) == bag([(vec_id, 1 - vec_id % 2) for vec_id in range(64)])
