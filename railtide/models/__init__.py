@@ -1,5 +1,6 @@
 """Demand models.
 
 Linear, smoothing, ARIMA and boosted models are fitted per corridor in one pass and kept as a table
-of parameters. The forest and the quantile model are trained with MLlib over all corridors together.
+of parameters. A forest is shared by a pool of corridors. The quantile model is trained with MLlib over
+all corridors together.
 """

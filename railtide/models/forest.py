@@ -1,21 +1,29 @@
-"""A random forest that MLlib trains over all corridors together.
+"""Random forests, each shared by a pool of corridors.
 
-Corridors differ in size by orders of magnitude, so demand and services are divided by each
-corridor's training mean on the way in, and predictions are multiplied back on the way out.
+One corridor has too few days of a rare category to fill a leaf, so corridors learn together. They
+differ in size by orders of magnitude, so demand and services are divided by each corridor's training
+mean on the way in, and predictions are multiplied back on the way out.
+
+MLlib can only fit one forest over the whole table, for which it keeps every row's place in every tree
+and shuffles a histogram per node. Pools don't grow with the table: their number does, and their
+forests grow side by side after one shuffle.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
-from railtide.operators.series import DAY_KEY, IS_TEST, IS_TRAIN, training_mean
+from railtide.operators.series import DAY_KEY, IS_TRAIN, training_mean
+from railtide.sources.schemas import CORRIDOR
 from railtide.sources.workspace import materialize
 
 SEED = 42
-PARTITIONS = 4
 MIN_LEAF_ROWS = 10
+POOL_CORRIDORS = 64
 
 
 def forest_forecast(
@@ -24,30 +32,113 @@ def forest_forecast(
     trees: int = 200,
     max_depth: int = 10,
     min_leaf_rows: int = MIN_LEAF_ROWS,
-    partitions: int = PARTITIONS,
+    *,
+    pool_corridors: int = POOL_CORRIDORS,
+    quantiles: int = 32,
 ) -> DataFrame:
-    """Learn passengers from the training days and predict the test days.
+    """Learn passengers from all training days and predict the test days.
 
-    MLlib draws its samples by partition and position, so the number of training ``partitions`` is
-    part of the model, like the seed: the same number gives the same forest on any cluster. Each one
-    shuffles a histogram per node, so take few, about one per million training rows.
+    As in MLlib, each tree grows on a bootstrap sample, and each node tries a random third of the
+    features at their ``quantiles``, or between all their values if they have no more than that.
+    Corridors are pooled by a hash of their names, about ``pool_corridors`` at a time. That number is
+    part of the model, like the seed: the same number gives the same forests on any cluster.
     """
     scale = training_mean(F.col("passengers"))
     rescaled = days.withColumns(
         {
             "day": F.struct(*DAY_KEY, "passengers", "rolling6"),
             "scale": scale,
-            "label": F.col("passengers") / scale,
             "rolling6": F.col("rolling6") / scale,
             "number_of_services": F.col("number_of_services") / training_mean(F.col("number_of_services")),
         }
     )
-    needed = rescaled.select(*DAY_KEY, "split_name", "day", "scale", "label", layout.encode().alias("features"))
-    encoded = materialize(needed, "forest-days").withColumn("features", array_to_vector("features"))
-    train = encoded.where(IS_TRAIN)
-    if train.isEmpty():
-        return train.selectExpr("day.*", "label AS prediction")
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf_rows, cacheNodeIds=True, seed=SEED
-    ).fit(train.repartition(partitions, *DAY_KEY).sortWithinPartitions(*DAY_KEY))
-    return forest.transform(encoded.where(IS_TEST)).selectExpr("day.*", "prediction * scale AS prediction")
+    needed = rescaled.select("day.*", F.expr(IS_TRAIN).alias("is_train"), "scale", layout.encode().alias("features"))
+    encoded, kept = materialize(needed, "forest-days"), rescaled.select("day.*").schema
+
+    def fit_and_predict(pool: pd.DataFrame) -> pd.DataFrame:
+        pool = pool.sort_values(DAY_KEY, ignore_index=True)
+        train, test = pool[pool["is_train"]], pool[~pool["is_train"]]
+        if train.empty or test.empty:
+            return pd.DataFrame()
+        actual = train["passengers"].to_numpy(float) / train["scale"].to_numpy(float)
+        forest = Forest(np.stack([*train["features"], *test["features"]]), actual, max_depth, min_leaf_rows, quantiles)
+        return test[kept.names].assign(prediction=forest.predict(trees)[len(train) :] * test["scale"].to_numpy(float))
+
+    pools = max(math.ceil(encoded.select(CORRIDOR).distinct().count() / pool_corridors), 1)
+    pooled = encoded.withColumn("pool", F.pmod(F.xxhash64(CORRIDOR), F.lit(pools)).cast("int"))
+    # Fitting costs much more than its few bytes suggest, so each pool gets a task of its own.
+    grouped = pooled.repartitionById(pools, "pool").groupBy("pool")
+    return grouped.applyInPandas(fit_and_predict, f"{kept.toDDL()}, prediction double")
+
+
+class Forest:
+    """The trees of one pool. The first rows of ``inputs`` are those with an ``actual`` value to learn."""
+
+    def __init__(self, inputs: np.ndarray, actual: np.ndarray, max_depth: int, min_leaf_rows: int, quantiles: int):
+        cuts = [_thresholds(column, quantiles) for column in inputs[: len(actual)].T]
+        sizes = np.array([len(feature_cuts) for feature_cuts in cuts])
+        passed = np.stack(list(map(np.searchsorted, cuts, inputs.T)))
+        self.actual, self.max_depth, self.min_leaf_rows = actual, max_depth, min_leaf_rows
+        self.random = np.random.default_rng(SEED)
+        # Each threshold has a slot, feature after feature. A feature's last is infinite and splits nothing.
+        self.features = np.repeat(np.arange(len(cuts)), sizes)
+        self.last_of_feature = sizes.cumsum()[self.features] - 1
+        self.next_slots = ((sizes.cumsum() - sizes)[:, None] + passed).astype(np.min_scalar_type(sizes.sum()))
+        # A row is entered under the highest threshold that it passes, so unset indicators cost nothing.
+        self.rows, columns = np.nonzero(passed[:, : len(actual)].T)
+        self.slots = self.next_slots[columns, self.rows] - 1
+
+    def predict(self, trees: int) -> np.ndarray:
+        """Every row's mean prediction by so many trees."""
+        rows, third = len(self.actual), math.ceil(len(self.next_slots) / 3)
+        samples = (np.bincount(self.random.integers(rows, size=rows), minlength=rows) for _ in range(trees))
+        return sum(self.tree(draws, third) for draws in samples) / trees
+
+    def tree(self, draws: np.ndarray, features_per_node: int) -> np.ndarray:
+        """Every row's prediction by a tree that takes each training row as often as it was drawn."""
+        weights, entries = (draws.astype(float), draws * self.actual), np.flatnonzero((draws > 0)[self.rows])
+        entry_rows, entry_slots = self.rows[entries], self.slots[entries]
+        entry_weights = [values[entry_rows] for values in weights]
+        (width, length), slots = self.next_slots.shape, len(self.features)
+        every_row, node, is_open = np.arange(length), np.zeros(length, int), np.array([True])
+        for depth in range(self.max_depth + 1):
+            rows, total = (np.bincount(node[: len(draws)], values) for values in weights)
+            is_open &= rows >= 2 * self.min_leaf_rows
+            nodes = is_open.sum()
+            if depth == self.max_depth or not nodes:
+                break
+            # The rows of all finished leaves share one histogram, after those of the open nodes.
+            cells = (np.where(is_open, is_open.cumsum() - 1, nodes) * slots)[node[: len(draws)]][entry_rows]
+            cells += entry_slots
+            gains = self._gains(rows[is_open], total[is_open], *(self._above(cells, nodes, w) for w in entry_weights))
+            tried = self.random.permuted(np.tile(np.arange(width) < features_per_node, (nodes, 1)), axis=1)
+            gains *= tried[:, self.features]
+            split = np.full(len(rows), slots - 1)
+            split[is_open] = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), slots - 1)
+            is_split = split < slots - 1
+            goes_right = self.next_slots.ravel()[(self.features[split] * length)[node] + every_row] > split[node]
+            node = (np.arange(len(rows)) + is_split.cumsum() - is_split)[node] + goes_right
+            is_open = is_split.repeat(1 + is_split)
+        return (total / rows)[node]
+
+    def _above(self, cells: np.ndarray, nodes: int, weights: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(cells, weights, (nodes + 1) * len(self.features)).reshape(nodes + 1, -1)[:-1]
+        running = histogram.cumsum(axis=1)
+        return running.take(self.last_of_feature, axis=1) - running + histogram
+
+    def _gains(
+        self, rows: np.ndarray, total: np.ndarray, right_rows: np.ndarray, right_total: np.ndarray
+    ) -> np.ndarray:
+        rows, total = rows[:, None], total[:, None]
+        left_rows = rows - right_rows
+        gains = (right_total * rows - total * right_rows) ** 2 / np.maximum(rows * left_rows * right_rows, 1)
+        return gains * (np.minimum(left_rows, right_rows) >= max(self.min_leaf_rows, 1))
+
+
+def _thresholds(column: np.ndarray, quantiles: int) -> np.ndarray:
+    values, counts = np.unique(column, return_counts=True)
+    middles = (values[:-1] + values[1:]) / 2
+    if len(values) > quantiles:
+        reached = np.searchsorted(counts.cumsum()[:-2], np.arange(1, quantiles) * len(column) / quantiles)
+        middles = middles[np.unique(reached)]
+    return np.append(middles, np.inf)

@@ -28,16 +28,15 @@ def random_forest_forecast(
     data_dir: str,
     *,
     min_leaf_rows: int = forest.MIN_LEAF_ROWS,
-    partitions: int = forest.PARTITIONS,
+    pool_corridors: int = forest.POOL_CORRIDORS,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Train and apply a random forest, as a challenger to the boosted model.
 
-    The same number of training ``partitions`` gives the same forest on any cluster. Raise it to about
-    one per million rows.
+    About ``pool_corridors`` corridors share a forest. The same number gives the same forecast on any cluster.
     """
     days, layout = _production_inputs(spark, data_dir)
-    forecast = forest.forest_forecast(days, layout, min_leaf_rows=min_leaf_rows, partitions=partitions)
+    forecast = forest.forest_forecast(days, layout, min_leaf_rows=min_leaf_rows, pool_corridors=pool_corridors)
     return ModelFolder(spark, "forest", work_dir).publish(forecast)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railtide.features.layout import FeatureLayout
 from railtide.models.attribution import explain_predictions
 from railtide.models.boosting import BoostedModels, Boosting, tree_days
-from railtide.models.forest import forest_forecast
+from railtide.models.forest import Forest, forest_forecast
 from railtide.operators.series import split_by_share
 from railtide.plans import trees
 from railtide.sources.schemas import CORRIDOR, NATIONALITIES, TRAIN_DATE
@@ -128,6 +128,34 @@ def test_the_forest_does_not_depend_on_the_number_of_cores(spark, data_dir, monk
     assert_same_rows(forecast(1), forecast(16))
 
 
+def test_more_corridors_make_more_forests_each_in_a_task_of_its_own(spark):
+    def corridors_per_task(corridors: int) -> list[int]:
+        days = spark.range(corridors * 20).selectExpr(
+            f"string(id DIV 20) AS {CORRIDOR}",
+            f"DATE '2024-01-01' + int(id % 20) AS {TRAIN_DATE}",
+            "1 + id % 2 AS number_of_services",
+            "(1 + id % 2) * (10 + id DIV 20) AS passengers",
+            "1D AS rolling6",
+        )
+        forecast = forest_forecast(split_by_share(days), FeatureLayout(["number_of_services"]), 3, 2)
+        rows = in_key_order(forecast.withColumn("task", F.spark_partition_id()))
+        assert len(rows) == corridors * 4
+        assert_close(rows["prediction"], rows["passengers"])
+        return list(rows.groupby("task")[CORRIDOR].nunique())
+
+    few, many = corridors_per_task(128), corridors_per_task(1280)
+    assert (len(few), len(many)) == (2, 20) and max(many) < 100
+
+
+def test_a_tree_of_the_forest_matches_an_exhaustive_one_on_its_drawn_rows():
+    rng = np.random.default_rng(0)
+    inputs, draws = rng.integers(-4, 5, (300, 4)) * [1.0, 1, 1, 0], rng.poisson(size=300)
+    actual = inputs[:, 0] * inputs[:, 1] + inputs[:, 2] ** 2 + rng.normal(size=300)
+    grown = grow(inputs.repeat(draws, axis=0), actual.repeat(draws), 5, 10)
+    predicted = Forest(inputs, actual, max_depth=5, min_leaf_rows=10, quantiles=32).tree(draws, features_per_node=4)
+    assert_close(predicted[draws > 0], [expected_value(grown, row, range(4)) for row in inputs[draws > 0]])
+
+
 @pytest.mark.parametrize("job", [trees.boosted_demand_forecast, trees.random_forest_forecast])
 def test_predictions_ignore_row_order_and_later_passengers(spark, small_dir, tmp_path, job):
     earlier = f"{TRAIN_DATE} < DATE '2025-01-01'"
