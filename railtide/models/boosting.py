@@ -6,6 +6,8 @@ A corridor's series is small, so here all corridors are boosted side by side aft
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -21,6 +23,10 @@ from railtide.sources.schemas import TRAIN_DATE
 
 MIN_ROWS = 500
 
+_REMEMBERED_LEVELS, _REMEMBERED_DEPTH = 64, 2
+# So many rows pass through all trees at a time, which keeps their arrays in the processor's cache.
+_PREDICTED_ROWS = 32
+
 # Trees are full: node i has children 2i + 1 and 2i + 2, and an infinite threshold means no split.
 _MODEL_SCHEMA = (
     "target string, base_value double, split_features array<int>, thresholds array<double>,"
@@ -51,55 +57,118 @@ def tree_days(daily_demand: DataFrame, min_rows: int = MIN_ROWS, needed: str = "
 
 
 class _SplitSearch:
-    """Every threshold at which a corridor's rows can be split, and the best of them per node."""
+    """Every threshold at which a corridor's rows can be split. Each has a slot, feature after feature."""
 
     def __init__(self, inputs: np.ndarray, min_leaf_rows: int):
         cuts = [np.append((values[:-1] + values[1:]) / 2, np.inf) for values in map(np.unique, inputs.T)]
         sizes = np.array([len(feature_cuts) for feature_cuts in cuts])
         passed = np.column_stack(list(map(np.searchsorted, cuts, inputs.T)))
-        self.min_leaf_rows = min_leaf_rows
+        self.min_leaf_rows = max(min_leaf_rows, 1)
         self.features, self.thresholds = np.repeat(np.arange(len(cuts)), sizes), np.concatenate(cuts)
-        self.last_of_feature = sizes.cumsum()[self.features] - 1
+        self.first_slots, self.no_split = sizes.cumsum() - sizes, int(sizes[0] - 1)
+        self.inputs, self.row_starts = inputs.ravel(), np.arange(len(inputs)) * len(cuts)
         # A row is entered under the highest threshold that it passes, so unset indicators cost nothing.
-        self.rows, columns = np.nonzero(passed)
-        self.slots = (sizes.cumsum() - sizes)[columns] + passed[self.rows, columns] - 1
-
-    def best(self, node: np.ndarray, nodes: int, residuals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Feature, threshold and removed squared error for each node, given each row's node."""
-        rows, total = (np.bincount(node, weights, nodes)[:, None] for weights in (None, residuals))
-        cells = node[self.rows] * len(self.thresholds) + self.slots
-        right_rows, right_total = (self._above(cells, nodes, w) for w in (None, residuals[self.rows]))
-        left_rows = rows - right_rows
-        gains = (right_total * rows - total * right_rows) ** 2 / np.maximum(rows * left_rows * right_rows, 1)
-        gains *= np.minimum(left_rows, right_rows) >= self.min_leaf_rows
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        return self.features[best], np.where(gain > 0, self.thresholds[best], np.inf), gain
-
-    def _above(self, cells: np.ndarray, nodes: int, weights: np.ndarray | None) -> np.ndarray:
-        histogram = np.bincount(cells, weights, nodes * len(self.thresholds)).reshape(nodes, -1)
-        running = histogram.cumsum(axis=1)
-        return running[:, self.last_of_feature] - running + histogram
+        self.rows, columns = map(np.ascontiguousarray, np.nonzero(passed))
+        self.slots = self.first_slots[columns] + passed[self.rows, columns] - 1
+
+    def descend(self, node: np.ndarray, splits: Sequence[int]) -> np.ndarray:
+        """Each row's node on the next level, given the slot at which each node of this one splits."""
+        slots = np.array(splits)
+        return node + node + (self.inputs[self.row_starts + self.features[slots][node]] > self.thresholds[slots][node])
+
+
+class _Level:
+    """The splits that are open to one level's nodes, with all about them that doesn't depend on residuals.
+
+    A node has a cell for each slot that its own rows fill, and for the first of each run of empty slots,
+    which all divide its rows alike. So a level's cost follows its rows, not its nodes times all thresholds.
+    """
+
+    def __init__(self, search: _SplitSearch, node: np.ndarray, nodes: int):
+        rows, width, least = np.bincount(node, None, nodes), len(search.thresholds), search.min_leaf_rows
+        self.search, self.node, self.nodes = search, node, nodes
+        self.open = (rows >= 2 * least).nonzero()[0]
+        # Nodes that are too small to split share the slots after those of the open nodes.
+        end = len(self.open) * width
+        offsets, firsts = np.full(nodes, end), np.arange(0, end + 1, width)
+        offsets[self.open] = firsts[:-1]
+        entries = offsets[node][search.rows]
+        entries += search.slots
+        borders = (firsts[:, None] + search.first_slots).ravel()[: len(self.open) * len(search.first_slots) + 1]
+
+        filled = np.zeros(end + width + 1, bool)
+        filled[1:][entries] = True
+        needed = filled[1:] | filled[:-1]
+        needed[borders] = True
+        self.slots, cell = needed.nonzero()[0], np.empty(len(needed), int)
+        cell[self.slots] = np.arange(len(self.slots))
+        self.entry_cells, borders = cell[entries], cell[borders]
+        self.feature_ends, self.feature_cells = borders[1:] - 1, borders[1:] - borders[:-1]
+        borders = borders[:: len(search.first_slots)]
+        self.cells, self.node_cells = borders.item(-1), borders[1:] - borders[:-1]
+        self.spans = [slice(*span) for span in pairwise(borders.tolist())]
+
+        counts = self._histogram(None)
+        self.rows = rows[self.open].astype(float).repeat(self.node_cells)
+        self.right_rows = self._above(counts, np.add.accumulate(counts)).astype(float)
+        left_rows = self.rows - self.right_rows
+        self.divisors = self.rows * left_rows * self.right_rows
+        self.divisors[np.minimum(left_rows, self.right_rows) < least] = np.inf
+
+    def best(self, residuals: np.ndarray, entry_residuals: np.ndarray) -> tuple[tuple[int, ...], list[float]]:
+        """The slot of each node's best split, and the squared error that it removes."""
+        histogram, running = self._histogram(entry_residuals), np.empty(self.cells)
+        for span in self.spans:
+            np.add.accumulate(histogram[span], out=running[span])
+        gains = self._above(histogram, running)
+        gains *= self.rows
+        gains -= np.bincount(self.node, residuals)[self.open].repeat(self.node_cells) * self.right_rows
+        gains *= gains
+        gains /= self.divisors
+        splits, removed = [self.search.no_split] * self.nodes, [0.0] * self.nodes
+        for node, span in zip(self.open.tolist(), self.spans):
+            best = span.start + int(gains[span].argmax())
+            if (gain := gains.item(best)) > 0:
+                splits[node], removed[node] = self.slots.item(best) % len(self.search.thresholds), gain
+        return tuple(splits), removed
+
+    def below(self, splits: tuple[int, ...]) -> "_Level":
+        """The level that these splits lead to."""
+        return _Level(self.search, self.search.descend(self.node, splits), 2 * self.nodes)
+
+    def _histogram(self, weights: np.ndarray | None) -> np.ndarray:
+        return np.bincount(self.entry_cells, weights, self.cells)[: self.cells]
+
+    def _above(self, histogram: np.ndarray, running: np.ndarray) -> np.ndarray:
+        above = running[self.feature_ends].repeat(self.feature_cells)
+        above -= running
+        above += histogram
+        return above
 
 
 def _boost(inputs: np.ndarray, actual: np.ndarray, settings: Boosting) -> dict:
-    search, every_row = _SplitSearch(inputs, settings.min_leaf_rows), np.arange(len(actual))
-    residuals, splits, leaves = actual - actual.mean(), [], []
+    search = _SplitSearch(inputs, settings.min_leaf_rows)
+    # Residuals change slowly, so a tree often starts with the same splits as a recent one.
+    root, remembered = _Level(search, np.zeros(len(actual), int), 1), lru_cache(_REMEMBERED_LEVELS)(_Level.below)
+    residuals, slots, gains, leaves = actual - actual.mean(), [], [], []
     for _ in range(settings.trees):
-        node = np.zeros(len(actual), int)
-        for depth in range(settings.max_depth):
-            splits.append(search.best(node, 2**depth, residuals))
-            features, thresholds, _ = splits[-1]
-            node = 2 * node + (inputs[every_row, features[node]] > thresholds[node])
+        level, entry_residuals = root, residuals[search.rows]
+        for depth in range(1, settings.max_depth + 1):
+            splits, removed = level.best(residuals, entry_residuals)
+            slots += splits
+            gains += removed
+            if depth < settings.max_depth:
+                level = remembered(level, splits) if depth <= _REMEMBERED_DEPTH else level.below(splits)
+        node = search.descend(level.node, splits)
         rows, totals = (np.bincount(node, weights, 2**settings.max_depth) for weights in (None, residuals))
         values = settings.learning_rate * totals / np.maximum(rows, 1)
         leaves.append((values, rows))
         residuals -= values[node]
-    features, thresholds, gains = map(np.concatenate, zip(*splits))
-    leaf_values, leaf_rows = map(np.concatenate, zip(*leaves))
+    features, (leaf_values, leaf_rows) = search.features[slots], map(np.concatenate, zip(*leaves))
     return {
         "base_value": actual.mean(),
         "split_features": features,
-        "thresholds": thresholds,
+        "thresholds": search.thresholds[slots],
         "leaf_values": leaf_values,
         "leaf_rows": leaf_rows,
         "feature_gains": np.bincount(features, gains, inputs.shape[1]),
@@ -108,13 +177,18 @@ def _boost(inputs: np.ndarray, actual: np.ndarray, settings: Boosting) -> dict:
 
 def tree_sum(model: dict, max_depth: int, inputs: np.ndarray) -> np.ndarray:
     """One corridor's predictions: its base value plus the leaf that each row reaches in each tree."""
-    forks, every_row = 2**max_depth - 1, np.arange(len(inputs))[:, None]
-    tree = np.arange(len(model["thresholds"]) // forks)
-    node = np.zeros((len(inputs), len(tree)), int)
-    for _ in range(max_depth):
-        fork = tree * forks + node
-        node = 2 * node + 1 + (inputs[every_row, model["split_features"][fork]] > model["thresholds"][fork])
-    return model["base_value"] + model["leaf_values"][tree * (forks + 1) + node - forks].sum(axis=1)
+    forks, sums = 2**max_depth - 1, np.empty(len(inputs))
+    tree, node = np.divmod(np.arange(len(model["thresholds"])), forks)
+    # Where a fork's left child is found: among all forks, or from the last level among all leaves.
+    left = np.where(2 * node + 1 < forks, tree * forks, tree * (forks + 1) - forks) + 2 * node + 1
+    roots, features = np.flatnonzero(node == 0), model["split_features"].astype(int)
+    for start in range(0, len(inputs), _PREDICTED_ROWS):
+        block, fork = inputs[start : start + _PREDICTED_ROWS], roots
+        values, row_starts = block.ravel(), np.arange(len(block))[:, None] * block.shape[1]
+        for _ in range(max_depth):
+            fork = left[fork] + (values[row_starts + features[fork]] > model["thresholds"][fork])
+        sums[start : start + len(block)] = model["leaf_values"][fork].sum(axis=1)
+    return model["base_value"] + sums
 
 
 class BoostedModels(CorridorModels):

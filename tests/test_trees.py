@@ -1,5 +1,6 @@
 """Tree models: against an exhaustive booster on small input, and by accuracy on held-out days."""
 
+import tracemalloc
 from decimal import Decimal
 from itertools import combinations
 from math import comb
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railtide.features.layout import FeatureLayout
 from railtide.models.attribution import explain_predictions
-from railtide.models.boosting import BoostedModels, Boosting, tree_days
+from railtide.models.boosting import BoostedModels, Boosting, _boost, tree_days, tree_sum
 from railtide.models.forest import Forest, forest_forecast
 from railtide.operators.series import split_by_share
 from railtide.plans import trees
@@ -82,6 +83,30 @@ def test_boosting_and_shapley_values_match_exhaustive_versions(spark, depth, jit
         assert_close(explained["contribution"][explained["feature"] == name], shapley)
 
 
+def test_deep_trees_need_no_histogram_of_every_node_and_threshold():
+    rng = np.random.default_rng(0)
+    inputs, actual = rng.random((1000, 3)), rng.normal(size=1000)
+    tracemalloc.start()
+    try:
+        model = _boost(inputs, actual, Boosting(trees=2, max_depth=10, min_leaf_rows=5))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(model["thresholds"].reshape(2, -1)[:, -(2**9) :]).any()
+    assert peak_bytes < 2**9 * inputs.nbytes
+
+
+def test_trees_that_start_alike_still_follow_their_own_residuals():
+    rng = np.random.default_rng(1)
+    inputs = rng.integers(-4, 5, (100, 3)).astype(float)
+    actual = inputs[:, 0] * inputs[:, 1] + inputs[:, 2] ** 2 + rng.normal(size=100)
+    expected = np.full(100, actual.mean())
+    for _ in range(30):
+        tree = grow(inputs, actual - expected, 5, 5)
+        expected += 0.05 * np.array([expected_value(tree, row, range(3)) for row in inputs])
+    assert_close(tree_sum(_boost(inputs, actual, Boosting(30, 0.05, 5, 5)), 5, inputs), expected)
+
+
 def split_days(folder, min_rows: int = 500, skipped: int = 5) -> pd.DataFrame:
     corridors = []
     for days in complete_series(folder, min_rows).values():
