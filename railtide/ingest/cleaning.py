@@ -7,8 +7,8 @@ from railtide.functions.phones import clean_telephone
 from railtide.functions.trains import service_date, stretch, train_departure, train_key
 from railtide.ingest.reports import OCCUPANCY, TRAIN_LIST, Report
 from railtide.metrics.lookups import with_train_hour
-from railtide.operators.joins import join_summary
 from railtide.sources.schemas import TRAIN_DATE
+from railtide.sources.workspace import materialize
 
 
 def clean_rows(loaded: DataFrame, report: Report, timetable: DataFrame) -> DataFrame:
@@ -44,11 +44,13 @@ def with_first_purchase(tickets: DataFrame, booking_payment_detailed: DataFrame)
     """Add the time and day of each ticket's earliest booking operation.
 
     A drop is small beside the booking history, so the history is cut down to the drop's tickets
-    before it is aggregated.
+    before it is aggregated. Their numbers are written down first, which lets Spark see that it can
+    broadcast them instead of shuffling the whole history.
     """
     key = ["ticket_number"]
+    numbers = materialize(tickets.select(*key), "ticket-numbers")
     purchases = (
-        join_summary(booking_payment_detailed, tickets.select(*key), key, "left_semi")
+        booking_payment_detailed.join(numbers, key, "left_semi")
         .groupBy(*key)
         .agg(F.min("operation_date_time").alias("operation_date_time"))
     )

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 FILES_NAMED_IN_LOG = 20
 MANIFEST = "file_names.json"
 
+_BYTES_PER_TASK = 32 * 2**20
 _RECORDS_PER_BATCH = 5000
 _LONGEST_CELL = 2**31 - 1
 _PARSED = "path string, drop_date date, file_name string, sheet_no int, row_no int, cells array<string>"
@@ -81,7 +82,7 @@ def parse_files(files: DataFrame, numbered: bool) -> tuple[DataFrame, DataFrame]
     Records are counted from 1, unless they are ``numbered`` in their first cell. A file is logged and
     skipped if it cannot be read, is not UTF-8, has a broken quote, or lacks a row number or its sheet.
     """
-    named = files.dropna(subset=SHEET).select("path", *SHEET, "content")
+    named = _spread_evenly(files.dropna(subset=SHEET)).select("path", *SHEET, "content")
     parsed = materialize(named.mapInArrow(partial(_parse, numbered=numbered), _PARSED), "report-file-rows")
     skipped = files.select("path").join(parsed.where("row_no IS NULL").select("path"), "path", "left_anti")
     if examples := skipped.take(FILES_NAMED_IN_LOG):
@@ -90,6 +91,17 @@ def parse_files(files: DataFrame, numbered: bool) -> tuple[DataFrame, DataFrame]
     return parsed.where("row_no IS NOT NULL").select(*PLACE, "cells"), skipped
 
 
+def _spread_evenly(files: DataFrame) -> DataFrame:
+    """Deal the files out in turn, so that each task gets large and small ones.
+
+    Spark fills its tasks from the largest file down. The first would parse most of the rows and write
+    them to one file, and every later step of a load would again wait for the task that reads it.
+    """
+    count, size = files.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    return files.repartition(max(min(tasks, count), 1))
+
+
 def _parse(batches: Iterator[pa.RecordBatch], numbered: bool) -> Iterator[pa.RecordBatch]:
     """For each sound file, one row without a number as its receipt, and then its records."""
     csv.field_size_limit(_LONGEST_CELL)

@@ -33,6 +33,7 @@ class Inbox:
         """Load the new files as part of a date's drop. Each is one sheet, under the file's name."""
         files = csv_files(self.warehouse.spark, self.folder).select(
             "path",
+            "length",
             "content",
             F.lit(drop_date).alias("drop_date"),
             F.substring_index("path", "/", -1).alias("file_name"),
@@ -41,7 +42,7 @@ class Inbox:
             F.col("length").alias("file_bytes"),
             F.col("_metadata.file_path").alias("location"),
         )
-        new = files.drop("content")
+        new = files.drop("length", "content")
         if started := self.deliveries.versions.exist():
             new = new.join(self.deliveries.read(), _DELIVERY, "left_anti")
         new = materialize(new, "new-files")

@@ -56,13 +56,13 @@ def find_headers(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_sheets(rows: DataFrame) -> DataFrame:
+def read_sheets(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every row with its sheet's ``report`` and ``header_row``, and whether it is ``in_body``.
 
     ``cells`` is put in the report's column order, without unnamed columns. A body row is
-    ``accepted`` if all mandatory columns have a readable value.
+    ``accepted`` if all mandatory columns have a readable value. The ``headers`` are found unless given.
     """
-    return join_summary(rows, find_headers(rows), SHEET, "left").selectExpr(
+    return join_summary(rows, find_headers(rows) if headers is None else headers, SHEET, "left").selectExpr(
         *PLACE,
         "report",
         "header_row",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railtide.functions.trains import train_hour
 from railtide.ingest.reports import PLACE, REPORTS, SHEET, SOURCE_ORDER, TRAIN_LIST, Report, by_report
-from railtide.ingest.sheets import read_sheets
+from railtide.ingest.sheets import find_headers, read_sheets
 from railtide.operators.aggregates import aggregate
 from railtide.operators.duplicates import keep_last, with_winner
 from railtide.operators.joins import join_summary
@@ -33,7 +33,7 @@ def _only_in(report: Report, column: str) -> str:
     return f"IF(report = '{report.name}', {report.value(column)}, NULL) AS {column}"
 
 
-def check_rows(rows: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
+def check_rows(rows: DataFrame, reports: Sequence[Report] = REPORTS, headers: DataFrame | None = None) -> DataFrame:
     """The rows of report sheets, with the few typed values that their outcome depends on.
 
     Header rows stay in, so that a sheet without a body is still accounted for. A row that cannot
@@ -42,7 +42,7 @@ def check_rows(rows: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFram
     own_key = _texts(SOURCE_ORDER)
     shared_key = by_report(lambda r: _texts([r.value(name) for name in r.key]) if r.key else own_key)
     return (
-        read_sheets(rows)
+        read_sheets(rows, headers)
         .where(F.col("report").isin([report.name for report in reports]))
         .where("row_no >= header_row")
         .selectExpr(
@@ -114,8 +114,15 @@ def row_outcomes(checked_rows: DataFrame, timetable: DataFrame) -> Iterator[Data
 
 @contextmanager
 def staged_rows(rows: DataFrame, timetable: DataFrame, reports: Sequence[Report] = REPORTS) -> Iterator[DataFrame]:
-    """The dropped rows with their outcomes, written down for as long as a load works from them."""
-    with row_outcomes(check_rows(rows, reports), timetable) as outcomes, scratch_copy(outcomes) as staged:
+    """The dropped rows with their outcomes, written down for as long as a load works from them.
+
+    So are the headers: Spark would shuffle all cells by sheet before it saw that they can be broadcast.
+    """
+    with (
+        scratch_copy(find_headers(rows)) as headers,
+        row_outcomes(check_rows(rows, reports, headers), timetable) as outcomes,
+        scratch_copy(outcomes) as staged,
+    ):
         yield staged
 
 

@@ -7,6 +7,8 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import quote_plus
 
+from pyspark import SparkContext
+
 from railtide.ingest.files import MANIFEST, import_report_files, read_report_files
 from railtide.ingest.reports import OCCUPANCY, TRAIN_LIST
 from railtide.ingest.sheets import read_sheets, sheet_overview
@@ -47,6 +49,17 @@ def test_files_may_end_their_lines_in_either_way(spark, tmp_path):
     assert body_of(spark, tmp_path) == body * 2
 
 
+def test_the_largest_files_are_not_left_to_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    for number in range(32):
+        write_csv(sheet_file(tmp_path, str(number)), *[["cell"]] * (100 if number < 8 else 1))
+    rows = read_report_files(session, str(tmp_path))
+    shares = [count for _, count in rows.selectExpr("input_file_name() AS part").groupBy("part").count().collect()]
+    assert sum(shares) == 824 and max(shares) < 412
+
+
 def test_any_number_of_unnamed_columns_is_dropped(spark, tmp_path):
     names, row = header(OCCUPANCY), cells(OCCUPANCY)
     wide_row = [row[0], *["unnamed"] * 300, *row[1:], *["beyond"] * 9]

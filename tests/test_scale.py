@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtide.catalogue import jobs
+from railtide.ingest.cleaning import with_first_purchase
 from railtide.ingest.reports import OCCUPANCY
 from railtide.ingest.sheets import sheet_overview
 from railtide.metrics import measures
@@ -123,6 +124,16 @@ def test_series_jobs_shuffle_once(spark, small_dir, name):
     assert physical_plan(jobs()[name](spark, small_dir)).count("Exchange") == 1
 
 
+def test_a_few_tickets_find_their_purchases_without_a_shuffle_of_the_history(spark):
+    history = spark.range(2_000_000).selectExpr(
+        "string(id DIV 2) AS ticket_number", "timestamp_seconds(id) AS operation_date_time"
+    )
+    tickets = spark.range(2_000_000).where("id % 400000 = 0").selectExpr("string(id) AS ticket_number")
+    bought = with_first_purchase(tickets, history).selectExpr("int(ticket_number)", "unix_seconds(operation_date_time)")
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(bought))
+    assert dict(bought.collect()) == {0: 0, 400_000: 800_000, 800_000: 1_600_000, 1_200_000: None, 1_600_000: None}
+
+
 def test_comparisons_fit_all_candidates_in_one_pass(spark, small_dir):
     for name in ("arima_regressor_comparison", "tree_feature_set_comparison"):
         plan = physical_plan(jobs()[name](spark, small_dir))
